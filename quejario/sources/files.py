@@ -1,0 +1,61 @@
+"""The few file system calls that Spark's readers and writers do not offer."""
+
+from __future__ import annotations
+
+from contextlib import closing
+
+from pyspark.sql import SparkSession
+
+
+def locate(spark: SparkSession, uri: str):
+    """Return the Hadoop file system that serves `uri`, and the path in it."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(uri)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+
+
+def qualified(spark: SparkSession, uri: str) -> str:
+    """Return `uri` in full, with its scheme and without dots or a trailing slash."""
+    file_system, path = locate(spark, uri)
+    return file_system.makeQualified(path).toString()
+
+
+def exists(spark: SparkSession, uri: str) -> bool:
+    file_system, path = locate(spark, uri)
+    return file_system.exists(path)
+
+
+def is_file(spark: SparkSession, uri: str) -> bool:
+    file_system, path = locate(spark, uri)
+    return file_system.isFile(path)
+
+
+def subfolders(spark: SparkSession, uri: str) -> list[str]:
+    """Return the sorted names of the folders in `uri`, hidden ones left out."""
+    file_system, path = locate(spark, uri)
+    if not file_system.exists(path):
+        return []
+    entries = file_system.listStatus(path)
+    names = [entry.getPath().getName() for entry in entries if entry.isDirectory()]
+    return sorted(name for name in names if not name.startswith(("_", ".")))
+
+
+def write_note(spark: SparkSession, uri: str, text: str) -> None:
+    """Write a small text file in place of any earlier one."""
+    file_system, path = locate(spark, uri)
+    with closing(file_system.create(path, True)) as stream:
+        stream.write(bytearray(text.encode()))
+
+
+def read_note(spark: SparkSession, uri: str) -> str | None:
+    """Read a small text file; None if there is none."""
+    file_system, path = locate(spark, uri)
+    if not file_system.exists(path):
+        return None
+    with closing(file_system.open(path)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def require_apart(spark: SparkSession, source: str, target: str) -> None:
+    """Refuse a `target` that holds the `source`, because replacing it would destroy the input."""
+    if f"{qualified(spark, source)}/".startswith(f"{qualified(spark, target)}/"):
+        raise ValueError(f"the source {source} lies in {target}, which this job replaces")

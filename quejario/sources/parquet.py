@@ -1,0 +1,75 @@
+"""Parquet sinks that report what they wrote."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from quejario.functions.numbers import megabytes
+from quejario.sources import files
+
+# The name that Spark gives the partition folder of a null value.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+
+@dataclass(frozen=True)
+class WrittenTable:
+    """A table as read back from its folder, and the number of rows that went into it."""
+
+    rows: DataFrame
+    row_count: int
+
+
+def write_table(rows: DataFrame, path: str, partition_by: str | None = None) -> WrittenTable:
+    """Write `rows` in place of the table at `path`, counting them on the way."""
+    written = Observation()
+    writer = rows.observe(written, F.count("*").alias("rows")).write
+    writer.option("partitionOverwriteMode", "static").parquet(path, "overwrite", partition_by)
+    row_count = written.get["rows"]
+    if partition_by and not row_count:
+        # Without any file, a reader could not discover the columns.
+        _write_empty_partition(rows, path, partition_by, _NULL_PARTITION)
+    return WrittenTable(rows.sparkSession.read.schema(rows.schema).parquet(path), row_count)
+
+
+def append_rows(rows: DataFrame, path: str) -> int:
+    """Add `rows` to the table at `path` and return their number."""
+    written = Observation()
+    rows.observe(written, F.count("*").alias("rows")).write.parquet(path, "append")
+    return written.get["rows"]
+
+
+def replace_partitions(rows: DataFrame, path: str, column: str, values: Iterable[object]) -> int:
+    """Make `rows` the content of the partitions named by `values`, and return their number.
+
+    A named partition that gets no rows ends empty; all others keep their files. `rows` may be
+    derived from the table itself, because Spark swaps the folders after the last task has ended.
+    """
+    written = Observation()
+    folder_name = F.coalesce(F.col(column).cast("string"), F.lit(_NULL_PARTITION))
+    observed = rows.observe(
+        written, F.count("*").alias("rows"), F.collect_set(folder_name).alias("filled")
+    )
+    observed.write.option("partitionOverwriteMode", "dynamic").parquet(path, "overwrite", column)
+    named = {_NULL_PARTITION if value is None else str(value) for value in values}
+    for name in sorted(named - set(written.get["filled"])):
+        if files.exists(rows.sparkSession, f"{path}/{column}={name}"):
+            _write_empty_partition(rows, path, column, name)
+    return written.get["rows"]
+
+
+def _write_empty_partition(like: DataFrame, path: str, column: str, name: str) -> None:
+    nothing = like.sparkSession.range(0).select(
+        [F.lit(None).cast(field.dataType).alias(field.name) for field in like.drop(column).schema]
+    )
+    nothing.write.parquet(f"{path}/{column}={name}", "overwrite")
+
+
+def stored_size(spark: SparkSession, path: str) -> DataFrame:
+    """One row with the `size_bytes` and `size_mb` of the data files under `path`."""
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    total = listing.agg(F.coalesce(F.sum("length"), F.lit(0)).alias("size_bytes"))
+    return total.withColumn("size_mb", megabytes(F.col("size_bytes")))

@@ -1,0 +1,73 @@
+"""Scratch tables in the cluster's shared checkpoint folder.
+
+A job writes an intermediate result here when it reads it more than once or has to cut its lineage.
+Unlike a cached result, a written one outlives any executor, and Spark knows its true size when it
+picks a join. Only the uniquely named folders that this module creates are ever removed.
+"""
+
+from __future__ import annotations
+
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+
+from pyspark.sql import DataFrame, SparkSession
+
+from quejario.sources import files
+
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """Return the folder that all executors can reach, as the session names it."""
+    context = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if configured:
+        return configured.rstrip("/")
+    if context.master != "local" and not context.master.startswith("local["):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="quejario-"))
+    return context.getCheckpointDir()
+
+
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """Create an empty folder that lasts until the scope, or else the application, ends."""
+    scope = _scope_folder.get()
+    uri = _create_folder(spark, scope or shared_folder(spark), label)
+    if scope is None:
+        file_system, path = files.locate(spark, uri)
+        file_system.deleteOnExit(path)
+    return uri
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove what is staged within a block as soon as the block ends."""
+    uri = _create_folder(spark, shared_folder(spark), "scope")
+    token = _scope_folder.set(uri)
+    try:
+        yield
+    finally:
+        _scope_folder.reset(token)
+        file_system, path = files.locate(spark, uri)
+        file_system.delete(path, True)
+
+
+def stage(rows: DataFrame, label: str, spark: SparkSession | None = None) -> DataFrame:
+    """Compute `rows` once, into a scratch table, and return that table.
+
+    Pass `spark` to take a stream's batch out of its own session, in which Spark does not adapt plans.
+    """
+    spark = spark or rows.sparkSession
+    folder = scratch_folder(spark, label)
+    rows.write.mode("append").parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
+def _create_folder(spark: SparkSession, parent: str, label: str) -> str:
+    uri = f"{parent}/quejario-{label}-{uuid.uuid4().hex}"
+    file_system, path = files.locate(spark, uri)
+    file_system.mkdirs(path)
+    return uri
