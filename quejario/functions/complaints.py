@@ -15,18 +15,17 @@ from quejario.functions.text import is_missing, strip
 
 def is_complete() -> Column:
     """Whether a raw record has a case number, a filing date and a status."""
-    return ~reduce(operator.or_, [is_missing(F.col(name)) for name in model.MANDATORY_COLUMNS])
+    return ~reduce(operator.or_, [is_missing(name) for name in model.MANDATORY_COLUMNS])
 
 
 def has_bad_year() -> Column:
     """Whether a raw record gives a creation year that is no whole number."""
-    year = F.col("anio_creacion")
-    return ~is_missing(year) & ~is_whole_number(year)
+    return ~is_missing("anio_creacion") & ~is_whole_number("anio_creacion")
 
 
 def case_no() -> Column:
     """The case number without the padding that the stored one keeps."""
-    return strip(F.col("expediente"))
+    return strip("expediente")
 
 
 def filing_day() -> Column:

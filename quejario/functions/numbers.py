@@ -5,20 +5,19 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from quejario.functions.text import strip
+from quejario.functions.text import WHITE_SPACE
 
-_WHOLE_NUMBER = r"\A[+-]?[0-9]{1,18}(?:\.0*)?\z"
+_WHOLE_NUMBER = rf"\A[{WHITE_SPACE}]*?([+-]?[0-9]{{1,18}})(?:\.0*)?[{WHITE_SPACE}]*+\z"
 
 
-def is_whole_number(text: Column) -> Column:
+def is_whole_number(column: str) -> Column:
     """Whether the stripped text is an integer, perhaps written like "2022.0"."""
-    return strip(text).rlike(_WHOLE_NUMBER)
+    return F.col(column).rlike(_WHOLE_NUMBER)
 
 
-def whole_number(text: Column) -> Column:
+def whole_number(column: str) -> Column:
     """The text as a bigint, or null. A fraction is never truncated: "2022.5" gives null."""
-    digits = strip(text)
-    return F.when(digits.rlike(_WHOLE_NUMBER), F.substring_index(digits, ".", 1).try_cast("long"))
+    return F.nullif(F.regexp_extract(column, _WHOLE_NUMBER, 1), F.lit("")).cast("long")
 
 
 def megabytes(size_bytes: Column) -> Column:

@@ -1,4 +1,8 @@
-"""Text expressions: null tokens, stripping and folding."""
+"""Text expressions: null tokens, stripping and folding. Each takes the name of a column.
+
+Cleaning applies most of them to a dozen columns. They are written as SQL because that reaches the
+JVM in one call, where the Column API needs several per operator and literal.
+"""
 
 from __future__ import annotations
 
@@ -34,42 +38,45 @@ NULL_TOKENS = (
 WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 
 
-def is_null_token(text: Column) -> Column:
+def is_null_token(column: str) -> Column:
     """Whether the whole, unstripped field is a null token."""
-    return text.isin(*NULL_TOKENS)
+    return F.expr(f"{quoted_name(column)} IN {NULL_TOKENS}")
 
 
-def is_missing(text: Column) -> Column:
+def is_missing(column: str) -> Column:
     """Whether a raw field is null or a null token."""
-    return text.isNull() | is_null_token(text)
+    text = quoted_name(column)
+    return F.expr(f"{text} IS NULL OR {text} IN {NULL_TOKENS}")
 
 
-def null_if_token(text: Column) -> Column:
+def null_if_token(column: str) -> Column:
     """The field, or null if it is a null token."""
-    return F.when(~is_null_token(text), text)
+    text = quoted_name(column)
+    return F.expr(f"IF({text} IN {NULL_TOKENS}, NULL, {text})")
 
 
-def has_text(text: Column) -> Column:
+def has_text(column: str) -> Column:
     """Whether a value is neither null nor empty."""
-    return text.isNotNull() & (text != "")
+    return F.isnotnull(column) & (F.col(column) != "")
 
 
-def strip(text: Column) -> Column:
+def strip(column: str) -> Column:
     """Remove all Unicode white space from both ends; Spark's `trim` knows only the space.
 
-    Trimming by a set of characters is slow, so values that visibly need none pass untouched.
+    Trimming by a set of characters is slow, so a value with printable ASCII at both ends skips it.
     """
-    last_byte = F.substring(text.cast("binary"), -1, 1)
-    has_plain_ends = text.between("!", "~") & last_byte.between(b"!", b"~")
-    return F.when(has_plain_ends, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
+    text = quoted_name(column)
+    last_byte = f"substring(binary({text}), -1)"
+    has_plain_ends = f"{text} >= '!' AND {text} < '~' AND {last_byte} > X'20' AND {last_byte} < X'7F'"
+    return F.expr(f"IF({has_plain_ends}, {text}, btrim({text}, '{WHITE_SPACE}'))")
 
 
-def fold(text: Column) -> Column:
+def fold(column: str) -> Column:
     """A comparison key that ignores capitals, Spanish accents and punctuation.
 
     "Compañía Sol, S.A." folds to "COMPANIA SOL SA". Text without letters or digits folds to null.
     """
-    unmarked = F.regexp_replace(text, r"[.\x{0300}-\x{036F}]", "")
+    unmarked = F.regexp_replace(column, r"[.\x{0300}-\x{036F}]", "")
     capitals = F.translate(
         unmarked,
         "áéíóúüñÁÉÍÓÚÜÑ" + string.ascii_lowercase,

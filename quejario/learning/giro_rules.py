@@ -67,7 +67,7 @@ def _labelled_suppliers(star: Star, split: date) -> DataFrame:
         early=F.count_if(filing_day() < split),
     )
     labels = (
-        counts.where(has_text(F.col("giro")))
+        counts.where(has_text("giro"))
         .groupBy("proveedor_id")
         .agg(commonest("giro", "facts").alias("actual_giro"), (F.sum("early") > 0).alias("seen_before"))
     )
@@ -75,5 +75,5 @@ def _labelled_suppliers(star: Star, split: date) -> DataFrame:
 
 
 def _words() -> Column:
-    names = [fold(F.col(name)) for name in model.SUPPLIER.attributes]
+    names = [fold(name) for name in model.SUPPLIER.attributes]
     return F.explode(F.array_distinct(F.split(F.concat_ws(" ", F.lit(_ANY_NAME), *names), " ")))

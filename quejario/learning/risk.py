@@ -81,7 +81,7 @@ def _folded(star: Star) -> Star:
     def table(name: str) -> DataFrame:
         rows = star.table(name)
         return rows.withColumns(
-            {column: fold(F.col(column)) for column in rows.columns if column in model.ATTRIBUTES}
+            {column: fold(column) for column in rows.columns if column in model.ATTRIBUTES}
         )
 
     return Star(table)

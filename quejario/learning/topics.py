@@ -44,7 +44,7 @@ def group_reasons(clean: DataFrame, max_topics: int = 20, min_share: float = 0.0
     topic 0 takes the wordings that fit none, null and '' among them.
     """
     counts = clean.groupBy(REASON).agg(F.count("*").alias("complaints"))
-    padded = F.concat(F.lit(" "), fold(F.col(REASON)), F.lit(" "))
+    padded = F.concat(F.lit(" "), fold(REASON), F.lit(" "))
     wordings = stage(counts.withColumn("text", padded), "wordings")
 
     topics = _find_topics(wordings, max_topics, min_share)

@@ -15,7 +15,7 @@ from quejario.errors import MissingColumnsError
 from quejario.functions.complaints import has_bad_year, is_complete
 from quejario.functions.dates import filing_time
 from quejario.functions.numbers import whole_number
-from quejario.functions.text import is_missing, null_if_token, quoted_name, strip
+from quejario.functions.text import is_missing, null_if_token, strip
 
 
 def require_columns(records: DataFrame) -> DataFrame:
@@ -29,7 +29,7 @@ def require_columns(records: DataFrame) -> DataFrame:
 def recognise_nulls(records: DataFrame) -> DataFrame:
     """Turn null tokens into nulls in every text column, extra ones included."""
     names = [name for name, data_type in records.dtypes if data_type == "string"]
-    return records.withColumns({name: null_if_token(F.col(quoted_name(name))) for name in names})
+    return records.withColumns({name: null_if_token(name) for name in names})
 
 
 def keep_usable(records: DataFrame) -> DataFrame:
@@ -41,16 +41,16 @@ def cast_types(records: DataFrame, date_format: str | None = None) -> DataFrame:
     """Type the row id, the filing date and the year; what does not convert becomes null."""
     return records.withColumns(
         {
-            "_id": whole_number(F.col("_id")),
+            "_id": whole_number("_id"),
             "fecha_ingreso": filing_time(F.col("fecha_ingreso"), date_format),
-            "anio_creacion": whole_number(F.col("anio_creacion")),
+            "anio_creacion": whole_number("anio_creacion"),
         }
     )
 
 
 def strip_text(records: DataFrame) -> DataFrame:
     """Strip the status and the attributes. The case number and extra columns keep their padding."""
-    return records.withColumns({name: strip(F.col(name)) for name in model.TEXT_COLUMNS})
+    return records.withColumns({name: strip(name) for name in model.TEXT_COLUMNS})
 
 
 def clean_rows(records: DataFrame, date_format: str | None = None) -> DataFrame:
@@ -70,5 +70,5 @@ def rejected_records(records: DataFrame) -> DataFrame:
 
 
 def _reasons() -> Column:
-    lacks = [F.when(is_missing(F.col(name)), f"no_{name}") for name in model.MANDATORY_COLUMNS]
+    lacks = [F.when(is_missing(name), f"no_{name}") for name in model.MANDATORY_COLUMNS]
     return F.concat_ws(",", *lacks, F.when(has_bad_year(), "bad_year"))

@@ -44,6 +44,16 @@ def total(value: Column | str, where: Column | None = None) -> Column:
 
 
 def value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Count every value of several columns in one scan, as (column_name, value, row_count)."""
+    """Count every value of several columns in one scan, as (column_name, value, row_count).
+
+    Null is listed for every column, if only with a count of 0, so that no column is ever absent.
+    """
     values = rows.unpivot([], [quoted_name(name) for name in columns], "column_name", "value")
-    return values.groupBy("column_name", "value").agg(F.count("*").alias("row_count"))
+    one_row = rows.sparkSession.range(1, numPartitions=1)
+    nulls = one_row.select(F.explode(F.lit(list(columns))).alias("column_name"))
+    return (
+        values.withColumn("occurs", F.lit(True))
+        .unionByName(nulls, allowMissingColumns=True)
+        .groupBy("column_name", "value")
+        .agg(F.count("occurs").alias("row_count"))
+    )

@@ -40,7 +40,7 @@ class Refreshed:
 class Refresh:
     """A full refresh into `root`, from any of three kinds of source.
 
-    The tables end up registered in `database`, or as views of the session if none is given.
+    The tables end up registered as views of the session, and in `database` if one is given.
     """
 
     spark: SparkSession

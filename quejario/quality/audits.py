@@ -25,12 +25,12 @@ def cleaning_counts(extract: DataFrame, source: str) -> DataFrame:
         F.count_if(~kept).alias("rows_dropped"),
         F.count_if(kept).alias("rows_kept"),
         *[
-            F.count_if(is_missing(F.col(name))).alias(f"no_{name}")
+            F.count_if(is_missing(name)).alias(f"no_{name}")
             for name in model.MANDATORY_COLUMNS
         ],
         F.count_if(kept & iso_date(F.col("fecha_ingreso")).isNull()).alias("unparsed_dates"),
         F.count_if(kept & has_bad_year()).alias("bad_years"),
-        F.count_if(kept & (strip(F.col("estado_procesal")) == "")).alias("blank_statuses"),
+        F.count_if(kept & (strip("estado_procesal") == "")).alias("blank_statuses"),
     )
 
 

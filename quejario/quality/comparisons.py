@@ -73,8 +73,8 @@ def distribution_drift(old: DataFrame, new: DataFrame) -> DataFrame:
         .agg(
             F.count_if(in_old).alias("old_values"),
             F.count_if(in_new).alias("new_values"),
-            F.count_if(~in_old).alias("appeared"),
-            F.count_if(~in_new).alias("vanished"),
+            F.count_if(in_new & ~in_old).alias("appeared"),
+            F.count_if(in_old & ~in_new).alias("vanished"),
             F.when(F.sum("shift") > 2, 1.0).otherwise(F.sum("shift") / 2).alias("distance"),
         )
     )

@@ -39,7 +39,7 @@ def preview(extract: DataFrame, rows: int = 5) -> Preview:
 def null_tokens(extract: DataFrame) -> DataFrame:
     """Per column and null token, the fields that are the token and those that hide it in padding."""
     fields = extract.unpivot([], list(model.COLUMNS), "column_name", "field")
-    tokens = fields.withColumn("token", strip(F.col("field"))).where(is_null_token(F.col("token")))
+    tokens = fields.withColumn("token", strip("field")).where(is_null_token("token"))
     is_exact = F.col("field") == F.col("token")
     return tokens.groupBy("column_name", "token").agg(
         F.count_if(is_exact).alias("exact_count"), F.count_if(~is_exact).alias("padded_count")
@@ -50,19 +50,14 @@ def profile_columns(extract: DataFrame) -> DataFrame:
     """Exact statistics of every text column, in one scan; each distinct value is examined once."""
     names = [name for name, data_type in extract.dtypes if data_type == "string"]
     value = F.col("value")
-    # A zero count per column keeps the columns of an empty extract in the report.
-    zero_counts = extract.sparkSession.range(1, numPartitions=1).select(
-        F.explode(F.lit(names)).alias("column_name"), F.lit(0).alias("row_count")
-    )
     return (
         value_counts(recognise_nulls(extract), names)
-        .unionByName(zero_counts, allowMissingColumns=True)
         .groupBy("column_name")
         .agg(
             total("row_count", value.isNull()).alias("null_count"),
             F.count(value).alias("distinct_count"),
-            total("row_count", strip(value) != value).alias("padded_count"),
-            total("row_count", is_whole_number(value)).alias("whole_count"),
+            total("row_count", strip("value") != value).alias("padded_count"),
+            total("row_count", is_whole_number("value")).alias("whole_count"),
             total("row_count", iso_date(value).isNotNull()).alias("date_count"),
             F.min(F.length(value)).alias("min_length"),
             F.max(F.length(value)).alias("max_length"),

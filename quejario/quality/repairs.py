@@ -32,7 +32,7 @@ def recover_dates(extract: DataFrame) -> DataFrame:
     text = F.col("fecha_ingreso")
     return (
         keep_usable(extract.where(iso_date(text).isNull()))
-        .select("pos", text.alias("raw_text"), strip(text).alias("stripped"))
+        .select("pos", text.alias("raw_text"), strip("fecha_ingreso").alias("stripped"))
         .withColumn("reading", date_in_any_layout(F.col("stripped")))
         .select("pos", "raw_text", "reading.layout", F.col("reading.day").alias("recovered"))
     )
@@ -42,7 +42,7 @@ def spelling_map(clean: DataFrame) -> DataFrame:
     """Map each spelling in the text columns to the commonest one that folds to the same text."""
     family = ["column_name", "folded"]
     counts = value_counts(clean, model.TEXT_COLUMNS).withColumnRenamed("value", "spelling")
-    spellings = reusable(counts.withColumn("folded", fold(F.col("spelling"))), "spellings")
+    spellings = reusable(counts.withColumn("folded", fold("spelling")), "spellings")
     families = spellings.groupBy(*family).agg(
         commonest("spelling", "row_count").alias("canonical"), F.count("folded").alias("variants")
     )
@@ -56,11 +56,11 @@ def infer_giros(clean: DataFrame) -> DataFrame:
 
     `donors` counts those rows and `support` the ones that agree.
     """
-    has_giro = has_text(F.col("giro"))
+    has_giro = has_text("giro")
     usual = (
         clean.groupBy("razon_social", "giro")
         .count()
-        .where(has_giro & has_text(F.col("razon_social")))
+        .where(has_giro & has_text("razon_social"))
         .groupBy("razon_social")
         .agg(
             commonest("giro", "count").alias("filled_giro"),

@@ -30,7 +30,7 @@ def complaint_suite(first_day: date, last_day: date) -> Suite:
         conditions={
             "id_present": F.col("_id").isNotNull(),
             "date_parsed": F.col("fecha_ingreso").isNotNull(),
-            "supplier_named": has_text(F.col("razon_social")),
+            "supplier_named": has_text("razon_social"),
             "status_known": has_status(*model.KNOWN_STATUSES),
             "date_in_range": filing_day().between(first_day, last_day),
             "year_matches_date": F.col("anio_creacion") == filing_year(),

@@ -96,7 +96,7 @@ def top_reasons(star: Star, k: int = 3) -> DataFrame:
     """Each giro's `k` commonest reasons. A `lift` above 1 marks a reason as typical of the giro."""
     reason = "motivo_reclamacion"
     counts = star.tally(star.facts, ["giro", reason], complaints=F.count("*"))
-    pairs = stage(counts.where(has_text(F.col(reason))), "giro-reasons")
+    pairs = stage(counts.where(has_text(reason)), "giro-reasons")
     of_giro = pairs.groupBy("giro").agg(F.sum("complaints").alias("of_giro"))
     of_reason = pairs.groupBy(reason).agg(F.sum("complaints").alias("of_reason"))
     overall = pairs.agg(F.sum("complaints")).scalar()

@@ -72,7 +72,7 @@ def heavy_values(
     threshold = share - slack / 2
     most_values = F.lit(math.ceil(1 / (share - slack)))
     by_lane = (
-        rows.where(has_text(F.col(column)))
+        rows.where(has_text(column))
         .select(column, _lane().alias("lane"))
         .groupBy("lane")
         .agg(
@@ -80,7 +80,8 @@ def heavy_values(
             F.count("*").alias("rows"),
         )
     )
-    overall = by_lane.agg(
+    # Grouping by a constant gives no row where there is no sketch; combining none would fail.
+    overall = by_lane.groupBy(F.lit("all")).agg(
         F.call_function("approx_top_k_combine", F.col("sketch"), counters).alias("sketch"),
         F.sum("rows").alias("total_rows"),
     )

@@ -93,7 +93,7 @@ def top_companies(star: Star, k: int = 5) -> DataFrame:
     """Each state's `k` legal names with the most unresolved complaints, and their `share` of all."""
     counts = star.tally(
         star.facts.where(is_unresolved()), ["estado", "razon_social"], unresolved=F.count("*")
-    ).where(has_text(F.col("razon_social")))
+    ).where(has_text("razon_social"))
     of_state = counts.groupBy("estado").agg(F.sum("unresolved").alias("of_state"))
     top = top_per_group(counts, ["estado"], [F.desc("unresolved"), "razon_social"], k)
     return null_safe_join(top, of_state, ["estado"], "inner").select(

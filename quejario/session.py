@@ -14,6 +14,8 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+MAX_CONCURRENT_JOBS = 8
+
 
 def build_session(app_name: str = "quejario", local_cores: int | None = None) -> SparkSession:
     """Return the session that spark-submit configured, or a local one on `local_cores` cores."""
@@ -51,8 +53,7 @@ def run_concurrently(
 
     Every job has ended by the time this returns or raises.
     """
-    items = list(items)
-    with ThreadPoolExecutor(max_workers=max(len(items), 1)) as pool:
+    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         futures = {
             item: pool.submit(
                 contextvars.copy_context().run, inheritable_thread_target(spark)(job), item

@@ -6,10 +6,12 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, NullType, StructField, StructType
 
 from quejario import model
 from quejario.functions.text import quoted_name
 from quejario.operators.star import Star
+from quejario.session import run_concurrently
 from quejario.sources import files
 from quejario.sources.warehouse import Warehouse
 
@@ -18,19 +20,19 @@ def register_tables(spark: SparkSession, root: str, database: str | None = None)
     """Register each Parquet folder in `root` under its own name, and return the names.
 
     Schemas and partitions are read from the folders, and older entries are replaced, so run this
-    again after a load. Without a `database` the names are views of this session; with one they are
-    external tables, which every session that shares the catalog can query.
+    again after a load. The names become views of this session. Given a `database`, they also become
+    external tables in it, which every session that shares the catalog can query.
     """
     warehouse = Warehouse(spark, root)
     warehouse.require_finished()
     names = files.subfolders(spark, root)
     if not names:
         raise FileNotFoundError(f"no table folder in {root}")
-    for name in names:
+    tables = run_concurrently(spark, lambda name: _discover(spark, warehouse.path(name)), names)
+    for name, table in tables.items():
+        table.createOrReplaceTempView(quoted_name(name))
         if database:
-            _register_external(spark, database, name, files.qualified(spark, warehouse.path(name)))
-        else:
-            spark.read.parquet(warehouse.path(name)).createOrReplaceTempView(quoted_name(name))
+            _register_external(table, database, name, files.qualified(spark, warehouse.path(name)))
     return names
 
 
@@ -40,14 +42,27 @@ def register_star(star: Star) -> None:
         star.table(name).createOrReplaceTempView(name)
 
 
-def _register_external(spark: SparkSession, database: str, name: str, path: str) -> None:
+def _discover(spark: SparkSession, path: str) -> DataFrame:
+    """Read a folder. A partition column that is null throughout shows no type, and becomes int."""
+    table = spark.read.parquet(path)
+    fields = [
+        StructField(field.name, IntegerType()) if field.dataType == NullType() else field
+        for field in table.schema
+    ]
+    if fields == table.schema.fields:
+        return table
+    return spark.read.schema(StructType(fields)).parquet(path)
+
+
+def _register_external(rows: DataFrame, database: str, name: str, path: str) -> None:
+    spark = rows.sparkSession
     table = f"{quoted_name(database)}.{quoted_name(name)}"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted_name(database)}")
     if spark.catalog.tableExists(table):
         if spark.catalog.getTable(table).tableType != "EXTERNAL":
             raise ValueError(f"{table} is no external table; replacing it could delete its data")
         spark.sql(f"DROP TABLE {table}")
-    spark.catalog.createTable(table, path=path, source="parquet")
+    spark.catalog.createTable(table, path=path, source="parquet", schema=rows.schema)
     if any(column.isPartition for column in spark.catalog.listColumns(table)):
         spark.catalog.recoverPartitions(table)
 

@@ -78,9 +78,13 @@ def stored_records(spark: SparkSession, source: str) -> DataFrame:
 
     may_be_header = (F.col("records_if_bare") <= 1) | (F.col("records_if_quoted") <= 1)
     first_records = _join_lines(lines.where(may_be_header), blocks).where(F.col("record_no") == 0)
-    sizes = blocks.groupBy("file_id").agg(F.max("size_bytes").alias("size_bytes"))
+    sizes = (
+        spark.read.format("binaryFile")
+        .load(source)
+        .select(F.input_file_name().alias("path"), F.col("length").alias("size_bytes"))
+    )
     headers = stage(
-        listing.join(sizes, "file_id", "left")
+        listing.join(sizes, "path", "left")
         .join(first_records, "file_id", "left")
         .withColumn("header", csv.split_fields(F.col("text")))
         .fillna({"size_bytes": 0, "record_no": 0, "unclosed": False})
@@ -120,7 +124,6 @@ def _read_both_ways(text: DataFrame, listing: DataFrame) -> DataFrame:
     """Every line, with its quoting and record count if its block begins bare, and if quoted."""
     lines = text.select(
         F.input_file_name().alias("path"),
-        F.col("_metadata.file_size").alias("size_bytes"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("line"),
         F.col("value").alias("text"),
@@ -187,7 +190,7 @@ def _settle_blocks(lines: DataFrame) -> DataFrame:
     records = F.sum(_as_settled("records"))
     file_ends_quoted = F.last(_ends_quoted("block_quoted")).over(whole_file)
     return (
-        lines.groupBy("file_id", "size_bytes", "block")
+        lines.groupBy("file_id", "block")
         .agg(
             F.max_by(_ends_quoted("quoted_if_bare"), "line").alias("opens"),
             F.max_by(_ends_quoted("quoted_if_quoted"), "line").alias("stays"),
@@ -198,7 +201,6 @@ def _settle_blocks(lines: DataFrame) -> DataFrame:
         .withColumnRenamed("quoted_if_bare", "block_quoted")
         .select(
             "file_id",
-            "size_bytes",
             "block",
             "block_quoted",
             F.coalesce(records.over(before), F.lit(0)).alias("records_before"),
@@ -214,7 +216,7 @@ def _join_lines(lines: DataFrame, blocks: DataFrame) -> DataFrame:
     """
     quoted, unclosed = _as_settled("quoted"), F.col("unclosed")
     placed = (
-        lines.join(blocks.drop("size_bytes"), ["file_id", "block"])
+        lines.join(blocks, ["file_id", "block"])
         .where(quoted | ~F.col("blank"))
         .withColumn("record_no", F.col("records_before") + _as_settled("records") - 1)
         .withColumn("unclosed", F.col("record_no").eqNullSafe(F.col("unclosed_no")))

@@ -56,6 +56,7 @@ def read_note(spark: SparkSession, uri: str) -> str | None:
 
 
 def require_apart(spark: SparkSession, source: str, target: str) -> None:
-    """Refuse a `target` that holds the `source`, because replacing it would destroy the input."""
-    if f"{qualified(spark, source)}/".startswith(f"{qualified(spark, target)}/"):
-        raise ValueError(f"the source {source} lies in {target}, which this job replaces")
+    """Refuse paths of which one holds the other: replacing the target would destroy input."""
+    outer, inner = sorted(f"{qualified(spark, uri).rstrip('/')}/" for uri in (source, target))
+    if inner.startswith(outer):
+        raise ValueError(f"the source {source} overlaps {target}, which this job replaces")

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quejario import model
 from quejario.operators.cleaning import clean_rows
 from quejario.operators.star import Star
+from quejario.sources.warehouse import Warehouse
 
 EXTRACT = "quejas_raw"
 NEXT_EXTRACT = "quejas_next"
@@ -42,6 +43,11 @@ def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_star(spark: SparkSession, data_dir: str) -> Star:
+    """The star of a data folder. A warehouse that a load has published is accepted too."""
+    warehouse = Warehouse(spark, data_dir)
+    if warehouse.note():
+        return warehouse.star()
+
     def read(name: str) -> DataFrame:
         path = table_path(data_dir, f"wh_{name}")
         return spark.read.schema(model.STAR_SCHEMAS[name]).parquet(path)

@@ -24,7 +24,7 @@ def scorecards(star: Star) -> DataFrame:
 
     def counts_by(attribute: str) -> DataFrame:
         counts = star.tally(star.facts, ["proveedor_id", attribute], facts=F.count("*"))
-        return counts.where(has_text(F.col(attribute)))
+        return counts.where(has_text(attribute))
 
     outcomes = star.facts.groupBy("proveedor_id").agg(
         F.count("*").alias("complaints"),

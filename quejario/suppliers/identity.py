@@ -92,7 +92,7 @@ def likely_typos(members: DataFrame, max_distance: int = 2, min_length: int = 10
     Names shorter than `min_length` are left out: there, two edits make another name, not a typo.
     """
     names = (
-        members.groupBy(fold(F.col("razon_social")).alias("name"))
+        members.groupBy(fold("razon_social").alias("name"))
         .agg(F.min("proveedor_id").alias("id"))
         .where(F.length("name") >= min_length)
     )
@@ -100,5 +100,5 @@ def likely_typos(members: DataFrame, max_distance: int = 2, min_length: int = 10
 
 
 def _folded(members: DataFrame) -> DataFrame:
-    folded = members.withColumns({name: fold(F.col(name)) for name in NAMES})
+    folded = members.withColumns({name: fold(name) for name in NAMES})
     return reusable(folded, "folded-names")

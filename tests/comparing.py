@@ -9,6 +9,8 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from quejario import duckdb_sql
+
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-memory database with a view of every table in the folder."""
@@ -46,6 +48,19 @@ def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
     assert_same_rows(tuples(table), tuples(expected))
 
 
+def sql_rows(sql: str, data_dir: str) -> list[tuple]:
+    """The rows of a statement that may read the library's own statements."""
+    with connect(data_dir) as database:
+        return tuples(database.sql(duckdb_sql.with_views(sql)).to_arrow_table())
+
+
+def file_states(folder: Path | str) -> dict[Path, int]:
+    """The files under a folder and when they were last written, to show that none was touched."""
+    states = {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
+    assert states, f"{folder} holds no file"
+    return states
+
+
 def _sort_key(row: tuple) -> tuple[str, list[float]]:
     exact = [None if isinstance(value, float) else value for value in row]
     return repr(exact), [value for value in row if isinstance(value, float)]
