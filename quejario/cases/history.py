@@ -85,7 +85,8 @@ def daily_backlog(feed: DataFrame, first_day: date, last_day: date) -> DataFrame
         *group,
     )
     stands = last_per_group(changes.where(day <= last_day), ["case_no", "day"], CHANGE_ORDER)
-    stays = stands.withColumn("left_on", F.lead(day).over(Window.partitionBy("case_no").orderBy(day)))
+    case_days = Window.partitionBy("case_no").orderBy(day)
+    stays = stands.withColumn("left_on", F.lead(day).over(case_days))
     arrival = F.struct(day, F.lit(1).alias("move"))
     departure = F.struct(F.col("left_on").alias("day"), F.lit(-1).alias("move"))
     moves = stays.select(*group, F.inline(F.array(arrival, departure))).where(day.isNotNull())

@@ -7,9 +7,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from quejario.cases import history, timing
-from quejario.sources.parquet import write_table
-from quejario.sources.scratch import scratch_folder
 from quejario.sources.tables import read_feed
+from quejario.storage.parquet import write_table
+from quejario.storage.scratch import scratch_folder
 
 
 def case_status_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quejario import model
 from quejario.errors import InvalidExtractError, UnfinishedLoadError
+from quejario.functions.dates import ISO_FORMAT
 from quejario.operators.cleaning import clean_rows
 from quejario.plans import backfill, export, extract, load, merge, quarantine, transform
 from quejario.plans.refresh import Refresh
@@ -24,10 +25,11 @@ from quejario.quality import profiles, rules
 from quejario.registry import QUERIES
 from quejario.reports.business import TOP_UNRESOLVED_SQL
 from quejario.session import build_session
-from quejario.sources import catalog, files
+from quejario.sources import catalog
 from quejario.sources.csv_records import delivery_records, stored_records
-from quejario.sources.parquet import write_table
 from quejario.sources.warehouse import Warehouse
+from quejario.storage import files
+from quejario.storage.parquet import write_table
 from quejario.streaming import ingest, live_tables
 from quejario.streaming.job import read_stream
 from quejario.suppliers import identity
@@ -62,7 +64,10 @@ OPTIONS = {
     "--tables": {"help": "a data folder; for queries on the star alone, also a warehouse"},
     "--output": {"help": "the Parquet table to write the result to, in place of any earlier one"},
     "--database": {"help": "the catalog database in which to register the tables"},
-    "--date-format": {"help": "the Spark pattern of filing dates, if it is not yyyy-M-d"},
+    "--date-format": {
+        "help": "the Spark pattern of filing dates, or 'auto' to detect it (default: %(default)s)",
+        "default": ISO_FORMAT,
+    },
     "--first": {"help": "the first day, as YYYY-MM-DD", "type": date.fromisoformat},
     "--last": {"help": "the last day, as YYYY-MM-DD", "type": date.fromisoformat},
     "--every": {"help": "keep running, with a batch at this interval, such as '1 minute'"},
@@ -78,7 +83,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     log.setLevel(logging.INFO)
     try:
         args.run(build_session(f"quejario {args.command}", args.local), args)
-    except (InvalidExtractError, UnfinishedLoadError, FileNotFoundError) as error:
+    except (InvalidExtractError, UnfinishedLoadError, FileNotFoundError, FileExistsError) as error:
         log.error("%s", error)
         return 1
     return 0
@@ -141,8 +146,10 @@ def _extract(spark: SparkSession, args: Namespace) -> None:
 
 def _extract_files(spark: SparkSession, args: Namespace) -> None:
     """Validate many CSV files, and land those that pass."""
-    # Only a table gives files lasting ids. Those of a folder are numbered anew, so all are replaced.
-    landing = extract.extract_files(_records(spark, args), args.landing, keep_others=args.as_table)
+    if args.as_table:
+        landing = extract.extract_deliveries(spark.read.parquet(args.source), args.landing)
+    else:
+        landing = extract.extract_files(stored_records(spark, args.source), args.landing)
     _show(landing.ledger.groupBy("verdict").count())
 
 

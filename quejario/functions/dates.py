@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -10,36 +12,49 @@ _MONTH = "(?<month>[0-9]{1,2})"
 _DAY = "(?<day>[0-9]{1,2})"
 _TIME = "(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
 
+
+class DateLayout(NamedTuple):
+    """A way of writing a day, as a regular expression and as a Spark datetime pattern."""
+
+    regex: str
+    date_format: str
+
+
 # The ways in which sources write a filing date. Month-first is left out on purpose: it cannot be
 # told from day-first.
 DATE_LAYOUTS = {
-    "iso": rf"\A{_YEAR}-{_MONTH}-{_DAY}\z",
-    "iso_time": rf"\A{_YEAR}-{_MONTH}-{_DAY}[ T]{_TIME}\z",
-    "day_first": rf"\A{_DAY}/{_MONTH}/{_YEAR}\z",
-    "year_first": rf"\A{_YEAR}/{_MONTH}/{_DAY}\z",
+    "iso": DateLayout(rf"\A{_YEAR}-{_MONTH}-{_DAY}\z", "yyyy-M-d"),
+    "iso_time": DateLayout(rf"\A{_YEAR}-{_MONTH}-{_DAY}[ T]{_TIME}\z", "yyyy-M-d['T'][ ]HH:mm:ss"),
+    "day_first": DateLayout(rf"\A{_DAY}/{_MONTH}/{_YEAR}\z", "d/M/yyyy"),
+    "year_first": DateLayout(rf"\A{_YEAR}/{_MONTH}/{_DAY}\z", "yyyy/M/d"),
 }
 NO_LAYOUT = "none"
+ISO_FORMAT = DATE_LAYOUTS["iso"].date_format
 
 
 def iso_date(text: Column) -> Column:
     """The day that the whole text names as yyyy-M-d, or null."""
-    return F.when(text.rlike(DATE_LAYOUTS["iso"]), text.try_cast("date"))
+    return F.when(text.rlike(DATE_LAYOUTS["iso"].regex), text.try_cast("date"))
 
 
-def filing_time(text: Column, date_format: str | None = None) -> Column:
+def filing_time(text: Column, date_format: str = ISO_FORMAT) -> Column:
     """The text as a timestamp without zone, or null if it does not parse.
 
-    `date_format` is a Spark datetime pattern, for sources that do not write yyyy-M-d. Use one only
-    in a UTC session: elsewhere Spark moves times that fall into a daylight-saving gap.
+    `date_format` is a Spark datetime pattern without a zone.
     """
-    parsed = F.try_to_timestamp(text, F.lit(date_format)) if date_format else iso_date(text)
-    return parsed.cast("timestamp_ntz")
+    if date_format == ISO_FORMAT:
+        return iso_date(text).cast("timestamp_ntz")
+    # Spark's lenient parser knows only zoned times. Pinning the zone on the way in and out keeps it
+    # from moving times that fall into a daylight-saving gap of the session's zone.
+    instant = F.try_to_timestamp(F.concat(text, F.lit(" Z")), F.lit(f"{date_format} X"))
+    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+    return epoch + F.make_dt_interval(secs=F.unix_micros(instant).cast("decimal(18,0)") / 1_000_000)
 
 
 def date_in_any_layout(text: Column) -> Column:
     """A struct of the `layout` in which the text names a real day, and that `day`."""
     readings = []
-    for layout, pattern in DATE_LAYOUTS.items():
+    for layout, (pattern, _) in DATE_LAYOUTS.items():
         day = F.regexp_replace(text, pattern, "${year}-${month}-${day}").try_cast("date")
         readings.append(F.when(text.rlike(pattern) & day.isNotNull(), _reading(layout, day)))
     return F.coalesce(*readings, _reading(NO_LAYOUT, F.lit(None).cast("date")))

@@ -1,7 +1,9 @@
-"""Numeric expressions: lossless casts, sizes and rates."""
+"""Numeric expressions: lossless casts, sizes, rates and hashes."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -30,3 +32,9 @@ def wilson_lower_bound(hits: Column, trials: Column, z: float = 1.96) -> Column:
     spread = z * F.sqrt(hits * (1 - F.try_divide(hits, trials)) + z * z / 4)
     bound = (hits + z * z / 2 - spread) / (trials + z * z)
     return F.when(hits > 0, bound).when(trials > 0, 0.0)
+
+
+def row_hash(columns: Sequence[str]) -> Column:
+    """A 64-bit hash of some columns that also tells which of them are null."""
+    # A plain hash skips nulls, so a value could move to a neighbouring column unnoticed.
+    return F.xxhash64(*columns, *[F.isnull(name) for name in columns])

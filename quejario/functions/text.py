@@ -67,8 +67,9 @@ def strip(column: str) -> Column:
     """
     text = quoted_name(column)
     last_byte = f"substring(binary({text}), -1)"
-    has_plain_ends = f"{text} >= '!' AND {text} < '~' AND {last_byte} > X'20' AND {last_byte} < X'7F'"
-    return F.expr(f"IF({has_plain_ends}, {text}, btrim({text}, '{WHITE_SPACE}'))")
+    starts_plain = f"{text} >= '!' AND {text} < '~'"
+    ends_plain = f"{last_byte} > X'20' AND {last_byte} < X'7F'"
+    return F.expr(f"IF({starts_plain} AND {ends_plain}, {text}, btrim({text}, '{WHITE_SPACE}'))")
 
 
 def fold(column: str) -> Column:

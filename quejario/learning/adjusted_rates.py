@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from quejario.functions.complaints import is_decided, is_unresolved
 from quejario.operators.grouping import total
 from quejario.operators.joins import lookup
-from quejario.sources.scratch import stage
+from quejario.storage.scratch import stage
 
 MAX_STEPS = 1000
 
@@ -63,7 +63,7 @@ def _net_of_suppliers(value: Column) -> Column:
 
 
 def _location_effects(cells: DataFrame, mean: float, penalty: float, tolerance: float) -> DataFrame:
-    """Solve for (ubicacion_id, effect). Each step is one job, which observes its own dot products."""
+    """Solve for (ubicacion_id, effect). Each step is one write, which observes its dot products."""
     decided, diagonal = F.col("decided"), F.col("diagonal")
     effect, residual, direction, image = map(F.col, ("effect", "residual", "direction", "image"))
     state = (
@@ -101,7 +101,7 @@ def _location_effects(cells: DataFrame, mean: float, penalty: float, tolerance:
             "location-effects",
         )
         dot = observed.get
-        # No eigenvalue of the system is below the penalty, so this bounds the error of every effect.
+        # No eigenvalue of the system is below the penalty, so this bounds every effect's error.
         if dot["error"] <= tolerance**2:
             return state.select("ubicacion_id", effect)
         stride = dot["residual"] / dot["curvature"]

@@ -55,7 +55,7 @@ def forecast_year(star: Star, first_year: int, year: int) -> DataFrame:
     season = _shrunk("in_month", "in_sector", "common_season", SEASON_PRIOR)
     growth = _shrunk("later", "earlier", "common_growth", GROWTH_PRIOR)
     # With steady growth, `recent` is the coming year's total times this sum.
-    discount = sum((F.pow(F.try_divide(F.lit(YEARLY_DECAY), growth), age) for age in ages), F.lit(0))
+    discount = sum(F.pow(F.try_divide(F.lit(YEARLY_DECAY), growth), age) for age in ages)
     return grid.join(F.broadcast(twelve_months), "month").select(
         "sector",
         F.make_date(F.lit(year), "month", F.lit(1)).alias("month_start"),

@@ -17,7 +17,7 @@ from quejario.functions.text import fold, has_text
 from quejario.operators.grouping import commonest
 from quejario.operators.joins import lookup
 from quejario.operators.star import Star
-from quejario.sources.scratch import stage
+from quejario.storage.scratch import stage
 
 # Every supplier has this word, so that one without a known word gets the commonest giro.
 _ANY_NAME = "*"
@@ -69,7 +69,10 @@ def _labelled_suppliers(star: Star, split: date) -> DataFrame:
     labels = (
         counts.where(has_text("giro"))
         .groupBy("proveedor_id")
-        .agg(commonest("giro", "facts").alias("actual_giro"), (F.sum("early") > 0).alias("seen_before"))
+        .agg(
+            commonest("giro", "facts").alias("actual_giro"),
+            (F.sum("early") > 0).alias("seen_before"),
+        )
     )
     return star.members(model.SUPPLIER).join(labels, "proveedor_id")
 

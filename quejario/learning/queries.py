@@ -8,8 +8,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from quejario.learning import adjusted_rates, forecast, giro_rules, risk, segments, topics
-from quejario.sources.scratch import scratch_folder
 from quejario.sources.tables import read_clean, read_star
+from quejario.storage.scratch import scratch_folder
 
 log = logging.getLogger(__name__)
 
@@ -25,7 +25,7 @@ def unresolved_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def giro_from_supplier_name(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each newly seen supplier's line of business as guessed from its names, beside the real one."""
+    """Each newer supplier's line of business as guessed from its names, beside the real one."""
     predictions, accuracy = giro_rules.backtest(read_star(spark, data_dir), HELD_OUT_FROM)
     log.info("accuracy on the newer suppliers: %s", accuracy)
     return predictions
@@ -33,7 +33,8 @@ def giro_from_supplier_name(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sector's monthly complaints as forecast from the four years before, and as they came."""
-    return forecast.forecast_year(read_star(spark, data_dir), first_year=2018, year=HELD_OUT_FROM.year)
+    star = read_star(spark, data_dir)
+    return forecast.forecast_year(star, first_year=2018, year=HELD_OUT_FROM.year)
 
 
 def adjusted_supplier_rates(spark: SparkSession, data_dir: str) -> DataFrame:

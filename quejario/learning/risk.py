@@ -16,7 +16,7 @@ from quejario import model
 from quejario.functions.complaints import filing_day, is_decided, is_unresolved
 from quejario.functions.text import fold
 from quejario.operators.star import Star
-from quejario.sources.scratch import scratch_scope, stage
+from quejario.storage.scratch import scratch_scope, stage
 
 FEATURES = ("razon_social", "giro", "sector", "area_responsable", "estado", "motivo_reclamacion")
 
@@ -32,16 +32,16 @@ class Errors:
 def train(
     star: Star, before: date, model_dir: str, penalty: float = 5.0, hashed_features: int = 2**16
 ) -> None:
-    """Learn from the decided facts filed before a day, and store the model in `model_dir`.
+    """Learn from the decided facts filed before a day, and store the model in a new folder.
 
     Features are hashed, so the model's size is fixed and members that it never saw can be scored.
     The `penalty` is that of a prior: it does not grow with the rows, so more data overrules it.
     """
-    spark = star.facts.sparkSession
-    history = _folded(star).describe(star.facts.where(is_decided() & (filing_day() < before)), FEATURES)
+    facts = star.facts.where(is_decided() & (filing_day() < before))
+    spark, history = facts.sparkSession, _folded(star).describe(facts, FEATURES)
     outcomes = history.groupBy(*FEATURES, is_unresolved().cast("double").alias("label")).count()
     # One featureless case of either outcome: with no history at all, the chance is then one half.
-    prior = spark.range(2, numPartitions=1).select(F.col("id").alias("label"), F.lit(1).alias("count"))
+    prior = spark.range(2, numPartitions=1).toDF("label").withColumn("count", F.lit(1))
     hasher = FeatureHasher(inputCols=FEATURES, outputCol="features", numFeatures=hashed_features)
     with scratch_scope(spark):
         examples = stage(outcomes.unionByName(prior, allowMissingColumns=True), "examples")
@@ -52,7 +52,7 @@ def train(
             probabilityCol="chances",
             tol=1e-4,
         ).fit(hasher.transform(examples))
-    PipelineModel([hasher, regression]).write().overwrite().save(model_dir)
+    PipelineModel([hasher, regression]).save(model_dir)
 
 
 def score(star: Star, facts: DataFrame, model_dir: str) -> DataFrame:
@@ -67,8 +67,10 @@ def backtest(star: Star, split: date, model_dir: str) -> tuple[DataFrame, Errors
     decided = star.facts.where(is_decided()).withColumn("unresolved", is_unresolved())
     outcome = F.col("unresolved").cast("double")
     share = decided.where(filing_day() < split).agg(F.coalesce(F.avg(outcome), F.lit(0.5)))
-    scored = score(star, decided.where(filing_day() >= split), model_dir)
-    scored = stage(scored.select("_id", "expediente", "proveedor_id", "unresolved", "probability"), "scores")
+    later = score(star, decided.where(filing_day() >= split), model_dir)
+    scored = stage(
+        later.select("_id", "expediente", "proveedor_id", "unresolved", "probability"), "scores"
+    )
     errors = scored.withColumn("share", share.scalar()).agg(
         *[F.avg(F.pow(outcome - F.col(guess), 2)) for guess in ("probability", "share")]
     )

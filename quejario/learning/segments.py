@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from quejario.operators.joins import lookup
 from quejario.operators.ordering import number_rows
-from quejario.sources.scratch import stage
+from quejario.storage.scratch import stage
 from quejario.suppliers.peers import MIN_COMPLAINTS, reason_mixes
 
 # k-means holds its centres in memory, so it sees this many reasons, the weightiest. The centres
@@ -46,8 +46,8 @@ def segment_suppliers(
         moved = F.when(F.col("mix") == outlier.first()[0], max(used) + 1)
         assigned = assigned.withColumn("segment", F.coalesce(moved, "segment"))
 
-    number = F.array_position(F.lit(sorted(used)).cast("array<int>"), F.col("segment"))
-    return measured.select("proveedor_id", "complaints", number.cast("int").alias("segment"), "distance")
+    number = F.array_position(F.lit(sorted(used)).cast("array<int>"), F.col("segment")).cast("int")
+    return measured.select("proveedor_id", "complaints", number.alias("segment"), "distance")
 
 
 def _as_vectors(mixes: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from quejario.functions.text import fold
 from quejario.operators.grouping import commonest
-from quejario.sources.scratch import stage
+from quejario.storage.scratch import stage
 
 REASON = "motivo_reclamacion"
 OTHER = "(other)"
@@ -62,9 +62,9 @@ def _find_topics(wordings: DataFrame, max_topics: int, min_share: float) -> list
     candidates = (
         wordings.where(F.length("text") >= _GRAM + _MIN_GRAMS - 1)
         .groupBy("text")
-        .agg(commonest(REASON, "complaints").alias("label"), F.sum("complaints").alias("complaints"))
-        .where(F.col("complaints") >= min_share * wordings.agg(F.sum("complaints")).scalar())
-        .orderBy(F.desc("complaints"), "text")
+        .agg(commonest(REASON, "complaints").alias("label"), F.sum("complaints").alias("uses"))
+        .where(F.col("uses") >= min_share * wordings.agg(F.sum("complaints")).scalar())
+        .orderBy(F.desc("uses"), "text")
     )
     topics: list[Topic] = []
     for text, label, _ in candidates.take(CANDIDATES):

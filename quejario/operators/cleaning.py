@@ -1,4 +1,4 @@
-"""From raw text records to typed, stripped rows. Nothing here shuffles.
+"""From raw text records to typed, stripped rows. No row is shuffled.
 
 The order of the steps matters. Incomplete records are dropped before anything is parsed or
 stripped, so an unreadable date stays as null, and a status of only spaces stays as ''. Null tokens
@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from quejario import model
 from quejario.errors import MissingColumnsError
 from quejario.functions.complaints import has_bad_year, is_complete
-from quejario.functions.dates import filing_time
+from quejario.functions.dates import ISO_FORMAT, filing_time
 from quejario.functions.numbers import whole_number
 from quejario.functions.text import is_missing, null_if_token, strip
+from quejario.operators.date_layouts import resolve_date_format
 
 
 def require_columns(records: DataFrame) -> DataFrame:
@@ -37,7 +38,7 @@ def keep_usable(records: DataFrame) -> DataFrame:
     return records.where(is_complete() & ~has_bad_year())
 
 
-def cast_types(records: DataFrame, date_format: str | None = None) -> DataFrame:
+def cast_types(records: DataFrame, date_format: str = ISO_FORMAT) -> DataFrame:
     """Type the row id, the filing date and the year; what does not convert becomes null."""
     return records.withColumns(
         {
@@ -53,13 +54,16 @@ def strip_text(records: DataFrame) -> DataFrame:
     return records.withColumns({name: strip(name) for name in model.TEXT_COLUMNS})
 
 
-def clean_rows(records: DataFrame, date_format: str | None = None) -> DataFrame:
-    """The usable records, cleaned. Extra columns pass through, with their null tokens as nulls."""
+def clean_rows(records: DataFrame, date_format: str = ISO_FORMAT) -> DataFrame:
+    """The usable records, cleaned. Extra columns pass through, with their null tokens as nulls.
+
+    With the `date_format` "auto", the date column is scanned first to find its commonest layout.
+    """
     return (
         require_columns(records)
         .transform(keep_usable)
         .transform(recognise_nulls)
-        .transform(cast_types, date_format)
+        .transform(cast_types, resolve_date_format(records, date_format))
         .transform(strip_text)
     )
 

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quejario.operators.joins import lookup
-from quejario.sources.parquet import WrittenTable, write_table
-from quejario.sources.scratch import scratch_folder, stage
+from quejario.storage.parquet import WrittenTable, write_table
+from quejario.storage.scratch import scratch_folder, stage
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -27,7 +27,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     labels = steps.pop()
     for leaders in reversed(steps):
-        labels = stage(_follow(leaders, "component", labels), "labels")
+        labels = _follow(leaders, "component", labels)
     return labels
 
 

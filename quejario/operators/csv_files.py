@@ -16,7 +16,7 @@ from quejario.functions.complaints import has_bad_year, is_complete
 from quejario.functions.numbers import megabytes
 from quejario.operators.joins import lookup
 from quejario.operators.ordering import Sequences
-from quejario.sources.scratch import stage
+from quejario.storage.scratch import stage
 
 ABSENT = "absent"
 EMPTY = "empty"

@@ -13,33 +13,39 @@ from pyspark.sql import functions as F
 
 from quejario.model import Dimension
 from quejario.operators.joins import lookup, null_safe_join
-from quejario.operators.ordering import number_rows
-from quejario.operators.sizing import is_small
+from quejario.operators.ordering import Sequences, number_rows
+from quejario.operators.sizing import is_small, reusable
 
 
 def build_dimension(rows: DataFrame, dimension: Dimension, order_by: str = "pos") -> DataFrame:
     """The distinct members in `rows`, numbered 1..N in order of first appearance."""
-    return _numbered(_first_sightings(rows, dimension, order_by), dimension, after=0)
-
-
-def unseen_members(
-    rows: DataFrame, stored: DataFrame, dimension: Dimension, order_by: str, after: int
-) -> DataFrame:
-    """The members in `rows` that `stored` lacks, numbered from `after + 1` by first appearance."""
     sightings = _first_sightings(rows, dimension, order_by)
-    known = known_members(rows, stored, dimension)
-    unseen = null_safe_join(sightings, known, dimension.attributes, "left_anti")
-    return _numbered(unseen, dimension, after)
+    return number_rows(sightings, ["first_seen"], dimension.id).select(*dimension.columns)
 
 
-def known_members(rows: DataFrame, stored: DataFrame, dimension: Dimension) -> DataFrame:
-    """The stored members that occur in `rows`. One that is stored twice keeps its lowest id.
+def match_members(
+    rows: DataFrame, stored: DataFrame, dimension: Dimension, order_by: str, highest_taken: int
+) -> DataFrame:
+    """The distinct members in `rows` with their ids, and whether each `is_new` to `stored`.
 
-    A batch names few of a large dimension's members, so the dimension is scanned, not shuffled.
+    A stored member keeps its id, or its lowest if it is stored twice. New ones are numbered by
+    first appearance, above `highest_taken` and every stored id. A batch names few of a large
+    dimension's members, so the dimension is narrowed to these before anything is grouped.
     """
-    wanted = rows.select(*dimension.attributes).distinct()
-    known = null_safe_join(stored, wanted, dimension.attributes, "left_semi")
-    return known.groupBy(*dimension.attributes).agg(F.min(dimension.id).alias(dimension.id))
+    sightings = reusable(_first_sightings(rows, dimension, order_by), "sightings")
+    known = null_safe_join(stored, sightings, dimension.attributes, "left_semi")
+    members = (
+        sightings.unionByName(known, allowMissingColumns=True)
+        .groupBy(*dimension.attributes)
+        .agg(F.min(dimension.id).alias("stored_id"), F.min("first_seen").alias("first_seen"))
+        .withColumn("is_new", F.isnull("stored_id"))
+    )
+    counted = Sequences.of(members, ["first_seen"]).scan(
+        totals={"new_so_far": F.col("is_new").cast("int")}
+    )
+    highest = F.greatest(stored.agg(F.max(dimension.id)).scalar(), F.lit(highest_taken))
+    member_id = F.coalesce("stored_id", highest + F.col("new_so_far"))
+    return counted.rows.select(member_id.alias(dimension.id), *dimension.attributes, "is_new")
 
 
 def resolve_ids(rows: DataFrame, members: Mapping[Dimension, DataFrame]) -> DataFrame:
@@ -56,7 +62,3 @@ def resolve_ids(rows: DataFrame, members: Mapping[Dimension, DataFrame]) -> Data
 
 def _first_sightings(rows: DataFrame, dimension: Dimension, order_by: str) -> DataFrame:
     return rows.groupBy(*dimension.attributes).agg(F.min(order_by).alias("first_seen"))
-
-
-def _numbered(sightings: DataFrame, dimension: Dimension, after: int) -> DataFrame:
-    return number_rows(sightings, ["first_seen"], dimension.id, after).select(*dimension.columns)

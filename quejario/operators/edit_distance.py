@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quejario.operators.joins import lookup
-from quejario.sources.parquet import write_table
-from quejario.sources.scratch import scratch_folder, stage
+from quejario.storage.parquet import write_table
+from quejario.storage.scratch import scratch_folder, stage
 
 
 def near_pairs(names: DataFrame, max_distance: int, block_anchors: int = 64) -> DataFrame:

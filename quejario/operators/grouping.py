@@ -17,7 +17,8 @@ def last_per_group(
     others = [name for name in rows.columns if name not in keys]
     last = F.max_by(F.struct(*others), F.struct(*order_by))
     named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
-    return rows.groupBy(*keys).agg(last.alias("_last"), *named).select(*keys, "_last.*", *aggregates)
+    groups = rows.groupBy(*keys).agg(last.alias("_last"), *named)
+    return groups.select(*keys, "_last.*", *aggregates)
 
 
 def top_per_group(

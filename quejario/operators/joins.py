@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quejario.operators.sizing import is_small, rows_per_task
-from quejario.sources.scratch import stage
+from quejario.storage.scratch import stage
 
 # Any key beyond this many holds at most 0.001% of the rows, and is left to adaptive execution.
 MAX_HOT_KEYS = 100_000

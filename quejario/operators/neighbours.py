@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from quejario.operators.grouping import top_per_group, total
 from quejario.operators.joins import lookup
 from quejario.operators.ordering import number_rows
-from quejario.sources.parquet import write_table
-from quejario.sources.scratch import scratch_folder, stage
+from quejario.storage.parquet import write_table
+from quejario.storage.scratch import scratch_folder, stage
 
 log = logging.getLogger(__name__)
 
@@ -99,10 +99,9 @@ def _matcher(k: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
     slab = 2048
 
     def unit_entries(vectors):
-        row = np.repeat(np.arange(len(vectors)), vectors["feature"].combine_chunks().value_lengths())
-        feature, weight = (
-            vectors[name].combine_chunks().flatten().to_numpy() for name in ("feature", "weight")
-        )
+        features, weights = vectors["feature"].combine_chunks(), vectors["weight"].combine_chunks()
+        row = np.repeat(np.arange(len(vectors)), features.value_lengths())
+        feature, weight = features.flatten().to_numpy(), weights.flatten().to_numpy()
         return row, feature, weight / np.sqrt(np.bincount(row, weight * weight))[row]
 
     def dense(entries, height, features):

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from quejario.operators.joins import null_safe_join
 from quejario.operators.sizing import is_small, rows_per_task
-from quejario.sources.scratch import stage
+from quejario.storage.scratch import stage
 
 SEARCH_DEPTH = 14
 MAX_CUTS = 2**SEARCH_DEPTH - 1
@@ -79,7 +79,7 @@ class Sequences:
         The given values must never be null; wrap those that can be in a struct.
         """
         totals, previous, following = totals or {}, previous or {}, following or {}
-        in_range = Window.partitionBy(*self.within, _RANGE).orderBy(*self.order_by)
+        in_range = Window.partitionBy(*self.within, _CUT, _RANGE).orderBy(*self.order_by)
         so_far = in_range.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         scanned = self.ranged.withColumns(
             {name: F.sum(value).over(so_far) for name, value in totals.items()}

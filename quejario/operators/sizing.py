@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quejario.sources.scratch import stage
+from quejario.storage.scratch import stage
 
 ROWS_PER_TASK_SETTING = "spark.quejario.rowsPerTask"
 DEFAULT_ROWS_PER_TASK = 250_000

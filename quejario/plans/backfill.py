@@ -11,7 +11,7 @@ from quejario import model
 from quejario.functions.complaints import case_no, is_unresolved
 from quejario.functions.dates import month_start
 from quejario.operators.cleaning import clean_rows
-from quejario.sources.parquet import replace_partitions, write_table
+from quejario.storage.parquet import replace_partitions, write_table
 
 MONTH = "month_start"
 

@@ -12,8 +12,8 @@ from quejario.operators import csv_files
 from quejario.operators.cleaning import clean_rows
 from quejario.operators.grouping import total
 from quejario.operators.star import Star
-from quejario.sources.parquet import WrittenTable, stored_size, write_table
-from quejario.sources.scratch import stage
+from quejario.storage.parquet import WrittenTable, stored_size, write_table
+from quejario.storage.scratch import stage
 
 
 def export_flat(star: Star, path: str) -> WrittenTable:

@@ -11,15 +11,15 @@ from pyspark.sql import functions as F
 from quejario.errors import InvalidExtractError, MissingColumnsError
 from quejario.operators import csv_files
 from quejario.operators.joins import lookup
-from quejario.sources import files
-from quejario.sources.csv_records import stored_records
-from quejario.sources.parquet import WrittenTable, replace_partitions, write_table
-from quejario.sources.scratch import scratch_scope
+from quejario.sources.csv_records import delivery_records, stored_records
+from quejario.storage import files
+from quejario.storage.parquet import WrittenTable, replace_partitions, write_table
+from quejario.storage.scratch import scratch_scope
 
 log = logging.getLogger(__name__)
 
-# Landed files are shelved by id. Landing a file again rewrites one shelf, and neither the number
-# of folders nor the number of Parquet files grows with the number of deliveries.
+# Deliveries are shelved by id. Landing a file again rewrites one shelf, and millions of small
+# deliveries do not become millions of folders.
 FILES_PER_SHELF = 1024
 SHELVES = 4096
 
@@ -53,33 +53,42 @@ def extract_file(spark: SparkSession, source: str, landing_dir: str) -> WrittenT
     return landed
 
 
-def extract_files(records: DataFrame, landing_dir: str, keep_others: bool = True) -> Landing:
-    """Judge each file of `records` on its own, and land the accepted ones under `landing_dir`.
+def extract_files(records: DataFrame, landing_dir: str) -> Landing:
+    """Judge each file of one extract on its own, and land the accepted ones in place of the last.
 
-    `ledger/` tells what became of every file of this run. In `records/`, an accepted file replaces
-    its earlier copy; the copies of all other files stay, unless `keep_others` is off.
+    `ledger/` tells what became of every file, and `records/` holds the landed records.
     """
-    spark = records.sparkSession
-    path = f"{landing_dir}/records"
-    ledger = write_table(csv_files.file_ledger(records), f"{landing_dir}/ledger")
+    with scratch_scope(records.sparkSession):
+        ledger, accepted = _judge(records, landing_dir)
+        return Landing(ledger, write_table(accepted, f"{landing_dir}/records").rows)
+
+
+def extract_deliveries(deliveries: DataFrame, landing_dir: str) -> Landing:
+    """Judge each delivered file on its own, and add the accepted ones to a lasting landing zone.
+
+    `ledger/` tells what became of every file of this run. In `shelves/`, an accepted file replaces
+    the earlier copy with its `file_id`, and the copies of all other files stay.
+    """
+    spark, path = deliveries.sparkSession, f"{landing_dir}/shelves"
     with scratch_scope(spark):
-        accepted = csv_files.bind_by_name(csv_files.of_accepted_files(records, ledger.rows))
-        shelved = accepted.withColumn("shelf", _shelf())
-        if keep_others and files.exists(spark, path):
-            _replace_copies(shelved, ledger.rows, path)
-        else:
-            write_table(shelved, path, "shelf")
+        ledger, accepted = _judge(delivery_records(deliveries), landing_dir)
+        landed_ids = ledger.where(csv_files.has_verdict(csv_files.LANDED)).select("file_id")
+        shelves = landed_ids.agg(F.collect_set(_shelf())).first()[0]
+        rows = accepted.withColumn("shelf", _shelf())
+        reader = spark.read.schema(rows.schema)
+        if files.exists(spark, path):
+            on_shelves = reader.parquet(path).where(F.col("shelf").isin(shelves))
+            rows = rows.unionByName(lookup(on_shelves, landed_ids, ["file_id"], "left_anti"))
+        replace_partitions(rows.hint("rebalance", "shelf"), path, "shelf", shelves)
+    return Landing(ledger, reader.parquet(path).drop("shelf"))
+
+
+def _judge(records: DataFrame, landing_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Write the ledger; return it and the records of the accepted files."""
+    ledger = write_table(csv_files.file_ledger(records), f"{landing_dir}/ledger")
     log.info("judged %d files; see %s/ledger", ledger.row_count, landing_dir)
-    return Landing(ledger.rows, spark.read.schema(shelved.schema).parquet(path).drop("shelf"))
+    return ledger.rows, csv_files.bind_by_name(csv_files.of_accepted_files(records, ledger.rows))
 
 
 def _shelf() -> Column:
     return F.pmod(F.floor(F.col("file_id") / FILES_PER_SHELF), SHELVES).cast("int")
-
-
-def _replace_copies(shelved: DataFrame, ledger: DataFrame, path: str) -> None:
-    accepted = ledger.where(csv_files.has_verdict(csv_files.LANDED)).select("file_id")
-    shelves = accepted.agg(F.collect_set(_shelf())).first()[0]
-    stored = shelved.sparkSession.read.schema(shelved.schema).parquet(path)
-    neighbours = lookup(stored.where(F.col("shelf").isin(shelves)), accepted, ["file_id"], "left_anti")
-    replace_partitions(neighbours.unionByName(shelved), path, "shelf", shelves)

@@ -9,13 +9,14 @@ from pyspark.sql import DataFrame
 
 from quejario import model
 from quejario.errors import MissingColumnsError
+from quejario.functions.dates import ISO_FORMAT
 from quejario.model import Dimension
 from quejario.operators.cleaning import clean_rows
 from quejario.operators.dimensions import build_dimension, resolve_ids
 from quejario.plans.transform import validate_extract
 from quejario.session import run_concurrently
-from quejario.sources.scratch import scratch_scope
 from quejario.sources.warehouse import LoadNote, Warehouse
+from quejario.storage.scratch import scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -28,7 +29,7 @@ def log_progress(table: str, row_count: int) -> None:
 
 
 def load(
-    extract: DataFrame, warehouse: Warehouse, date_format: str | None = None
+    extract: DataFrame, warehouse: Warehouse, date_format: str = ISO_FORMAT
 ) -> dict[str, int]:
     """Validate, clean and publish a raw extract without storing a clean table on the way."""
     validate_extract(extract)

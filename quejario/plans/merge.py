@@ -22,27 +22,32 @@ from quejario.operators.changes import (
     latest_changes,
     newer_than_applied,
 )
-from quejario.operators.dimensions import known_members, resolve_ids, unseen_members
+from quejario.operators.dimensions import match_members, resolve_ids
 from quejario.operators.joins import lookup
+from quejario.operators.sizing import reusable
 from quejario.session import run_concurrently
 from quejario.sources.batch_tables import KeyedTable
-from quejario.sources.parquet import append_rows, replace_partitions
-from quejario.sources.scratch import scratch_scope, stage
 from quejario.sources.warehouse import FACT_PARTITION, Warehouse
+from quejario.storage.parquet import append_rows, replace_partitions
+from quejario.storage.scratch import scratch_scope, stage
 
 log = logging.getLogger(__name__)
 
 
-def add_members(changes: DataFrame, path: str, dimension: Dimension, after: int) -> int:
-    """Append the unseen members of `changes` to the dimension at `path`; return their number.
+def add_members(
+    changes: DataFrame, path: str, dimension: Dimension, highest_taken: int
+) -> DataFrame:
+    """Append the unseen members of `changes` to the dimension at `path`, in order of arrival.
 
-    They are numbered from `after + 1` in order of arrival. No stored id changes.
+    No stored id changes. Returns all members that the changes name, with their ids.
     """
     stored = changes.sparkSession.read.schema(dimension.schema).parquet(path)
-    unseen = stage(unseen_members(changes, stored, dimension, "update_id", after), "new-members")
-    added = 0 if unseen.isEmpty() else append_rows(unseen, path)
-    log.info("%s: %d new members", dimension.name, added)
-    return added
+    matched = match_members(changes, stored, dimension, "update_id", highest_taken)
+    members = stage(matched, "members")
+    unseen = members.where("is_new").drop("is_new")
+    if not unseen.isEmpty():
+        log.info("%s: added %d members", dimension.name, append_rows(unseen, path))
+    return members.drop("is_new")
 
 
 def merge_changes(feed: DataFrame, warehouse: Warehouse) -> None:
@@ -51,23 +56,18 @@ def merge_changes(feed: DataFrame, warehouse: Warehouse) -> None:
     A change that is older than the one which an earlier merge applied to its case is ignored.
     """
     applied = applied_changes(warehouse)
+    highest = warehouse.star().highest_ids(model.DIMENSIONS)
     with scratch_scope(warehouse.spark):
         changes = stage(distinct_changes(feed), "changes")
-        highest = warehouse.star().highest_ids(model.DIMENSIONS)
-        run_concurrently(
+        members = run_concurrently(
             warehouse.spark,
             lambda each: add_members(changes, warehouse.path(each.name), each, highest[each]),
             model.DIMENSIONS,
         )
-
         latest = latest_changes(changes)
         if applied.exists():
             latest = newer_than_applied(latest, applied.read(only=changes))
-        members = {
-            each: known_members(changes, warehouse.read(each.name), each)
-            for each in model.DIMENSIONS
-        }
-        new_facts = resolve_ids(latest, members).select(
+        new_facts = resolve_ids(reusable(latest, "latest-changes"), members).select(
             "case_no", *CHANGE_ORDER, *model.FACT_COLUMNS, filing_year().alias(FACT_PARTITION)
         )
         _replace_cases(stage(new_facts, "new-facts"), warehouse, applied)
@@ -92,6 +92,7 @@ def facts_with_actions(warehouse: Warehouse) -> DataFrame:
 
 
 def _replace_cases(new_facts: DataFrame, warehouse: Warehouse, applied: KeyedTable) -> None:
+    """Rewrite the filing years that lose or gain a fact, then log what became of each case."""
     stored = warehouse.read(model.FACT).withColumn("case_no", case_no())
     cases = new_facts.select("case_no")
     replaced = lookup(stored.select("case_no", FACT_PARTITION), cases, ["case_no"], "left_semi")
@@ -108,7 +109,7 @@ def _replace_cases(new_facts: DataFrame, warehouse: Warehouse, applied: KeyedTab
 
     updated = replaced.select("case_no", F.lit("updated").alias("action")).distinct()
     actions = new_facts.select("case_no", *CHANGE_ORDER).join(updated, "case_no", "left")
-    applied.upsert(actions.fillna({"action": "inserted"}), applied.upserts.next_id())
+    applied.write(actions.fillna({"action": "inserted"}), applied.batches.next_id())
 
 
 def _in_years(facts: DataFrame, years: Sequence[int | None]) -> DataFrame:

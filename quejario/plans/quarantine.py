@@ -11,7 +11,7 @@ from quejario import model
 from quejario.operators.changes import drop_repeats
 from quejario.operators.cleaning import clean_rows, rejected_records
 from quejario.session import run_concurrently
-from quejario.sources.parquet import WrittenTable, write_table
+from quejario.storage.parquet import WrittenTable, write_table
 
 log = logging.getLogger(__name__)
 

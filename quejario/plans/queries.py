@@ -19,18 +19,16 @@ from quejario.operators.cleaning import recognise_nulls
 from quejario.operators.dimensions import build_dimension
 from quejario.operators.star import Star
 from quejario.plans import backfill, export, merge
-from quejario.plans.extract import extract_files
+from quejario.plans.extract import extract_deliveries
 from quejario.plans.load import load
 from quejario.plans.quarantine import quarantine_feed
 from quejario.plans.refresh import Refresh
 from quejario.plans.status_summary import StatusSummary
 from quejario.plans.transform import transform
-from quejario.quality.audits import control_totals
+from quejario.quality.audits import control_totals, reconcile
 from quejario.session import run_concurrently
 from quejario.sources import catalog
 from quejario.sources.csv_records import delivery_records
-from quejario.sources.parquet import write_table
-from quejario.sources.scratch import scratch_folder
 from quejario.sources.tables import (
     NEXT_EXTRACT,
     read_clean,
@@ -40,6 +38,8 @@ from quejario.sources.tables import (
     read_star,
 )
 from quejario.sources.warehouse import Warehouse
+from quejario.storage.parquet import write_table
+from quejario.storage.scratch import scratch_folder
 
 
 class _Interruption(Exception):
@@ -48,7 +48,7 @@ class _Interruption(Exception):
 
 def extract_source_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every delivered CSV file and land those that pass; return each file's verdict."""
-    landing = extract_files(_records(spark, data_dir), scratch_folder(spark, "landing"))
+    landing = extract_deliveries(read_deliveries(spark, data_dir), scratch_folder(spark, "landing"))
     return landing.ledger.drop("header", "complete_rows", "bad_years")
 
 
@@ -91,6 +91,13 @@ def load_star_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.star().facts
 
 
+def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the star of the extract, and show per year that it joins back to the same rows."""
+    warehouse = _new_warehouse(spark)
+    load(read_extract(spark, data_dir), warehouse)
+    return reconcile(read_clean(spark, data_dir), warehouse.star())
+
+
 def refresh_from_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all acceptable delivered files as one extract; return the fact table."""
     refresh = Refresh(spark, scratch_folder(spark, "refresh"))

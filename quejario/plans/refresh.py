@@ -11,17 +11,18 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quejario.functions.dates import ISO_FORMAT
 from quejario.operators import csv_files
 from quejario.plans.extract import extract_file, extract_files
 from quejario.plans.load import Progress, log_progress, publish_star
 from quejario.plans.transform import CleanTable, transform
 from quejario.sources.catalog import register_tables
-from quejario.sources.parquet import write_table
-from quejario.sources.scratch import scratch_scope
 from quejario.sources.warehouse import Warehouse
+from quejario.storage.parquet import write_table
+from quejario.storage.scratch import scratch_scope
 
 LANDED_FILE_DIR = "raw/quejas"
-LANDED_FILES_DIR = "raw/deliveries"
+LANDED_FILES_DIR = "raw/files"
 REFUSED_FILES_DIR = "raw/refused_files"
 CLEAN_DIR = "processed/quejas_clean"
 WAREHOUSE_DIR = "warehouse"
@@ -45,7 +46,7 @@ class Refresh:
 
     spark: SparkSession
     root: str
-    date_format: str | None = None
+    date_format: str = ISO_FORMAT
     database: str | None = None
     progress: Progress = log_progress
 
@@ -59,7 +60,7 @@ class Refresh:
 
         A faulty file is refused whole and listed with its reason; it never stops the others.
         """
-        landing = extract_files(records, f"{self.root}/{LANDED_FILES_DIR}", keep_others=False)
+        landing = extract_files(records, f"{self.root}/{LANDED_FILES_DIR}")
         ledger = csv_files.refuse_bad_years(landing.ledger)
         refused = ledger.where(~csv_files.has_verdict(csv_files.LANDED))
         write_table(

@@ -16,13 +16,13 @@ from quejario.operators.grouping import total
 from quejario.operators.joins import lookup
 from quejario.operators.star import Star
 from quejario.sources.batch_tables import BatchTable, KeyedTable
-from quejario.sources.scratch import scratch_scope, stage
+from quejario.storage.scratch import scratch_scope, stage
 
 GROUP = ("giro", "estado_procesal")
 
 
 class StatusSummary:
-    """The summary of one published `star`, which must stay as it is while the summary lives.
+    """The summary of one load of a `star`. Apply changes here before merging them into the star.
 
     Beside the counts lies the group under which each changed case is counted now. That record lets
     a later change take back exactly what an earlier one added, and makes a repeated change a no-op.
@@ -55,7 +55,7 @@ class StatusSummary:
             first_changed = fresh.where(~was_counted).select("case_no")
             facts = self.star.facts.withColumn("case_no", case_no())
             replaced_facts = lookup(facts, first_changed, ["case_no"], "left_semi")
-            self.counted.upsert(fresh.drop("applied"), step)
+            self.counted.write(fresh.drop("applied"), step)
             self._write(
                 step,
                 self.read().select(*GROUP, F.col("count_after").alias("count_before")),

@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 from quejario import model
 from quejario.errors import BadYearError
 from quejario.functions.complaints import has_bad_year, is_complete
+from quejario.functions.dates import ISO_FORMAT
+from quejario.functions.numbers import row_hash
 from quejario.operators.cleaning import clean_rows, require_columns
-from quejario.sources.parquet import stored_size, write_table
+from quejario.storage.parquet import stored_size, write_table
 
 log = logging.getLogger(__name__)
 
@@ -50,7 +52,7 @@ def validate_extract(extract: DataFrame) -> int:
     return records
 
 
-def transform(extract: DataFrame, clean_dir: str, date_format: str | None = None) -> CleanTable:
+def transform(extract: DataFrame, clean_dir: str, date_format: str = ISO_FORMAT) -> CleanTable:
     """Validate and clean `extract`, and write it in place of the table at `clean_dir`."""
     rows_before = validate_extract(extract)
     clean, seen = clean_rows(extract, date_format), Observation()
@@ -78,6 +80,4 @@ def transform(extract: DataFrame, clean_dir: str, date_format: str | None = None
 
 def _checksum(columns: list[str]) -> Column:
     """An aggregate that tells one set of rows from another, in whatever order they come."""
-    # A hash skips nulls, so they are spelt out; else a value could move between columns unnoticed.
-    row_hash = F.xxhash64(*columns, *[F.isnull(name) for name in columns])
-    return F.concat_ws(":", F.count("*"), F.bit_xor(row_hash)).alias("checksum")
+    return F.concat_ws(":", F.count("*"), F.bit_xor(row_hash(columns))).alias("checksum")

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quejario import model
-from quejario.functions.complaints import has_bad_year, is_complete
+from quejario.functions.complaints import filing_year, has_bad_year, is_complete
 from quejario.functions.dates import iso_date
+from quejario.functions.numbers import row_hash
 from quejario.functions.text import is_missing, strip
 from quejario.model import Dimension
 from quejario.operators.grouping import total
@@ -17,7 +18,7 @@ from quejario.operators.star import Star
 
 
 def cleaning_counts(extract: DataFrame, source: str) -> DataFrame:
-    """One row: the records read, dropped and why, and kept, and the values that will not convert."""
+    """One row: the records read, dropped and why, and kept, and values that will not convert."""
     kept = F.col("kept")
     return extract.withColumn("kept", is_complete()).agg(
         F.lit(source).alias("source"),
@@ -47,6 +48,35 @@ def expected_row_counts(clean: DataFrame) -> DataFrame:
     return reduce(DataFrame.union, counts)
 
 
+def reconcile(clean: DataFrame, star: Star) -> DataFrame:
+    """Per filing year, the clean rows that the rejoined star has `lost`, and its `extra` rows.
+
+    Both are 0 after a sound load. Rows are compared by hash, so only hashes are shuffled.
+    """
+
+    def hashed(rows: DataFrame, side: str) -> DataFrame:
+        return rows.select(
+            filing_year().alias("filing_year"),
+            row_hash(model.COLUMNS).alias("row"),
+            F.lit(True).alias(side),
+        )
+
+    surplus = F.col("in_star") - F.col("in_clean")
+    return (
+        hashed(clean, "in_clean")
+        .unionByName(hashed(star.describe(star.facts), "in_star"), allowMissingColumns=True)
+        .groupBy("filing_year", "row")
+        .agg(F.count("in_clean").alias("in_clean"), F.count("in_star").alias("in_star"))
+        .groupBy("filing_year")
+        .agg(
+            total("in_clean").alias("clean_rows"),
+            total("in_star").alias("fact_rows"),
+            total(-surplus, surplus < 0).alias("lost"),
+            total(surplus, surplus > 0).alias("extra"),
+        )
+    )
+
+
 def referential_integrity(star: Star) -> DataFrame:
     """Per dimension, the facts whose id it lacks and the members that no fact points to."""
     is_member, is_orphan = F.col("is_member").isNotNull(), F.col("is_member").isNull()

@@ -14,6 +14,8 @@ from quejario.functions.text import is_null_token, strip
 from quejario.operators import csv_files
 from quejario.operators.cleaning import clean_rows, recognise_nulls
 from quejario.operators.grouping import commonest, total, value_counts
+from quejario.operators.joins import lookup
+from quejario.operators.sizing import reusable
 
 
 @dataclass(frozen=True)
@@ -37,7 +39,7 @@ def preview(extract: DataFrame, rows: int = 5) -> Preview:
 
 
 def null_tokens(extract: DataFrame) -> DataFrame:
-    """Per column and null token, the fields that are the token and those that hide it in padding."""
+    """Per column and null token, the fields that are the token and those that pad it."""
     fields = extract.unpivot([], list(model.COLUMNS), "column_name", "field")
     tokens = fields.withColumn("token", strip("field")).where(is_null_token("token"))
     is_exact = F.col("field") == F.col("token")
@@ -68,7 +70,7 @@ def profile_columns(extract: DataFrame) -> DataFrame:
 
 
 def header_layouts(records: DataFrame) -> DataFrame:
-    """The distinct headers of the readable CSV files, and how each departs from the expected one."""
+    """The distinct headers of the readable CSV files, and how each departs from the usual."""
     header = F.col("header")
     extra_names = F.array_sort(F.array_except(header, F.lit(list(model.COLUMNS))))
     return (
@@ -91,3 +93,19 @@ def header_layouts(records: DataFrame) -> DataFrame:
             F.array_join(extra_names, ",").alias("extra_columns"),
         )
     )
+
+
+def repeated_deliveries(deliveries: DataFrame) -> DataFrame:
+    """The files whose exact content had come before, with the `first_file_id` that brought it."""
+    digests = deliveries.where(F.col("content").isNotNull()).select(
+        "file_id",
+        "file_name",
+        F.octet_length("content").cast("long").alias("size_bytes"),
+        F.sha2("content", 256).alias("digest"),
+    )
+    digests = reusable(digests, "digests")
+    firsts = digests.groupBy("digest").agg(
+        F.min("file_id").alias("first_file_id"), F.count("*").alias("times_sent")
+    )
+    repeats = lookup(digests, firsts.where(F.col("times_sent") > 1), ["digest"], "inner")
+    return repeats.where(F.col("file_id") != F.col("first_file_id")).drop("digest")

@@ -8,6 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from quejario import model
+from quejario.operators.date_layouts import layout_counts
 from quejario.operators.sampling import stratified_sample
 from quejario.quality import audits, comparisons, profiles, repairs, rules
 from quejario.sources.csv_records import delivery_records
@@ -40,6 +41,16 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.profile_columns(read_extract(spark, data_dir))
 
 
+def filing_date_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the extract writes its filing dates, to choose the date format before loading it."""
+    return layout_counts(read_extract(spark, data_dir))
+
+
+def resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivered files that repeat an earlier one, and whose complaints would load twice."""
+    return profiles.repeated_deliveries(read_deliveries(spark, data_dir))
+
+
 def csv_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The header layouts among the delivered files, with their missing and extra columns."""
     return profiles.header_layouts(delivery_records(read_deliveries(spark, data_dir)))

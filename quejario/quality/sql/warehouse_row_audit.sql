@@ -1,6 +1,7 @@
 SELECT 'fact_quejas' AS table_name, count(*) AS row_count FROM clean_raw
 UNION ALL
-SELECT 'dim_proveedor', count(*) FROM (SELECT DISTINCT razon_social, nombre_comercial FROM clean_raw)
+SELECT 'dim_proveedor', count(*)
+FROM (SELECT DISTINCT razon_social, nombre_comercial FROM clean_raw)
 UNION ALL
 SELECT 'dim_ubicacion', count(*) FROM (SELECT DISTINCT estado, area_responsable FROM clean_raw)
 UNION ALL

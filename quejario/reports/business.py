@@ -13,7 +13,7 @@ from quejario.functions.text import has_text
 from quejario.operators.grouping import top_per_group
 from quejario.operators.joins import null_safe_join
 from quejario.operators.star import Star
-from quejario.sources.scratch import stage
+from quejario.storage.scratch import stage
 
 # The warehouse's main question, as an analyst asks it of the registered tables.
 TOP_UNRESOLVED_SQL = """

@@ -90,7 +90,7 @@ def aging(star: Star, as_of: date) -> DataFrame:
 
 
 def top_companies(star: Star, k: int = 5) -> DataFrame:
-    """Each state's `k` legal names with the most unresolved complaints, and their `share` of all."""
+    """Each state's `k` legal names with the most unresolved complaints, and their `share`."""
     counts = star.tally(
         star.facts.where(is_unresolved()), ["estado", "razon_social"], unresolved=F.count("*")
     ).where(has_text("razon_social"))

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quejario.reports import business, estimates, places
 from quejario.sources.catalog import register_star
-from quejario.sources.parquet import write_table
-from quejario.sources.scratch import scratch_folder
 from quejario.sources.tables import read_clean, read_star
+from quejario.storage.parquet import write_table
+from quejario.storage.scratch import scratch_folder
 
 # An analyst's question that draws on all five tables: outcomes and variety by state and sector.
 STATE_SECTOR_OUTCOMES_SQL = """

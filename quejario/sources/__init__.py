@@ -1 +1 @@
-"""Sources and sinks. Every path may be any URI that the cluster's Hadoop file systems know."""
+"""Where complaints come from and are kept: CSV files, input tables, the warehouse, its catalog."""

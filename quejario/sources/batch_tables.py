@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from quejario.operators.grouping import last_per_group
 from quejario.operators.joins import null_safe_join
-from quejario.sources import files
+from quejario.storage import files
 
 _BATCH = "batch"
 
@@ -68,58 +68,74 @@ class BatchTable:
         return f"{self.path}/{_BATCH}={batch_id}"
 
 
-class KeyedTable:
-    """A table with one row per key, upserted by batch.
+class CompactedTable:
+    """A table to which batches are appended, and which its own job reads again for every batch.
 
-    An upsert writes only its own rows, and reading takes each key's newest. A snapshot after every
-    `snapshot_every` upserts bounds what a read has to open. Folders older than the two newest
-    snapshots are not read again, and can be left to the storage's retention rules.
+    A snapshot of the whole table after every `snapshot_every` batches bounds the folders that a
+    read has to open. Folders older than the two newest snapshots are not read again, and can be
+    left to the storage's retention rules.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str], snapshot_every: int = 64
-    ) -> None:
-        self.keys = keys
+    def __init__(self, spark: SparkSession, path: str, snapshot_every: int = 64) -> None:
         self.snapshot_every = snapshot_every
-        self.upserts = BatchTable(spark, f"{path}/upserts")
+        self.batches = BatchTable(spark, f"{path}/batches")
         self.snapshots = BatchTable(spark, f"{path}/snapshots")
 
-    def upsert(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Write at most one row per key, and return those rows as read back."""
-        written = self.upserts.write(rows, batch_id)
-        snapshot, upserts = self._parts(before=batch_id)
-        if len(upserts) + 1 >= self.snapshot_every:
-            self.snapshots.write(self._newest(snapshot, [*upserts, batch_id]), batch_id)
+    def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Write one batch and return it as read back."""
+        written = self.batches.write(rows, batch_id)
+        snapshot, since = self._parts(before=batch_id)
+        if len(since) + 1 >= self.snapshot_every:
+            self.snapshots.write(self._combine(snapshot, [*since, batch_id]), batch_id)
         return written
 
     def exists(self, before: int | None = None) -> bool:
         return any(self._parts(before))
 
+    def read(self, before: int | None = None) -> DataFrame:
+        """The table as it stands, or stood before a batch."""
+        return self._combine(*self._parts(before))
+
+    def _combine(self, snapshot: list[int], since: list[int]) -> DataFrame:
+        return self._stack(snapshot, since).drop(_BATCH)
+
+    def _stack(self, snapshot: list[int], since: list[int]) -> DataFrame:
+        if not snapshot:
+            return self.batches.read_batches(since)
+        rows = self.snapshots.read_batches(snapshot)
+        if not since:
+            return rows
+        return rows.unionByName(self.batches.read_batches(since), allowMissingColumns=True)
+
+    def _parts(self, before: int | None) -> tuple[list[int], list[int]]:
+        """The newest snapshot, if there is one, and the batches since."""
+        snapshot = self.snapshots.batch_ids(before)[-1:]
+        batches = self.batches.batch_ids(before)
+        return snapshot, [number for number in batches if not snapshot or number > snapshot[0]]
+
+
+class KeyedTable(CompactedTable):
+    """A table with one row per key. A batch is an upsert: reads take each key's newest row."""
+
+    def __init__(
+        self, spark: SparkSession, path: str, keys: Sequence[str], snapshot_every: int = 64
+    ) -> None:
+        super().__init__(spark, path, snapshot_every)
+        self.keys = keys
+
     def read(self, before: int | None = None, only: DataFrame | None = None) -> DataFrame:
         """The table as it stands, or stood before a batch; `only` narrows it to some keys first."""
-        return self._newest(*self._parts(before), only)
+        return self._combine(*self._parts(before), only)
 
-    def _newest(
-        self, snapshot: list[int], upserts: list[int], only: DataFrame | None = None
+    def _combine(
+        self, snapshot: list[int], since: list[int], only: DataFrame | None = None
     ) -> DataFrame:
-        if not snapshot:
-            versions = self.upserts.read_batches(upserts)
-        else:
-            versions = self.snapshots.read_batches(snapshot)
-            if upserts:
-                newer = self.upserts.read_batches(upserts)
-                versions = versions.unionByName(newer, allowMissingColumns=True)
+        versions = self._stack(snapshot, since)
         if only is not None:
             wanted = only.select(*self.keys).distinct()
             versions = null_safe_join(versions, wanted, self.keys, "left_semi")
-        if len(snapshot) + len(upserts) > 1:
+        if len(snapshot) + len(since) > 1:
             versions = last_per_group(versions, self.keys, [_BATCH]).select(*versions.columns)
         if WITHDRAWN in versions.columns:
             versions = versions.where(~F.col(WITHDRAWN).eqNullSafe(True))
         return versions.drop(_BATCH, WITHDRAWN)
-
-    def _parts(self, before: int | None) -> tuple[list[int], list[int]]:
-        """The newest snapshot, if there is one, and the upserts since."""
-        snapshot = self.snapshots.batch_ids(before)[-1:]
-        upserts = self.upserts.batch_ids(before)
-        return snapshot, [number for number in upserts if not snapshot or number > snapshot[0]]

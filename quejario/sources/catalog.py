@@ -12,8 +12,8 @@ from quejario import model
 from quejario.functions.text import quoted_name
 from quejario.operators.star import Star
 from quejario.session import run_concurrently
-from quejario.sources import files
 from quejario.sources.warehouse import Warehouse
+from quejario.storage import files
 
 
 def register_tables(spark: SparkSession, root: str, database: str | None = None) -> list[str]:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from quejario.functions import csv
 from quejario.operators.joins import lookup
-from quejario.sources.scratch import stage
+from quejario.storage.scratch import stage
 
 RECORD_COLUMNS = ("file_id", "file_name", "size_bytes", "header", "record_no", "text", "unclosed")
 

@@ -13,8 +13,8 @@ from quejario.errors import UnfinishedLoadError
 from quejario.functions.complaints import filing_year
 from quejario.operators.star import Star
 from quejario.session import run_concurrently
-from quejario.sources import files
-from quejario.sources.parquet import write_table
+from quejario.storage import files
+from quejario.storage.parquet import write_table
 
 # The fact is kept in one subfolder per filing year, so that queries can skip years and a merge
 # rewrites only those that it touches.

@@ -2,10 +2,18 @@
 
 from __future__ import annotations
 
+import re
 from contextlib import closing
+from itertools import islice
 
 from pyspark.sql import SparkSession
 
+# What Spark leaves in a table's folder: data files, partitions and the traces of its commits.
+_TABLE_ENTRY = re.compile(
+    r"part-.*\.parquet|\w+=.*|_SUCCESS|_temporary|__magic.*|\.spark-staging-.*"
+)
+_ENTRIES_CHECKED = 100
+
 
 def locate(spark: SparkSession, uri: str):
     """Return the Hadoop file system that serves `uri`, and the path in it."""
@@ -60,3 +68,14 @@ def require_apart(spark: SparkSession, source: str, target: str) -> None:
     outer, inner = sorted(f"{qualified(spark, uri).rstrip('/')}/" for uri in (source, target))
     if inner.startswith(outer):
         raise ValueError(f"the source {source} overlaps {target}, which this job replaces")
+
+
+def require_table_or_nothing(spark: SparkSession, uri: str) -> None:
+    """Refuse to let a mistyped output path replace anything that is not a Parquet table."""
+    file_system, path = locate(spark, uri)
+    if not file_system.exists(path):
+        return
+    entries = islice(file_system.listStatus(path), _ENTRIES_CHECKED)
+    names = (entry.getPath().getName() for entry in entries)
+    if file_system.isFile(path) or not all(map(_TABLE_ENTRY.fullmatch, names)):
+        raise FileExistsError(f"{uri} is no table that Spark wrote, and will not be replaced")

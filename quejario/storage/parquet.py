@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from quejario.functions.numbers import megabytes
-from quejario.sources import files
+from quejario.storage import files
 
 # The name that Spark gives the partition folder of a null value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -25,6 +25,7 @@ class WrittenTable:
 
 def write_table(rows: DataFrame, path: str, partition_by: str | None = None) -> WrittenTable:
     """Write `rows` in place of the table at `path`, counting them on the way."""
+    files.require_table_or_nothing(rows.sparkSession, path)
     written = Observation()
     writer = rows.observe(written, F.count("*").alias("rows")).write
     writer.option("partitionOverwriteMode", "static").parquet(path, "overwrite", partition_by)

@@ -15,7 +15,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quejario.sources import files
+from quejario.storage import files
 
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
@@ -58,7 +58,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 def stage(rows: DataFrame, label: str, spark: SparkSession | None = None) -> DataFrame:
     """Compute `rows` once, into a scratch table, and return that table.
 
-    Pass `spark` to take a stream's batch out of its own session, in which Spark does not adapt plans.
+    Pass `spark` to take a stream's batch out of its own session, where plans do not adapt.
     """
     spark = spark or rows.sparkSession
     folder = scratch_folder(spark, label)

@@ -12,13 +12,13 @@ from quejario.model import Dimension
 from quejario.operators import csv_files
 from quejario.operators.changes import drop_repeats
 from quejario.operators.cleaning import clean_rows, rejected_records
-from quejario.operators.dimensions import known_members, resolve_ids, unseen_members
+from quejario.operators.dimensions import match_members, resolve_ids
 from quejario.operators.star import Star
 from quejario.session import run_concurrently
-from quejario.sources import files
-from quejario.sources.batch_tables import BatchTable
+from quejario.sources.batch_tables import BatchTable, CompactedTable
 from quejario.sources.csv_records import delivery_records
-from quejario.sources.scratch import stage
+from quejario.storage import files
+from quejario.storage.scratch import stage
 from quejario.streaming.job import StreamingJob
 
 
@@ -87,7 +87,10 @@ class StarLoad(StreamingJob):
 
     def __init__(self, spark: SparkSession, root: str, published: Star) -> None:
         super().__init__(spark, root)
-        self.tables = {name: BatchTable(spark, f"{root}/{name}") for name in model.STAR_SCHEMAS}
+        self.facts = BatchTable(spark, f"{root}/{model.FACT}")
+        self.dimensions = {
+            each.name: CompactedTable(spark, f"{root}/{each.name}") for each in model.DIMENSIONS
+        }
         self.taken_ids = self._copy_dimensions_once(published)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -99,32 +102,29 @@ class StarLoad(StreamingJob):
             self.spark, lambda each: self._extend(each, changes, batch_id), model.DIMENSIONS
         )
         facts = resolve_ids(changes, members).select("update_id", *model.FACT_COLUMNS)
-        self.tables[model.FACT].write(facts, batch_id)
+        self.facts.write(facts, batch_id)
 
     def result(self) -> DataFrame:
-        star = Star(lambda name: self.tables[name].read())
-        return star.describe(star.table(model.FACT))
+        return Star(lambda name: self.dimensions[name].read()).describe(self.facts.read())
 
     def _extend(self, dimension: Dimension, changes: DataFrame, batch_id: int) -> DataFrame:
         """Store the unseen members of a batch, and return all of its members with their ids."""
-        table = self.tables[dimension.name]
-        stored = table.read(before=batch_id)
-        highest = max(stored.agg(F.max(dimension.id)).first()[0] or 0, self.taken_ids[dimension.id])
-        added = table.write(
-            unseen_members(changes, stored, dimension, "update_id", after=highest), batch_id
-        )
-        return known_members(changes, stored, dimension).unionByName(added)
+        table, taken = self.dimensions[dimension.name], self.taken_ids[dimension.id]
+        matched = match_members(changes, table.read(before=batch_id), dimension, "update_id", taken)
+        members = stage(matched, "members")
+        table.write(members.where("is_new").drop("is_new"), batch_id)
+        return members.drop("is_new")
 
     def _copy_dimensions_once(self, published: Star) -> dict[str, int]:
         """Return the highest ids of the published star, noted when its dimensions were copied."""
+
+        def copy(dimension: Dimension) -> None:
+            self.dimensions[dimension.name].write(published.members(dimension), self._COPY_BATCH)
+
         note_path = f"{self.root}/_taken_ids.json"
         note = files.read_note(self.spark, note_path)
         if not note:
-            run_concurrently(
-                self.spark,
-                lambda each: self.tables[each.name].write(published.members(each), self._COPY_BATCH),
-                model.DIMENSIONS,
-            )
+            run_concurrently(self.spark, copy, model.DIMENSIONS)
             highest = published.highest_ids(model.DIMENSIONS)
             note = json.dumps({dimension.id: value for dimension, value in highest.items()})
             files.write_note(self.spark, note_path, note)

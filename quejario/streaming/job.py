@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from quejario.session import settings
-from quejario.sources import files
-from quejario.sources.scratch import scratch_scope
+from quejario.storage import files
+from quejario.storage.scratch import scratch_scope
 
 # Used unless the session has its own values.
 _STATE_STORE = {
@@ -28,7 +28,7 @@ _STATE_STORE = {
 def read_stream(
     spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Follow the Parquet files that appear in the folder `path`, or replay the one file it names."""
+    """Follow the Parquet files that appear in the folder `path`, or replay a single file."""
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

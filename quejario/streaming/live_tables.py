@@ -9,17 +9,12 @@ from pyspark.sql import functions as F
 
 from quejario import model
 from quejario.functions.complaints import has_status, is_unresolved
-from quejario.operators.changes import (
-    CHANGE_ORDER,
-    clean_deliveries,
-    drop_repeats,
-    latest_changes,
-)
+from quejario.operators.changes import CHANGE_ORDER, clean_deliveries, drop_repeats, latest_changes
 from quejario.operators.grouping import last_per_group
 from quejario.operators.joins import lookup
 from quejario.reports.business import ranking
-from quejario.sources.batch_tables import WITHDRAWN, BatchTable, KeyedTable
-from quejario.sources.scratch import stage
+from quejario.sources.batch_tables import WITHDRAWN, BatchTable, CompactedTable, KeyedTable
+from quejario.storage.scratch import stage
 from quejario.streaming.job import StreamingJob
 
 
@@ -37,10 +32,12 @@ class CurrentCases(StreamingJob):
         cases = last_per_group(
             changes, ["case_no"], CHANGE_ORDER, first_changed_at=F.min("changed_at")
         )
-        return cases.select("case_no", "update_id", "changed_at", "first_changed_at", *model.COLUMNS)
+        return cases.select(
+            "case_no", "update_id", "changed_at", "first_changed_at", *model.COLUMNS
+        )
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.cases.upsert(batch, batch_id)
+        self.cases.write(batch, batch_id)
 
     def result(self) -> DataFrame:
         return self.cases.read()
@@ -70,7 +67,7 @@ class TopUnresolved(StreamingJob):
         def counted_as(cases: DataFrame, weight: int) -> DataFrame:
             return cases.where(is_unresolved()).select("giro", F.lit(weight).alias("total_quejas"))
 
-        changed = self.cases.upsert(batch, batch_id)
+        changed = self.cases.write(batch, batch_id)
         moves = counted_as(changed, 1)
         if self.cases.exists(before=batch_id):
             as_they_were = self.cases.read(before=batch_id, only=changed)
@@ -115,7 +112,7 @@ class DailyActivity(StreamingJob):
         )
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.counts.upsert(batch, batch_id)
+        self.counts.write(batch, batch_id)
 
     def result(self) -> DataFrame:
         return self.counts.read()
@@ -134,7 +131,7 @@ class OverdueCases(StreamingJob):
     ) -> None:
         super().__init__(spark, root)
         self.allowed = allowed
-        self.milestones = BatchTable(spark, f"{root}/milestones")
+        self.milestones = CompactedTable(spark, f"{root}/milestones")
         self.clock = BatchTable(spark, f"{root}/clock")
         self.alerts = KeyedTable(spark, f"{root}/alerts", ["case_no"])
 
@@ -156,7 +153,7 @@ class OverdueCases(StreamingJob):
         clock = self.clock.write(times.agg(F.max("changed_at").alias("now")), batch_id)
 
         milestones = arrived if is_first else self._to_judge(arrived, clock, batch_id)
-        self.alerts.upsert(self._judge(milestones, clock), batch_id)
+        self.alerts.write(self._judge(milestones, clock), batch_id)
 
     def result(self) -> DataFrame:
         return self.alerts.read()

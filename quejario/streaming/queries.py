@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quejario import model
-from quejario.sources.scratch import scratch_folder
 from quejario.sources.tables import DELIVERIES, FEED, read_star, table_path
+from quejario.storage.scratch import scratch_folder
 from quejario.streaming.ingest import CleanAppend, CsvArrivals, StarLoad
 from quejario.streaming.job import read_stream
 from quejario.streaming.live_tables import CurrentCases, DailyActivity, OverdueCases, TopUnresolved

@@ -85,7 +85,7 @@ def pareto(facts: DataFrame) -> DataFrame:
 
 
 def spikes(facts: DataFrame, at_least: int = 5, factor: int = 4) -> DataFrame:
-    """Days with `at_least` so many complaints, and over `factor` times the mean of the 28 before."""
+    """Days with `at_least` so many complaints and over `factor` times the mean of the 28 before."""
     complaints, previous = F.col("complaints"), F.col("previous_28")
     return (
         _daily_counts(facts)
@@ -96,7 +96,7 @@ def spikes(facts: DataFrame, at_least: int = 5, factor: int = 4) -> DataFrame:
 
 
 def streaks(facts: DataFrame, at_least: int = 3) -> DataFrame:
-    """Runs of `at_least` so many calendar months in each of which a supplier left a case unresolved."""
+    """Runs of `at_least` so many months in each of which a supplier left a case unresolved."""
     filed = F.col("fecha_ingreso")
     monthly = (
         facts.where(is_unresolved() & filed.isNotNull())

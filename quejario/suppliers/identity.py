@@ -15,8 +15,8 @@ from quejario.operators.grouping import total
 from quejario.operators.joins import lookup
 from quejario.operators.sizing import reusable
 from quejario.operators.star import Star
-from quejario.sources.parquet import write_table
-from quejario.sources.scratch import stage
+from quejario.storage.parquet import write_table
+from quejario.storage.scratch import stage
 
 NAMES = model.SUPPLIER.attributes
 
@@ -39,7 +39,8 @@ def consolidate(star: Star, root: str) -> Consolidated:
     members = star.members(model.SUPPLIER)
     folded = _folded(members).withColumnRenamed("proveedor_id", "old_proveedor_id")
     lowest = folded.groupBy(*NAMES).agg(F.min("old_proveedor_id").alias("proveedor_id"))
-    id_map = write_table(lookup(folded, lowest, NAMES).drop(*NAMES), f"{root}/proveedor_id_map").rows
+    moves = lookup(folded, lowest, NAMES).drop(*NAMES)
+    id_map = write_table(moves, f"{root}/proveedor_id_map").rows
 
     surviving = id_map.where(F.col("old_proveedor_id") == F.col("proveedor_id"))
     survivors = members.join(surviving, "proveedor_id", "left_semi")
@@ -66,7 +67,8 @@ def businesses(star: Star) -> DataFrame:
     links = folded
     for name, end in zip(NAMES, "ab"):
         bearers = folded.where(F.col(name).isNotNull()).groupBy(name)
-        links = lookup(links, bearers.agg(F.min("proveedor_id").alias(end)), [name], keys_from=folded)
+        lowest = bearers.agg(F.min("proveedor_id").alias(end))
+        links = lookup(links, lowest, [name], keys_from=folded)
         links = links.withColumn(end, F.coalesce(end, "proveedor_id"))
     links = stage(links.drop(*NAMES), "name-links")
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quejario.operators.joins import lookup
 from quejario.operators.neighbours import nearest_neighbours
 from quejario.operators.sizing import reusable
-from quejario.sources.scratch import stage
+from quejario.storage.scratch import stage
 
 # With fewer complaints than this, a supplier's mix of reasons is mostly chance.
 MIN_COMPLAINTS = 20

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quejario import model
-from quejario.sources.scratch import scratch_folder
 from quejario.sources.tables import read_star
+from quejario.storage.scratch import scratch_folder
 from quejario.suppliers import activity, identity, peers
 
 

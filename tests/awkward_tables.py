@@ -145,7 +145,8 @@ def _deliveries(rng: random.Random, size: int) -> list[dict]:
         content = rng.choice(["", "\ufeff", " \t\n"]) + rng.choice(["\n", "\r\n", "\r"]).join(lines)
         faults = [None, "", "\ufeff\n \n", content + '\n"cut', content + "\n" + "," * 20]
         content = rng.choice(faults + [content] * 15)
-        deliveries.append({"file_id": file_id, "file_name": f"{file_id % 7}.csv", "content": content})
+        name = f"{file_id % 7}.csv"
+        deliveries.append({"file_id": file_id, "file_name": name, "content": content})
     return deliveries
 
 

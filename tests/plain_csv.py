@@ -54,7 +54,8 @@ def read_file(content: str | None) -> PlainFile:
         return fields[0] if fields and fields[0] not in NULL_TOKENS else None
 
     records = [{name: value(row, name) for name in model.COLUMNS} for row in data]
-    return PlainFile("missing_columns" if set(model.COLUMNS) - set(header) else "landed", header, records)
+    verdict = "missing_columns" if set(model.COLUMNS) - set(header) else "landed"
+    return PlainFile(verdict, header, records)
 
 
 def split(content: str) -> tuple[list[list[str]], bool]:

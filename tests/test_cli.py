@@ -32,7 +32,8 @@ def test_the_stages_run_one_by_one(spark, run, tmp_path, capsys):
         assert_same_rows(facts, THEIR_STAR["fact_quejas"])
 
     assert run("store-by-month --extract @/raw --clean @/months") == 0
-    assert run("backfill --extract @/raw --clean @/months --first 2022-03-01 --last 2022-03-31") == 0
+    march = "--first 2022-03-01 --last 2022-03-31"
+    assert run(f"backfill --extract @/raw --clean @/months {march}") == 0
     assert spark.read.parquet(f"{tmp_path}/months").count() == 6
 
 

@@ -74,8 +74,7 @@ def test_stored_files_split_alike_wherever_their_blocks_end(spark, tmp_path, any
     contents = TRICKY_FILES[:-1] + random_files(25, 300)
     for number, content in enumerate(contents):
         (tmp_path / f"año {number:03}.csv").write_bytes(content.encode())
-    tiny_blocks = {"spark.sql.files.maxPartitionBytes": "23", "spark.sql.files.openCostInBytes": "1"}
-    with settings(spark, tiny_blocks):
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "23"}):
         assert spark.read.text(str(tmp_path)).rdd.getNumPartitions() > 100
         with settings(spark, {"spark.sql.files.maxPartitionNum": "16"}):
             records = stored_records(spark, str(tmp_path))

@@ -6,7 +6,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from quejario.functions import dates, numbers, text
-from quejario.session import settings
 from tests.builders import frame
 
 
@@ -64,7 +63,7 @@ def test_megabytes_take_halves_up(check):
 def test_wilson_bound_lies_between_zero_and_the_rate(spark):
     counts = frame(spark, "hits bigint, trials bigint", [(0, 0), (0, 9), (1, 1), (8, 10)])
     bounds = counts.select(numbers.wilson_lower_bound(F.col("hits"), F.col("trials"))).collect()
-    assert [bound for (bound,) in bounds] == pytest.approx([None, 0.0, 0.206543, 0.490157], abs=1e-6)
+    assert [row[0] for row in bounds] == pytest.approx([None, 0.0, 0.206543, 0.490157], abs=1e-6)
 
 
 def test_filing_dates_must_be_real_days_in_the_one_layout(check):
@@ -78,10 +77,15 @@ def test_filing_dates_must_be_real_days_in_the_one_layout(check):
     check(dates.filing_time(F.col("value")), real | dict.fromkeys(others))
 
 
-def test_another_date_format_can_be_given(spark, check):
-    expected = {"3/2/2022 10:30": datetime(2022, 2, 3, 10, 30), "2022-02-03": None}
-    with settings(spark, {"spark.sql.session.timeZone": "UTC"}):
-        check(dates.filing_time(F.col("value"), "d/M/yyyy HH:mm"), expected)
+def test_another_date_format_can_be_given(check):
+    expected = {
+        "3/2/2022 10:30": datetime(2022, 2, 3, 10, 30),
+        "13/3/2022 00:30": datetime(2022, 3, 13, 0, 30),
+        "31/12/9999 23:59": datetime(9999, 12, 31, 23, 59),
+        "30/2/2022 10:30": None,
+        "2022-02-03": None,
+    }
+    check(dates.filing_time(F.col("value"), "d/M/yyyy HH:mm"), expected)
 
 
 def test_other_layouts_are_recognised_but_never_month_first(check):
@@ -92,4 +96,5 @@ def test_other_layouts_are_recognised_but_never_month_first(check):
         "2024/03/07": ("year_first", date(2024, 3, 7)),
     }
     others = ["12/31/2024", "2024-03-07 24:00:00", "30/2/2024", "2024-03-07Z", "7/3/24", ""]
-    check(dates.date_in_any_layout(F.col("value")), expected | dict.fromkeys(others, ("none", None)))
+    expected |= dict.fromkeys(others, ("none", None))
+    check(dates.date_in_any_layout(F.col("value")), expected)

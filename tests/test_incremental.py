@@ -47,7 +47,8 @@ def test_a_merge_touches_only_the_years_it_must_and_a_rerun_nothing(spark, wareh
     assert_same_rows(
         outcome(warehouse), [("A", "Conciliada", "updated"), ("D", "Recibida", "inserted"), *kept]
     )
-    assert_same_rows(warehouse.read("dim_proveedor"), [(1, "Alfa SA", "Alfa"), (2, "Nueva", "Alfa")])
+    suppliers = [(1, "Alfa SA", "Alfa"), (2, "Nueva", "Alfa")]
+    assert_same_rows(warehouse.read("dim_proveedor"), suppliers)
 
     merged = file_states(warehouse.root)
     merge.merge_changes(changes, warehouse)
@@ -69,7 +70,7 @@ def test_a_late_change_never_overrides_one_that_an_earlier_merge_applied(spark,
 def test_a_merge_that_stopped_before_its_log_is_finished_by_a_rerun(spark, warehouse, monkeypatch):
     changes = feed(spark, change(1, "A", "2023-01-02", "Conciliada", giro="Nuevo"))
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr(KeyedTable, "upsert", lambda *_: 1 / 0)
+        patch.setattr(KeyedTable, "write", lambda *_: 1 / 0)
         merge.merge_changes(changes, warehouse)
     merge.merge_changes(changes, warehouse)
     assert_same_rows(outcome(warehouse).where("action <> 'kept'"), [("A", "Conciliada", "updated")])

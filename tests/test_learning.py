@@ -18,6 +18,7 @@ from tests.builders import frame
 from tests.comparing import assert_same_rows, sql_rows, tuples
 
 SPLIT = date(2022, 1, 1)
+UNRESOLVED = "estado_procesal = 'No Conciliada'"
 DECIDED = "estado_procesal IN ('Conciliada', 'No Conciliada')"
 
 
@@ -34,7 +35,7 @@ def with_facts(star: Star, facts) -> Star:
 
 def test_the_risk_model_beats_the_baseline_on_later_complaints(spark, sample_dir):
     scored = tuples(QUERIES["unresolved_risk_model"](spark, sample_dir))
-    cases = f"estado_procesal = 'No Conciliada' FROM wh_fact_quejas WHERE {DECIDED} AND fecha_ingreso"
+    cases = f"{UNRESOLVED} FROM wh_fact_quejas WHERE {DECIDED} AND fecha_ingreso"
     later = sql_rows(f"SELECT _id, expediente, proveedor_id, {cases} >= '{SPLIT}'", sample_dir)
     assert_same_rows([row[:4] for row in scored], later)
 
@@ -90,7 +91,8 @@ def test_the_most_reliable_word_decides_and_no_name_gets_the_commonest_giro(spar
 
 
 def test_the_forecast_covers_every_month_and_beats_last_year(spark, data_dir):
-    sql = "SELECT sector, filing_year, month(fecha_ingreso), count(*) FROM described_facts GROUP BY ALL"
+    sql = """SELECT sector, filing_year, month(fecha_ingreso), count(*)
+             FROM described_facts GROUP BY ALL"""
     counts = {row[:3]: row[3] for row in sql_rows(sql, data_dir)}
     expected = [
         (sector, date(2022, month, 1), *[counts.get((sector, y, month), 0) for y in (2022, 2021)])
@@ -139,8 +141,8 @@ def test_adjusted_rates_settle_when_suppliers_and_locations_are_confounded(spark
     rng = np.random.default_rng(6)
     rows = [(n, n + (i == 0), bool(rng.random() < n / 6)) for n in range(6) for i in range(2000)]
     statuses = [(s, place, model.UNRESOLVED if y else model.RESOLVED) for s, place, y in rows]
-    facts = frame(spark, "proveedor_id bigint, ubicacion_id bigint, estado_procesal string", statuses)
-    assert_ridge_solution(tuples(adjusted_rates(facts)), rows)
+    schema = "proveedor_id bigint, ubicacion_id bigint, estado_procesal string"
+    assert_ridge_solution(tuples(adjusted_rates(frame(spark, schema, statuses))), rows)
 
 
 def reason_counts(data_dir: str) -> tuple[list[int], np.ndarray]:

@@ -59,7 +59,8 @@ def test_rows_are_numbered_densely_however_their_keys_are_spread(spark, any_scal
 
 def test_sequences_carry_totals_and_neighbours_across_cuts(spark, any_scale):
     rng = random.Random(2)
-    rows = [(rng.choice(["hot", "hot", None, f"k{rng.randrange(40)}"]), t, t % 7) for t in range(600)]
+    keys = [rng.choice(["hot", "hot", None, f"k{rng.randrange(40)}"]) for _ in range(600)]
+    rows = [(key, t, t % 7) for t, key in enumerate(keys)]
     scanned = Sequences.of(frame(spark, "key string, t int, v int", rows), ["t"], ["key"]).scan(
         totals={"sum": F.col("v")}, previous={"lag": F.col("t")}, following={"lead": F.col("t")}
     )

@@ -47,7 +47,7 @@ def test_runs_on_empty_tables(spark, empty_dir, name):
     assert len(QUERIES[name](spark, empty_dir).collect()) == ROWS_WHEN_EMPTY.get(name, 0)
 
 
-def test_the_main_question_reads_two_fact_columns_and_filters_in_the_scan(spark, sample_dir, capsys):
+def test_the_main_question_reads_two_columns_and_filters_in_the_scan(spark, sample_dir, capsys):
     plan = plan_of(QUERIES["top_unresolved_giros"](spark, sample_dir), capsys)
     assert "ReadSchema: struct<estado_procesal:string,categoria_id:bigint>" in plan
     assert "EqualTo(estado_procesal,No Conciliada)" in plan

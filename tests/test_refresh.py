@@ -15,10 +15,12 @@ from quejario.errors import (
     MissingColumnsError,
     UnfinishedLoadError,
 )
-from quejario.plans.extract import extract_file, extract_files
+from quejario.operators.cleaning import clean_rows
+from quejario.plans.extract import extract_deliveries, extract_file
 from quejario.plans.load import load
 from quejario.plans.refresh import CLEAN_DIR, LANDED_FILE_DIR, REFUSED_FILES_DIR, Refresh
 from quejario.plans.transform import transform
+from quejario.quality.audits import reconcile
 from quejario.reports.business import TOP_UNRESOLVED_SQL, top_values
 from quejario.sources.catalog import register_tables
 from quejario.sources.csv_records import delivery_records
@@ -30,7 +32,8 @@ HEADER = ",".join(model.COLUMNS) + "\n"
 RECORD = ",".join(USUAL_RECORD.values()) + "\n"
 NINE_RECORDS = HEADER + (
     "1,,2022-01-03,2022,No Conciliada,Omega SA,Omega,Viajes,Turismo,Sur,Yucatán,Demora\n"
-    '2,E-2,2022-01-04,2022.0,No Conciliada,"Zeta, SA",Zeta,Tienda,Comercio,Centro,Jalisco,Garantía\n'
+    '2,E-2,2022-01-04,2022.0,No Conciliada,"Zeta, SA",Zeta,'
+    "Tienda,Comercio,Centro,Jalisco,Garantía\n"
     "3,E-3,2022-01-05,2022, No Conciliada ,Alfa SA,N/A,Energía,Servicios,Norte,Sonora,Cobro\n"
     "4, E-4 ,2022-02-30,,No Conciliada, Alfa SA ,,Energía ,Industria,Norte,Sonora,\n"
     "5,E-5,,2022,Conciliada,Beta SA,Beta,Taller,Autos,Sur,Oaxaca,Demora\n"
@@ -72,7 +75,7 @@ def source_file(folder: Path, content: str) -> str:
 
 def deliveries(spark, contents: dict[int, str | None]):
     rows = [(file_id, "lote.csv", content) for file_id, content in contents.items()]
-    return delivery_records(frame(spark, model.DELIVERY_SCHEMA, rows))
+    return frame(spark, model.DELIVERY_SCHEMA, rows)
 
 
 def test_a_file_becomes_the_expected_star_and_again_on_a_second_run(spark, tmp_path):
@@ -207,14 +210,14 @@ def test_landing_a_file_again_replaces_only_its_own_copy(spark, tmp_path):
         return HEADER + RECORD.replace("E-1", case) * records
 
     first = {file_id: file_of("old", 2) for file_id in (1, 2, 3, 5000, 9000)}
-    extract_files(deliveries(spark, first | {4: "a,b\n1,2"}), str(tmp_path))
-    far_shelf = file_states(tmp_path / "records" / "shelf=4")
+    extract_deliveries(deliveries(spark, first | {4: "a,b\n1,2"}), str(tmp_path))
+    far_shelf = file_states(tmp_path / "shelves" / "shelf=4")
     second = {1: file_of("new", 1), 2: None, 9000: HEADER}
-    landing = extract_files(deliveries(spark, second), str(tmp_path))
+    landing = extract_deliveries(deliveries(spark, second), str(tmp_path))
 
     copies = landing.records.groupBy("file_id", "expediente").count()
     assert_same_rows(copies, [(1, "new", 1), (2, "old", 2), (3, "old", 2), (5000, "old", 2)])
-    assert file_states(tmp_path / "records" / "shelf=4") == far_shelf
+    assert file_states(tmp_path / "shelves" / "shelf=4") == far_shelf
 
 
 def test_faulty_files_are_listed_and_do_not_stop_the_others(spark, tmp_path):
@@ -224,8 +227,34 @@ def test_faulty_files_are_listed_and_do_not_stop_the_others(spark, tmp_path):
         3: None,
         4: "canal," + HEADER + "web," + RECORD,
     }
-    run = Refresh(spark, str(tmp_path)).from_files(deliveries(spark, contents))
+    run = Refresh(spark, str(tmp_path)).from_files(delivery_records(deliveries(spark, contents)))
     refused = spark.read.parquet(f"{tmp_path}/{REFUSED_FILES_DIR}").select("file_id", "verdict")
     assert_same_rows(refused, [(1, "bad_year"), (2, "missing_columns"), (3, "absent")])
     assert_same_rows(spark.table("dim_proveedor"), [(1, "Alfa SA", "Alfa")])
     assert run.clean.rows.first().extra_columns == {"canal": "web"}
+
+
+def test_the_date_format_can_be_left_to_the_majority_of_records(spark, tmp_path):
+    days = ["2022-01-04", "2022-03-13T00:30:00", "2022-3-14 10:00:00", "sin fecha", "sin fecha"]
+    raw = extract(spark, *[{"fecha_ingreso": day} for day in days])
+    clean = transform(raw, str(tmp_path), date_format="auto").rows
+    assert_same_rows(
+        clean.select("pos", "fecha_ingreso").dropna(),
+        [(2, datetime(2022, 3, 13, 0, 30)), (3, datetime(2022, 3, 14, 10))],
+    )
+
+
+def test_reconciling_finds_rows_that_were_lost_doubled_or_changed(spark, tmp_path):
+    warehouse, moved = Warehouse(spark, str(tmp_path)), {"giro": None, "sector": "x"}
+    load(extract(spark, {}, {}, {}, moved), warehouse)
+    expected = extract(spark, {}, {"giro": "x", "sector": None}, {"fecha_ingreso": "sin fecha"})
+    report = reconcile(clean_rows(expected), warehouse.star())
+    assert_same_rows(report, [(2022, 2, 4, 1, 3), (None, 1, 0, 1, 0)])
+
+
+@pytest.mark.parametrize("target", ["", "notes.txt"])
+def test_only_tables_are_replaced(spark, tmp_path, target):
+    (tmp_path / "notes.txt").write_text("keep me")
+    with pytest.raises(FileExistsError):
+        transform(extract(spark, {}), str(tmp_path / target))
+    assert (tmp_path / "notes.txt").read_text() == "keep me"

@@ -9,10 +9,11 @@ from quejario import model
 from quejario.plans.load import load
 from quejario.registry import QUERIES
 from quejario.session import run_concurrently
-from quejario.sources import catalog, files
+from quejario.sources import catalog
 from quejario.sources.batch_tables import BatchTable, KeyedTable
-from quejario.sources.scratch import scratch_folder, scratch_scope, shared_folder, stage
 from quejario.sources.warehouse import Warehouse
+from quejario.storage import files
+from quejario.storage.scratch import scratch_folder, scratch_scope, shared_folder, stage
 from tests.builders import extract, frame
 from tests.comparing import assert_same_rows, sql_rows, tuples
 
@@ -65,7 +66,7 @@ def test_a_keyed_table_reads_the_same_across_snapshots(spark, tmp_path):
             expected[key] = value
             if withdrawn:
                 del expected[key]
-        table.upsert(frame(spark, "key string, value int, withdrawn boolean", rows), batch_id)
+        table.write(frame(spark, "key string, value int, withdrawn boolean", rows), batch_id)
         assert_same_rows(table.read(), list(expected.items()))
         if batch_id:
             assert_same_rows(table.read(before=batch_id), earlier)
@@ -101,7 +102,8 @@ def test_sql_takes_parameters_and_sees_any_table_folder(spark, tmp_path: Path):
 def test_registered_tables_are_described_column_by_column(spark, awkward_dir):
     expected = []
     for table, schema in model.STAR_SCHEMAS.items():
-        ((rows, *filled),) = sql_rows(f"SELECT count(*), count(COLUMNS(*)) FROM wh_{table}", awkward_dir)
+        counting = f"SELECT count(*), count(COLUMNS(*)) FROM wh_{table}"
+        ((rows, *filled),) = sql_rows(counting, awkward_dir)
         for ordinal, (column, count) in enumerate(zip(schema.split(", "), filled), 1):
             name, data_type = column.split()
             expected.append((table, name, ordinal, data_type, rows, rows - count))

@@ -34,7 +34,7 @@ def deliver(inbox: Path, rows: pa.Table) -> None:
 
 
 def run_with_mishaps(spark, folder: Path, table: pa.Table, new_job, schema=model.FEED_SCHEMA):
-    """Deliver a table in four parts. The job stops after one batch, and dies at the end of the next."""
+    """Deliver a table in four parts. The job stops after one batch, and dies ending the next."""
     size = len(table) // 4 + 1
     first, *others = (table.slice(start, size) for start in range(0, len(table), size))
 
@@ -123,7 +123,8 @@ def test_streamed_members_get_one_lasting_id(spark, tmp_path, awkward_dir, awkwa
     assert_holds_the_changes(job.result(), awkward_dir)
 
     for dimension, highest in star.highest_ids(model.DIMENSIONS).items():
-        stored, final = set(tuples(star.members(dimension))), tuples(job.tables[dimension.name].read())
+        stored = set(tuples(star.members(dimension)))
+        final = tuples(job.dimensions[dimension.name].read())
         added = [row for row in final if row not in stored]
         assert len(final) == len(stored) + len(added)
         assert sorted(row[0] for row in added) == list(range(highest + 1, highest + len(added) + 1))
