@@ -27,12 +27,16 @@ def split_records(content: Column) -> Column:
 
 
 def split_fields(record: Column) -> Column:
-    """The values of one record, with their quoting removed."""
-    fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({_FIELD}),"))
-    return F.transform(fields, _unquote)
+    """The fields of one record, as they were written."""
+    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({_FIELD}),"))
 
 
-def _unquote(field: Column) -> Column:
+def split_values(record: Column) -> Column:
+    """The fields of one record, with their quoting removed."""
+    return F.transform(split_fields(record), unquote)
+
+
+def unquote(field: Column) -> Column:
     parts = rf'(?s)\A"({_QUOTED})"(.*)'
     inside = F.replace(F.regexp_extract(field, parts, 1), F.lit('""'), F.lit('"'))
     unquoted = F.concat(inside, F.regexp_extract(field, parts, 2))
@@ -40,8 +44,8 @@ def _unquote(field: Column) -> Column:
 
 
 def is_blank(line: Column) -> Column:
-    """Whether a line holds nothing but spaces and tabs."""
-    return line.rlike(r"\A[ \t]*+\z")
+    """Whether a line holds nothing but spaces and tabs; its first byte usually tells."""
+    return (line < "!") & line.rlike(r"\A[ \t]*+\z")
 
 
 def opens_quote(text: Column) -> Column:

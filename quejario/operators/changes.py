@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,7 +23,19 @@ def clean_deliveries(feed: DataFrame) -> DataFrame:
 
 
 def drop_repeats(feed: DataFrame) -> DataFrame:
-    """Keep one delivery of each update."""
+    """Keep one delivery of each update.
+
+    On a stream, Spark sends every copy to the task that holds the update's state. Copies are
+    therefore thinned out first, or a sender stuck on one update would flood that task.
+    """
+
+    def thin_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, firsts = np.unique(batch["update_id"], return_index=True)
+            yield batch.take(firsts)
+
+    if feed.isStreaming:
+        feed = feed.mapInArrow(thin_out, feed.schema)
     return feed.dropDuplicates(["update_id"])
 
 

@@ -29,13 +29,17 @@ BAD_YEAR = "bad_year"
 def file_ledger(records: DataFrame) -> DataFrame:
     """One row per file, with its `verdict`, size, header and record counts.
 
-    The verdict is the first that applies: absent; empty; malformed, for an unclosed quote or a
-    record with more fields than the header; missing_columns; landed.
+    The verdict is the first that applies: absent; empty; malformed, for an unclosed quote, a record
+    with more fields than the header or bytes that are not UTF-8; missing_columns; landed.
     """
-    header, is_data = F.col("header"), F.col("record_no") > 0
-    is_broken = F.col("unclosed") | (F.array_size("fields") > F.array_size(header))
+    header, fields, is_data = F.col("header"), F.col("fields"), F.col("record_no") > 0
+    is_too_long = F.array_size(fields) > F.array_size(header)
+    is_broken = F.col("unclosed") | is_too_long | ~F.is_valid_utf8("text")
+    examined = [*model.MANDATORY_COLUMNS, "anio_creacion"]
     counted = (
-        _with_columns(records, [*model.MANDATORY_COLUMNS, "anio_creacion"])
+        records.withColumn("fields", csv.split_fields(F.col("text")))
+        .withColumns({name: csv.field_named(name, header, fields) for name in examined})
+        .withColumns({name: csv.unquote(F.col(name)) for name in examined})
         .withColumn("complete", is_data & is_complete())
         .groupBy("file_id", "file_name", "size_bytes", "header")
         .agg(
@@ -96,10 +100,10 @@ def bind_by_name(records: DataFrame) -> DataFrame:
     extra_names = F.array_except(header, F.lit(list(model.COLUMNS)))
     extra_values = F.transform(extra_names, lambda name: csv.field_named(name, header, fields))
     has_extras = F.array_size(header) > len(model.COLUMNS)
-    return _with_columns(records.where(F.col("record_no") > 0), model.COLUMNS).select(
+    return _parsed_data(records).select(
         "file_id",
         "record_no",
-        *model.COLUMNS,
+        *[csv.field_named(name, header, fields).alias(name) for name in model.COLUMNS],
         F.when(has_extras, F.map_from_arrays(extra_names, extra_values)).alias("extra_columns"),
     )
 
@@ -119,8 +123,7 @@ def bind_whole_header(records: DataFrame, header: Sequence[str]) -> DataFrame:
                 name = f"{name}_{index + 1}"
             taken.add(name.lower())
         columns.append(F.get("fields", index).alias(name))
-    data = _with_columns(records.where(F.col("record_no") > 0), [])
-    return data.select(F.col("record_no").alias("pos"), *columns)
+    return _parsed_data(records).select(F.col("record_no").alias("pos"), *columns)
 
 
 def in_delivery_order(bound: DataFrame, ledger: DataFrame) -> DataFrame:
@@ -132,8 +135,6 @@ def in_delivery_order(bound: DataFrame, ledger: DataFrame) -> DataFrame:
     return placed.select((F.col("start") + F.col("record_no")).alias("pos"), *bound.columns)
 
 
-def _with_columns(records: DataFrame, names: Sequence[str]) -> DataFrame:
-    parsed = records.withColumn("fields", csv.split_fields(F.col("text")))
-    return parsed.withColumns(
-        {name: csv.field_named(name, F.col("header"), F.col("fields")) for name in names}
-    )
+def _parsed_data(records: DataFrame) -> DataFrame:
+    data = records.where(F.col("record_no") > 0)
+    return data.withColumn("fields", csv.split_values(F.col("text")))

@@ -4,18 +4,20 @@ Cut a string into k + 1 segments, and k edits leave one of them whole (Li, Deng,
 2011). So each string is entered in one block per segment as an *anchor*, and looks for anchors of
 its own or a slightly smaller length in the blocks of its own substrings.
 
-Names share whole segments, such as a legal form, which would make some blocks quadratic. A crowded
-block is therefore split again, in the same way, by what is left of its strings without the shared
-segment. No pair is lost, and an entry meets few anchors unless these all match each other.
+Names share long stretches, such as a legal form, which would make some blocks quadratic. So the
+cuts are placed where the strings differ, and a block that is still crowded is split again, by what
+is left of its strings without the shared segment. No pair is lost, and an entry meets few anchors
+unless these all match each other.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quejario.operators.grouping import top_per_group
 from quejario.operators.joins import lookup
 from quejario.storage.parquet import write_table
 from quejario.storage.scratch import scratch_folder, stage
@@ -28,53 +30,92 @@ def near_pairs(names: DataFrame, max_distance: int, block_anchors: int = 64) ->
     it has more than `block_anchors` anchors; this changes the cost, never the result.
     """
     # `surplus` is how much longer the string is than the anchors which this entry looks for.
-    entries = names.select(
-        "name",
-        "id",
-        F.col("name").alias("rest"),
-        F.lit(0).alias("block"),
-        F.explode(F.sequence(F.lit(0), F.lit(max_distance))).alias("surplus"),
-    ).withColumn("is_anchor", F.col("surplus") == 0)
+    entries = (
+        names.withColumns({"rest": F.col("name"), "parities": _letter_parities("name")})
+        .withColumn("surplus", F.explode(F.sequence(F.lit(0), F.lit(max_distance))))
+        .withColumn("block", F.length("name") - F.col("surplus"))
+        .withColumn("is_anchor", F.col("surplus") == 0)
+    )
 
     found = []
     while True:
-        entries = stage(_split(entries, max_distance), "name-blocks")
+        entries = stage(entries, "name-blocks")
         anchors = entries.where("is_anchor")
-        sizes = anchors.where(F.length("rest") > max_distance).groupBy("block").count()
         crowded = write_table(
-            sizes.where(F.col("count") > block_anchors).select("block"),
+            _crowded_blocks(anchors, max_distance, block_anchors),
             scratch_folder(names.sparkSession, "crowded-blocks"),
         )
         settled = lookup(anchors, crowded.rows, ["block"], "left_anti")
         found.append(_compare(entries, settled, max_distance))
         if not crowded.row_count:
             return reduce(DataFrame.union, found).distinct()
-        entries = lookup(entries, crowded.rows, ["block"], "left_semi")
+        entries = _split(lookup(entries, crowded.rows, ["block"], "inner"), max_distance)
+
+
+def _letter_parities(column: str) -> Column:
+    """A bit per letter, set if it occurs an odd number of times.
+
+    One edit flips at most two bits, which rules out most pairs before their distance is computed.
+    """
+    return F.aggregate(
+        F.split(column, ""),
+        F.lit(0).cast("long"),
+        lambda bits, letter: bits.bitwiseXOR(
+            F.call_function("shiftleft", F.lit(1).cast("long"), F.ascii(letter) % 64)
+        ),
+    )
+
+
+def _crowded_blocks(anchors: DataFrame, k: int, block_anchors: int) -> DataFrame:
+    """The blocks that have too many anchors, each with the `bounds` of its k + 1 segments.
+
+    Any bounds would be correct. These give each segment an equal part of the variety that a sample
+    of the anchors shows, so that each splits the block about equally well.
+    """
+    divisible = anchors.where(F.length("rest") > k).select("block", "rest")
+    samples = (
+        top_per_group(divisible, ["block"], [F.xxhash64("rest")], block_anchors + 1)
+        .groupBy("block")
+        .agg(F.collect_list("rest").alias("sample"), F.min(F.length("rest")).alias("length"))
+        .where(F.array_size("sample") > block_anchors)
+    )
+
+    def once_per_bit_of_variety(place: Column) -> Column:
+        letters = F.transform("sample", lambda rest: F.substr(rest, place + 1, F.lit(1)))
+        return F.array_repeat(place, F.log2(F.array_size(F.array_distinct(letters))).cast("int"))
+
+    length, places = F.col("length"), F.col("places")
+    bounds = [F.lit(0)]
+    for segment in range(1, k + 1):
+        wanted = F.get(places, (F.array_size(places) * segment / (k + 1)).cast("int"))
+        bounds.append(F.least(F.greatest(wanted, bounds[-1] + 1), length - (k + 1 - segment)))
+    weighted = F.flatten(F.transform(F.sequence(F.lit(0), length - 1), once_per_bit_of_variety))
+    return samples.withColumn("places", weighted).select(
+        "block", F.array(*bounds, length).alias("bounds")
+    )
 
 
 def _split(entries: DataFrame, k: int) -> DataFrame:
     """Move each entry to one block per segment and place at which that segment could survive.
 
-    If a segment is the first to survive, the edits before it and the edits after it both limit how
-    far it can have moved.
+    Some surviving segment has no more edits on either side than it has segments there, and those
+    limit how far it can have moved.
     """
     rest, surplus, segment, shift = map(F.col, ("rest", "surplus", "segment", "shift"))
-    length = F.length(rest) - surplus
-    begin = F.floor(segment * length / (k + 1))
-    width = F.floor((segment + 1) * length / (k + 1)) - begin
-    start = begin + shift
+    start = F.get("bounds", segment) + shift
+    width = F.get("bounds", segment + 1) - F.get("bounds", segment)
     shifts = F.sequence(
         F.greatest(-segment, surplus - (k - segment)), F.least(segment, surplus + (k - segment))
     )
     return (
         entries.withColumn("segment", F.explode(F.sequence(F.lit(0), F.lit(k))))
         .withColumn("shift", F.explode(shifts))
-        .where((length >= 0) & (start >= 0))
         .select(
             "name",
             "id",
+            "parities",
             F.concat(F.left(rest, start), F.substr(rest, start + width + 1)).alias("rest"),
-            F.xxhash64("block", length, segment, F.substr(rest, start + 1, width)).alias("block"),
+            F.xxhash64("block", segment, F.substr(rest, start + 1, width)).alias("block"),
             surplus,
             (F.col("is_anchor") & (shift == 0)).alias("is_anchor"),
         )
@@ -82,10 +123,11 @@ def _split(entries: DataFrame, k: int) -> DataFrame:
 
 
 def _compare(entries: DataFrame, anchors: DataFrame, k: int) -> DataFrame:
-    own, anchor = F.struct("name", "id"), F.col("anchor")
+    own, anchor = F.struct("name", "id", "parities"), F.col("anchor")
     met = lookup(entries, anchors.select("block", own.alias("anchor")), ["block"], "inner")
     # Strings of one length find each other, so one of the two directions is enough.
     met = met.where((F.col("surplus") > 0) | (F.col("name") < anchor["name"]))
+    met = met.where(F.bit_count(F.col("parities").bitwiseXOR(anchor["parities"])) <= 2 * k)
     lower, higher = F.least(own, anchor), F.greatest(own, anchor)
     return met.select(
         lower["name"].alias("name_a"),

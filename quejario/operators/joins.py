@@ -44,7 +44,9 @@ def lookup(
         return null_safe_join(rows, table, on, how)
 
     hot_keys = F.broadcast(_hot_keys(rows if keys_from is None else keys_from, on))
-    is_listed = F.xxhash64(*on) == F.col("_hot_key")
+    # Equal values hash alike only if they have one type.
+    key_hash = F.xxhash64(*[F.col(key).try_cast(rows.schema[key].dataType) for key in on])
+    is_listed = key_hash == F.col("_hot_key")
     salts = F.coalesce("_salts", F.lit(1))
     # Salting by input partition spreads even identical rows, and needs no random numbers.
     salted = rows.join(hot_keys, is_listed, "left").withColumn(

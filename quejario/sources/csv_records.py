@@ -48,7 +48,7 @@ def _explode_content(deliveries: DataFrame) -> DataFrame:
     return (
         deliveries.withColumn("records", csv.split_records(F.col("content")))
         .withColumns(
-            {"header": csv.split_fields(F.get(records, 0)), "last_no": F.array_size(records) - 1}
+            {"header": csv.split_values(F.get(records, 0)), "last_no": F.array_size(records) - 1}
         )
         .select("*", F.posexplode_outer(records).alias("index", "text"))
         .withColumns(
@@ -86,7 +86,7 @@ def stored_records(spark: SparkSession, source: str) -> DataFrame:
     headers = stage(
         listing.join(sizes, "path", "left")
         .join(first_records, "file_id", "left")
-        .withColumn("header", csv.split_fields(F.col("text")))
+        .withColumn("header", csv.split_values(F.col("text")))
         .fillna({"size_bytes": 0, "record_no": 0, "unclosed": False})
         .select(*RECORD_COLUMNS),
         "csv-headers",
@@ -126,20 +126,24 @@ def _read_both_ways(text: DataFrame, listing: DataFrame) -> DataFrame:
         F.input_file_name().alias("path"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("line"),
+        F.spark_partition_id().alias("reader"),
         F.col("value").alias("text"),
         csv.opens_quote(F.col("value")).alias("opens"),
         csv.stays_quoted(F.col("value")).alias("stays"),
         csv.is_blank(F.col("value")).alias("blank"),
     )
-    in_block = Window.partitionBy("file_id", "block").orderBy("line")
+    in_block = Window.partitionBy("reader", "file_id", "block").orderBy("line")
     so_far = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
     def records_begun(quoted: str) -> Column:
         return F.count_if(~F.col(quoted) & ~F.col("blank")).over(so_far)
 
+    # Blocks are few and large. Dealt out in turn they load all tasks alike; hashed they would not.
+    tasks = int(text.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
         lookup(lines, listing.select("path", "file_id"), ["path"])
         .drop("path")
+        .repartitionById(tasks, "reader")
         .transform(_track_quotes, in_block)
         .withColumns(
             {

@@ -6,6 +6,7 @@ import json
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from quejario import model
 from quejario.model import Dimension
@@ -91,7 +92,12 @@ class StarLoad(StreamingJob):
         self.dimensions = {
             each.name: CompactedTable(spark, f"{root}/{each.name}") for each in model.DIMENSIONS
         }
-        self.taken_ids = self._copy_dimensions_once(published)
+        self.published = published
+        self.taken_ids: dict[str, int] = {}
+
+    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
+        self.taken_ids = self._copy_dimensions_once(self.published)
+        return super().start(stream, every)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return drop_repeats(clean_rows(stream).select("update_id", *model.COLUMNS))

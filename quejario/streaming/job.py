@@ -26,12 +26,13 @@ _STATE_STORE = {
 
 
 def read_stream(
-    spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None
+    spark: SparkSession, path: str, schema: str, batch_bytes: int = 64 * 2**30
 ) -> DataFrame:
-    """Follow the Parquet files that appear in the folder `path`, or replay a single file."""
-    reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    """Follow the Parquet files that appear in the folder `path`, or replay a single file.
+
+    A backlog is worked off in batches of up to `batch_bytes`, so a failure repeats little.
+    """
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
     if files.is_file(spark, path):
         # Spark streams from folders and globs only; this glob matches just the one file.
         path = f"{path[:-1]}[{path[-1]}]"

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import bz2
 import gzip
 import random
 from collections import defaultdict
@@ -46,7 +47,7 @@ def assert_read_like_plain(records, contents: list[str]) -> None:
         return [field.replace("\r\n", "\n").replace("\r", "\n") for field in fields]
 
     found = defaultdict(dict)
-    parsed = records.withColumn("fields", csv.split_fields(F.col("text")))
+    parsed = records.withColumn("fields", csv.split_values(F.col("text")))
     for row in parsed.toArrow().to_pylist():
         assert row["record_no"] not in found[row["file_id"]]
         found[row["file_id"]][row["record_no"]] = row
@@ -82,10 +83,14 @@ def test_stored_files_split_alike_wherever_their_blocks_end(spark, tmp_path, any
     assert records.where("file_id = 4").first().file_name == "año 003.csv"
 
 
-def test_a_compressed_file_is_read_too(spark, tmp_path):
-    (tmp_path / "a.csv.gz").write_bytes(gzip.compress(b'a,b\n1,"x\ny"\n'))
-    records = stored_records(spark, str(tmp_path / "a.csv.gz"))
-    assert_same_rows(records.select("record_no", "text"), [(0, "a,b"), (1, '1,"x\ny"')])
+@pytest.mark.parametrize(("suffix", "codec"), [("gz", gzip), ("bz2", bz2)])
+def test_a_compressed_file_is_read_too(spark, tmp_path, suffix, codec):
+    written = ["a,b", *[f'{number},"x\n{number**3}"' for number in range(20_000)]]
+    path = tmp_path / f"a.csv.{suffix}"
+    path.write_bytes(codec.compress("\n".join(written).encode(), compresslevel=1))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "40k"}):
+        records = stored_records(spark, str(path))
+    assert_same_rows(records.select("record_no", "text"), list(enumerate(written)))
 
 
 @pytest.mark.parametrize("name", ["absent.csv", ""])

@@ -46,9 +46,11 @@ def test_lookup_matches_null_to_null_and_keeps_every_row(spark, any_scale, how):
 
 
 def test_lookup_spreads_identical_rows_of_a_hot_key(spark, large_scale):
-    rows = spark.range(4000, numPartitions=32).select((F.col("id") < 0).cast("long").alias("key"))
+    rows = spark.range(4000, numPartitions=32).select((F.col("id") < 0).cast("int").alias("key"))
     table = spark.range(5).select(F.col("id").alias("key"), F.lit("x").alias("value"))
-    assert largest_task_share(lookup(rows, table, ["key"])) < 0.4
+    joined = lookup(rows, table, ["key"], "inner")
+    assert joined.count() == 4000
+    assert largest_task_share(joined) < 0.4
 
 
 def test_rows_are_numbered_densely_however_their_keys_are_spread(spark, any_scale):

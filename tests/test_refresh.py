@@ -113,6 +113,12 @@ def test_a_refused_file_lands_nothing_and_runs_no_later_stage(
     assert not (tmp_path / "out").exists()
 
 
+def test_a_file_in_another_encoding_is_refused_rather_than_garbled(spark, tmp_path):
+    (tmp_path / "latin.csv").write_bytes(NINE_RECORDS.encode("latin-1"))
+    with pytest.raises(InvalidExtractError, match="malformed"):
+        extract_file(spark, f"{tmp_path}/latin.csv", f"{tmp_path}/out")
+
+
 def test_landing_over_the_source_is_refused(spark, tmp_path):
     source = source_file(tmp_path, NINE_RECORDS)
     with pytest.raises(ValueError, match="overlaps"):

@@ -39,7 +39,7 @@ def run_with_mishaps(spark, folder: Path, table: pa.Table, new_job, schema=model
     first, *others = (table.slice(start, size) for start in range(0, len(table), size))
 
     def stream():
-        return read_stream(spark, str(folder / "inbox"), schema, files_per_batch=1)
+        return read_stream(spark, str(folder / "inbox"), schema, batch_bytes=1)
 
     deliver(folder / "inbox", first)
     new_job(spark, str(folder / "out")).catch_up(stream())
