@@ -29,4 +29,4 @@ class BadYearError(InvalidExtractError):
 
 
 class UnfinishedLoadError(RuntimeError):
-    """A warehouse holds tables of different loads, because the last load did not finish."""
+    """A warehouse is incomplete or mixes two loads, because a job on it did not finish."""

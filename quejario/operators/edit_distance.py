@@ -22,8 +22,10 @@ from quejario.operators.joins import lookup
 from quejario.storage.parquet import write_table
 from quejario.storage.scratch import scratch_folder, stage
 
+_SAMPLE_SIZE = 32
 
-def near_pairs(names: DataFrame, max_distance: int, block_anchors: int = 64) -> DataFrame:
+
+def near_pairs(names: DataFrame, max_distance: int, block_anchors: int = 256) -> DataFrame:
     """All pairs within `max_distance` edits among rows of (name, id) with distinct names.
 
     Returns (name_a, name_b, distance, id_a, id_b), with name_a the lower. A block is split while
@@ -78,6 +80,7 @@ def _crowded_blocks(anchors: DataFrame, k: int, block_anchors: int) -> DataFrame
         .groupBy("block")
         .agg(F.collect_list("rest").alias("sample"), F.min(F.length("rest")).alias("length"))
         .where(F.array_size("sample") > block_anchors)
+        .withColumn("sample", F.slice("sample", 1, _SAMPLE_SIZE))
     )
 
     def once_per_bit_of_variety(place: Column) -> Column:
@@ -126,13 +129,14 @@ def _compare(entries: DataFrame, anchors: DataFrame, k: int) -> DataFrame:
     own, anchor = F.struct("name", "id", "parities"), F.col("anchor")
     met = lookup(entries, anchors.select("block", own.alias("anchor")), ["block"], "inner")
     # Strings of one length find each other, so one of the two directions is enough.
-    met = met.where((F.col("surplus") > 0) | (F.col("name") < anchor["name"]))
-    met = met.where(F.bit_count(F.col("parities").bitwiseXOR(anchor["parities"])) <= 2 * k)
+    is_own_turn = (F.col("surplus") > 0) | (F.col("name") < anchor["name"])
+    may_be_near = F.bit_count(F.col("parities").bitwiseXOR(anchor["parities"])) <= 2 * k
+    distance = F.when(may_be_near & is_own_turn, F.levenshtein("name", anchor["name"], k))
     lower, higher = F.least(own, anchor), F.greatest(own, anchor)
     return met.select(
         lower["name"].alias("name_a"),
         higher["name"].alias("name_b"),
-        F.levenshtein("name", anchor["name"], k).alias("distance"),
+        distance.alias("distance"),
         lower["id"].alias("id_a"),
         higher["id"].alias("id_b"),
     ).where(F.col("distance") > 0)

@@ -28,7 +28,7 @@ from quejario.operators.sizing import reusable
 from quejario.session import run_concurrently
 from quejario.sources.batch_tables import KeyedTable
 from quejario.sources.warehouse import FACT_PARTITION, Warehouse
-from quejario.storage.parquet import append_rows, replace_partitions
+from quejario.storage.parquet import append_rows
 from quejario.storage.scratch import scratch_scope, stage
 
 log = logging.getLogger(__name__)
@@ -98,13 +98,14 @@ def _replace_cases(new_facts: DataFrame, warehouse: Warehouse, applied: KeyedTab
     replaced = lookup(stored.select("case_no", FACT_PARTITION), cases, ["case_no"], "left_semi")
     replaced = stage(replaced.distinct(), "replaced-cases")
     touched = replaced.select(FACT_PARTITION).union(new_facts.select(FACT_PARTITION)).distinct()
+    # Filing years have four digits, which bounds this list.
     years = [year for (year,) in touched.collect()]
     if not years:
         return
 
     kept = lookup(_in_years(stored, years), cases, ["case_no"], "left_anti")
     merged = kept.unionByName(new_facts.drop(*CHANGE_ORDER)).drop("case_no")
-    row_count = replace_partitions(merged, warehouse.path(model.FACT), FACT_PARTITION, years)
+    row_count = warehouse.replace_years(merged, years)
     log.info("%s: rewrote %d rows in %d filing years", model.FACT, row_count, len(years))
 
     updated = replaced.select("case_no", F.lit("updated").alias("action")).distinct()

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from quejario import model
+from quejario.errors import UnfinishedLoadError
 from quejario.operators.star import Star
 from quejario.plans import backfill, merge
 from quejario.plans.load import load
@@ -78,6 +80,26 @@ def test_a_merge_that_stopped_before_its_log_is_finished_by_a_rerun(spark, wareh
     assert warehouse.read("dim_categoria").count() == 2
 
 
+def test_a_year_that_vanished_during_a_merge_is_noticed(spark, warehouse):
+    merge.merge_changes(feed(spark, change(1, "B", "2023-01-02", "Conciliada")), warehouse)
+    facts = Path(warehouse.path(model.FACT))
+    (facts / "filing_year=2021").rename(facts / ".spark-staging-0")
+    with pytest.raises(UnfinishedLoadError, match="filing_year=2021"):
+        warehouse.star()
+
+
+def test_new_members_are_added_once_and_above_every_taken_id(spark, warehouse):
+    path = warehouse.path(model.SUPPLIER.name)
+    for names in ([None, "Alfa SA", ""], ["", "Otra", None], ["Otra"]):
+        changes = [
+            change(update_id, "A", "2023-01-01", "Recibida") | {"razon_social": name}
+            for update_id, name in enumerate(names)
+        ]
+        merge.add_members(feed(spark, *changes), path, model.SUPPLIER, highest_taken=40)
+    members = warehouse.read(model.SUPPLIER.name).drop("nombre_comercial")
+    assert_same_rows(members, [(1, "Alfa SA"), (41, None), (42, ""), (43, "Otra")])
+
+
 def test_a_summary_kept_in_overlapping_steps_equals_a_recount(
     spark, awkward_dir, tmp_path, monkeypatch
 ):
