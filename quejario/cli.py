@@ -16,7 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quejario import model
 from quejario.errors import InvalidExtractError, UnfinishedLoadError
+from quejario.functions.complaints import is_open
 from quejario.functions.dates import ISO_FORMAT
+from quejario.learning import risk
 from quejario.operators.cleaning import clean_rows
 from quejario.plans import backfill, export, extract, load, merge, quarantine, transform
 from quejario.plans.refresh import Refresh
@@ -70,6 +72,8 @@ OPTIONS = {
     },
     "--first": {"help": "the first day, as YYYY-MM-DD", "type": date.fromisoformat},
     "--last": {"help": "the last day, as YYYY-MM-DD", "type": date.fromisoformat},
+    "--before": {"help": "learn from what was filed before this day", "type": date.fromisoformat},
+    "--model": {"help": "the folder of a risk model"},
     "--every": {"help": "keep running, with a batch at this interval, such as '1 minute'"},
     "text": {"help": "the SQL statement"},
     "stream": {"choices": STREAMS},
@@ -122,6 +126,8 @@ def _parser() -> argparse.ArgumentParser:
     add("backfill", _backfill, "--extract --clean --first --last")
     add("export", _export, "--warehouse --output")
     add("consolidate", _consolidate, "--warehouse --root")
+    add("train-risk", _train_risk, "--warehouse --before --model")
+    add("score-risk", _score_risk, "--warehouse --model", "--output")
     add("stream", _stream, "stream --inbox --root", "--warehouse --every")
     add("query", _query, "query --tables", "--output")
     return parser
@@ -235,6 +241,17 @@ def _consolidate(spark: SparkSession, args: Namespace) -> None:
     identity.consolidate(Warehouse(spark, args.warehouse).star(), args.root)
 
 
+def _train_risk(spark: SparkSession, args: Namespace) -> None:
+    """Learn how likely a complaint is to end unresolved, and store the model in a new folder."""
+    risk.train(Warehouse(spark, args.warehouse).star(), args.before, args.model)
+
+
+def _score_risk(spark: SparkSession, args: Namespace) -> None:
+    """Score the open complaints with a stored risk model."""
+    star = Warehouse(spark, args.warehouse).star()
+    _deliver(risk.score(star, star.facts.where(is_open()), args.model), args.warehouse, args.output)
+
+
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Run a streaming job, resuming where it stopped; star-load also needs a warehouse."""
     kind = STREAMS[args.stream]

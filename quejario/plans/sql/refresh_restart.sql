@@ -4,9 +4,10 @@ WITH loaded AS (
     FROM numbered_rows
     WHERE source = 'quejas_next'
 )
-SELECT table_name, max(id) AS row_count, count(*) AS matched_facts,
-       CAST(sum(id) AS BIGINT) AS id_sum
-FROM loaded UNPIVOT (id FOR table_name IN (dim_proveedor, dim_ubicacion, dim_categoria, dim_motivo))
+SELECT table_name, count(DISTINCT id) AS row_count, count(id) AS matched_facts,
+       CAST(coalesce(sum(id), 0) AS BIGINT) AS id_sum
+FROM unnest(['dim_proveedor', 'dim_ubicacion', 'dim_categoria', 'dim_motivo']) listed(table_name)
+LEFT JOIN (FROM loaded UNPIVOT (id FOR table_name IN (COLUMNS(*)))) USING (table_name)
 GROUP BY table_name
 UNION ALL
 SELECT 'fact_quejas', count(*), NULL, NULL FROM loaded

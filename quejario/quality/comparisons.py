@@ -64,17 +64,19 @@ def distribution_drift(old: DataFrame, new: DataFrame) -> DataFrame:
         .groupBy("column_name", "value")
         .agg(total("old").alias("old"), total("new").alias("new"))
     )
-    old_share = F.try_divide("old", old.agg(F.count("*")).scalar())
-    new_share = F.try_divide("new", new.agg(F.count("*")).scalar())
+    one_per_column = counts.groupBy("column_name").agg(
+        F.sum("old").alias("old_rows"), F.sum("new").alias("new_rows")
+    )
+    shift = F.abs(F.try_divide("old", "old_rows") - F.try_divide("new", "new_rows"))
     in_old, in_new = F.col("old") > 0, F.col("new") > 0
     return (
-        counts.withColumn("shift", F.abs(old_share - new_share))
+        counts.join(F.broadcast(one_per_column), "column_name")
         .groupBy("column_name")
         .agg(
             F.count_if(in_old).alias("old_values"),
             F.count_if(in_new).alias("new_values"),
             F.count_if(in_new & ~in_old).alias("appeared"),
             F.count_if(in_old & ~in_new).alias("vanished"),
-            F.when(F.sum("shift") > 2, 1.0).otherwise(F.sum("shift") / 2).alias("distance"),
+            F.when(F.sum(shift) > 2, 1.0).otherwise(F.sum(shift) / 2).alias("distance"),
         )
     )

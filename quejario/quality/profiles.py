@@ -35,7 +35,13 @@ class Preview:
 def preview(extract: DataFrame, rows: int = 5) -> Preview:
     """The first `rows` in file order, before and after cleaning."""
     clean = clean_rows(extract).select("pos", *model.COLUMNS)
-    return Preview(extract.orderBy("pos").limit(rows), clean.orderBy("pos").limit(rows))
+    return Preview(_first(extract, rows), _first(clean, rows))
+
+
+def _first(rows: DataFrame, count: int) -> DataFrame:
+    """Find the positions first, so that the wide columns are read only where these lie."""
+    last = rows.select("pos").orderBy("pos").limit(count).agg(F.max("pos"))
+    return rows.where(F.col("pos") <= last.scalar()).orderBy("pos").limit(count)
 
 
 def null_tokens(extract: DataFrame) -> DataFrame:

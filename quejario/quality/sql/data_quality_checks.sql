@@ -11,5 +11,7 @@ WITH outcomes AS (
     FROM clean_raw
 )
 SELECT rule, count(holds) AS checked, count(*) FILTER (NOT holds) AS failed, failed = 0 AS passed
-FROM outcomes UNPIVOT INCLUDE NULLS (holds FOR rule IN (COLUMNS(*)))
+FROM unnest(['id_present', 'date_parsed', 'case_unique', 'supplier_named', 'status_known',
+             'id_unique', 'date_in_range', 'year_matches_date']) listed(rule)
+LEFT JOIN (FROM outcomes UNPIVOT (holds FOR rule IN (COLUMNS(*)))) USING (rule)
 GROUP BY rule

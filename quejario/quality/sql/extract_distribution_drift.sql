@@ -16,5 +16,7 @@ SELECT column_name,
        count(*) FILTER (o = 0) AS appeared,
        count(*) FILTER (n = 0) AS vanished,
        sum(shift) / 2 AS distance
-FROM shifts
+FROM unnest(['estado_procesal', 'razon_social', 'nombre_comercial', 'giro', 'sector',
+             'area_responsable', 'estado', 'motivo_reclamacion']) listed(column_name)
+LEFT JOIN shifts USING (column_name)
 GROUP BY column_name

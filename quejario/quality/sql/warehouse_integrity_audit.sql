@@ -7,13 +7,16 @@ WITH members AS (
     SELECT unnest(['dim_proveedor', 'dim_ubicacion', 'dim_categoria', 'dim_motivo']) AS dimension,
            unnest([proveedor_id, ubicacion_id, categoria_id, motivo_id]) AS id
     FROM wh_fact_quejas
+), pairs AS (
+    SELECT dimension, m.id AS member, p.id AS pointer
+    FROM members m FULL JOIN pointers p USING (dimension, id)
 )
-SELECT coalesce(m.dimension, p.dimension) AS dimension,
-       count(DISTINCT m.id) AS members,
-       count(*) FILTER (p.id IS NULL) AS unused_members,
-       count(*) FILTER (m.id = p.id) AS matched_rows,
-       count(*) FILTER (m.id IS NULL) AS orphan_rows,
-       count(DISTINCT p.id) FILTER (m.id IS NULL) AS orphan_ids
-FROM members m
-FULL JOIN pointers p ON m.dimension = p.dimension AND m.id = p.id
-GROUP BY 1
+SELECT dimension,
+       count(DISTINCT member) AS members,
+       count(member) FILTER (pointer IS NULL) AS unused_members,
+       count(pointer) FILTER (member IS NOT NULL) AS matched_rows,
+       count(pointer) FILTER (member IS NULL) AS orphan_rows,
+       count(DISTINCT pointer) FILTER (member IS NULL) AS orphan_ids
+FROM unnest(['dim_proveedor', 'dim_ubicacion', 'dim_categoria', 'dim_motivo']) listed(dimension)
+LEFT JOIN pairs USING (dimension)
+GROUP BY dimension

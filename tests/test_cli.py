@@ -40,12 +40,15 @@ def test_the_stages_run_one_by_one(spark, run, tmp_path, capsys):
 def test_a_refreshed_warehouse_serves_the_other_commands(spark, run, tmp_path, capsys):
     assert run("refresh-files --source @/in --root @/out") == 0
     assert "Energía" in capsys.readouterr().out
-    feed(spark, change(1, "E-3", "2023-01-01", "Conciliada")).write.parquet(f"{tmp_path}/feed")
+    feed(spark, change(1, "E-3", "2023-01-01", "En Proceso")).write.parquet(f"{tmp_path}/feed")
     assert run("summarise --feed @/feed --warehouse @/out/warehouse --root @/summary") == 0
     assert run("stream star-load --inbox @/feed --root @/stream --warehouse @/out/warehouse") == 0
     assert run("merge --feed @/feed --warehouse @/out/warehouse") == 0
     assert run("export --warehouse @/out/warehouse --output @/flat") == 0
     assert run("consolidate --warehouse @/out/warehouse --root @/consolidated") == 0
+    assert run("train-risk --warehouse @/out/warehouse --before 2023-01-01 --model @/model") == 0
+    assert run("score-risk --warehouse @/out/warehouse --model @/model --output @/risks") == 0
+    assert pq.read_table(tmp_path / "risks")["expediente"].to_pylist() == ["E-3"]
 
     assert run("query top_unresolved_giros --tables @/out/warehouse --output @/top") == 0
     assert pq.read_table(tmp_path / "top")["total_quejas"].to_pylist() == [1, 1, 1]
@@ -53,6 +56,14 @@ def test_a_refreshed_warehouse_serves_the_other_commands(spark, run, tmp_path, c
     assert "E-8" in capsys.readouterr().out
 
 
+def test_files_are_landed_from_a_folder_or_from_a_table(run, awkward_dir, capsys):
+    assert run("extract-files --source @/in --landing @/a") == 0
+    assert "landed" in capsys.readouterr().out
+    table = f"{awkward_dir}/csv_files.parquet"
+    assert run(f"extract-files --source {table} --as-table --landing @/b") == 0
+    assert "malformed" in capsys.readouterr().out
+
+
 def test_a_refused_source_ends_with_status_one(run, caplog):
     assert run("refresh --source @/absent.csv --root @/out") == 1
     assert "no source file" in caplog.text

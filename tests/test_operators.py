@@ -53,6 +53,17 @@ def test_lookup_spreads_identical_rows_of_a_hot_key(spark, large_scale):
     assert largest_task_share(joined) < 0.4
 
 
+def test_salted_and_cut_results_survive_the_loss_of_all_shuffle_output(spark, large_scale):
+    rows = spark.range(3000, numPartitions=9).withColumn("key", F.least("id", F.lit(2000)))
+    result = lookup(number_rows(rows, ["id"], "n"), spark.range(2001).toDF("key"), ["key"], "inner")
+    expected = [(min(number, 2000), number, number + 1) for number in range(3000)]
+    planned_once = result.select("key", "id", "n")
+    assert sorted(planned_once.collect()) == expected
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert sorted(planned_once.collect()) == expected
+
+
 def test_rows_are_numbered_densely_however_their_keys_are_spread(spark, any_scale):
     keys = [*range(300), *(2**power for power in range(9, 63)), -(2**63)]
     numbered = number_rows(frame(spark, "key bigint", [(key,) for key in keys]), ["key"], "n", 10)

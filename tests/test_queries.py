@@ -10,18 +10,8 @@ from tests.comparing import assert_matches_sql
 
 WITH_SQL = [name for name in QUERIES if duckdb_sql.has_statement(name)]
 
-# Reports with a row per table, rule or column keep those rows when there is nothing to count.
-ROWS_WHEN_EMPTY = {
-    "catalog_register_tables": 20,
-    "cleaning_audit": 2,
-    "column_profile": 13,
-    "data_quality_checks": 8,
-    "extract_distribution_drift": 8,
-    "refresh_restart": 5,
-    "storage_size_report": 1,
-    "warehouse_integrity_audit": 4,
-    "warehouse_row_audit": 5,
-}
+# Of the queries without SQL, these have a fixed number of rows even when there is nothing to count.
+ROWS_WHEN_EMPTY = {"catalog_register_tables": 20, "storage_size_report": 1}
 
 
 def plan_of(rows, capsys) -> str:
@@ -44,7 +34,11 @@ def test_matches_sql_on_odd_rows_at_large_scale(spark, awkward_dir, large_scale,
 
 @pytest.mark.parametrize("name", QUERIES)
 def test_runs_on_empty_tables(spark, empty_dir, name):
-    assert len(QUERIES[name](spark, empty_dir).collect()) == ROWS_WHEN_EMPTY.get(name, 0)
+    result = QUERIES[name](spark, empty_dir)
+    if name in WITH_SQL:
+        assert_matches_sql(result, duckdb_sql.statement(name), empty_dir)
+    else:
+        assert len(result.collect()) == ROWS_WHEN_EMPTY.get(name, 0)
 
 
 def test_the_main_question_reads_two_columns_and_filters_in_the_scan(spark, sample_dir, capsys):
