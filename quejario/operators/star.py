@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from quejario import model
 from quejario.model import Dimension
 from quejario.operators.joins import lookup
-from quejario.operators.sizing import is_small
+from quejario.operators.sizing import is_small, reusable
 
 
 class Star:
@@ -44,17 +44,18 @@ class Star:
     def tally(self, facts: DataFrame, by: Sequence[str], /, **counts: Column) -> DataFrame:
         """Compute additive `counts` of `facts` per combination of fact columns and attributes.
 
-        Facts are counted by id first, so only the counts meet the dimensions, and a member with a
-        third of all facts weighs no more in the join than any other.
+        Facts are counted by id first, so only the counts meet the dimensions.
         """
         parts = self._parts(by)
-        own_columns = [name for name in by if name not in model.ATTRIBUTES and name not in parts]
+        attributes = [name for name in by if name in model.ATTRIBUTES]
+        own_columns = [name for name in by if name not in attributes and name not in parts]
         partial = facts.groupBy(*own_columns, *parts).agg(
             *[count.alias(name) for name, count in counts.items()]
         )
-        for id_name, members in parts.items():
-            partial = partial.join(members, id_name, "left")
-        return partial.groupBy(*by).agg(*[F.sum(name).alias(name) for name in counts])
+        if not all(map(is_small, parts.values())):
+            partial = reusable(partial, "counts-by-id")
+        described = self.describe(partial, attributes)
+        return described.groupBy(*by).agg(*[F.sum(name).alias(name) for name in counts])
 
     def highest_ids(self, dimensions: Sequence[Dimension]) -> dict[Dimension, int]:
         """The highest id of each dimension that a member or a fact holds; 0 without any.

@@ -15,11 +15,16 @@ from quejario.operators.joins import null_safe_join
 from quejario.operators.star import Star
 from quejario.storage.scratch import stage
 
-# The warehouse's main question, as an analyst asks it of the registered tables.
+# The warehouse's main question, as SQL on the registered tables.
 TOP_UNRESOLVED_SQL = """
-SELECT giro, count(*) AS total_quejas
-FROM fact_quejas JOIN dim_categoria USING (categoria_id)
-WHERE estado_procesal = 'No Conciliada'
+WITH per_category AS (
+    SELECT categoria_id, count(*) AS unresolved
+    FROM fact_quejas
+    WHERE estado_procesal = 'No Conciliada'
+    GROUP BY categoria_id
+)
+SELECT giro, sum(unresolved) AS total_quejas
+FROM per_category JOIN dim_categoria USING (categoria_id)
 GROUP BY giro
 ORDER BY total_quejas DESC, giro NULLS LAST
 LIMIT 10

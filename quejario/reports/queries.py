@@ -14,12 +14,18 @@ from quejario.storage.scratch import scratch_folder
 
 # An analyst's question that draws on all five tables: outcomes and variety by state and sector.
 STATE_SECTOR_OUTCOMES_SQL = """
+WITH counted AS (
+    SELECT proveedor_id, ubicacion_id, categoria_id, motivo_id,
+           count(*) AS complaints, count_if(estado_procesal = 'No Conciliada') AS unresolved
+    FROM fact_quejas
+    GROUP BY ALL
+)
 SELECT estado, sector,
-       count(*) AS complaints,
-       count(*) FILTER (WHERE estado_procesal = 'No Conciliada') AS unresolved,
+       sum(complaints) AS complaints,
+       sum(unresolved) AS unresolved,
        count(DISTINCT razon_social) AS companies,
        count(DISTINCT motivo_reclamacion) AS reasons
-FROM fact_quejas
+FROM counted
 LEFT JOIN dim_proveedor USING (proveedor_id)
 LEFT JOIN dim_ubicacion USING (ubicacion_id)
 LEFT JOIN dim_categoria USING (categoria_id)
