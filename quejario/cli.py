@@ -117,7 +117,7 @@ def _parser() -> argparse.ArgumentParser:
     add("publish", _publish, "--clean --warehouse")
     add("register", _register, "--warehouse --database")
     add("sql", _sql, "text --warehouse", "--output")
-    add("preview", _preview, "--extract")
+    add("preview", _preview, "--extract", "--date-format")
     add("check", _check, "--extract --first --last", "--date-format")
     add("quarantine", _quarantine, "--feed --root")
     add("merge", _merge, "--feed --warehouse")
@@ -187,7 +187,7 @@ def _sql(spark: SparkSession, args: Namespace) -> None:
 
 def _preview(spark: SparkSession, args: Namespace) -> None:
     """Show an extract's first raw records, its first clean rows and their types."""
-    preview = profiles.preview(spark.read.parquet(args.extract))
+    preview = profiles.preview(spark.read.parquet(args.extract), date_format=args.date_format)
     print(preview.describe())
     _show(preview.clean)
 

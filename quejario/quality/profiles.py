@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quejario import model
-from quejario.functions.dates import iso_date
+from quejario.functions.dates import ISO_FORMAT, iso_date
 from quejario.functions.numbers import is_whole_number
 from quejario.functions.text import is_null_token, strip
 from quejario.operators import csv_files
@@ -32,9 +32,9 @@ class Preview:
         return "\n".join(["first raw records:", *records, "clean column types:", *types])
 
 
-def preview(extract: DataFrame, rows: int = 5) -> Preview:
+def preview(extract: DataFrame, rows: int = 5, date_format: str = ISO_FORMAT) -> Preview:
     """The first `rows` in file order, before and after cleaning."""
-    clean = clean_rows(extract).select("pos", *model.COLUMNS)
+    clean = clean_rows(extract, date_format).select("pos", *model.COLUMNS)
     return Preview(_first(extract, rows), _first(clean, rows))
 
 

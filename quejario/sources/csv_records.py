@@ -71,8 +71,7 @@ def stored_records(spark: SparkSession, source: str) -> DataFrame:
     ways; one summary row per block then settles which way holds. Line breaks inside quotes come
     back as LF. Raises FileNotFoundError if `source` names no file.
     """
-    text = _open(spark, source)
-    listing = _number_files(text)
+    text, listing = _open(spark, source)
     lines = stage(_read_both_ways(text, listing), "csv-lines")
     blocks = stage(_settle_blocks(lines), "csv-blocks")
 
@@ -97,27 +96,23 @@ def stored_records(spark: SparkSession, source: str) -> DataFrame:
     return headers.unionByName(lookup(data, about_file, ["file_id"], keys_from=lines))
 
 
-def _open(spark: SparkSession, source: str) -> DataFrame:
+def _open(spark: SparkSession, source: str) -> tuple[DataFrame, DataFrame]:
+    """The lines of the source, and its numbered files; an empty file shows only in the latter."""
     try:
         text = spark.read.text(source)
+        paths = sorted(text.inputFiles(), key=unquote)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
-        raise FileNotFoundError(f"no source file at {source}") from None
-    if not text.inputFiles():
+        paths = []
+    if not paths:
         raise FileNotFoundError(f"no source file at {source}")
-    return text
-
-
-def _number_files(text: DataFrame) -> DataFrame:
-    """The files of a scan, taken from Spark's listing because an empty file yields no line."""
-    paths = sorted(text.inputFiles(), key=unquote)
     listing = {
         "file_id": range(1, len(paths) + 1),
         "file_name": [unquote(path.rpartition("/")[2]) for path in paths],
         "path": paths,
     }
-    return text.sparkSession.createDataFrame(pa.table(listing))
+    return text, spark.createDataFrame(pa.table(listing))
 
 
 def _read_both_ways(text: DataFrame, listing: DataFrame) -> DataFrame:

@@ -74,13 +74,13 @@ def test_delivered_files_split_like_the_plain_reader(spark):
 def test_stored_files_split_alike_wherever_their_blocks_end(spark, tmp_path, any_scale):
     contents = TRICKY_FILES[:-1] + random_files(25, 300)
     for number, content in enumerate(contents):
-        (tmp_path / f"año {number:03}.csv").write_bytes(content.encode())
+        (tmp_path / f"año #{number:03}+%20&.csv").write_bytes(content.encode())
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "23"}):
         assert spark.read.text(str(tmp_path)).rdd.getNumPartitions() > 100
         with settings(spark, {"spark.sql.files.maxPartitionNum": "16"}):
             records = stored_records(spark, str(tmp_path))
     assert_read_like_plain(records, contents)
-    assert records.where("file_id = 4").first().file_name == "año 003.csv"
+    assert records.where("file_id = 4").first().file_name == "año #003+%20&.csv"
 
 
 @pytest.mark.parametrize(("suffix", "codec"), [("gz", gzip), ("bz2", bz2)])

@@ -119,6 +119,15 @@ def test_a_file_in_another_encoding_is_refused_rather_than_garbled(spark, tmp_pa
         extract_file(spark, f"{tmp_path}/latin.csv", f"{tmp_path}/out")
 
 
+def test_source_and_output_may_lie_on_another_file_system(spark, tmp_path):
+    source_file(tmp_path, NINE_RECORDS)
+    mount = "fs.viewfs.mounttable.lake.link./data"
+    spark.sparkContext._jsc.hadoopConfiguration().set(mount, tmp_path.as_uri())
+    for _ in range(2):
+        Refresh(spark, "viewfs://lake/data/out").from_file("viewfs://lake/data/source.csv")
+    assert_same_rows(spark.table(model.FACT), THEIR_STAR[model.FACT])
+
+
 def test_landing_over_the_source_is_refused(spark, tmp_path):
     source = source_file(tmp_path, NINE_RECORDS)
     with pytest.raises(ValueError, match="overlaps"):
