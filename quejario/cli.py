@@ -75,7 +75,7 @@ OPTIONS = {
     "--before": {"help": "learn from what was filed before this day", "type": date.fromisoformat},
     "--model": {"help": "the folder of a risk model"},
     "--every": {"help": "keep running, with a batch at this interval, such as '1 minute'"},
-    "text": {"help": "the SQL statement"},
+    "text": {"help": "the SQL query"},
     "stream": {"choices": STREAMS},
     "query": {"help": "one of: " + ", ".join(QUERIES), "choices": QUERIES, "metavar": "query"},
 }
@@ -181,8 +181,9 @@ def _register(spark: SparkSession, args: Namespace) -> None:
 
 
 def _sql(spark: SparkSession, args: Namespace) -> None:
-    """Run SQL on the warehouse's tables."""
-    _deliver(catalog.run_sql(spark, args.warehouse, args.text), args.warehouse, args.output)
+    """Run a SQL query on the warehouse's tables."""
+    catalog.register_tables(spark, args.warehouse)
+    _deliver(catalog.run_query(spark, args.text), args.warehouse, args.output)
 
 
 def _preview(spark: SparkSession, args: Namespace) -> None:

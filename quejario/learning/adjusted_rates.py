@@ -8,12 +8,16 @@ is a table, so neither kind of effect has to fit on one machine.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from quejario.functions.complaints import is_decided, is_unresolved
 from quejario.operators.grouping import total
 from quejario.operators.joins import lookup
+from quejario.operators.sizing import is_small
 from quejario.storage.scratch import stage
 
 MAX_STEPS = 1000
@@ -25,7 +29,8 @@ def adjusted_rates(facts: DataFrame, penalty: float = 10.0, tolerance: float = 1
     The adjusted rate is the mean plus the supplier's effect, within `tolerance` of the exact fit.
     """
     cells, mean = _cells(facts, penalty)
-    effects = _location_effects(cells, mean, penalty, tolerance)
+    with _held_by_supplier(cells) as held:
+        effects = _location_effects(held, mean, penalty, tolerance)
     decided, unresolved = F.sum("decided"), F.sum("unresolved")
     left_over = unresolved - F.sum(F.col("decided") * (mean + F.col("effect")))
     return (
@@ -52,6 +57,17 @@ def _cells(facts: DataFrame, penalty: float) -> tuple[DataFrame, float]:
     return stage(cells, "rate-cells"), overall.get["mean"] or 0.0
 
 
+@contextmanager
+def _held_by_supplier(cells: DataFrame) -> Iterator[DataFrame]:
+    """Cache many cells in the order that each step needs, so that no step shuffles them again."""
+    if not is_small(cells):
+        cells = cells.repartition("proveedor_id").sortWithinPartitions("proveedor_id").persist()
+    try:
+        yield cells
+    finally:
+        cells.unpersist()
+
+
 def _of_supplier(value: Column) -> Column:
     """A sum over the cells of a supplier, of which there is at most one per location."""
     return F.sum(value).over(Window.partitionBy("proveedor_id"))

@@ -51,11 +51,11 @@ def backtest(star: Star, split: date) -> tuple[DataFrame, float | None]:
     suppliers = stage(_labelled_suppliers(star, split), "labelled-suppliers")
     newer = suppliers.where(~F.col("seen_before"))
     predictions = apply_rules(newer, learn_rules(suppliers.where("seen_before")))
-    judged = stage(
+    compared = stage(
         newer.select("proveedor_id", "actual_giro").join(predictions, "proveedor_id"), "predictions"
     )
     is_right = F.col("actual_giro").eqNullSafe(F.col("predicted_giro"))
-    return judged, judged.agg(F.avg(is_right.cast("double"))).first()[0]
+    return compared, compared.agg(F.avg(is_right.cast("double"))).first()[0]
 
 
 def _labelled_suppliers(star: Star, split: date) -> DataFrame:

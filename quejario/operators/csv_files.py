@@ -1,4 +1,4 @@
-"""Judging CSV files and binding their records to columns, each file by its own header.
+"""Checking CSV files and binding their records to columns, each file by its own header.
 
 The input is always a table of records from `quejario.sources.csv_records`.
 """

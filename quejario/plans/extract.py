@@ -54,24 +54,24 @@ def extract_file(spark: SparkSession, source: str, landing_dir: str) -> WrittenT
 
 
 def extract_files(records: DataFrame, landing_dir: str) -> Landing:
-    """Judge each file of one extract on its own, and land the accepted ones in place of the last.
+    """Check each file of one extract on its own, and land the accepted ones in place of the last.
 
     `ledger/` tells what became of every file, and `records/` holds the landed records.
     """
     with scratch_scope(records.sparkSession):
-        ledger, accepted = _judge(records, landing_dir)
+        ledger, accepted = _assess(records, landing_dir)
         return Landing(ledger, write_table(accepted, f"{landing_dir}/records").rows)
 
 
 def extract_deliveries(deliveries: DataFrame, landing_dir: str) -> Landing:
-    """Judge each delivered file on its own, and add the accepted ones to a lasting landing zone.
+    """Check each delivered file on its own, and add the accepted ones to a lasting landing zone.
 
     `ledger/` tells what became of every file of this run. In `shelves/`, an accepted file replaces
     the earlier copy with its `file_id`, and the copies of all other files stay.
     """
     spark, path = deliveries.sparkSession, f"{landing_dir}/shelves"
     with scratch_scope(spark):
-        ledger, accepted = _judge(delivery_records(deliveries), landing_dir)
+        ledger, accepted = _assess(delivery_records(deliveries), landing_dir)
         landed_ids = ledger.where(csv_files.has_verdict(csv_files.LANDED)).select("file_id")
         shelves = landed_ids.agg(F.collect_set(_shelf())).first()[0]
         rows = accepted.withColumn("shelf", _shelf())
@@ -83,10 +83,10 @@ def extract_deliveries(deliveries: DataFrame, landing_dir: str) -> Landing:
     return Landing(ledger, reader.parquet(path).drop("shelf"))
 
 
-def _judge(records: DataFrame, landing_dir: str) -> tuple[DataFrame, DataFrame]:
+def _assess(records: DataFrame, landing_dir: str) -> tuple[DataFrame, DataFrame]:
     """Write the ledger; return it and the records of the accepted files."""
     ledger = write_table(csv_files.file_ledger(records), f"{landing_dir}/ledger")
-    log.info("judged %d files; see %s/ledger", ledger.row_count, landing_dir)
+    log.info("checked %d files; see %s/ledger", ledger.row_count, landing_dir)
     return ledger.rows, csv_files.bind_by_name(csv_files.of_accepted_files(records, ledger.rows))
 
 

@@ -14,7 +14,7 @@ from quejario.operators.joins import null_safe_join
 
 
 def changed_cases(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The cases that were added, removed or changed, each judged by its last row on either side."""
+    """The cases that were added, removed or changed, going by their last row on either side."""
 
     def cases(clean: DataFrame, side: str) -> DataFrame:
         content = F.struct(*model.CONTENT_COLUMNS).alias(side)

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from quejario.reports import business, estimates, places
-from quejario.sources.catalog import register_star
+from quejario.sources.catalog import register_star, run_query
 from quejario.sources.tables import read_clean, read_star
 from quejario.storage.parquet import write_table
 from quejario.storage.scratch import scratch_folder
@@ -44,7 +44,7 @@ def adhoc_warehouse_sql(
 ) -> DataFrame:
     """The rows of an analyst's own SQL on the five warehouse tables."""
     register_star(read_star(spark, data_dir))
-    return spark.sql(text)
+    return run_query(spark, text)
 
 
 def unresolved_rate_by_giro(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -76,8 +76,9 @@ class CompactedTable:
     left to the storage's retention rules.
     """
 
-    def __init__(self, spark: SparkSession, path: str, snapshot_every: int = 64) -> None:
-        self.snapshot_every = snapshot_every
+    snapshot_every = 64
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
         self.batches = BatchTable(spark, f"{path}/batches")
         self.snapshots = BatchTable(spark, f"{path}/snapshots")
 
@@ -117,10 +118,8 @@ class CompactedTable:
 class KeyedTable(CompactedTable):
     """A table with one row per key. A batch is an upsert: reads take each key's newest row."""
 
-    def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str], snapshot_every: int = 64
-    ) -> None:
-        super().__init__(spark, path, snapshot_every)
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]) -> None:
+        super().__init__(spark, path)
         self.keys = keys
 
     def read(self, before: int | None = None, only: DataFrame | None = None) -> DataFrame:

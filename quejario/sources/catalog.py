@@ -67,9 +67,12 @@ def _register_external(rows: DataFrame, database: str, name: str, path: str) ->
         spark.catalog.recoverPartitions(table)
 
 
-def run_sql(spark: SparkSession, root: str, text: str, **parameters: object) -> DataFrame:
-    """Run SQL on the tables in `root`. `parameters` fill the `:name` markers of the text."""
-    register_tables(spark, root)
+def run_query(spark: SparkSession, text: str, **parameters: object) -> DataFrame:
+    """Run an analyst's SQL on the registered tables; `parameters` fill its `:name` markers.
+
+    A statement that is no query, and so could change the warehouse, raises a ParseException.
+    """
+    spark.sql(f"DESCRIBE QUERY {text}", args=parameters)
     return spark.sql(text, args=parameters)
 
 

@@ -47,7 +47,7 @@ class TopUnresolved(StreamingJob):
     """Publishes the `k` lines of business with the most cases that are unresolved right now.
 
     The counts are never made afresh: a changed case takes back what it counted for before, and adds
-    what it counts for now.
+    what it counts for now. For that, the unresolved cases are kept in a table.
     """
 
     output_mode = "update"
@@ -55,7 +55,7 @@ class TopUnresolved(StreamingJob):
     def __init__(self, spark: SparkSession, root: str, k: int = 10) -> None:
         super().__init__(spark, root)
         self.k = k
-        self.cases = KeyedTable(spark, f"{root}/cases", ["case_no"])
+        self.cases = KeyedTable(spark, f"{root}/unresolved_cases", ["case_no"])
         self.counts = BatchTable(spark, f"{root}/counts")
         self.rankings = BatchTable(spark, f"{root}/ranking")
 
@@ -67,7 +67,7 @@ class TopUnresolved(StreamingJob):
         def counted_as(cases: DataFrame, weight: int) -> DataFrame:
             return cases.where(is_unresolved()).select("giro", F.lit(weight).alias("total_quejas"))
 
-        changed = self.cases.write(batch, batch_id)
+        changed = self.cases.write(batch.withColumn(WITHDRAWN, ~is_unresolved()), batch_id)
         moves = counted_as(changed, 1)
         if self.cases.exists(before=batch_id):
             as_they_were = self.cases.read(before=batch_id, only=changed)
@@ -121,7 +121,7 @@ class DailyActivity(StreamingJob):
 class OverdueCases(StreamingJob):
     """Keeps an alert for each received case that was not closed within the `allowed` time.
 
-    The clock is the latest `changed_at` of the whole feed. A batch judges the cases that it opens
+    The clock is the latest `changed_at` of the whole feed. A batch assesses the cases that it opens
     or closes, and those whose deadline the clock has just passed, so a silent case is alerted too.
     All openings and closings are kept, because a late opening can make an earlier closing count.
     """
@@ -152,13 +152,13 @@ class OverdueCases(StreamingJob):
             times = times.union(self.clock.read_last(before=batch_id))
         clock = self.clock.write(times.agg(F.max("changed_at").alias("now")), batch_id)
 
-        milestones = arrived if is_first else self._to_judge(arrived, clock, batch_id)
-        self.alerts.write(self._judge(milestones, clock), batch_id)
+        milestones = arrived if is_first else self._affected(arrived, clock, batch_id)
+        self.alerts.write(self._assess(milestones, clock), batch_id)
 
     def result(self) -> DataFrame:
         return self.alerts.read()
 
-    def _to_judge(self, arrived: DataFrame, clock: DataFrame, batch_id: int) -> DataFrame:
+    def _affected(self, arrived: DataFrame, clock: DataFrame, batch_id: int) -> DataFrame:
         """All milestones of the cases that have a new one or have just fallen due."""
         milestones = self.milestones.read(before=batch_id + 1)
         earlier = self.clock.read_last(before=batch_id)
@@ -169,7 +169,7 @@ class OverdueCases(StreamingJob):
         cases = stage(arrived.union(fell_due).select("case_no").distinct(), "cases")
         return stage(lookup(milestones, cases, ["case_no"], "left_semi"), "milestones")
 
-    def _judge(self, milestones: DataFrame, clock: DataFrame) -> DataFrame:
+    def _assess(self, milestones: DataFrame, clock: DataFrame) -> DataFrame:
         changed_at, due_at, closed_at = map(F.col, ("changed_at", "due_at", "closed_at"))
         openings = milestones.where("opens").groupBy("case_no")
         opened = openings.agg(F.min(changed_at).alias("opened_at"))

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from pathlib import Path
+
 import pytest
 
 from quejario import duckdb_sql
@@ -41,6 +44,11 @@ def test_runs_on_empty_tables(spark, empty_dir, name):
         assert len(result.collect()) == ROWS_WHEN_EMPTY.get(name, 0)
 
 
+def test_every_query_is_documented():
+    listing = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert sorted(re.findall(r"^\| `(\w+)` \|", listing, re.MULTILINE)) == sorted(QUERIES)
+
+
 def test_the_main_question_reads_two_columns_and_filters_in_the_scan(spark, sample_dir, capsys):
     plan = plan_of(QUERIES["top_unresolved_giros"](spark, sample_dir), capsys)
     assert "ReadSchema: struct<estado_procesal:string,categoria_id:bigint>" in plan

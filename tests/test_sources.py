@@ -1,9 +1,9 @@
 from __future__ import annotations
 
-from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import ParseException
 
 from quejario import model
 from quejario.plans.load import load
@@ -52,7 +52,8 @@ def test_a_batch_counts_once_and_only_when_committed(spark, tmp_path):
 
 
 def test_a_keyed_table_reads_the_same_across_snapshots(spark, tmp_path):
-    table, expected = KeyedTable(spark, str(tmp_path), ["key"], snapshot_every=2), {}
+    table, expected = KeyedTable(spark, str(tmp_path), ["key"]), {}
+    table.snapshot_every = 2
     batches = [
         [("a", 1, False), (None, 1, False)],
         [("a", None, False), ("b", 2, False)],
@@ -93,10 +94,28 @@ def test_a_managed_table_is_never_replaced(spark, tmp_path):
     assert spark.table("managed.numbers").count() == 2
 
 
-def test_sql_takes_parameters_and_sees_any_table_folder(spark, tmp_path: Path):
+def test_a_query_takes_parameters_and_sees_any_table_folder(spark, tmp_path):
     spark.range(5).write.parquet(str(tmp_path / "my-numbers"))
-    text = "SELECT count(*) FROM `my-numbers` WHERE id >= :low"
-    assert tuples(catalog.run_sql(spark, str(tmp_path), text, low=3)) == [(2,)]
+    catalog.register_tables(spark, str(tmp_path))
+    text = "-- a comment\nSELECT count(*) FROM `my-numbers` WHERE id >= :low;"
+    assert tuples(catalog.run_query(spark, text, low=3)) == [(2,)]
+
+
+@pytest.mark.parametrize(
+    "text",
+    [
+        "INSERT OVERWRITE numbers SELECT 1",
+        "WITH one AS (SELECT 1) INSERT INTO numbers SELECT * FROM one",
+        "FROM range(1) INSERT INTO numbers SELECT id",
+        "DROP VIEW numbers",
+    ],
+)
+def test_a_statement_that_is_no_query_is_refused(spark, tmp_path, text):
+    spark.range(5).write.parquet(str(tmp_path / "numbers"))
+    catalog.register_tables(spark, str(tmp_path))
+    with pytest.raises(ParseException):
+        catalog.run_query(spark, text)
+    assert spark.table("numbers").count() == 5
 
 
 def test_registered_tables_are_described_column_by_column(spark, awkward_dir):

@@ -13,6 +13,7 @@ from pyspark.errors import StreamingQueryException
 from quejario import duckdb_sql, model
 from quejario.registry import QUERIES
 from quejario.session import settings
+from quejario.sources.batch_tables import CompactedTable
 from quejario.sources.tables import read_star
 from quejario.streaming.ingest import CleanAppend, CsvArrivals, StarLoad
 from quejario.streaming.job import read_stream
@@ -23,7 +24,8 @@ from tests.comparing import assert_matches_sql, assert_same_rows, sql_rows, tupl
 
 
 @pytest.fixture(autouse=True)
-def few_state_partitions(spark):
+def few_partitions_and_frequent_snapshots(spark, monkeypatch):
+    monkeypatch.setattr(CompactedTable, "snapshot_every", 2)
     with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
         yield
 
