@@ -39,13 +39,14 @@ class BatchTable:
     def batch_ids(self, before: int | None = None) -> list[int]:
         """The committed batches, or those of them that precede batch `before`.
 
-        Batches are written one after another, so only the newest can be incomplete.
+        Batches are written one after another, so only the newest ones can be incomplete.
         """
         folders = files.subfolders(self.spark, self.path)
-        ids = sorted(int(name.removeprefix(f"{_BATCH}=")) for name in folders)
-        if ids and not files.exists(self.spark, f"{self._folder(ids[-1])}/_SUCCESS"):
+        numbers = (int(name.removeprefix(f"{_BATCH}=")) for name in folders)
+        ids = sorted(number for number in numbers if before is None or number < before)
+        while ids and not files.exists(self.spark, f"{self._folder(ids[-1])}/_SUCCESS"):
             ids.pop()
-        return [batch_id for batch_id in ids if before is None or batch_id < before]
+        return ids
 
     def next_id(self) -> int:
         return max(self.batch_ids(), default=-1) + 1

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Iterable
 from dataclasses import dataclass
 
@@ -39,7 +40,10 @@ def write_table(rows: DataFrame, path: str, partition_by: str | None = None) ->
 def append_rows(rows: DataFrame, path: str) -> int:
     """Add `rows` to the table at `path` and return their number."""
     written = Observation()
-    rows.observe(written, F.count("*").alias("rows")).write.parquet(path, "append")
+    writer = rows.observe(written, F.count("*").alias("rows")).write
+    # Under the default attempt id, the commit would also publish the files of a killed append.
+    writer.option("mapreduce.job.application.attempt.id", 1 + secrets.randbelow(2**30))
+    writer.parquet(path, "append")
     return written.get["rows"]
 
 

@@ -13,6 +13,7 @@ from quejario.sources import catalog
 from quejario.sources.batch_tables import BatchTable, KeyedTable
 from quejario.sources.warehouse import Warehouse
 from quejario.storage import files
+from quejario.storage.parquet import append_rows
 from quejario.storage.scratch import scratch_folder, scratch_scope, shared_folder, stage
 from tests.builders import extract, frame
 from tests.comparing import assert_same_rows, sql_rows, tuples
@@ -41,11 +42,19 @@ def test_a_scope_removes_its_own_scratch_and_no_other(spark):
     assert outside.count() == 3
 
 
+def test_an_append_does_not_pick_up_what_a_killed_one_left_behind(spark, tmp_path):
+    left_behind = tmp_path / "_temporary" / "0" / "task_202301010000_0001_m_000000"
+    spark.range(3).write.parquet(str(left_behind))
+    assert append_rows(spark.range(3), str(tmp_path)) == 3
+    assert spark.read.parquet(str(tmp_path)).count() == 3
+
+
 def test_a_batch_counts_once_and_only_when_committed(spark, tmp_path):
     table = BatchTable(spark, str(tmp_path))
     for batch_id in (9, 10, 10):
         table.write(spark.range(batch_id, batch_id + 1), batch_id)
-    (tmp_path / "batch=11").mkdir()
+    for unfinished in ("batch=11", "batch=12"):
+        (tmp_path / unfinished).mkdir()
     assert (table.batch_ids(), table.next_id()) == ([9, 10], 11)
     assert_same_rows(table.read(), [(9,), (10,)])
     assert_same_rows(table.read_last(before=10), [(9,)])
