@@ -33,6 +33,11 @@ def resolution_time_by_giro(spark: SparkSession, data_dir: str) -> DataFrame:
     return timing.days_to_decision(read_feed(spark, data_dir))
 
 
+def office_closing_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each office's share of cases still open by age, allowing for those that are yet to close."""
+    return timing.closing_curves(read_feed(spark, data_dir))
+
+
 def approx_feed_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late each state's changes arrive, to decide how long reports must wait."""
     return timing.arrival_delays(read_feed(spark, data_dir))

@@ -1,13 +1,16 @@
-"""How long cases take to be decided, and their changes to arrive."""
+"""How long cases take to be decided or closed, and their changes to arrive."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quejario.functions.complaints import filing_day, is_decided
+from quejario import model
+from quejario.functions.complaints import filing_day, has_status, is_decided
 from quejario.functions.dates import seconds_between
 from quejario.operators.changes import CHANGE_ORDER, clean_deliveries, distinct_changes
+from quejario.operators.joins import lookup
+from quejario.operators.sizing import reusable
 
 
 def days_to_decision(feed: DataFrame) -> DataFrame:
@@ -37,6 +40,58 @@ def days_to_decision(feed: DataFrame) -> DataFrame:
     )
 
 
+def as_milestones(changes: DataFrame) -> DataFrame:
+    """Clean changes, each marked by whether it `opens` its case and whether it `closes` it."""
+    return changes.withColumns(
+        {"opens": has_status(model.RECEIVED), "closes": has_status(*model.CLOSED_STATUSES)}
+    )
+
+
+def open_spans(milestones: DataFrame, *carried: str) -> DataFrame:
+    """Each received case's first opening, and its first closing from then on, if it has one.
+
+    Returns `case_no`, `opened_at`, the `carried` columns of the opening, and `closed_at`.
+    """
+    changed_at = F.col("changed_at")
+    opening = F.min(F.struct(changed_at.alias("opened_at"), *carried)).alias("opening")
+    openings = milestones.where("opens").groupBy("case_no")
+    opened = openings.agg(opening).select("case_no", "opening.*")
+    closes_it = F.col("closes") & (changed_at >= F.col("opened_at"))
+    return (
+        lookup(milestones.select("case_no", changed_at, "closes"), opened, ["case_no"], "inner")
+        .groupBy(*opened.columns)
+        .agg(F.min(F.when(closes_it, changed_at)).alias("closed_at"))
+    )
+
+
+def closing_curves(feed: DataFrame) -> DataFrame:
+    """Per office, the share of received cases `still_open` after each number of whole `days`.
+
+    A mean over closed cases flatters a slow office, whose slowest cases have not closed yet. This
+    Kaplan-Meier estimate counts those as `at_risk` for as long as the feed has watched them.
+    """
+    office = "area_responsable"
+    changes = as_milestones(clean_deliveries(feed))
+    milestones = reusable(
+        changes.select("case_no", *CHANGE_ORDER, office, "opens", "closes"), "milestones"
+    )
+    watched_until = F.coalesce("closed_at", milestones.agg(F.max("changed_at")).scalar())
+    days = F.floor(seconds_between(F.col("opened_at"), watched_until) / 86_400).cast("int")
+    leaving = (
+        open_spans(milestones, "update_id", office)
+        .withColumn("days", days)
+        .groupBy(office, "days")
+        .agg(F.count("*").alias("leaving"), F.count("closed_at").alias("closed"))
+    )
+    of_office = Window.partitionBy(office)
+    staying_open = 1 - F.col("closed") / F.col("at_risk")
+    return (
+        leaving.withColumn("at_risk", F.sum("leaving").over(of_office.orderBy(F.desc("days"))))
+        .withColumn("still_open", F.product(staying_open).over(of_office.orderBy("days")))
+        .select(office, "days", "at_risk", "closed", "still_open")
+    )
+
+
 def arrival_delays(feed: DataFrame, rank_error: float = 0.0005) -> DataFrame:
     """Per state, approximate quantiles and the maximum of the seconds from change to arrival."""
     delay = seconds_between(F.col("changed_at"), F.col("received_at")).cast("double")

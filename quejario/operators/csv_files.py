@@ -36,10 +36,13 @@ def file_ledger(records: DataFrame) -> DataFrame:
     is_too_long = F.array_size(fields) > F.array_size(header)
     is_broken = F.col("unclosed") | is_too_long | ~F.is_valid_utf8("text")
     examined = [*model.MANDATORY_COLUMNS, "anio_creacion"]
+    values = F.transform(
+        F.lit(examined), lambda name: csv.unquote(csv.field_named(name, header, fields))
+    )
     counted = (
         records.withColumn("fields", csv.split_fields(F.col("text")))
-        .withColumns({name: csv.field_named(name, header, fields) for name in examined})
-        .withColumns({name: csv.unquote(F.col(name)) for name in examined})
+        .withColumn("values", values)
+        .withColumns({name: F.get("values", index) for index, name in enumerate(examined)})
         .withColumn("complete", is_data & is_complete())
         .groupBy("file_id", "file_name", "size_bytes", "header")
         .agg(

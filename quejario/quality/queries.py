@@ -123,5 +123,10 @@ def fill_missing_giro(spark: SparkSession, data_dir: str) -> DataFrame:
     return repairs.infer_giros(read_clean(spark, data_dir))
 
 
+def misfiled_sectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines of business filed outside their usual sector, which skews every total by sector."""
+    return repairs.stray_sectors(read_clean(spark, data_dir))
+
+
 def _both_extracts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_clean(spark, data_dir, EXTRACT), read_clean(spark, data_dir, NEXT_EXTRACT)

@@ -70,3 +70,28 @@ def infer_giros(clean: DataFrame) -> DataFrame:
     )
     gaps = clean.where(~has_giro).select("pos", "razon_social")
     return lookup(gaps, usual, ["razon_social"]).fillna({"support": 0, "donors": 0})
+
+
+def stray_sectors(clean: DataFrame) -> DataFrame:
+    """The sectors, missing ones included, under which a giro is filed apart from its usual one.
+
+    `share` is that of the giro's rows; the smaller it is, the likelier the filing is a slip.
+    """
+    pairs = clean.where(has_text("giro")).groupBy("giro", "sector").count()
+    giros = (
+        pairs.withColumn("named", F.nullif("sector", F.lit("")))
+        .groupBy("giro")
+        .agg(commonest("named", "count").alias("usual_sector"), F.sum("count").alias("of_giro"))
+    )
+    usual = F.col("usual_sector")
+    return (
+        lookup(pairs, giros, ["giro"])
+        .where(usual.isNotNull() & ~usual.eqNullSafe(F.col("sector")))
+        .select(
+            "giro",
+            "sector",
+            usual,
+            F.col("count").alias("row_count"),
+            (F.col("count") / F.col("of_giro")).alias("share"),
+        )
+    )

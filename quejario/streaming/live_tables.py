@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quejario import model
-from quejario.functions.complaints import has_status, is_unresolved
+from quejario.cases.timing import as_milestones, open_spans
+from quejario.functions.complaints import is_unresolved
 from quejario.operators.changes import CHANGE_ORDER, clean_deliveries, drop_repeats, latest_changes
 from quejario.operators.grouping import last_per_group
 from quejario.operators.joins import lookup
@@ -136,12 +137,8 @@ class OverdueCases(StreamingJob):
         self.alerts = KeyedTable(spark, f"{root}/alerts", ["case_no"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return clean_deliveries(stream).select(
-            "case_no",
-            "changed_at",
-            has_status(model.RECEIVED).alias("opens"),
-            has_status(*model.CLOSED_STATUSES).alias("closes"),
-        )
+        changes = as_milestones(clean_deliveries(stream))
+        return changes.select("case_no", "changed_at", "opens", "closes")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         changes = stage(batch, "changes", self.spark)
@@ -170,14 +167,12 @@ class OverdueCases(StreamingJob):
         return stage(lookup(milestones, cases, ["case_no"], "left_semi"), "milestones")
 
     def _assess(self, milestones: DataFrame, clock: DataFrame) -> DataFrame:
-        changed_at, due_at, closed_at = map(F.col, ("changed_at", "due_at", "closed_at"))
-        openings = milestones.where("opens").groupBy("case_no")
-        opened = openings.agg(F.min(changed_at).alias("opened_at"))
-        closes_it = F.col("closes") & (changed_at >= F.col("opened_at"))
+        due_at, closed_at = F.col("opened_at") + self.allowed, F.col("closed_at")
         is_overdue = (due_at < clock.scalar()) & (closed_at.isNull() | (closed_at > due_at))
-        return (
-            lookup(milestones, opened, ["case_no"], "inner")
-            .groupBy("case_no", "opened_at", (F.col("opened_at") + self.allowed).alias("due_at"))
-            .agg(F.min(F.when(closes_it, changed_at)).alias("closed_at"))
-            .withColumn(WITHDRAWN, ~is_overdue)
+        return open_spans(milestones).select(
+            "case_no",
+            "opened_at",
+            due_at.alias("due_at"),
+            closed_at,
+            (~is_overdue).alias(WITHDRAWN),
         )
