@@ -29,4 +29,4 @@ class BadYearError(InvalidExtractError):
 
 
 class UnfinishedLoadError(RuntimeError):
-    """A warehouse is incomplete or mixes two loads, because a job on it did not finish."""
+    """Stored tables are incomplete or mix two loads, because a job on them did not finish."""

@@ -13,7 +13,12 @@ from quejario.operators import csv_files
 from quejario.operators.joins import lookup
 from quejario.sources.csv_records import delivery_records, stored_records
 from quejario.storage import files
-from quejario.storage.parquet import WrittenTable, replace_partitions, write_table
+from quejario.storage.parquet import (
+    WrittenTable,
+    replace_partitions,
+    require_all_partitions,
+    write_table,
+)
 from quejario.storage.scratch import scratch_scope
 
 log = logging.getLogger(__name__)
@@ -70,6 +75,7 @@ def extract_deliveries(deliveries: DataFrame, landing_dir: str) -> Landing:
     the earlier copy with its `file_id`, and the copies of all other files stay.
     """
     spark, path = deliveries.sparkSession, f"{landing_dir}/shelves"
+    require_all_partitions(spark, path)
     with scratch_scope(spark):
         ledger, accepted = _assess(delivery_records(deliveries), landing_dir)
         landed_ids = ledger.where(csv_files.has_verdict(csv_files.LANDED)).select("file_id")

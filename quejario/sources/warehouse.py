@@ -4,8 +4,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterable
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,7 +14,7 @@ from quejario.functions.complaints import filing_year
 from quejario.operators.star import Star
 from quejario.session import run_concurrently
 from quejario.storage import files
-from quejario.storage.parquet import replace_partitions, write_table
+from quejario.storage.parquet import require_all_partitions, write_table
 
 # The fact is kept in one subfolder per filing year, so that queries can skip years and a merge
 # rewrites only those that it touches.
@@ -26,15 +25,11 @@ _LOAD_NOTE = "_load.json"
 
 @dataclass
 class LoadNote:
-    """How far a load has come. Five tables cannot be replaced at once; this tells if they match.
-
-    `fact_folders` are those that the fact had when a merge last began to swap some of them.
-    """
+    """How far a load has come. Five tables cannot be replaced at once; this tells if they match."""
 
     load_id: str
     checksum: str | None
     row_counts: dict[str, int] = field(default_factory=dict)
-    fact_folders: list[str] = field(default_factory=list)
 
     @classmethod
     def begin(cls, checksum: str | None = None) -> LoadNote:
@@ -68,15 +63,6 @@ class Warehouse:
         by_year = rows.withColumn(FACT_PARTITION, filing_year())
         return write_table(by_year, self.path(name), FACT_PARTITION).row_count
 
-    def replace_years(self, facts: DataFrame, years: Iterable[int | None]) -> int:
-        """Make `facts` the content of some filing years, and return their number.
-
-        Spark swaps a folder by removing the old and renaming the new one. The note first records
-        the folders, so that a crash between the two cannot lose a year unnoticed.
-        """
-        self.save_note(replace(self.note(), fact_folders=self._fact_folders()))
-        return replace_partitions(facts, self.path(model.FACT), FACT_PARTITION, years)
-
     def star(self) -> Star:
         """The tables as a star, provided that they belong to one load."""
         self.require_finished()
@@ -107,14 +93,6 @@ class Warehouse:
 
     def require_finished(self) -> None:
         note = self.note()
-        if note is None:
-            return
-        if not note.finished:
+        if note and not note.finished:
             raise UnfinishedLoadError(f"the last load of {self.root} did not finish; run it again")
-        if lost := set(note.fact_folders).difference(self._fact_folders()):
-            raise UnfinishedLoadError(
-                f"a merge into {self.root} stopped while swapping {sorted(lost)}; run a full load"
-            )
-
-    def _fact_folders(self) -> list[str]:
-        return files.subfolders(self.spark, self.path(model.FACT))
+        require_all_partitions(self.spark, self.path(model.FACT))

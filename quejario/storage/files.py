@@ -8,9 +8,9 @@ from itertools import islice
 
 from pyspark.sql import SparkSession
 
-# What Spark leaves in a table's folder: data files, partitions and the traces of its commits.
+# What a table's folder holds: data files, partitions and the traces of commits.
 _TABLE_ENTRY = re.compile(
-    r"part-.*\.parquet|\w+=.*|_SUCCESS|_temporary|__magic.*|\.spark-staging-.*"
+    r"part-.*\.parquet|\w+=.*|_SUCCESS|_folders|_temporary|__magic.*|\.spark-staging-.*"
 )
 _ENTRIES_CHECKED = 100
 

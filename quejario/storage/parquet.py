@@ -9,12 +9,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from quejario.errors import UnfinishedLoadError
 from quejario.functions.numbers import megabytes
 from quejario.storage import files
 
 # The name that Spark gives the partition folder of a null value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+_FOLDERS_NOTE = "_folders"
+
 
 @dataclass(frozen=True)
 class WrittenTable:
@@ -53,7 +56,9 @@ def replace_partitions(rows: DataFrame, path: str, column: str, values: Iterable
     A named partition that gets no rows ends empty; all others keep their files. `rows` may be
     derived from the table itself, because Spark swaps the folders after the last task has ended.
     """
-    written = Observation()
+    spark, written = rows.sparkSession, Observation()
+    present = files.subfolders(spark, path)
+    files.write_note(spark, f"{path}/{_FOLDERS_NOTE}", "\n".join(present))
     folder_name = F.coalesce(F.col(column).cast("string"), F.lit(_NULL_PARTITION))
     observed = rows.observe(
         written, F.count("*").alias("rows"), F.collect_set(folder_name).alias("filled")
@@ -61,11 +66,21 @@ def replace_partitions(rows: DataFrame, path: str, column: str, values: Iterable
     observed.write.option("partitionOverwriteMode", "dynamic").parquet(path, "overwrite", column)
     named = {_NULL_PARTITION if value is None else str(value) for value in values}
     for name in sorted(named - set(written.get["filled"])):
-        if files.exists(rows.sparkSession, f"{path}/{column}={name}"):
+        if f"{column}={name}" in present:
             _write_empty_partition(rows, path, column, name)
     return written.get["rows"]
 
 
+def require_all_partitions(spark: SparkSession, path: str) -> None:
+    """Raise if a partition is gone that was there when `replace_partitions` last began.
+
+    Spark swaps a folder by removing the old and renaming the new one, and can crash in between.
+    """
+    noted = (files.read_note(spark, f"{path}/{_FOLDERS_NOTE}") or "").splitlines()
+    if lost := sorted(set(noted).difference(files.subfolders(spark, path))):
+        raise UnfinishedLoadError(f"{path} lost {', '.join(lost)} in a crash; load it afresh")
+
+
 def _write_empty_partition(like: DataFrame, path: str, column: str, name: str) -> None:
     nothing = like.sparkSession.range(0).select(
         [F.lit(None).cast(field.dataType).alias(field.name) for field in like.drop(column).schema]

@@ -234,6 +234,10 @@ def test_landing_a_file_again_replaces_only_its_own_copy(spark, tmp_path):
     assert_same_rows(copies, [(1, "new", 1), (2, "old", 2), (3, "old", 2), (5000, "old", 2)])
     assert file_states(tmp_path / "shelves" / "shelf=4") == far_shelf
 
+    (tmp_path / "shelves" / "shelf=0").rename(tmp_path / "shelves" / ".spark-staging-0")
+    with pytest.raises(UnfinishedLoadError, match="shelf=0"):
+        extract_deliveries(deliveries(spark, second), str(tmp_path))
+
 
 def test_faulty_files_are_listed_and_do_not_stop_the_others(spark, tmp_path):
     contents = {
