@@ -79,7 +79,10 @@ def _sparse_vector(entries: Column, size: int) -> Column:
 
 
 def _with_distances(assigned: DataFrame, mixes: DataFrame) -> DataFrame:
-    """Add each supplier's Euclidean `distance` from its centre, touching only its own reasons."""
+    """Add each supplier's Euclidean `distance` from its centre, touching only its own reasons.
+
+    The two tables that are broadcast hold one row per segment.
+    """
     shares = lookup(mixes, assigned.drop("complaints"), ["proveedor_id"])
     sizes = assigned.groupBy("segment").agg(F.count("*").alias("size"))
     centres = stage(
