@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import re
 from contextlib import closing
-from itertools import islice
 
 from pyspark.sql import SparkSession
 
@@ -12,7 +11,6 @@ from pyspark.sql import SparkSession
 _TABLE_ENTRY = re.compile(
     r"part-.*\.parquet|\w+=.*|_SUCCESS|_folders|_temporary|__magic.*|\.spark-staging-.*"
 )
-_ENTRIES_CHECKED = 100
 
 
 def locate(spark: SparkSession, uri: str):
@@ -37,6 +35,18 @@ def is_file(spark: SparkSession, uri: str) -> bool:
     return file_system.isFile(path)
 
 
+def entries(spark: SparkSession, uri: str) -> list[str]:
+    """Return the sorted names of everything in the folder `uri`; none if it is absent."""
+    file_system, path = locate(spark, uri)
+    if not file_system.exists(path):
+        return []
+    hadoop = spark._jvm.org.apache.hadoop
+    paths = hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(path))
+    # Joined in the JVM, because fetching entries one by one takes a round trip each.
+    listing = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(paths).mkString("\0")
+    return sorted(entry.rpartition("/")[2] for entry in listing.split("\0") if entry)
+
+
 def subfolders(spark: SparkSession, uri: str) -> list[str]:
     """Return the sorted names of the folders in `uri`, hidden ones left out."""
     file_system, path = locate(spark, uri)
@@ -49,9 +59,13 @@ def subfolders(spark: SparkSession, uri: str) -> list[str]:
 
 def write_note(spark: SparkSession, uri: str, text: str) -> None:
     """Write a small text file in place of any earlier one."""
+    write_bytes(spark, uri, text.encode())
+
+
+def write_bytes(spark: SparkSession, uri: str, content: bytes) -> None:
     file_system, path = locate(spark, uri)
     with closing(file_system.create(path, True)) as stream:
-        stream.write(bytearray(text.encode()))
+        stream.write(bytearray(content))
 
 
 def read_note(spark: SparkSession, uri: str) -> str | None:
@@ -72,10 +86,5 @@ def require_apart(spark: SparkSession, source: str, target: str) -> None:
 
 def require_table_or_nothing(spark: SparkSession, uri: str) -> None:
     """Refuse to let a mistyped output path replace anything that is not a Parquet table."""
-    file_system, path = locate(spark, uri)
-    if not file_system.exists(path):
-        return
-    entries = islice(file_system.listStatus(path), _ENTRIES_CHECKED)
-    names = (entry.getPath().getName() for entry in entries)
-    if file_system.isFile(path) or not all(map(_TABLE_ENTRY.fullmatch, names)):
+    if is_file(spark, uri) or not all(map(_TABLE_ENTRY.fullmatch, entries(spark, uri))):
         raise FileExistsError(f"{uri} is no table that Spark wrote, and will not be replaced")

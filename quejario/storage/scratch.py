@@ -9,14 +9,19 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quejario.session import settings
 from quejario.storage import files
 
+# A step whose result is written has no further use for its shuffle files.
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
@@ -28,18 +33,21 @@ def shared_folder(spark: SparkSession) -> str:
         return configured.rstrip("/")
     if context.master != "local" and not context.master.startswith("local["):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="quejario-"))
-    return context.getCheckpointDir()
+    return _single_machine_folder()
+
+
+def application_folder(spark: SparkSession, label: str) -> str:
+    """Create an empty folder that lasts until the application ends."""
+    uri = _create_folder(spark, shared_folder(spark), label)
+    file_system, path = files.locate(spark, uri)
+    file_system.deleteOnExit(path)
+    return uri
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Create an empty folder that lasts until the scope, or else the application, ends."""
     scope = _scope_folder.get()
-    uri = _create_folder(spark, scope or shared_folder(spark), label)
-    if scope is None:
-        file_system, path = files.locate(spark, uri)
-        file_system.deleteOnExit(path)
-    return uri
+    return _create_folder(spark, scope, label) if scope else application_folder(spark, label)
 
 
 @contextmanager
@@ -66,6 +74,20 @@ def stage(rows: DataFrame, label: str, spark: SparkSession | None = None) -> Dat
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def stage_steps(spark: SparkSession, label: str, steps: Callable[[], DataFrame]) -> DataFrame:
+    """Stage the result of a job of many steps, and free the disk that the steps took."""
+    folder = scratch_folder(spark, label)
+    with scratch_scope(spark), settings(spark, _FREE_SHUFFLE_FILES):
+        rows = steps()
+        rows.write.mode("append").parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
+@cache
+def _single_machine_folder() -> str:
+    return tempfile.mkdtemp(prefix="quejario-")
+
+
 def _create_folder(spark: SparkSession, parent: str, label: str) -> str:
     uri = f"{parent}/quejario-{label}-{uuid.uuid4().hex}"
     file_system, path = files.locate(spark, uri)
