@@ -102,7 +102,7 @@ class Page(HTMLParser):
         self._elements = self._tags = 0
         self._after_break = False
 
-        html = _ENDLESS_REFERENCE.sub("�", html.removeprefix("﻿"))
+        html = _ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html.removeprefix("\N{BOM}"))
         for start in range(0, len(html), _FEED_CHARS):
             self.feed(html[start : start + _FEED_CHARS])
         self.close()

@@ -69,9 +69,10 @@ def main_text(html: str) -> str:
             return False
         if not region.holds(line.block):
             return line.block.tag == "h1" and scope is not page.root
+        is_beside_content = container is region or container in weights or container.tag == "td"
         if 2 * line.link_chars > len(line.content):
-            return line.block.tag in ("p", "h1") and (container is region or container in weights)
-        is_prose = line.block.tag in PROSE_TAGS and (container is region or container in weights)
+            return is_beside_content and line.block.tag in ("p", "h1")
+        is_prose = is_beside_content and line.block.tag in PROSE_TAGS
         return is_content or is_prose or region.tag == "article"
 
     judged = zip(page.lines, containers, in_cluster)
@@ -118,7 +119,7 @@ def _containers(lines: list[Line]) -> list[Element]:
         element = line.block
         if own_lines[element] == 1 and element.article is not element and element.parent:
             element = element.parent.block
-        while element.tag in PROSE_TAGS:
+        while element.tag in PROSE_TAGS and element.tag != "td":
             element = element.parent.block
         containers.append(element)
     return containers

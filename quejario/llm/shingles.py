@@ -57,6 +57,8 @@ class ShingleSets:
             matrix = np.zeros((count, min(step, total - start)), np.float32)
             matrix[rows[span], columns[span] - start] = 1
             common += matrix[first] @ matrix[second].T
+        if left == right:
+            np.fill_diagonal(common, sizes)
         return common / (sizes[first, None] + sizes[second] - common)
 
 
