@@ -8,6 +8,7 @@ positive-unlabelled classifier on its own documents and all examples, and their
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -166,18 +167,25 @@ def _terms_of(bounded: DataFrame) -> pa.StringArray:
 
 
 def _document_counts(texts: DataFrame, terms: pa.StringArray | None = None) -> DataFrame:
-    """(term, docs) for the given terms, or else for all."""
-    shared_terms = texts.sparkSession.sparkContext.broadcast([terms])
+    """(term, docs) for the given terms, which each task adds up by itself, or else for all."""
+    given = None if terms is None else texts.sparkSession.sparkContext.broadcast(terms)
 
-    def count(batches: Batches) -> Batches:
+    def by_chunk(batches: Batches) -> Iterator[tuple[pa.StringArray, np.ndarray]]:
         for batch in batches:
             for chunk in arrays.text_chunks(batch["text"]):
-                found = count_terms(batch["text"][chunk], *shared_terms.value)
-                docs = np.bincount(found.columns, minlength=len(found.terms))
-                yield pa.record_batch({"term": found.terms, "docs": docs}).filter(docs > 0)
+                found = count_terms(batch["text"][chunk], given and given.value)
+                yield found.terms, np.bincount(found.columns, minlength=len(found.terms))
 
-    counts = map_batches(texts.select("text"), count, "term string, docs long")
-    return counts.groupBy("term").agg(F.sum("docs").alias("docs"))
+    def count(batches: Batches) -> Batches:
+        counts = by_chunk(batches)
+        if given:
+            none = np.zeros(len(given.value), np.int64)
+            counts = [(given.value, sum((docs for _, docs in counts), none))]
+        for found, docs in counts:
+            yield pa.record_batch({"term": found, "docs": docs}).filter(docs > 0)
+
+    counted = map_batches(texts.select("text"), count, "term string, docs long")
+    return counted.groupBy("term").agg(F.sum("docs").alias("docs"))
 
 
 def _features(texts: DataFrame, terms: pa.StringArray) -> DataFrame:
