@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import json
 import os
+import string
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tokenizers
 from pyspark.sql import SparkSession
 
@@ -19,12 +21,19 @@ from quejario.storage import files
 DEFAULT_FILE = "byte_bpe_50k.json"
 
 _CHUNK_BYTES = 8 << 20
-_REMEMBERED_WORDS = 1 << 20
+_REMEMBERED_WORDS = 400_000
 _TEXTS_AT_ONCE = 4096
 
 # The first bytes of all white space in UTF-8, and of some other characters.
 _SPACE_LEADS = [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]
 
+# Latin and Cyrillic letters, a run of which a byte-level tokenizer hands to its model in one piece.
+_PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-žА-я]+$"
+
+# Such a model spells a printable byte as itself, and the others, in order, from U+0100 on.
+_UNPRINTABLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_BYTE_SPELLING = [0x100 + _UNPRINTABLE.index(b) if b in _UNPRINTABLE else b for b in range(256)]
+
 
 class Tokenizer:
     """A tokenizer that tasks can use. Its file is read once and sent to the executors.
@@ -34,7 +43,8 @@ class Tokenizer:
 
     def __init__(self, spark: SparkSession, path: str | None = None) -> None:
         path = path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_FILE)
-        definition = files.read_note(spark, path if ":" in path else f"file:{os.path.abspath(path)}")
+        uri = path if ":" in path else f"file:{os.path.abspath(path)}"
+        definition = files.read_note(spark, uri)
         if definition is None:
             raise FileNotFoundError(path)
         self._definition = spark.sparkContext.broadcast(definition)
@@ -58,9 +68,9 @@ class Tokenizer:
 class Encoder:
     """Encodes as the library does without special tokens, but each distinct word only once.
 
-    A byte-level tokenizer never merges across the space that starts a word. Texts are therefore cut
-    there, and the ids of the first million distinct words are remembered. Any other kind of
-    tokenizer gets whole texts.
+    A byte-level tokenizer never merges across the white space before a word, nor from a word into
+    the punctuation after it. Texts are therefore cut there, and the ids of a bounded number of
+    words are remembered. Any other kind of tokenizer gets whole texts.
     """
 
     def __init__(self, definition: str) -> None:
@@ -82,7 +92,7 @@ class Encoder:
         words, first_words = self._cut(texts)
         known = len(self._words)
         coded = pa.concat_arrays([self._words, words]).dictionary_encode()
-        word_ids = pa.concat_arrays([self._word_ids, self._encode_whole(coded.dictionary[known:])])
+        word_ids = pa.concat_arrays([self._word_ids, self._encode_words(coded.dictionary[known:])])
         self._words = coded.dictionary[:_REMEMBERED_WORDS]
         self._word_ids = word_ids[:_REMEMBERED_WORDS]
         ids = word_ids.take(coded.indices[known:])
@@ -94,14 +104,31 @@ class Encoder:
         bounds = np.frombuffer(offsets, np.int32)[texts.offset : texts.offset + len(texts) + 1]
         data = np.frombuffer(content, np.uint8)[bounds[0] : bounds[-1]]
         bounds = bounds - bounds[0]
-        spaces = np.flatnonzero(data[:-1] == ord(" "))
         is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[spaces[self._starts_word[data[spaces + 1]]]] = True
         is_cut[bounds] = True
+        marks = 1 + np.flatnonzero(data[1:-1] <= ord("."))
+        mark, opens_word = data[marks], self._starts_word[data[marks + 1]] & ~is_cut[marks + 1]
+        line_feeds = marks[opens_word & (mark == ord("\n"))]
+        stops = marks[(mark == ord(".")) | (mark == ord(","))]
+        is_cut[marks[opens_word & (mark == ord(" "))]] = True
+        is_cut[stops[np.isin(data[stops - 1], list(string.ascii_letters.encode()))]] = True
+        is_cut[line_feeds] = is_cut[line_feeds + 1] = True
         cuts = np.flatnonzero(is_cut).astype(np.int32)
         words = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
         return words, np.searchsorted(cuts, bounds)
 
+    def _encode_words(self, words: pa.StringArray) -> pa.ListArray:
+        """Plain words need no splitting, and go straight to the model at a third of the cost."""
+        is_plain = pc.match_substring_regex(words, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        tokenize = self._tokenizer.model.tokenize
+        ids, bounds = [], [0]
+        for word in words.filter(is_plain).cast(pa.binary()).to_numpy(zero_copy_only=False):
+            ids += [token.id for token in tokenize(word.decode("latin-1").translate(_BYTE_SPELLING))]
+            bounds.append(len(ids))
+        plain = pa.ListArray.from_arrays(bounds, pa.array(ids, pa.uint32()))
+        encoded = pa.concat_arrays([self._encode_whole(words.filter(~is_plain)), plain])
+        return encoded.take(np.argsort(np.argsort(is_plain, kind="stable")))
+
     def _encode_whole(self, texts: pa.StringArray) -> pa.ListArray:
         parts = [pa.array([], pa.list_(pa.uint32()))]
         for start in range(0, len(texts), _TEXTS_AT_ONCE):
@@ -115,7 +142,7 @@ _encoder = lru_cache(maxsize=1)(Encoder)
 
 
 def _word_starts(definition: dict) -> np.ndarray | None:
-    """For each byte, whether a text may be cut before a space that it follows. None if never."""
+    """For each byte, whether it surely starts a word if it follows white space. None: do not cut."""
     splitter, added = definition["pre_tokenizer"] or {}, definition["added_tokens"]
     is_byte_level = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
     spans_spaces = any(token["rstrip"] or " " in token["content"] for token in added)
