@@ -13,12 +13,13 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quejario.llm.arrays import run_bounds
+from quejario.llm.arrays import CHUNK_BYTES, run_bounds
 from quejario.storage import files
 from quejario.storage.scratch import application_folder
 
 Batches = Iterator[pa.RecordBatch]
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _PACKAGE = Path(__file__).parents[1]
 _served_applications: set[str] = set()
 
@@ -32,7 +33,7 @@ def batch_function(
     spark: SparkSession, function: Callable[..., pa.Array], result_type: str
 ) -> Callable[..., Column]:
     """Turn a function of Arrow arrays into one of columns."""
-    _ship_package(spark)
+    _prepare_session(spark)
 
     def apply(*columns: pa.Array) -> pa.Array:
         return function(*columns)
@@ -43,7 +44,7 @@ def batch_function(
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """Stream the batches of each partition through `function`."""
-    _ship_package(rows.sparkSession)
+    _prepare_session(rows.sparkSession)
     return rows.mapInArrow(function, schema)
 
 
@@ -88,6 +89,13 @@ def _whole_groups(batches: Batches, key: str) -> Batches:
         yield pa.concat_batches(held)
 
 
+def _prepare_session(spark: SparkSession) -> None:
+    """Unless the session says otherwise, keep batches small: they are held outside the JVM's heap."""
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, 2 * CHUNK_BYTES)
+    _ship_package(spark)
+
+
 def _ship_package(spark: SparkSession) -> None:
     """Make the package importable on the executors, once per application."""
     context = spark.sparkContext
