@@ -87,18 +87,23 @@ def _tile_visits(groups: DataFrame, block_items: int) -> DataFrame:
     # Items follow their largest group, so that overlapping groups end up in the same blocks.
     largest = F.max(F.struct("members", "anchor", "parts")).over(Window.partitionBy("node"))
     part = F.pmod(F.xxhash64("node"), "home.parts")
+    # Large groups overlap almost wholly, so their members travel by block, whatever the group.
+    party = F.xxhash64("block", F.when(F.col("members") <= block_items // 4, F.col("group")))
     members = (
         lookup(groups, sizes, ["group"], "inner")
         .withColumn("home", largest)
-        .select("group", "node", F.xxhash64("home.anchor", "home.parts", part).alias("block"))
+        .withColumn("block", F.xxhash64("home.anchor", "home.parts", part))
+        .select("group", "node", "block", party.alias("party"))
     )
     members = stage(members, "members")
-    met = stage(members.select("group", F.col("block").alias("other")).distinct(), "group-blocks")
+    parties = members.drop("node").distinct()
+    met = parties.select("group", F.col("block").alias("other"))
+    routes = stage(parties.join(met, "group").select("party", "other").distinct(), "routes")
 
     block, other = F.col("block"), F.col("other")
     tile = F.xxhash64(F.least(block, other), F.greatest(block, other))
     side = F.when(block < other, -1).when(block > other, 1).otherwise(0)
-    visits = lookup(members, met, ["group"], "inner")
+    visits = members.drop("group").distinct().join(routes, "party")
     return visits.select("node", tile.alias("tile"), side.alias("side")).distinct()
 
 
