@@ -20,7 +20,7 @@ from quejario.llm.chosen_path import ChosenPaths
 from quejario.llm.shingles import ShingleSets
 from quejario.llm.tasks import batch_function, text_of
 from quejario.operators.joins import lookup
-from quejario.storage.scratch import stage_steps
+from quejario.storage.scratch import stage, stage_steps
 
 
 @dataclass(frozen=True)
@@ -44,43 +44,47 @@ class JaccardJoin:
         smallest doc_id that links lead to, and that document is `kept`. A null doc_id counts as
         the largest, so it names only a class that has no other.
         """
-        texts = self._distinct_texts(docs).drop("first_id")
-        rows = docs.select("doc_id", _digest().alias("digest"))
-        kept = F.col("doc_id").eqNullSafe(F.col("class_id")).alias("kept")
-        return lookup(rows, texts, ["digest"]).select("doc_id", "class_id", "n_links", kept)
+
+        def per_row() -> DataFrame:
+            rows, texts = self._link(docs)
+            kept = F.col("id").eqNullSafe(F.col("class_id")).alias("kept")
+            linked = lookup(rows, texts, ["digest"])
+            return linked.select(F.col("id").alias("doc_id"), "class_id", "n_links", kept)
+
+        return stage_steps(docs.sparkSession, "text-classes", per_row)
 
     def deduplicate(self, docs: DataFrame) -> DataFrame:
         """Keep exactly one row of each class, with all its columns: that of the smallest doc_id."""
-        texts = self._distinct_texts(docs)
-        survivors = texts.where(F.col("first_id").eqNullSafe(F.col("class_id"))).select(
-            "digest", F.xxhash64("first_id").alias("id_hash")
-        )
+
+        def find_survivors() -> DataFrame:
+            _, texts = self._link(docs)
+            firsts = texts.where(F.col("first_id").eqNullSafe(F.col("class_id")))
+            return firsts.select("digest", F.xxhash64("first_id").alias("id_hash"))
+
+        survivors = stage_steps(docs.sparkSession, "survivors", find_survivors)
         rows = docs.select(
             F.struct("*").alias("row"),
             _digest().alias("digest"),
             F.xxhash64(F.col("doc_id").cast("long")).alias("id_hash"),
         )
-        key = ["digest", "id_hash"]
+        key = survivors.columns
         return rows.join(survivors, key, "left_semi").dropDuplicates(key).select("row.*")
 
-    def _distinct_texts(self, docs: DataFrame) -> DataFrame:
-        spark = docs.sparkSession
+    def _link(self, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Each row's (id, digest), and each distinct text's class. The texts are scanned twice."""
         rows = docs.select(
             F.col("doc_id").cast("long").alias("id"),
             _digest().alias("digest"),
             text_of("text").alias("content"),
         )
-
-        def link() -> DataFrame:
-            sketch = batch_function(spark, self._sketch, chosen_path.SKETCH_TYPE)
-            sketched = rows.withColumns(
-                {"n_bytes": F.octet_length("content"), "forms": sketch("content")}
-            )
-            items = linking.distinct_items(sketched.select("id", "digest", "n_bytes", "forms.*"))
-            groups = self.search.candidate_groups(items)
-            return linking.link_items(items, groups, rows, self._comparer, self.block_items)
-
-        return stage_steps(spark, "text-classes", link)
+        sketch = batch_function(docs.sparkSession, self._sketch, chosen_path.SKETCH_TYPE)
+        described = {"n_bytes": F.octet_length("content"), "forms": sketch("content")}
+        sketched = rows.withColumns(described).select("id", "digest", "n_bytes", "forms.*")
+        sketched = stage(sketched, "sketches")
+        items = linking.distinct_items(sketched)
+        groups = self.search.candidate_groups(items)
+        texts = linking.link_items(items, groups, rows, self._comparer, self.block_items)
+        return sketched.select("id", "digest"), texts
 
     def _sketch(self, texts: pa.Array) -> pa.Array:
         tokens = [
