@@ -4,7 +4,7 @@ A superstep sorts the waiting pieces and the gaps of the open sequences together
 sweeps over them. Each piece takes the nearest free gap before it, which is the smallest that fits;
 of pieces that want one gap, the first in rank gets it and the next takes its successor. That is the
 matching of brackets, so it needs no sequential pass: a piece and its gap are neighbours at the same
-depth, and the depth is a running total. The gaps are then updated, and the unplaced pieces go again.
+depth, and the depth is a running total. The gaps are then updated, and unplaced pieces go again.
 
 A gap with room for several of the largest waiting piece takes that many in one step, so even a mass
 of tiny pieces needs only a few supersteps.

@@ -74,9 +74,10 @@ class Decontaminator:
     def _leaks(self, docs: DataFrame) -> DataFrame:
         def find() -> DataFrame:
             covered = _consistent_positions(self._matching_windows(docs))
+            verbatim = F.when(F.col("is_verbatim"), F.col("position"))
             counted = covered.groupBy(*_DOCUMENT, *_ITEM).agg(
                 F.size(F.collect_set("position")).alias("matched_tokens"),
-                F.size(F.collect_set(F.when(F.col("is_verbatim"), F.col("position")))).alias("same"),
+                F.size(F.collect_set(verbatim)).alias("same"),
             )
             enough = F.col("matched_tokens") >= F.least("item_tokens", F.lit(self.min_tokens))
             changed = F.col("same") < F.col("matched_tokens")
@@ -96,7 +97,7 @@ class Decontaminator:
         return lookup(windows, items, ["key"], "inner")
 
     def _item_windows(self) -> DataFrame:
-        """The windows of each item as written and, for copies that lost their case, without names."""
+        """Each item's windows as written and, for copies that lost their case, without names."""
         readings = self.benchmark.select(
             "item_id",
             F.xxhash64(_text()).alias("item_version"),

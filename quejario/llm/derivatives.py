@@ -31,8 +31,8 @@ def derive_records(records: DataFrame) -> DataFrame:
     or plain text also gives a `conversion` record with all visible text, even if there is none.
 
     Both name their source in WARC-Refers-To and each other in WARC-Concurrent-To. They keep the
-    source's other headers, and its digests as WARC-Refers-To-Block-Digest and -Payload-Digest. Their
-    ids follow from the source, so a repeated record gives the same derivatives again.
+    source's other headers, and its digests as WARC-Refers-To-Block-Digest and -Payload-Digest.
+    Their ids follow from the source, so a repeated record gives the same derivatives again.
 
     Other record types, and rows with null headers or a null block, give nothing. A response that
     cannot be decoded has its `fault` in the metadata. A source without an id is referred to by one
@@ -57,7 +57,9 @@ def derive_records(records: DataFrame) -> DataFrame:
         )
     )
     has_text = F.col("http.text").isNotNull()
-    metadata = _derivative("metadata", F.when(has_text, "conversion"), "application/json", _summary())
+    metadata = _derivative(
+        "metadata", F.when(has_text, "conversion"), "application/json", _summary()
+    )
     conversion = _derivative(
         "conversion", F.lit("metadata"), "text/plain; charset=utf-8", F.col("http.text")
     )
@@ -72,11 +74,13 @@ def derive_records(records: DataFrame) -> DataFrame:
 
 
 def _checked_digest(name: str, sha1: Column) -> Column:
-    """`matches` is null unless the source declares a SHA-1, which may be in Base32 or hexadecimal."""
+    """`matches` is null unless the source declares a SHA-1, in Base32 or hexadecimal."""
     declared, computed = header(name), warc.labelled_digest(sha1)
     spellings = [F.lower(computed), F.concat(F.lit("sha1:"), sha1)]
     matches = F.when(F.lower(declared).startswith("sha1:"), F.lower(declared).isin(*spellings))
-    return F.struct(declared.alias("declared"), computed.alias("computed"), matches.alias("matches"))
+    return F.struct(
+        declared.alias("declared"), computed.alias("computed"), matches.alias("matches")
+    )
 
 
 def _summary() -> Column:

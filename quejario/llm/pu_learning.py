@@ -33,7 +33,7 @@ def corrected_risk(
     """The non-negative risk under the sigmoid loss, and its derivative by each row's margin.
 
     The risk on negatives is that on the unlabelled examples, less the part due to the positives
-    among them, whose share is `prior`. It cannot be below zero, so an estimate that is has overfitted
+    among them, whose share is `prior`. A negative estimate of it can only come from overfitting,
     and counts as zero.
     """
     scores = sigmoid(margins)
@@ -55,7 +55,8 @@ def fit(examples: Examples, n_features: int, prior: float, penalty: float) -> np
         evidence = weights[examples.columns] * examples.values
         margins = weights[-1] + np.bincount(examples.rows, evidence, len(examples.positives))
         _, slopes = corrected_risk(margins, examples, prior)
-        by_feature = np.bincount(examples.columns, slopes[examples.rows] * examples.values, n_features)
+        pulls = slopes[examples.rows] * examples.values
+        by_feature = np.bincount(examples.columns, pulls, n_features)
         gradient = np.append(by_feature + penalty, slopes.sum())
         drift += (1 - _MOMENTUM) * (gradient - drift)
         scale += (1 - _SCALE_MOMENTUM) * (gradient**2 - scale)

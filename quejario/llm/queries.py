@@ -28,7 +28,7 @@ TOKEN_FILE_END_ID = 2
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: its lines, how many of them repeat elsewhere and go, and a digest of the rest."""
+    """Per document: its lines, how many of them go as repeats, and a digest of the rest."""
     kept = drop_repeated_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
 

@@ -1,10 +1,11 @@
 WITH RECURSIVE split AS (
-    SELECT doc_id, regexp_extract_all(lower(coalesce(text, '')), '[^\p{Z}\t-\r\x1c-\x1f\x85]+') AS words
+    SELECT doc_id,
+           regexp_extract_all(lower(coalesce(text, '')), '[^\p{Z}\t-\r\x1c-\x1f\x85]+') AS words
     FROM documents
 ), shingles AS MATERIALIZED (
     SELECT DISTINCT doc_id,
-           unnest(list_transform(range(greatest(len(words) - 4, 1)), lambda i: hash(words[i + 1:i + 5])))
-               AS shingle
+           unnest(list_transform(range(greatest(len(words) - 4, 1)),
+                                 lambda i: hash(words[i + 1:i + 5]))) AS shingle
     FROM split
 ), sizes AS (
     SELECT doc_id, count(*) AS size FROM shingles GROUP BY doc_id

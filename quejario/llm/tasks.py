@@ -90,7 +90,7 @@ def _whole_groups(batches: Batches, key: str) -> Batches:
 
 
 def _prepare_session(spark: SparkSession) -> None:
-    """Unless the session says otherwise, keep batches small: they are held outside the JVM's heap."""
+    """Unless the session says otherwise, keep batches small: they lie outside the JVM's heap."""
     if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
         spark.conf.set(_BATCH_BYTES_SETTING, 2 * CHUNK_BYTES)
     _ship_package(spark)

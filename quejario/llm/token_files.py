@@ -120,8 +120,9 @@ def write_token_files(
     order = ["doc_id", F.xxhash64("text")]
     rows = docs.select(F.col("doc_id").cast("long"), text_of("text").alias("text"))
     ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    written = map_batches(ordered, write, "file string, n_docs long, n_tokens long")
     with scratch_scope(spark):
-        shards = stage(map_batches(ordered, write, "file string, n_docs long, n_tokens long"), "shards")
+        shards = stage(written, "shards")
         running = Sequences.of(shards, ["file"]).scan(totals={"start": F.col("n_tokens")}).rows
         manifest = running.withColumn("start", F.col("start") - F.col("n_tokens"))
         manifest.write.parquet(f"{folder}/manifest")

@@ -123,7 +123,8 @@ class Encoder:
         tokenize = self._tokenizer.model.tokenize
         ids, bounds = [], [0]
         for word in words.filter(is_plain).cast(pa.binary()).to_numpy(zero_copy_only=False):
-            ids += [token.id for token in tokenize(word.decode("latin-1").translate(_BYTE_SPELLING))]
+            spelt = word.decode("latin-1").translate(_BYTE_SPELLING)
+            ids += [token.id for token in tokenize(spelt)]
             bounds.append(len(ids))
         plain = pa.ListArray.from_arrays(bounds, pa.array(ids, pa.uint32()))
         encoded = pa.concat_arrays([self._encode_whole(words.filter(~is_plain)), plain])
@@ -142,11 +143,12 @@ _encoder = lru_cache(maxsize=1)(Encoder)
 
 
 def _word_starts(definition: dict) -> np.ndarray | None:
-    """For each byte, whether it surely starts a word if it follows white space. None: do not cut."""
+    """Which bytes surely start a word after white space; None if texts must not be cut."""
     splitter, added = definition["pre_tokenizer"] or {}, definition["added_tokens"]
     is_byte_level = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
-    spans_spaces = any(token["rstrip"] or " " in token["content"] for token in added)
-    if not is_byte_level or splitter["add_prefix_space"] or definition["normalizer"] or spans_spaces:
+    spans_cuts = any(token["rstrip"] or set(" \n.,") & set(token["content"]) for token in added)
+    alters_text = definition["normalizer"] or splitter.get("add_prefix_space")
+    if not is_byte_level or alters_text or spans_cuts:
         return None
     starts = np.ones(256, bool)
     starts[_SPACE_LEADS + [token["content"].encode()[0] for token in added]] = False

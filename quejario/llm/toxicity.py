@@ -2,7 +2,7 @@
 
 The terms of the confirmed examples are counted in the whole corpus, and those that are far more
 common among the examples become features. The corpus is then dealt into shards. Each trains a
-positive-unlabelled classifier on its own documents and all examples, and their weights are averaged.
+positive-unlabelled classifier on its own documents and all examples; the weights are averaged.
 """
 
 from __future__ import annotations
@@ -106,7 +106,7 @@ class ToxicityLearner:
     def _telling_terms(
         self, texts: DataFrame, n_docs: int, examples: WrittenTable, prior: float
     ) -> pa.StringArray:
-        """The terms whose documents are toxic far more often than others, by a cautious estimate."""
+        """The terms whose documents are unusually often toxic, by a cautious estimate."""
         candidates = (
             _document_counts(examples.rows)
             .where(F.col("docs") >= _MIN_EXAMPLES_PER_TERM)
@@ -116,8 +116,8 @@ class ToxicityLearner:
         )
         candidates = stage(candidates, "candidate-terms")
         counted = candidates.join(_document_counts(texts, _terms_of(candidates)), "term")
-        surely_toxic = (F.col("examples") - F.sqrt("examples")) / examples.row_count * prior * n_docs
-        gain = surely_toxic - F.col("docs") * math.sqrt(prior)
+        share_of_toxic = (F.col("examples") - F.sqrt("examples")) / examples.row_count
+        gain = share_of_toxic * prior * n_docs - F.col("docs") * math.sqrt(prior)
         telling = counted.where(gain > 0).orderBy(gain.desc(), "term").limit(self.max_terms)
         return _terms_of(telling)
 

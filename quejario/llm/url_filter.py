@@ -97,9 +97,10 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], default: str = ALLOW) ->
         return pa.StructArray.from_arrays([names, verdicts], ["rule", "verdict"])
 
     host, path = (F.regexp_extract(text_of("url"), _HOST_AND_PATH, part) for part in (1, 2))
+    host = F.translate(host, ascii_uppercase, ascii_lowercase)
     judged = batch_function(pages.sparkSession, judge, "rule string, verdict string")
     return (
-        pages.withColumns({"host": F.translate(host, ascii_uppercase, ascii_lowercase), "path": path})
+        pages.withColumns({"host": host, "path": path})
         .withColumn("rule", judged("host", "path"))
         .withColumns({"rule": F.col("rule.rule"), "verdict": F.col("rule.verdict")})
     )

@@ -59,7 +59,8 @@ def labelled_digest(sha1: Column) -> Column:
 def record_id(*names: Column) -> Column:
     """A name-based UUID, so that a retried task or a rerun gives a record the same id."""
     digits = F.md5(F.concat_ws("\n", *names))
-    return F.regexp_replace(digits, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "<urn:uuid:$1-$2-3$3-8$4-$5>")
+    groups = "(.{8})(.{4}).(.{3}).(.{3})(.{12})"
+    return F.regexp_replace(digits, groups, "<urn:uuid:$1-$2-3$3-8$4-$5>")
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
@@ -144,7 +145,8 @@ def _serialised() -> Column:
     given = F.filter("headers", lambda field: F.lower(field["name"]) != "content-length")
 
     def line(field: Column) -> Column:
-        return F.regexp_replace(F.concat(field["name"], F.lit(": "), field["value"]), "[\r\n]+", " ")
+        written = F.concat(field["name"], F.lit(": "), field["value"])
+        return F.regexp_replace(written, "[\r\n]+", " ")
 
     length = F.concat(F.lit("Content-Length: "), F.octet_length(block).cast("string"))
     head = F.concat_ws("\r\n", F.lit("WARC/1.1"), F.transform(given, line), length)

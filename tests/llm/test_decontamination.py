@@ -18,7 +18,8 @@ QUESTION = (
 ORIGINAL = QUESTION.format("Tom", "3", "miles", "Tom", "1", "mile", "Ann")
 SHORT = "What is seven times eight?"
 NUMBERS = " ".join(map(str, range(20)))
-ITEMS = [(1, ORIGINAL), (1, ORIGINAL), (2, SHORT), (3, NUMBERS), (4, None), (5, "?"), (None, prose(40, 0))]
+ITEMS = [(1, ORIGINAL), (1, ORIGINAL), (2, SHORT), (3, NUMBERS), (4, None), (5, "?")]
+ITEMS += [(None, prose(40, 0))]
 
 
 def benchmark(spark, items=ITEMS):

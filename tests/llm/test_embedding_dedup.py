@@ -54,7 +54,8 @@ def test_hot_clusters_chains_and_odd_rows_match_brute_force(spark, large_scale):
     vectors += [(1, centre.tolist())] * 40 + [(2, centre.tolist())] + [(None, centre.tolist())] * 2
     vectors += [(3, [math.cos(step / 6), math.sin(step / 6)]) for step in range(30)]
     odd = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 0.0]]
-    vectors += [(3, vector) for vector in [*odd, *odd, [1.0, 0.0, 0.0], [1e300, 0.0], [1e-300, 0.0]]]
+    extreme = [[1.0, 0.0, 0.0], [1e300, 0.0], [1e-300, 0.0]]
+    vectors += [(3, vector) for vector in odd + odd + extreme]
     rows = [*zip(range(len(vectors), 0, -1), vectors), (None, vectors[0]), (1, vectors[-1])]
     table = frame(spark, SCHEMA, [(vec_id, *vector, "x", "y") for vec_id, vector in rows])
     result = CosineJoin(block_items=16).components(table)

@@ -41,7 +41,7 @@ LAYOUTS = {
     ),
     "table": f"<table><tr><td><ul>{LINKS}</ul>{NOISE}<td>{STORY}<tr><td>{NOISE}</table>",
     "bare body": f"<ul>{LINKS}</ul>{STORY}<ul>{LINKS}</ul><div><b>©</b> <i>2020</i></div>",
-    "wrapped in a form": f"<form><nav>{LINKS}</nav><div>{STORY}</div><footer>{NOISE}</footer></form>",
+    "inside a form": f"<form><nav>{LINKS}</nav><div>{STORY}</div><footer>{NOISE}</footer></form>",
     "unseen": (
         f"<title>{NOISE}</title><style>{NOISE}</style><div>{STORY}<script>'<p>{RANT}'</script>"
         f'<!-- {NOISE} --><p hidden>{RANT}</p><p style="display: none">{RANT}</p></div>'

@@ -60,9 +60,9 @@ def test_similarities_are_exact_and_tokens_estimate_them():
 
 
 def test_deeper_runs_find_less_and_more_runs_more():
-    search = ChosenPaths()
-    assert search.recall_after([1]) == pytest.approx(0.84, abs=0.005)
-    assert search.recall_after([9] * 5) < search.recall_after([3] * 5) < search.recall_after([3] * 9)
+    recall_after = ChosenPaths().recall_after
+    assert recall_after([1]) == pytest.approx(0.84, abs=0.005)
+    assert recall_after([9] * 5) < recall_after([3] * 5) < recall_after([3] * 9)
 
 
 def test_hot_groups_chains_and_odd_rows_match_brute_force(spark, large_scale):

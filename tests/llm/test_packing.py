@@ -89,7 +89,8 @@ def test_sequences_hold_the_ids_of_all_pieces_of_odd_rows(spark):
 
 
 def test_the_query_places_every_piece_of_the_sample(spark, sample_dir, sample_texts):
-    packed, pieces = queries.packed_pieces(spark, sample_dir), plain_pieces(sample_texts.items(), 2048)
+    packed = queries.packed_pieces(spark, sample_dir)
+    pieces = plain_pieces(sample_texts.items(), 2048)
     assert packed.schema.simpleString() == (
         "struct<doc_id:bigint,piece:int,start:bigint,length:bigint,ids_crc32:bigint,"
         "sequence_id:bigint,offset:bigint>"

@@ -10,7 +10,8 @@ from tests.comparing import assert_same_rows, tuples
 from tests.llm.corpora import CLASHING, edited, plain_ids, prose
 
 LICENCE, QUESTION = prose(12, "licence"), prose(30, "question")
-TOXIC, LICENSED, COPIED, LEAKING = range(100, 120), range(200, 204), range(300, 304), range(400, 402)
+TOXIC, LICENSED = range(100, 120), range(200, 204)
+COPIED, LEAKING = range(300, 304), range(400, 402)
 
 
 def write_tables(folder, size: int | None = None) -> str:
@@ -23,10 +24,11 @@ def write_tables(folder, size: int | None = None) -> str:
     extra = {"lang": "xx"} | {name: name for name in CLASHING}
     tables = {
         "documents": [
-            {"doc_id": doc_id, "text": text, "n_chars": text and len(text)} | (extra if text else {})
+            {"doc_id": doc_id, "text": text, "n_chars": text and len(text)}
+            | (extra if text else {})
             for doc_id, text in texts.items()
         ],
-        "labels": [{"doc_id": doc_id, "toxic": doc_id and int(doc_id in TOXIC)} for doc_id in texts],
+        "labels": [{"doc_id": each, "toxic": each and int(each in TOXIC)} for each in texts],
         "benchmark": [{"item_id": 1, "text": QUESTION}],
     }
     for name, rows in tables.items():

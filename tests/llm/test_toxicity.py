@@ -45,7 +45,8 @@ def test_a_few_confirmed_examples_find_the_rest_and_odd_rows_are_scored(spark):
     odd = [(None, "no id"), (2000, None), (2001, ""), (1, made_up_text(1))]
     docs = documents(spark, [(doc_id, made_up_text(doc_id)) for doc_id in range(1000)] + odd)
     confirmed = ids(spark, [*range(0, 300, 5), 0, None, 77_777])
-    model = ToxicityLearner(max_examples=40, docs_per_classifier=400).fit(docs, confirmed, prior=0.2)
+    learner = ToxicityLearner(max_examples=40, docs_per_classifier=400)
+    model = learner.fit(docs, confirmed, prior=0.2)
 
     padded = f"{prose(50_000, 0)} GRUMBLED, snarfoid!"
     unseen = [(doc_id, made_up_text(doc_id)) for doc_id in range(1000, 1200)]

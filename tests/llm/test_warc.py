@@ -67,7 +67,7 @@ def test_codings_and_odd_records(spark):
     zipped, long_text = gzip.compress(PAGE.encode()), "word " * 500_000
     chunks = b"5\r\n%b\r\n%x\r\n%b\r\n0\r\n\r\n" % (zipped[:5], len(zipped) - 5, zipped[5:])
     cases = {
-        "latin": (http(PAGE.encode("latin-1"), "Content-Type: text/html; charset=ISO-8859-1"), TEXT),
+        "latin": (http(PAGE.encode("latin-1"), "Content-Type: text/html; charset=latin1"), TEXT),
         "own charset": (http(f"<meta charset=cp1252>{PAGE}".encode("cp1252")), TEXT),
         "bad charset": (http(PAGE.encode(), "Content-Type: text/html; charset=hex"), TEXT),
         "coded": (http(chunks, "Transfer-Encoding: chunked", "Content-Encoding: gzip"), TEXT),
@@ -122,5 +122,6 @@ def test_damage_is_reported_and_reading_goes_on(spark, tmp_path):
     faults = [None, "stray_bytes", "no_length", None, "cut_off"]
     assert_same_rows(
         [(Path(row.file).name, row.fault) for row in rows],
-        [("a.warc", fault) for fault in faults] + [("b.warc.gz", None), ("b.warc.gz", "broken_gzip")],
+        [("a.warc", fault) for fault in faults]
+        + [("b.warc.gz", None), ("b.warc.gz", "broken_gzip")],
     )
