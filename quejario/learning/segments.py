@@ -1,4 +1,9 @@
-"""Segments of suppliers with a like mix of complaint reasons, by k-means."""
+"""Segments of suppliers with a like mix of complaint reasons, by k-means.
+
+Reasons include free text, so a centre can be too long for any one machine. MLlib therefore only
+finds a good start, on a random projection of the whole mixes. The exact steps that follow keep the
+centres in a table, and go on until nearly every supplier is at its nearest centre.
+"""
 
 from __future__ import annotations
 
@@ -8,14 +13,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from quejario.operators.grouping import total
 from quejario.operators.joins import lookup
-from quejario.operators.ordering import number_rows
 from quejario.storage.scratch import stage
 from quejario.suppliers.peers import MIN_COMPLAINTS, reason_mixes
 
-# k-means holds its centres in memory, so it sees this many reasons, the weightiest. The centres
-# and distances that are reported use all of them.
-CLUSTERED_REASONS = 2**15
+SETTLED_SHARE = 0.98
+
+# A projection onto this many axes changes squared distances by about a percent.
+_PROJECTED_AXES = 2**14
+_ROUNDING_DIGITS = 12
 
 
 def segment_suppliers(
@@ -24,53 +31,64 @@ def segment_suppliers(
     """Each sizeable supplier's `complaints`, `segment` and `distance` from the segment's mean mix.
 
     Segments are numbered from 1 and none is empty; there are fewer only for want of distinct mixes.
+    For `SETTLED_SHARE` of the suppliers or more, no other segment's centre is nearer.
     """
     mixes = reason_mixes(facts, min_complaints)
-    suppliers = stage(_as_vectors(mixes), "mix-vectors")
-    if suppliers.isEmpty():
-        clustered = suppliers.withColumn("segment", F.lit(0))
-    else:
-        k_means = KMeans(k=segments, seed=seed, maxIter=50, tol=1e-3, predictionCol="segment")
-        clustered = k_means.fit(suppliers).transform(suppliers)
-    assigned = stage(clustered.drop("features"), "segments")
-
-    # k-means can leave a segment empty. The mix farthest from its centre then founds a new one.
+    assigned = _starting_segments(mixes, segments, seed)
     while True:
         is_mixed = F.min("mix") != F.max("mix")
-        used = dict(assigned.groupBy("segment").agg(is_mixed).collect())
-        divisible = [segment for segment, mixed in used.items() if mixed]
-        measured = _with_distances(assigned, mixes)
-        if len(used) == segments or not divisible:
+        used = assigned.groupBy("segment").agg(F.count("*"), is_mixed).collect()
+        sizes = {segment: size for segment, size, _ in used}
+        divisible = [segment for segment, _, mixed in used if mixed]
+        measured = stage(_measure(assigned, mixes, sizes or {0: 1}), "segments")
+        if len(used) < segments and divisible:
+            # A segment has ended up empty. The mix farthest from its centre founds a new one.
+            candidates = measured.where(F.col("segment").isin(divisible))
+            outlier = candidates.agg(F.max_by("mix", "distance")).first()[0]
+            moved = F.when(F.col("mix") == outlier, max(sizes) + 1).otherwise(F.col("segment"))
+        elif measured.where("nearest = segment").count() < SETTLED_SHARE * sum(sizes.values()):
+            moved = F.col("nearest")
+        else:
             break
-        outlier = measured.where(F.col("segment").isin(divisible)).agg(F.max_by("mix", "distance"))
-        moved = F.when(F.col("mix") == outlier.first()[0], max(used) + 1)
-        assigned = assigned.withColumn("segment", F.coalesce(moved, "segment"))
+        assigned = measured.select("proveedor_id", "mix", moved.alias("segment"))
 
-    number = F.array_position(F.lit(sorted(used)).cast("array<int>"), F.col("segment")).cast("int")
+    number = F.array_position(F.lit(sorted(sizes)).cast("array<int>"), F.col("segment")).cast("int")
     return measured.select("proveedor_id", "complaints", number.alias("segment"), "distance")
 
 
-def _as_vectors(mixes: DataFrame) -> DataFrame:
-    """One row per supplier: its shares as `features`, and a hash `mix` that equal mixes share."""
-    weights = mixes.groupBy("motivo_id").agg(F.sum("share").alias("weight"))
-    weightiest = weights.orderBy(F.desc("weight"), "motivo_id").limit(CLUSTERED_REASONS)
-    axes = stage(number_rows(weightiest.drop("weight"), ["motivo_id"], "axis", after=-1), "axes")
-    entry = F.when(F.col("axis").isNotNull(), F.struct("axis", "share"))
-    return (
-        mixes.join(F.broadcast(axes), "motivo_id", "left")
-        .groupBy("proveedor_id", "complaints")
+def _starting_segments(mixes: DataFrame, segments: int, seed: int) -> DataFrame:
+    """One row per supplier: its first `segment`, and a hash `mix` that equal mixes share."""
+    code = F.xxhash64("motivo_id", F.lit(seed))
+    entries = F.sort_array(F.collect_list(F.struct("axis", "share")))
+    projected = (
+        mixes.groupBy("proveedor_id", F.pmod(code, _PROJECTED_AXES).alias("axis"))
         .agg(
+            F.round(F.sum(F.signum(code) * F.col("share")), _ROUNDING_DIGITS).alias("share"),
             F.bit_xor(F.xxhash64("motivo_id", "share")).alias("mix"),
-            _sparse_vector(F.sort_array(F.collect_list(entry)), axes.count()).alias("features"),
+        )
+        .groupBy("proveedor_id")
+        .agg(
+            F.bit_xor("mix").alias("mix"),
+            F.xxhash64(entries).alias("point"),
+            _sparse_vector(entries).alias("features"),
         )
     )
+    suppliers = stage(projected, "mix-vectors")
+    points = [point for (point,) in suppliers.select("point").distinct().take(segments + 1)]
+    if len(points) > segments > 1:
+        k_means = KMeans(k=segments, seed=seed, maxIter=50, tol=1e-4, predictionCol="segment")
+        clustered = k_means.fit(suppliers).transform(suppliers)
+    else:
+        listed = F.lit(sorted(points)[: segments - 1]).cast("array<bigint>")
+        clustered = suppliers.withColumn("segment", F.array_position(listed, F.col("point")))
+    return stage(clustered.select("proveedor_id", "mix", F.col("segment").cast("int")), "segments")
 
 
-def _sparse_vector(entries: Column, size: int) -> Column:
+def _sparse_vector(entries: Column) -> Column:
     """Spark has no function that builds a sparse vector, but it reads one from its JSON form."""
     vector = F.struct(
         F.lit(0).alias("type"),
-        F.lit(size).alias("size"),
+        F.lit(_PROJECTED_AXES).alias("size"),
         entries["axis"].alias("indices"),
         entries["share"].alias("values"),
     )
@@ -78,27 +96,30 @@ def _sparse_vector(entries: Column, size: int) -> Column:
     return F.from_json(text, StructType().add("vector", VectorUDT()))["vector"]
 
 
-def _with_distances(assigned: DataFrame, mixes: DataFrame) -> DataFrame:
-    """Add each supplier's Euclidean `distance` from its centre, touching only its own reasons.
-
-    The two tables that are broadcast hold one row per segment.
-    """
-    shares = lookup(mixes, assigned.drop("complaints"), ["proveedor_id"])
-    sizes = assigned.groupBy("segment").agg(F.count("*").alias("size"))
-    centres = stage(
-        shares.groupBy("segment", "motivo_id")
-        .agg(F.sum("share").alias("sum"))
-        .join(F.broadcast(sizes), "segment")
-        .select("segment", "motivo_id", (F.col("sum") / F.col("size")).alias("centre")),
-        "centres",
-    )
-    lengths = centres.groupBy("segment").agg(F.sum(F.pow("centre", 2)).alias("centre_squared"))
-    share = F.col("share")
-    squared = F.col("own_part") + F.col("centre_squared")
-    return (
-        lookup(shares, centres, ["segment", "motivo_id"])
-        .groupBy(*assigned.columns)
-        .agg(F.sum(share * (share - 2 * F.col("centre"))).alias("own_part"))
-        .join(F.broadcast(lengths), "segment")
-        .select(*assigned.columns, F.sqrt(F.greatest(squared, F.lit(0.0))).alias("distance"))
+def _measure(assigned: DataFrame, mixes: DataFrame, sizes: dict[int, int]) -> DataFrame:
+    """Add each supplier's Euclidean `distance` from its centre, and its `nearest` segment."""
+    share, segment = F.col("share"), F.col("segment")
+    shares = lookup(mixes, assigned, ["proveedor_id"])
+    means = [total(share, where=segment == number) / size for number, size in sizes.items()]
+    centres = stage(shares.groupBy("motivo_id").agg(F.array(*means).alias("centres")), "centres")
+    axes = [F.col("centres")[place] for place in range(len(sizes))]
+    lengths = centres.agg(*[total(mean * mean) for mean in axes]).first()
+
+    # A supplier's own reasons suffice, given the centre's squared length.
+    squares = [F.sum(share * (share - 2 * mean)) + length for mean, length in zip(axes, lengths)]
+    measured = (
+        lookup(shares, centres, ["motivo_id"], keys_from=mixes)
+        .groupBy(*assigned.columns, "complaints")
+        .agg(F.map_from_arrays(F.lit(list(sizes)), F.array(*squares)).alias("squares"))
     )
+    ranks = [
+        F.struct(
+            F.round(F.col("squares")[number], _ROUNDING_DIGITS).alias("square"),
+            (segment != number).alias("is_move"),
+            F.lit(number).alias("segment"),
+        )
+        for number in sizes
+    ]
+    distance = F.sqrt(F.greatest(F.element_at("squares", segment), F.lit(0.0)))
+    nearest = F.array_min(F.array(*ranks))["segment"]
+    return measured.withColumns({"distance": distance, "nearest": nearest}).drop("squares")

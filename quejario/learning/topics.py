@@ -1,9 +1,10 @@
 """Topics among the wordings of complaint reasons.
 
 Reasons are mostly a few stock phrases, which come qualified, misspelt, or embedded in free text.
-The commonest wordings that do not overlap each other become the topics, and serve as their labels.
-Every wording then joins the topic that it overlaps most. Overlap is counted in character 4-grams of
-the whole folded text, so a typing error costs a few grams rather than a word.
+Topics are found one by one, by counting the phrases of all wordings: the phrase in the most
+complaints that no topic covers yet founds the next. So a subject is found even if no two people
+word it alike. Every wording then joins the topic that it overlaps most. Overlap is counted in
+character 4-grams of the whole folded text, so a typing error costs a few grams rather than a word.
 """
 
 from __future__ import annotations
@@ -14,33 +15,40 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quejario.functions.text import fold
-from quejario.operators.grouping import commonest
+from quejario.operators.grouping import total
 from quejario.storage.scratch import stage
 
 REASON = "motivo_reclamacion"
 OTHER = "(other)"
 
-CANDIDATES = 500
 MIN_OVERLAP = 0.5
 _GRAM = 4
 
 # A shorter text counts as having this many grams, so that a stray word matches no topic fully.
 _MIN_GRAMS = 6
 
+# Two longer words with up to two short ones between them, or else a wording's only longer word.
+_PHRASE = r"(?= (\w{4,}+(?: \w{1,3}){0,2} \w{4,}+) )"
+_LONE_WORD = r" (\w{7,}+)(?= )"
+
+# A wording with this share of a phrase's complaints is its stock form, and names the topic.
+_STOCK_SHARE = 0.1
+
 
 @dataclass(frozen=True)
 class Topic:
     label: str
     grams: frozenset[str]
 
-    def overlap(self, other: Topic) -> float:
-        return len(self.grams & other.grams) / min(len(self.grams), len(other.grams))
+    @classmethod
+    def of(cls, label: str, text: str) -> Topic:
+        return cls(label, frozenset(text[at : at + _GRAM] for at in range(len(text) - _GRAM + 1)))
 
 
 def group_reasons(clean: DataFrame, max_topics: int = 20, min_share: float = 0.002) -> DataFrame:
     """One row per wording: its `topic_id`, `topic`, `overlap` with it and number of `complaints`.
 
-    A wording needs `min_share` of the complaints to found a topic. Topics are numbered from 1;
+    A phrase needs `min_share` of the complaints to found a topic. Topics are numbered from 1;
     topic 0 takes the wordings that fit none, null and '' among them.
     """
     counts = clean.groupBy(REASON).agg(F.count("*").alias("complaints"))
@@ -59,20 +67,27 @@ def group_reasons(clean: DataFrame, max_topics: int = 20, min_share: float = 0.0
 
 
 def _find_topics(wordings: DataFrame, max_topics: int, min_share: float) -> list[Topic]:
-    candidates = (
-        wordings.where(F.length("text") >= _GRAM + _MIN_GRAMS - 1)
-        .groupBy("text")
-        .agg(commonest(REASON, "complaints").alias("label"), F.sum("complaints").alias("uses"))
-        .where(F.col("uses") >= min_share * wordings.agg(F.sum("complaints")).scalar())
-        .orderBy(F.desc("uses"), "text")
-    )
+    least_uses = min_share * wordings.agg(total("complaints")).first()[0]
+    pairs, lone = (F.regexp_extract_all("text", F.lit(each)) for each in (_PHRASE, _LONE_WORD))
+    phrases = F.array_distinct(F.when(F.size(pairs) > 0, pairs).otherwise(lone))
+    uncovered = wordings.withColumn("phrases", phrases)
     topics: list[Topic] = []
-    for text, label, _ in candidates.take(CANDIDATES):
-        grams = frozenset(text[start : start + _GRAM] for start in range(len(text) - _GRAM + 1))
-        candidate = Topic(label, grams)
-        if all(candidate.overlap(topic) < MIN_OVERLAP for topic in topics):
-            topics.append(candidate)
-    return topics[:max_topics]
+    while len(topics) < max_topics:
+        uncovered = stage(uncovered, "uncovered-wordings")
+        uses = uncovered.select(F.explode("phrases").alias("phrase"), "complaints")
+        counted = uses.groupBy("phrase").agg(F.sum("complaints").alias("uses"))
+        best = counted.orderBy(F.desc("uses"), "phrase").first()
+        if best is None or best.uses < least_uses:
+            break
+        has_phrase = F.array_contains("phrases", best.phrase)
+        is_stock = has_phrase & (F.col("complaints") > max(1, _STOCK_SHARE * best.uses))
+        stock = uncovered.where(is_stock).orderBy(F.desc("complaints"), REASON).first()
+        if stock:
+            topics.append(Topic.of(stock[REASON], stock.text))
+        else:
+            topics.append(Topic.of(best.phrase.capitalize(), f" {best.phrase} "))
+        uncovered = uncovered.where(_overlap(topics[-1]) < MIN_OVERLAP)
+    return topics
 
 
 def _overlap(topic: Topic) -> Column:

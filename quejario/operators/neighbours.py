@@ -1,35 +1,31 @@
 """Approximate nearest neighbours of sparse, non-negative vectors by cosine, with checked recall.
 
 Each pass sorts the vectors by their heaviest features, under weights that are jittered anew, cuts
-the order into blocks of equal size and searches each block with one matrix product. The cost of a
-pass is linear, and no heap of equal vectors can make a block large. Passes go on until a random
-panel, whose true neighbours are found by a full scan, shows that enough have been found.
+the order into blocks of equal size and searches each block with one matrix product over the whole
+vectors. The cost of a pass is linear, and no heap of equal vectors can make a block large. Passes
+go on until a random panel, whose true neighbours are found by a full scan, shows that enough have
+been found.
 """
 
 from __future__ import annotations
 
-import logging
 import math
 from collections.abc import Callable
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quejario.operators.grouping import top_per_group, total
 from quejario.operators.joins import lookup
-from quejario.operators.ordering import number_rows
-from quejario.storage.parquet import write_table
-from quejario.storage.scratch import scratch_folder, stage
-
-log = logging.getLogger(__name__)
+from quejario.operators.ordering import Sequences
+from quejario.storage.scratch import stage
 
 PANEL_SIZE = 512
-MAX_PASSES = 64
+BLOCK_ENTRIES = 1 << 21
 
-# The search sees this many of a vector's heaviest features; the similarities returned use all.
-SEARCH_FEATURES = 2048
 _SORT_FEATURES = 12
 _PAIRS = "id bigint, peer_id bigint, similarity double"
 
@@ -40,44 +36,62 @@ def nearest_neighbours(
     recall: float = 0.96,
     tolerance: float = 0.01,
     block_size: int = 1024,
+    patience: int = 16,
 ) -> DataFrame:
     """Each vector's `k` closest others, as (id, place, peer_id, similarity).
 
     `entries` has one row of (id, feature, weight) per non-zero weight, and is read several times.
-    The share `recall` of the peers is within `tolerance` of the true k-th closest, or better.
+    The share `recall` of the peers is within `tolerance` of the true k-th closest, or better. If
+    `patience` passes in a row bring it no nearer to that, the search raises.
     """
-    vectors = write_table(_pack(entries), scratch_folder(entries.sparkSession, "vectors"))
-    blocks = math.ceil(vectors.row_count / max(block_size, 2 * (k + 1)))
-    match = _matcher(k)
+    # A vector takes room in a block by its entries, but every block has more than k vectors.
+    room = F.greatest(F.size("feature") / BLOCK_ENTRIES, F.lit(1 / block_size))
+    room = F.least(room, F.lit(1 / (2 * k + 4)))
+    vectors = stage(_pack(entries).withColumn("room", room), "vectors")
+    count, all_room = vectors.agg(F.count("*"), total("room")).first()
+    blocks, match = math.ceil(all_room), _matcher(k)
 
     def search(seed: int) -> DataFrame:
-        keyed = vectors.rows.withColumns(
+        keyed = vectors.withColumns(
             {"heaviest": _heaviest_features(seed), "shuffled": F.xxhash64("id", F.lit(seed))}
         )
-        placed = number_rows(keyed, ["heaviest", "shuffled", "id"], "place")
-        block = F.floor((F.col("place") - 1) * (blocks / max(vectors.row_count, 1)))
-        grouped = placed.select(block.alias("block"), *vectors.rows.columns).groupBy("block")
+        placed = _in_blocks(keyed, ["heaviest", "shuffled", "id"], all_room / max(blocks, 1))
+        grouped = placed.select("block", *vectors.columns).groupBy("block")
         return grouped.applyInArrow(lambda members: match(members, members), _PAIRS)
 
-    pairs = search(0)
+    pairs = _closest(search(0), k)
     if blocks > 1:
-        bars = _panel_bars(vectors.rows, vectors.row_count, k, match)
-        for seed in range(1, MAX_PASSES):
-            pairs = stage(_closest(pairs.union(search(seed)), k), "neighbours")
+        bars, shares = _panel_bars(vectors, count, k, match), [0.0]
+        while shares[-1] < recall:
+            if len(shares) > patience and shares[-1] <= shares[-1 - patience]:
+                raise RuntimeError(f"recall stalls at {shares[-1]:.3f}; raise block_size")
+            pairs = stage(_closest(pairs.drop("place").union(search(len(shares))), k), "neighbours")
             is_good = F.col("similarity") >= F.col("bar") - tolerance
-            found = pairs.join(bars, "id").agg(F.avg(is_good.cast("double"))).first()[0]
-            if found >= recall:
-                break
-        else:
-            log.warning("recall is only %.3f after %d passes; raise block_size", found, MAX_PASSES)
-    return _rescore(pairs, entries)
+            shares.append(pairs.join(bars, "id").agg(F.avg(is_good.cast("double"))).first()[0])
+    similarity = F.least("similarity", F.lit(1.0)).alias("similarity")
+    return pairs.select("id", "place", "peer_id", similarity)
 
 
 def _pack(entries: DataFrame) -> DataFrame:
-    heaviest = top_per_group(entries, ["id"], [F.desc("weight"), "feature"], SEARCH_FEATURES)
-    entry = F.struct("feature", F.col("weight").cast("double").alias("weight"))
-    packed = heaviest.groupBy("id").agg(F.sort_array(F.collect_list(entry)).alias("entries"))
-    return packed.select("id", "entries.feature", "entries.weight")
+    """One row per vector, scaled to length 1.
+
+    A feature that no other vector has adds to no product, so it counts in the length alone.
+    """
+    holders = entries.groupBy("feature").agg(F.count("*").alias("holders"))
+    weight = F.col("weight").cast("double")
+    entry = F.when(F.col("holders") > 1, F.struct("feature", weight.alias("weight")))
+    packed = (
+        lookup(entries, holders, ["feature"])
+        .groupBy("id")
+        .agg(F.collect_list(entry).alias("entries"), F.sqrt(F.sum(weight * weight)).alias("norm"))
+    )
+    unit = F.transform("entries.weight", lambda each: each / F.col("norm"))
+    return packed.select("id", "entries.feature", unit.alias("weight"))
+
+
+def _in_blocks(vectors: DataFrame, order_by: list[str], block_room: float) -> DataFrame:
+    filled = Sequences.of(vectors, order_by).scan(totals={"filled": F.col("room")}).rows
+    return filled.withColumn("block", F.floor((F.col("filled") - F.col("room") / 2) / block_room))
 
 
 def _heaviest_features(seed: int) -> Column:
@@ -101,8 +115,7 @@ def _matcher(k: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
     def unit_entries(vectors):
         features, weights = vectors["feature"].combine_chunks(), vectors["weight"].combine_chunks()
         row = np.repeat(np.arange(len(vectors)), features.value_lengths())
-        feature, weight = features.flatten().to_numpy(), weights.flatten().to_numpy()
-        return row, feature, weight / np.sqrt(np.bincount(row, weight * weight))[row]
+        return row, features.flatten().to_numpy(), weights.flatten().to_numpy()
 
     def dense(entries, height, features):
         row, feature, weight = entries
@@ -130,34 +143,25 @@ def _matcher(k: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
 
 def _closest(pairs: DataFrame, k: int) -> DataFrame:
     distinct = pairs.repartition("id").dropDuplicates(["id", "peer_id"])
-    return top_per_group(distinct, ["id"], [F.desc("similarity"), "peer_id"], k).drop("place")
+    return top_per_group(distinct, ["id"], [F.desc("similarity"), "peer_id"], k)
 
 
 def _panel_bars(vectors: DataFrame, count: int, k: int, match: Callable) -> DataFrame:
-    """For at most PANEL_SIZE random vectors, the similarity `bar` of the true k-th closest."""
-    panel = vectors.sample(min(1.0, PANEL_SIZE / count), seed=0).limit(PANEL_SIZE).toArrow()
+    """For about PANEL_SIZE random vectors, the similarity `bar` of the true k-th closest.
 
-    def scan(batches):
-        for batch in batches:
-            yield from match(panel, pa.table(batch)).to_batches()
+    The panel is sent to the executors one block at a time, however long its vectors are.
+    """
+    sample = vectors.sample(min(1.0, PANEL_SIZE / count), seed=0)
+    panel = stage(_in_blocks(sample, ["id"], block_room=1.0), "panel")
 
-    best = top_per_group(vectors.mapInArrow(scan, _PAIRS), ["id"], [F.desc("similarity")], k)
-    return stage(best.groupBy("id").agg(F.min("similarity").alias("bar")), "panel")
+    def bars_of(block: int) -> DataFrame:
+        queries = panel.where(F.col("block") == block).toArrow()
 
+        def scan(batches):
+            for batch in batches:
+                yield from match(queries, pa.table(batch)).to_batches()
 
-def _rescore(pairs: DataFrame, entries: DataFrame) -> DataFrame:
-    """Rank the chosen pairs by their exact cosine, computed feature by feature."""
-    norms = entries.groupBy("id").agg(F.sqrt(F.sum(F.pow("weight", 2))).alias("norm"))
-    own = lookup(entries, norms, ["id"]).select(
-        "id", "feature", (F.col("weight") / F.col("norm")).alias("unit")
-    )
-    other = own.withColumnsRenamed({"id": "peer_id", "unit": "peer_unit"})
-    terms = lookup(own, pairs.drop("similarity"), ["id"], "inner", keys_from=entries)
-    cosine = F.least(total(F.col("unit") * F.col("peer_unit")), F.lit(1.0))
-    closest_first = Window.partitionBy("id").orderBy(F.desc("similarity"), "peer_id")
-    return (
-        terms.join(other, ["peer_id", "feature"], "left")
-        .groupBy("id", "peer_id")
-        .agg(cosine.alias("similarity"))
-        .select("id", F.row_number().over(closest_first).alias("place"), "peer_id", "similarity")
-    )
+        best = top_per_group(vectors.mapInArrow(scan, _PAIRS), ["id"], [F.desc("similarity")], k)
+        return stage(best.groupBy("id").agg(F.min("similarity").alias("bar")), "bars")
+
+    return reduce(DataFrame.union, map(bars_of, panel.agg(F.collect_set("block")).first()[0]))

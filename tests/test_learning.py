@@ -14,6 +14,7 @@ from quejario.learning.adjusted_rates import adjusted_rates
 from quejario.operators.star import Star
 from quejario.registry import QUERIES
 from quejario.sources.tables import read_star
+from quejario.suppliers.peers import closest_peers
 from tests.builders import frame
 from tests.comparing import assert_same_rows, sql_rows, tuples
 
@@ -171,9 +172,9 @@ def test_segments_are_tight_and_distances_exact(spark, data_dir):
     assert np.sum(own**2) <= 0.8 * np.sum((mixes - mixes.mean(axis=0)) ** 2)
 
 
-@pytest.mark.parametrize("clustered_reasons", [1, 100])
-def test_each_of_few_distinct_mixes_gets_a_segment(spark, monkeypatch, clustered_reasons):
-    monkeypatch.setattr(segments, "CLUSTERED_REASONS", clustered_reasons)
+@pytest.mark.parametrize("projected_axes", [1, 100])
+def test_each_of_few_distinct_mixes_gets_a_segment(spark, monkeypatch, projected_axes):
+    monkeypatch.setattr(segments, "_PROJECTED_AXES", projected_axes)
     reasons = {1: [7] * 20, 2: [7] * 45, 3: [8, 8, 9] * 7, 4: [8, 8, 9] * 21, 5: [9] * 20, 6: [5]}
     rows = [(supplier, reason) for supplier, own in reasons.items() for reason in own]
     facts = frame(spark, "proveedor_id bigint, motivo_id bigint", rows)
@@ -183,6 +184,31 @@ def test_each_of_few_distinct_mixes_gets_a_segment(spark, monkeypatch, clustered
     assert all(row[3] < 1e-7 for row in found)
 
 
+def test_a_single_mix_is_one_segment(spark):
+    facts = frame(spark, "proveedor_id bigint, motivo_id bigint", [(1, 1), (1, 2)] * 10)
+    assert_same_rows(segments.segment_suppliers(facts), [(1, 20, 1, 0.0)])
+
+
+def facts_of_groups(spark, groups: int):
+    """24 suppliers, each with 2,048 reasons of its own twice and its group's 4,000 reasons once."""
+    supplier, place = F.col("id") % 24, F.floor(F.col("id") / 24)
+    own, shared = -1 - 2048 * supplier - place % 2048, 10_000 * (supplier % groups) + place
+    reason = F.when(place < 4096, own).otherwise(shared)
+    return spark.range(24 * 8096).select(supplier.alias("proveedor_id"), reason.alias("motivo_id"))
+
+
+def test_segments_see_the_lightest_of_over_eighty_thousand_reasons(spark):
+    found = segments.segment_suppliers(facts_of_groups(spark, 8))
+    assert found.selectExpr("proveedor_id % 8", "segment").distinct().count() <= 10
+
+
+def test_peers_see_the_lightest_reasons_of_wide_profiles(spark):
+    found = tuples(closest_peers(facts_of_groups(spark, 4)))
+    assert len(found) == 120
+    for own, _, peer, similarity in found:
+        assert own % 4 == peer % 4 and similarity == pytest.approx(4000 / (4 * 2048 + 4000))
+
+
 def test_peers_are_the_closest_by_true_cosine(spark, data_dir):
     ids, counts = reason_counts(data_dir)
     unit = counts / np.linalg.norm(counts, axis=1, keepdims=True)
@@ -209,6 +235,14 @@ def test_variants_and_free_text_join_the_topic_of_their_stock_phrase(spark):
     assert found == expected | {topic: topic for topic in wordings if topic != topics.OTHER}
 
 
+def test_a_subject_that_nobody_words_alike_becomes_a_topic(spark):
+    stories = [f"Folio{n}: el paquete extraviado del pedido{n}" for n in range(600)]
+    rows = [(reason,) for reason in [*stories, *["Cobro indebido"] * 900]]
+    grouped = topics.group_reasons(frame(spark, "motivo_reclamacion string", rows))
+    sizes = grouped.groupBy("topic").sum("complaints")
+    assert_same_rows(sizes, [("Cobro indebido", 900), ("Paquete extraviado", 600)])
+
+
 def test_a_few_topics_cover_nearly_all_complaints(spark, sample_dir):
     grouped = QUERIES["reason_topics"](spark, sample_dir)
     assert_same_rows(
