@@ -8,9 +8,10 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quejario import model
 from quejario.model import Dimension
 from quejario.operators.joins import lookup, null_safe_join
 from quejario.operators.ordering import Sequences, number_rows
@@ -19,8 +20,23 @@ from quejario.operators.sizing import is_small, reusable
 
 def build_dimension(rows: DataFrame, dimension: Dimension, order_by: str = "pos") -> DataFrame:
     """The distinct members in `rows`, numbered 1..N in order of first appearance."""
-    sightings = _first_sightings(rows, dimension, order_by)
-    return number_rows(sightings, ["first_seen"], dimension.id).select(*dimension.columns)
+    return number_members(_first_sightings(rows, dimension, order_by), dimension)
+
+
+def number_members(sightings: DataFrame, dimension: Dimension) -> DataFrame:
+    """Number distinct members 1..N in the order in which they were `first_seen`."""
+    members = sightings.select(*dimension.attributes, "first_seen")
+    return number_rows(members, ["first_seen"], dimension.id).select(*dimension.columns)
+
+
+def members_of_all(rows: DataFrame, *aggregates: Column) -> DataFrame:
+    """The distinct members of all four dimensions from one scan, each with its `table_name`."""
+    table_name = F.coalesce(
+        *[F.when(F.grouping(each.attributes[0]) == 0, each.name) for each in model.DIMENSIONS]
+    )
+    sets = [list(dimension.attributes) for dimension in model.DIMENSIONS]
+    grouped = rows.groupingSets(sets, *model.ATTRIBUTES)
+    return grouped.agg(table_name.alias("table_name"), *aggregates)
 
 
 def match_members(

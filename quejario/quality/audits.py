@@ -13,6 +13,7 @@ from quejario.functions.dates import iso_date
 from quejario.functions.numbers import row_hash
 from quejario.functions.text import is_missing, strip
 from quejario.model import Dimension
+from quejario.operators.dimensions import members_of_all
 from quejario.operators.grouping import total
 from quejario.operators.star import Star
 
@@ -37,15 +38,13 @@ def cleaning_counts(extract: DataFrame, source: str) -> DataFrame:
 
 def expected_row_counts(clean: DataFrame) -> DataFrame:
     """The number of rows that each of the five tables gets from `clean`, without building them."""
-    tables = {model.FACT: clean} | {
-        dimension.name: clean.select(*dimension.attributes).distinct()
-        for dimension in model.DIMENSIONS
-    }
-    counts = [
-        rows.agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count"))
-        for name, rows in tables.items()
-    ]
-    return reduce(DataFrame.union, counts)
+    table = F.col("table_name")
+    # Every row has exactly one supplier, so the suppliers' rows add up to the facts.
+    counts = members_of_all(clean, F.count("*").alias("rows")).agg(
+        total("rows", where=table == model.SUPPLIER.name).alias(model.FACT),
+        *[F.count_if(table == each.name).alias(each.name) for each in model.DIMENSIONS],
+    )
+    return counts.unpivot([], counts.columns, "table_name", "row_count")
 
 
 def reconcile(clean: DataFrame, star: Star) -> DataFrame:

@@ -18,13 +18,12 @@ from quejario.operators.sizing import reusable
 def one_row_per_case(clean: DataFrame) -> DataFrame:
     """Each case's last row, with its number of `records` and of differing `versions` among them."""
     rows = clean.select(case_no().alias("case_no"), "pos", *model.COLUMNS)
-    versions = last_per_group(
-        rows, ["case_no", *model.CONTENT_COLUMNS], ["pos"], copies=F.count("*")
-    )
-    cases = last_per_group(
-        versions, ["case_no"], ["pos"], records=F.sum("copies"), versions=F.count("*")
-    )
-    return cases.select(*rows.columns, "records", "versions")
+    cases = last_per_group(rows, ["case_no"], ["pos"], records=F.count("*"))
+    # Versions are told apart by a digest, so that whole rows are shuffled only once.
+    content = F.to_json(F.array(*[F.col(name).cast("string") for name in model.CONTENT_COLUMNS]))
+    digest = F.unhex(F.sha2(content, 256))
+    versions = rows.groupBy("case_no").agg(F.count_distinct(digest).alias("versions"))
+    return cases.join(versions, "case_no")
 
 
 def recover_dates(extract: DataFrame) -> DataFrame:
