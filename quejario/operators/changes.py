@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quejario.functions.complaints import case_no
+from quejario.functions.dates import ISO_FORMAT
 from quejario.operators.cleaning import clean_rows
 from quejario.operators.grouping import last_per_group
 
@@ -17,9 +18,9 @@ from quejario.operators.grouping import last_per_group
 CHANGE_ORDER = ("changed_at", "update_id")
 
 
-def clean_deliveries(feed: DataFrame) -> DataFrame:
+def clean_deliveries(feed: DataFrame, date_format: str = ISO_FORMAT) -> DataFrame:
     """The feed's clean rows with their `case_no`, for work that repeats cannot disturb."""
-    return clean_rows(feed).withColumn("case_no", case_no())
+    return clean_rows(feed, date_format).withColumn("case_no", case_no())
 
 
 def drop_repeats(feed: DataFrame) -> DataFrame:
@@ -39,9 +40,9 @@ def drop_repeats(feed: DataFrame) -> DataFrame:
     return feed.dropDuplicates(["update_id"])
 
 
-def distinct_changes(feed: DataFrame) -> DataFrame:
+def distinct_changes(feed: DataFrame, date_format: str = ISO_FORMAT) -> DataFrame:
     """One clean row per update, with its `case_no`."""
-    return drop_repeats(clean_deliveries(feed))
+    return drop_repeats(clean_deliveries(feed, date_format))
 
 
 def latest_changes(changes: DataFrame) -> DataFrame:

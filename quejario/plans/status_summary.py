@@ -45,7 +45,7 @@ class StatusSummary:
             self._write(0, self.star.tally(self.star.facts, GROUP, count_before=F.count("*")))
         step = self.versions.next_id()
         latest = latest_changes(clean_deliveries(feed).select("case_no", *CHANGE_ORDER, *GROUP))
-        counted = self.counted.read(step) if self.counted.exists(step) else latest.limit(0)
+        counted = self.counted.read(before=step - 1) if step > 1 else latest.limit(0)
 
         with scratch_scope(self.spark):
             fresh = stage(newer_than_applied(latest, counted), "fresh-changes")
@@ -55,7 +55,7 @@ class StatusSummary:
             first_changed = fresh.where(~was_counted).select("case_no")
             facts = self.star.facts.withColumn("case_no", case_no())
             replaced_facts = lookup(facts, first_changed, ["case_no"], "left_semi")
-            self.counted.write(fresh.drop("applied"), step)
+            self.counted.write(fresh.drop("applied"), step - 1)
             self._write(
                 step,
                 self.read().select(*GROUP, F.col("count_after").alias("count_before")),

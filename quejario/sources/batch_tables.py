@@ -1,8 +1,8 @@
 """Parquet tables that grow by numbered batches, for jobs that may repeat their last step.
 
-Each batch has a folder of its own, `batch=<number>`. Writing a batch again replaces that folder,
-so a repeated step doubles nothing, and a step costs only what it changes. A batch counts once its
-write has been committed.
+Each batch has a folder of its own. Writing a batch again replaces that folder, so a repeated step
+doubles nothing, and a step costs only what it changes. A batch counts once its write has been
+committed. A job that says which batch it is at finds its folders without listing any.
 """
 
 from __future__ import annotations
@@ -36,14 +36,10 @@ class BatchTable:
         writer.parquet(folder, "overwrite")
         return self.spark.read.schema(rows.schema).parquet(folder)
 
-    def batch_ids(self, before: int | None = None) -> list[int]:
-        """The committed batches, or those of them that precede batch `before`.
-
-        Batches are written one after another, so only the newest ones can be incomplete.
-        """
-        folders = files.subfolders(self.spark, self.path)
-        numbers = (int(name.removeprefix(f"{_BATCH}=")) for name in folders)
-        ids = sorted(number for number in numbers if before is None or number < before)
+    def batch_ids(self) -> list[int]:
+        """The committed batches. They are written in turn, so only the newest can be incomplete."""
+        folders = [name for name in files.entries(self.spark, self.path) if name.startswith(_BATCH)]
+        ids = sorted(int(name.removeprefix(f"{_BATCH}=")) for name in folders)
         while ids and not files.exists(self.spark, f"{self._folder(ids[-1])}/_SUCCESS"):
             ids.pop()
         return ids
@@ -51,69 +47,80 @@ class BatchTable:
     def next_id(self) -> int:
         return max(self.batch_ids(), default=-1) + 1
 
-    def read(self, before: int | None = None) -> DataFrame:
+    def read(self) -> DataFrame:
         """The rows of all batches."""
-        return self.read_batches(self.batch_ids(before)).drop(_BATCH)
+        return self._read(self.batch_ids())
 
     def read_last(self, before: int | None = None) -> DataFrame:
         """The rows of the newest batch, for a table of which each batch is a whole version."""
-        return self.read_batches(self.batch_ids(before)[-1:]).drop(_BATCH)
+        return self._read(self.batch_ids()[-1:] if before is None else [before - 1])
 
-    def read_batches(self, batch_ids: Sequence[int]) -> DataFrame:
-        """The rows of the given batches, with their `batch` number."""
+    def _read(self, batch_ids: Sequence[int]) -> DataFrame:
         if not batch_ids:
             raise FileNotFoundError(f"no batch has been written to {self.path}")
-        return self.spark.read.option("basePath", self.path).parquet(*map(self._folder, batch_ids))
+        return self.spark.read.parquet(*map(self._folder, batch_ids))
 
     def _folder(self, batch_id: int) -> str:
         return f"{self.path}/{_BATCH}={batch_id}"
 
 
 class CompactedTable:
-    """A table to which batches are appended, and which its own job reads again for every batch.
+    """A table of batches numbered from 0 without gaps, which stays a few folders however many come.
 
-    A snapshot of the whole table after every `snapshot_every` batches bounds the folders that a
-    read has to open. Folders older than the two newest snapshots are not read again, and can be
-    left to the storage's retention rules.
+    Whenever a tier has `fan_in` folders, they are merged into one of the next tier. A row is thus
+    copied once per tier, and never because of the age of the table. The folders of a tier are used
+    in rotation, so superseded ones do not pile up, yet last long enough for a running reader.
     """
 
-    snapshot_every = 64
+    fan_in = 16
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.batches = BatchTable(spark, f"{path}/batches")
-        self.snapshots = BatchTable(spark, f"{path}/snapshots")
+        self.spark = spark
+        self.path = path
 
     def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Write one batch and return it as read back."""
-        written = self.batches.write(rows, batch_id)
-        snapshot, since = self._parts(before=batch_id)
-        if len(since) + 1 >= self.snapshot_every:
-            self.snapshots.write(self._combine(snapshot, [*since, batch_id]), batch_id)
-        return written
+        numbered = rows.withColumn(_BATCH, F.lit(batch_id).cast("long"))
+        numbered.write.parquet(self._folder(0, batch_id), "overwrite")
+        reader = self.spark.read.schema(numbered.schema)
+        tier, count = 0, batch_id + 1
+        while count % self.fan_in == 0:
+            full = [self._folder(tier, place) for place in range(count - self.fan_in, count)]
+            tier, count = tier + 1, count // self.fan_in
+            merged = self._merge(reader.parquet(*full))
+            merged.write.parquet(self._folder(tier, count - 1), "overwrite")
+        # Two notes take turns, so that one is whole if the job dies while writing the other.
+        files.write_note(self.spark, f"{self.path}/_batches-{batch_id % 2}", str(batch_id + 1))
+        return reader.parquet(self._folder(0, batch_id)).drop(_BATCH)
 
-    def exists(self, before: int | None = None) -> bool:
-        return any(self._parts(before))
+    def next_id(self) -> int:
+        notes = (files.read_note(self.spark, f"{self.path}/_batches-{turn}") for turn in (0, 1))
+        return max(int(note or 0) for note in notes)
+
+    def exists(self) -> bool:
+        return self.next_id() > 0
 
     def read(self, before: int | None = None) -> DataFrame:
-        """The table as it stands, or stood before a batch."""
-        return self._combine(*self._parts(before))
+        """The table as it stands, or stood before the batch that is being written."""
+        return self.spark.read.parquet(*self.folders(before)).drop(_BATCH)
 
-    def _combine(self, snapshot: list[int], since: list[int]) -> DataFrame:
-        return self._stack(snapshot, since).drop(_BATCH)
+    def folders(self, before: int | None = None) -> list[str]:
+        """The folders that hold the table: in each tier, those that are not merged yet."""
+        count = self.next_id() if before is None else before
+        if not count:
+            raise FileNotFoundError(f"no batch has been written to {self.path}")
+        folders, tier = [], 0
+        while count:
+            unmerged = range(count - count % self.fan_in, count)
+            folders += [self._folder(tier, place) for place in unmerged]
+            tier, count = tier + 1, count // self.fan_in
+        return folders
 
-    def _stack(self, snapshot: list[int], since: list[int]) -> DataFrame:
-        if not snapshot:
-            return self.batches.read_batches(since)
-        rows = self.snapshots.read_batches(snapshot)
-        if not since:
-            return rows
-        return rows.unionByName(self.batches.read_batches(since), allowMissingColumns=True)
+    def _folder(self, tier: int, place: int) -> str:
+        return f"{self.path}/tier{tier}-{place % (2 * self.fan_in)}"
 
-    def _parts(self, before: int | None) -> tuple[list[int], list[int]]:
-        """The newest snapshot, if there is one, and the batches since."""
-        snapshot = self.snapshots.batch_ids(before)[-1:]
-        batches = self.batches.batch_ids(before)
-        return snapshot, [number for number in batches if not snapshot or number > snapshot[0]]
+    def _merge(self, rows: DataFrame) -> DataFrame:
+        return rows
 
 
 class KeyedTable(CompactedTable):
@@ -125,17 +132,16 @@ class KeyedTable(CompactedTable):
 
     def read(self, before: int | None = None, only: DataFrame | None = None) -> DataFrame:
         """The table as it stands, or stood before a batch; `only` narrows it to some keys first."""
-        return self._combine(*self._parts(before), only)
-
-    def _combine(
-        self, snapshot: list[int], since: list[int], only: DataFrame | None = None
-    ) -> DataFrame:
-        versions = self._stack(snapshot, since)
+        folders = self.folders(before)
+        versions = self.spark.read.parquet(*folders)
         if only is not None:
             wanted = only.select(*self.keys).distinct()
             versions = null_safe_join(versions, wanted, self.keys, "left_semi")
-        if len(snapshot) + len(since) > 1:
-            versions = last_per_group(versions, self.keys, [_BATCH]).select(*versions.columns)
+        if len(folders) > 1:
+            versions = self._merge(versions)
         if WITHDRAWN in versions.columns:
             versions = versions.where(~F.col(WITHDRAWN).eqNullSafe(True))
         return versions.drop(_BATCH, WITHDRAWN)
+
+    def _merge(self, rows: DataFrame) -> DataFrame:
+        return last_per_group(rows, self.keys, [_BATCH]).select(*rows.columns)

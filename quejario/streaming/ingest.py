@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quejario import model
+from quejario.functions.dates import ISO_FORMAT
 from quejario.model import Dimension
 from quejario.operators import csv_files
 from quejario.operators.changes import drop_repeats
@@ -26,8 +27,8 @@ from quejario.streaming.job import StreamingJob
 class CsvArrivals(StreamingJob):
     """Validates, lands and cleans each arriving CSV file, and keeps a ledger of the verdicts."""
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
-        super().__init__(spark, root)
+    def __init__(self, spark: SparkSession, root: str, date_format: str = ISO_FORMAT) -> None:
+        super().__init__(spark, root, date_format)
         self.landing = BatchTable(spark, f"{root}/landing")
         self.clean = BatchTable(spark, f"{root}/clean")
         self.ledger = BatchTable(spark, f"{root}/ledger")
@@ -36,13 +37,14 @@ class CsvArrivals(StreamingJob):
         return stream.dropDuplicates(["file_id"])
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        records = delivery_records(stage(batch, "deliveries", self.spark))
+        records = stage(csv_files.parse(delivery_records(batch)), "csv-records", self.spark)
         ledger = stage(csv_files.file_ledger(records), "ledger")
         accepted = csv_files.bind_by_name(csv_files.of_accepted_files(records, ledger))
         landed = self.landing.write(accepted, batch_id)
 
         ledger = csv_files.refuse_bad_years(ledger)
-        self.clean.write(clean_rows(csv_files.of_accepted_files(landed, ledger)), batch_id)
+        loaded = csv_files.of_accepted_files(landed, ledger)
+        self.clean.write(clean_rows(loaded, self.date_format), batch_id)
 
         is_loaded = csv_files.has_verdict(csv_files.LANDED)
         incomplete = F.col("rows_read") - F.col("complete_rows")
@@ -61,8 +63,8 @@ class CsvArrivals(StreamingJob):
 class CleanAppend(StreamingJob):
     """Appends each change to the clean table, or to the quarantine with its reasons."""
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
-        super().__init__(spark, root)
+    def __init__(self, spark: SparkSession, root: str, date_format: str = ISO_FORMAT) -> None:
+        super().__init__(spark, root, date_format)
         self.clean = BatchTable(spark, f"{root}/clean")
         self.quarantine = BatchTable(spark, f"{root}/quarantine")
 
@@ -71,7 +73,7 @@ class CleanAppend(StreamingJob):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         updates = stage(batch, "updates", self.spark)
-        self.clean.write(clean_rows(updates), batch_id)
+        self.clean.write(clean_rows(updates, self.date_format), batch_id)
         self.quarantine.write(rejected_records(updates), batch_id)
 
     def result(self) -> DataFrame:
@@ -81,13 +83,14 @@ class CleanAppend(StreamingJob):
 class StarLoad(StreamingJob):
     """Appends each change as a fact, adding members to the dimensions on first sight.
 
-    The dimensions start as copies of those of the `published` star, and no id ever changes.
+    The dimensions start as copies of those of the `published` star, and no id ever changes. The
+    copy is a dimension's batch 0, so its batch numbers are one ahead of the stream's.
     """
 
-    _COPY_BATCH = -1
-
-    def __init__(self, spark: SparkSession, root: str, published: Star) -> None:
-        super().__init__(spark, root)
+    def __init__(
+        self, spark: SparkSession, root: str, published: Star, date_format: str = ISO_FORMAT
+    ) -> None:
+        super().__init__(spark, root, date_format)
         self.facts = BatchTable(spark, f"{root}/{model.FACT}")
         self.dimensions = {
             each.name: CompactedTable(spark, f"{root}/{each.name}") for each in model.DIMENSIONS
@@ -100,12 +103,13 @@ class StarLoad(StreamingJob):
         return super().start(stream, every)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return drop_repeats(clean_rows(stream).select("update_id", *model.COLUMNS))
+        changes = clean_rows(stream, self.date_format)
+        return drop_repeats(changes.select("update_id", *model.COLUMNS))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         changes = stage(batch, "changes", self.spark)
         members = run_concurrently(
-            self.spark, lambda each: self._extend(each, changes, batch_id), model.DIMENSIONS
+            self.spark, lambda each: self._extend(each, changes, batch_id + 1), model.DIMENSIONS
         )
         facts = resolve_ids(changes, members).select("update_id", *model.FACT_COLUMNS)
         self.facts.write(facts, batch_id)
@@ -125,7 +129,7 @@ class StarLoad(StreamingJob):
         """Return the highest ids of the published star, noted when its dimensions were copied."""
 
         def copy(dimension: Dimension) -> None:
-            self.dimensions[dimension.name].write(published.members(dimension), self._COPY_BATCH)
+            self.dimensions[dimension.name].write(published.members(dimension), batch_id=0)
 
         note_path = f"{self.root}/_taken_ids.json"
         note = files.read_note(self.spark, note_path)

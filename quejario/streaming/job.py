@@ -12,6 +12,8 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from quejario.functions.dates import ISO_FORMAT
+from quejario.operators.date_layouts import DETECT
 from quejario.session import settings
 from quejario.storage import files
 from quejario.storage.scratch import scratch_scope
@@ -48,9 +50,12 @@ class StreamingJob(ABC):
 
     output_mode = "append"
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    def __init__(self, spark: SparkSession, root: str, date_format: str = ISO_FORMAT) -> None:
+        if date_format == DETECT:
+            raise ValueError("a stream needs its date format named; its batches could disagree")
         self.spark = spark
         self.root = root
+        self.date_format = date_format
 
     @abstractmethod
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -87,6 +92,10 @@ class StreamingJob(ABC):
         self.start(stream).awaitTermination()
         return self
 
+    def register(self, name: str) -> None:
+        """Make the current rows of the main table a view, for SQL. Its folders are only a log."""
+        self.result().createOrReplaceTempView(name)
+
     def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
         with scratch_scope(self.spark):
             self.write_batch(batch, batch_id)

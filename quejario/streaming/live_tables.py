@@ -2,20 +2,22 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quejario import model
-from quejario.cases.timing import as_milestones, open_spans
+from quejario.cases.timing import as_milestones
 from quejario.functions.complaints import is_unresolved
-from quejario.operators.changes import CHANGE_ORDER, clean_deliveries, drop_repeats, latest_changes
+from quejario.functions.dates import ISO_FORMAT
+from quejario.operators.changes import CHANGE_ORDER, clean_deliveries, drop_repeats
 from quejario.operators.grouping import last_per_group
-from quejario.operators.joins import lookup
 from quejario.reports.business import ranking
-from quejario.sources.batch_tables import WITHDRAWN, BatchTable, CompactedTable, KeyedTable
+from quejario.sources.batch_tables import WITHDRAWN, BatchTable, KeyedTable
+from quejario.storage import files
 from quejario.storage.scratch import stage
+from quejario.streaming import case_state
 from quejario.streaming.job import StreamingJob
 
 
@@ -24,12 +26,12 @@ class CurrentCases(StreamingJob):
 
     output_mode = "update"
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
-        super().__init__(spark, root)
+    def __init__(self, spark: SparkSession, root: str, date_format: str = ISO_FORMAT) -> None:
+        super().__init__(spark, root, date_format)
         self.cases = KeyedTable(spark, f"{root}/cases", ["case_no"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        changes = clean_deliveries(stream).drop("received_at")
+        changes = clean_deliveries(stream, self.date_format).drop("received_at")
         cases = last_per_group(
             changes, ["case_no"], CHANGE_ORDER, first_changed_at=F.min("changed_at")
         )
@@ -48,31 +50,26 @@ class TopUnresolved(StreamingJob):
     """Publishes the `k` lines of business with the most cases that are unresolved right now.
 
     The counts are never made afresh: a changed case takes back what it counted for before, and adds
-    what it counts for now. For that, the unresolved cases are kept in a table.
+    what it counts for now. That is kept in Spark's state, so a batch reads only the last counts.
     """
 
     output_mode = "update"
 
-    def __init__(self, spark: SparkSession, root: str, k: int = 10) -> None:
-        super().__init__(spark, root)
+    def __init__(
+        self, spark: SparkSession, root: str, k: int = 10, date_format: str = ISO_FORMAT
+    ) -> None:
+        super().__init__(spark, root, date_format)
         self.k = k
-        self.cases = KeyedTable(spark, f"{root}/unresolved_cases", ["case_no"])
         self.counts = BatchTable(spark, f"{root}/counts")
         self.rankings = BatchTable(spark, f"{root}/ranking")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        changes = clean_deliveries(stream)
-        return latest_changes(changes.select("case_no", *CHANGE_ORDER, "giro", "estado_procesal"))
+        return case_state.unresolved_moves(clean_deliveries(stream))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        def counted_as(cases: DataFrame, weight: int) -> DataFrame:
-            return cases.where(is_unresolved()).select("giro", F.lit(weight).alias("total_quejas"))
-
-        changed = self.cases.write(batch.withColumn(WITHDRAWN, ~is_unresolved()), batch_id)
-        moves = counted_as(changed, 1)
-        if self.cases.exists(before=batch_id):
-            as_they_were = self.cases.read(before=batch_id, only=changed)
-            moves = moves.union(counted_as(as_they_were, -1)).union(self.counts.read_last(batch_id))
+        moves = batch.withColumnRenamed("move", "total_quejas")
+        if batch_id:
+            moves = moves.union(self.counts.read_last(before=batch_id))
         sums = moves.groupBy("giro").agg(F.sum("total_quejas").alias("total_quejas"))
         counts = self.counts.write(sums.where(F.col("total_quejas") > 0), batch_id)
         self.rankings.write(ranking(counts, "giro", self.k), batch_id)
@@ -87,9 +84,13 @@ class DailyActivity(StreamingJob):
     output_mode = "update"
 
     def __init__(
-        self, spark: SparkSession, root: str, on_time_within: timedelta = timedelta(hours=72)
+        self,
+        spark: SparkSession,
+        root: str,
+        on_time_within: timedelta = timedelta(hours=72),
+        date_format: str = ISO_FORMAT,
     ) -> None:
-        super().__init__(spark, root)
+        super().__init__(spark, root, date_format)
         self.on_time_within = on_time_within
         self.counts = KeyedTable(spark, f"{root}/counts", ["day", "estado"])
 
@@ -123,56 +124,77 @@ class OverdueCases(StreamingJob):
     """Keeps an alert for each received case that was not closed within the `allowed` time.
 
     The clock is the latest `changed_at` of the whole feed. A batch assesses the cases that it opens
-    or closes, and those whose deadline the clock has just passed, so a silent case is alerted too.
-    All openings and closings are kept, because a late opening can make an earlier closing count.
+    or closes, whose earlier changes are in Spark's state. Cases that may yet fall due are filed
+    under their due day, and a batch reads only the days that the clock has just reached, so a
+    silent case is alerted too.
     """
 
+    output_mode = "update"
+
     def __init__(
-        self, spark: SparkSession, root: str, allowed: timedelta = timedelta(days=30)
+        self,
+        spark: SparkSession,
+        root: str,
+        allowed: timedelta = timedelta(days=30),
+        date_format: str = ISO_FORMAT,
     ) -> None:
-        super().__init__(spark, root)
+        super().__init__(spark, root, date_format)
         self.allowed = allowed
-        self.milestones = CompactedTable(spark, f"{root}/milestones")
+        self.deadlines = f"{root}/deadlines"
         self.clock = BatchTable(spark, f"{root}/clock")
         self.alerts = KeyedTable(spark, f"{root}/alerts", ["case_no"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        changes = as_milestones(clean_deliveries(stream))
-        return changes.select("case_no", "changed_at", "opens", "closes")
+        return case_state.span_changes(as_milestones(clean_deliveries(stream)))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        changes = stage(batch, "changes", self.spark)
-        arrived = self.milestones.write(changes.where(F.col("opens") | F.col("closes")), batch_id)
-        times = changes.select("changed_at")
-        is_first = not self.clock.batch_ids(before=batch_id)
-        if not is_first:
-            times = times.union(self.clock.read_last(before=batch_id))
-        clock = self.clock.write(times.agg(F.max("changed_at").alias("now")), batch_id)
-
-        milestones = arrived if is_first else self._affected(arrived, clock, batch_id)
-        self.alerts.write(self._assess(milestones, clock), batch_id)
+        spans = stage(batch, "spans", self.spark)
+        since, now = self._advance_clock(spans, batch_id)
+        due_at, closed_at = F.col("opened_at") + self.allowed, F.col("closed_at")
+        is_unmet = due_at.isNotNull() & (closed_at.isNull() | (closed_at > due_at))
+        unmet = spans.where(is_unmet).select(
+            "case_no", "opened_at", due_at.alias("due_at"), closed_at, WITHDRAWN
+        )
+        # A withdrawn span goes where it was put under the earlier clock.
+        is_alert = F.col("due_at") < F.when(F.col(WITHDRAWN), _time(since)).otherwise(_time(now))
+        self._file_deadlines(unmet.where(~is_alert), batch_id)
+        alerts = unmet.where(is_alert)
+        if batch_id and (days := self._deadline_folders(since, now)):
+            is_reached = (F.col("due_at") >= _time(since)) & (F.col("due_at") < _time(now))
+            reached = self.spark.read.parquet(*days).where(is_reached)
+            fell_due = _newest(reached, "batch").where(~F.col(WITHDRAWN))
+            alerts = alerts.unionByName(fell_due.drop("batch"))
+        self.alerts.write(_newest(alerts), batch_id)
 
     def result(self) -> DataFrame:
         return self.alerts.read()
 
-    def _affected(self, arrived: DataFrame, clock: DataFrame, batch_id: int) -> DataFrame:
-        """All milestones of the cases that have a new one or have just fallen due."""
-        milestones = self.milestones.read(before=batch_id + 1)
-        earlier = self.clock.read_last(before=batch_id)
-        since, until = (each.select(F.col("now") - self.allowed) for each in (earlier, clock))
-        fell_due = milestones.where(
-            F.col("opens") & F.col("changed_at").between(since.scalar(), until.scalar())
-        )
-        cases = stage(arrived.union(fell_due).select("case_no").distinct(), "cases")
-        return stage(lookup(milestones, cases, ["case_no"], "left_semi"), "milestones")
+    def _advance_clock(self, spans: DataFrame, batch_id: int) -> tuple[datetime, datetime]:
+        """Store the clock, and return what it showed before the batch and shows after it."""
+        times, since = spans.select("changed_at"), None
+        if batch_id:
+            earlier = self.clock.read_last(before=batch_id)
+            times, since = times.union(earlier), earlier.first().now
+        now = self.clock.write(times.agg(F.max("changed_at").alias("now")), batch_id).first().now
+        return since or datetime.min, now or datetime.min
 
-    def _assess(self, milestones: DataFrame, clock: DataFrame) -> DataFrame:
-        due_at, closed_at = F.col("opened_at") + self.allowed, F.col("closed_at")
-        is_overdue = (due_at < clock.scalar()) & (closed_at.isNull() | (closed_at > due_at))
-        return open_spans(milestones).select(
-            "case_no",
-            "opened_at",
-            due_at.alias("due_at"),
-            closed_at,
-            (~is_overdue).alias(WITHDRAWN),
-        )
+    def _file_deadlines(self, pending: DataFrame, batch_id: int) -> None:
+        """A repeated batch appends the same rows again, which changes no case's newest."""
+        due_day = F.col("due_at").cast("date")
+        filed = pending.withColumns({"batch": F.lit(batch_id).cast("long"), "due_day": due_day})
+        filed.repartition("due_day").write.parquet(self.deadlines, "append", "due_day")
+
+    def _deadline_folders(self, since: datetime, now: datetime) -> list[str]:
+        first, last = (f"due_day={time.date()}" for time in (since, now))
+        names = files.entries(self.spark, self.deadlines)
+        return [f"{self.deadlines}/{name}" for name in names if first <= name <= last]
+
+
+def _time(value: datetime) -> Column:
+    return F.lit(value.isoformat()).cast("timestamp_ntz")
+
+
+def _newest(spans: DataFrame, *order_by: str) -> DataFrame:
+    """Each case's last row. A span comes after the one that was withdrawn for it."""
+    ranked = spans.withColumn("stands", ~F.col(WITHDRAWN))
+    return last_per_group(ranked, ["case_no"], [*order_by, "stands"]).drop("stands")

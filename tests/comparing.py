@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import math
+from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from quejario import duckdb_sql
 
@@ -61,6 +64,23 @@ def file_states(folder: Path | str) -> dict[Path, int]:
     return states
 
 
+@contextmanager
+def measured_work(spark: SparkSession) -> Iterator[Counter]:
+    """Once the block has ended: the `rows_read` from files and the `rows_shuffled` within it."""
+    context, work = spark.sparkContext._jsc.sc(), Counter()
+
+    def finished_jobs() -> int:
+        context.listenerBus().waitUntilEmpty()
+        return context.dagScheduler().numTotalJobs()
+
+    first = finished_jobs()
+    yield work
+    jobs = map(spark.sparkContext.statusTracker().getJobInfo, range(first, finished_jobs()))
+    for stage_id in {stage_id for job in jobs for stage_id in job.stageIds}:
+        stage = context.statusStore().lastStageAttempt(stage_id)
+        work.update(rows_read=stage.inputRecords(), rows_shuffled=stage.shuffleWriteRecords())
+
+
 def _sort_key(row: tuple) -> tuple[str, list[float]]:
     exact = [None if isinstance(value, float) else value for value in row]
     return repr(exact), [value for value in row if isinstance(value, float)]

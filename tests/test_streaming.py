@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import pyarrow as pa
@@ -20,12 +20,12 @@ from quejario.streaming.job import read_stream
 from quejario.streaming.live_tables import CurrentCases, DailyActivity, OverdueCases, TopUnresolved
 from tests import plain_csv
 from tests.builders import change
-from tests.comparing import assert_matches_sql, assert_same_rows, sql_rows, tuples
+from tests.comparing import assert_matches_sql, assert_same_rows, measured_work, sql_rows, tuples
 
 
 @pytest.fixture(autouse=True)
-def few_partitions_and_frequent_snapshots(spark, monkeypatch):
-    monkeypatch.setattr(CompactedTable, "snapshot_every", 2)
+def few_partitions_and_frequent_merges(spark, monkeypatch):
+    monkeypatch.setattr(CompactedTable, "fan_in", 2)
     with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
         yield
 
@@ -145,3 +145,35 @@ def test_an_alert_comes_without_a_change_and_goes_with_a_late_closing(spark, tmp
     just_after = change(3, "other", "2023-01-31 00:00:01", "En Proceso")
     assert alerts_after(just_after) == [("A", datetime(2023, 1, 31))]
     assert alerts_after(change(4, "A", "2023-01-31", "Desistida")) == []
+    assert alerts_after(change(5, "A", "2022-12-01", "Recibida")) == [("A", datetime(2022, 12, 31))]
+
+
+def test_only_stored_alerts_are_withdrawn(spark, tmp_path, awkward_dir):
+    stream = read_stream(spark, f"{awkward_dir}/quejas_feed.parquet", model.FEED_SCHEMA)
+    job = OverdueCases(spark, str(tmp_path)).catch_up(stream)
+    job.register("alerts")
+    assert spark.read.parquet(*job.alerts.folders()).count() == spark.table("alerts").count()
+
+
+@pytest.mark.parametrize("job", [CurrentCases, TopUnresolved, OverdueCases])
+def test_a_batch_reads_no_more_as_the_history_grows(spark, tmp_path, monkeypatch, job):
+    monkeypatch.setattr(CompactedTable, "fan_in", 16)
+    rows_read = []
+    for batch in range(6):
+        when = str(datetime(2023, 1, 1) + batch * timedelta(days=40))
+        statuses = enumerate(["Recibida", "No Conciliada"] * 50, 100 * batch)
+        changes = [change(number, str(number), when, status) for number, status in statuses]
+        deliver(tmp_path / "inbox", pa.Table.from_pylist(changes))
+        stream = read_stream(spark, str(tmp_path / "inbox"), model.FEED_SCHEMA)
+        with measured_work(spark) as work:
+            job(spark, str(tmp_path / "out")).catch_up(stream)
+        rows_read.append(work["rows_read"])
+    assert len(set(rows_read[1:])) == 1
+
+
+def test_a_stream_reads_dates_in_the_format_that_it_is_given(spark, tmp_path):
+    changes = [change(1, "A", "2023-01-01", "Recibida", fecha_ingreso="2/3/2021")]
+    deliver(tmp_path / "inbox", pa.Table.from_pylist(changes))
+    stream = read_stream(spark, str(tmp_path / "inbox"), model.FEED_SCHEMA)
+    job = CurrentCases(spark, str(tmp_path / "out"), "d/M/yyyy").catch_up(stream)
+    assert job.result().first().fecha_ingreso == datetime(2021, 3, 2)
