@@ -1,6 +1,7 @@
 """Checking CSV files and binding their records to columns, each file by its own header.
 
-The input is always a table of records from `quejario.sources.csv_records`.
+Records from `quejario.sources.csv_records` are split into fields once, by `parse`. The other
+functions take its result, which callers stage if they need more than one of them.
 """
 
 from __future__ import annotations
@@ -26,6 +27,17 @@ LANDED = "landed"
 BAD_YEAR = "bad_year"
 
 
+def parse(records: DataFrame) -> DataFrame:
+    """Replace each record's text by its unquoted `fields`, and by whether it is `unreadable`."""
+    unreadable = F.col("unclosed") | ~F.is_valid_utf8("text")
+    columns = {"fields": csv.split_values(F.col("text")), "unreadable": unreadable}
+    return records.withColumns(columns).drop("text", "unclosed")
+
+
+def is_malformed(header_size: Column | int) -> Column:
+    return F.col("unreadable") | (F.array_size("fields") > header_size)
+
+
 def file_ledger(records: DataFrame) -> DataFrame:
     """One row per file, with its `verdict`, size, header and record counts.
 
@@ -33,20 +45,13 @@ def file_ledger(records: DataFrame) -> DataFrame:
     with more fields than the header or bytes that are not UTF-8; missing_columns; landed.
     """
     header, fields, is_data = F.col("header"), F.col("fields"), F.col("record_no") > 0
-    is_too_long = F.array_size(fields) > F.array_size(header)
-    is_broken = F.col("unclosed") | is_too_long | ~F.is_valid_utf8("text")
     examined = [*model.MANDATORY_COLUMNS, "anio_creacion"]
-    values = F.transform(
-        F.lit(examined), lambda name: csv.unquote(csv.field_named(name, header, fields))
-    )
     counted = (
-        records.withColumn("fields", csv.split_fields(F.col("text")))
-        .withColumn("values", values)
-        .withColumns({name: F.get("values", index) for index, name in enumerate(examined)})
+        records.withColumns({name: csv.field_named(name, header, fields) for name in examined})
         .withColumn("complete", is_data & is_complete())
         .groupBy("file_id", "file_name", "size_bytes", "header")
         .agg(
-            F.bool_or(is_broken).alias("broken"),
+            F.bool_or(is_malformed(F.array_size(header))).alias("broken"),
             F.count_if(is_data).alias("records"),
             F.count_if("complete").alias("complete_rows"),
             F.count_if(F.col("complete") & has_bad_year()).alias("bad_years"),
@@ -103,7 +108,7 @@ def bind_by_name(records: DataFrame) -> DataFrame:
     extra_names = F.array_except(header, F.lit(list(model.COLUMNS)))
     extra_values = F.transform(extra_names, lambda name: csv.field_named(name, header, fields))
     has_extras = F.array_size(header) > len(model.COLUMNS)
-    return _parsed_data(records).select(
+    return records.where(F.col("record_no") > 0).select(
         "file_id",
         "record_no",
         *[csv.field_named(name, header, fields).alias(name) for name in model.COLUMNS],
@@ -126,7 +131,7 @@ def bind_whole_header(records: DataFrame, header: Sequence[str]) -> DataFrame:
                 name = f"{name}_{index + 1}"
             taken.add(name.lower())
         columns.append(F.get("fields", index).alias(name))
-    return _parsed_data(records).select(F.col("record_no").alias("pos"), *columns)
+    return records.select(F.col("record_no").alias("pos"), *columns)
 
 
 def in_delivery_order(bound: DataFrame, ledger: DataFrame) -> DataFrame:
@@ -136,8 +141,3 @@ def in_delivery_order(bound: DataFrame, ledger: DataFrame) -> DataFrame:
     starts = ends.select("file_id", (F.col("end") - F.col("rows_read")).alias("start"))
     placed = lookup(bound, stage(starts, "file-starts"), ["file_id"], "inner")
     return placed.select((F.col("start") + F.col("record_no")).alias("pos"), *bound.columns)
-
-
-def _parsed_data(records: DataFrame) -> DataFrame:
-    data = records.where(F.col("record_no") > 0)
-    return data.withColumn("fields", csv.split_values(F.col("text")))

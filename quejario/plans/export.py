@@ -19,11 +19,12 @@ from quejario.storage.scratch import stage
 def export_flat(star: Star, path: str) -> WrittenTable:
     """Join the star back into one row per fact, and write it with a folder per filing year."""
     flat = star.describe(star.facts).select(*model.COLUMNS, filing_year().alias("filing_year"))
-    return write_table(flat, path, "filing_year")
+    return write_table(flat.hint("rebalance", "filing_year"), path, "filing_year")
 
 
 def measure_storage(records: DataFrame, path: str) -> DataFrame:
     """Write the clean rows of the acceptable CSV files to `path`; compare the sizes in one row."""
+    records = stage(csv_files.parse(records), "csv-records")
     ledger = stage(csv_files.refuse_bad_years(csv_files.file_ledger(records)), "ledger")
     accepted = csv_files.bind_by_name(csv_files.of_accepted_files(records, ledger))
     written = write_table(clean_rows(stage(accepted.select(*model.COLUMNS), "records")), path)

@@ -80,7 +80,7 @@ def header_layouts(records: DataFrame) -> DataFrame:
     header = F.col("header")
     extra_names = F.array_sort(F.array_except(header, F.lit(list(model.COLUMNS))))
     return (
-        csv_files.file_ledger(records)
+        csv_files.file_ledger(csv_files.parse(records))
         .where(csv_files.has_verdict(csv_files.LANDED, csv_files.MISSING_COLUMNS))
         .groupBy(header)
         .agg(

@@ -12,41 +12,32 @@ Both readers return one row per record, with these columns:
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from urllib.parse import unquote
 
+import numpy as np
 import pyarrow as pa
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quejario.functions import csv
 from quejario.operators.joins import lookup
-from quejario.storage.scratch import stage
+from quejario.storage.parquet import write_table
+from quejario.storage.scratch import scratch_folder, stage
 
 RECORD_COLUMNS = ("file_id", "file_name", "size_bytes", "header", "record_no", "text", "unclosed")
 
-LARGE_DELIVERY_BYTES = 4_000_000
-_RECORDS_PER_SLICE = 1024
+# A block's summary takes under 64 bytes, so this many can be broadcast: 500 TB in the usual blocks.
+_MAX_BROADCAST_BLOCKS = 4_000_000
 
 
-def delivery_records(deliveries: DataFrame, large_bytes: int = LARGE_DELIVERY_BYTES) -> DataFrame:
-    """The records of files that come as rows of (file_id, file_name, content).
-
-    An ordinary file stays in the task that read it. The records of a large one are dealt out over
-    the cluster before their fields are parsed.
-    """
-    sized = deliveries.withColumn("size_bytes", F.octet_length("content").cast("long"))
-    is_large = F.coalesce(F.col("size_bytes") > large_bytes, F.lit(False))
-    dealt_out = _explode_content(sized.where(is_large)).repartition(
-        "file_id", F.floor(F.col("record_no") / _RECORDS_PER_SLICE)
-    )
-    return _explode_content(sized.where(~is_large)).unionByName(dealt_out)
-
-
-def _explode_content(deliveries: DataFrame) -> DataFrame:
+def delivery_records(deliveries: DataFrame) -> DataFrame:
+    """The records of files that come as rows of (file_id, file_name, content), in one scan."""
     records = F.col("records")
     return (
-        deliveries.withColumn("records", csv.split_records(F.col("content")))
+        deliveries.withColumn("size_bytes", F.octet_length("content").cast("long"))
+        .withColumn("records", csv.split_records(F.col("content")))
         .withColumns(
             {"header": csv.split_values(F.get(records, 0)), "last_no": F.array_size(records) - 1}
         )
@@ -64,16 +55,27 @@ def _explode_content(deliveries: DataFrame) -> DataFrame:
 
 
 def stored_records(spark: SparkSession, source: str) -> DataFrame:
-    """The records of a CSV file, or of the files of a folder or glob, numbered in path order.
+    """The records of a CSV file, or of the files of a folder or glob, numbered in path order."""
+    headers, data = stored_headers_and_data(spark, source)
+    headers = stage(headers, "csv-headers")
+    about_file = headers.select("file_id", "file_name", "size_bytes", "header")
+    return headers.unionByName(lookup(data, about_file, ["file_id"]))
+
+
+def stored_headers_and_data(spark: SparkSession, source: str) -> tuple[DataFrame, DataFrame]:
+    """Each file's row 0, and all later rows without the columns that describe their file.
 
     A file of any size is read in parallel blocks of lines, although quoted fields may span lines
     and blocks. A block cannot know whether it begins inside quotes, so it numbers its records both
-    ways; one summary row per block then settles which way holds. Line breaks inside quotes come
-    back as LF. Raises FileNotFoundError if `source` names no file.
+    ways; one summary row per block then settles which way holds. Only these summaries and the lines
+    of records that span several are shuffled. Line breaks inside quotes come back as LF. Raises
+    FileNotFoundError if `source` names no file.
     """
     text, listing = _open(spark, source)
-    lines = stage(_read_both_ways(text, listing), "csv-lines")
-    blocks = stage(_settle_blocks(lines), "csv-blocks")
+    lines = stage(_read_both_ways(text), "csv-lines")
+    settled = write_table(_settle_blocks(lines, listing), scratch_folder(spark, "csv-blocks"))
+    fits = settled.row_count <= _MAX_BROADCAST_BLOCKS
+    blocks = F.broadcast(settled.rows) if fits else settled.rows
 
     may_be_header = (F.col("records_if_bare") <= 1) | (F.col("records_if_quoted") <= 1)
     first_records = _join_lines(lines.where(may_be_header), blocks).where(F.col("record_no") == 0)
@@ -82,18 +84,14 @@ def stored_records(spark: SparkSession, source: str) -> DataFrame:
         .load(source)
         .select(F.input_file_name().alias("path"), F.col("length").alias("size_bytes"))
     )
-    headers = stage(
+    headers = (
         listing.join(sizes, "path", "left")
         .join(first_records, "file_id", "left")
         .withColumn("header", csv.split_values(F.col("text")))
         .fillna({"size_bytes": 0, "record_no": 0, "unclosed": False})
-        .select(*RECORD_COLUMNS),
-        "csv-headers",
+        .select(*RECORD_COLUMNS)
     )
-
-    data = _join_lines(lines, blocks).where(F.col("record_no") > 0)
-    about_file = headers.select("file_id", "file_name", "size_bytes", "header")
-    return headers.unionByName(lookup(data, about_file, ["file_id"], keys_from=lines))
+    return headers, _join_lines(lines, blocks).where(F.col("record_no") > 0)
 
 
 def _open(spark: SparkSession, source: str) -> tuple[DataFrame, DataFrame]:
@@ -115,60 +113,55 @@ def _open(spark: SparkSession, source: str) -> tuple[DataFrame, DataFrame]:
     return text, spark.createDataFrame(pa.table(listing))
 
 
-def _read_both_ways(text: DataFrame, listing: DataFrame) -> DataFrame:
+def _read_both_ways(text: DataFrame) -> DataFrame:
     """Every line, with its quoting and record count if its block begins bare, and if quoted."""
     lines = text.select(
-        F.input_file_name().alias("path"),
+        F.xxhash64(F.input_file_name()).alias("file"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("line"),
-        F.spark_partition_id().alias("reader"),
         F.col("value").alias("text"),
         csv.opens_quote(F.col("value")).alias("opens"),
         csv.stays_quoted(F.col("value")).alias("stays"),
         csv.is_blank(F.col("value")).alias("blank"),
     )
-    in_block = Window.partitionBy("reader", "file_id", "block").orderBy("line")
-    so_far = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    readings = _line_tracker()(F.xxhash64("file", "block"), "opens", "stays", "blank")
+    return lines.withColumn("readings", readings).select(*lines.columns, "readings.*")
 
-    def records_begun(quoted: str) -> Column:
-        return F.count_if(~F.col(quoted) & ~F.col("blank")).over(so_far)
 
-    # Blocks are few and large. Dealt out in turn they load all tasks alike; hashed they would not.
-    tasks = int(text.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (
-        lookup(lines, listing.select("path", "file_id"), ["path"])
-        .drop("path")
-        .repartitionById(tasks, "reader")
-        .transform(_track_quotes, in_block)
-        .withColumns(
-            {
-                "records_if_bare": records_begun("quoted_if_bare"),
-                "records_if_quoted": records_begun("quoted_if_quoted"),
-            }
-        )
-    )
-
-
-def _track_quotes(pieces: DataFrame, sequence: WindowSpec) -> DataFrame:
-    """Tell whether each piece of text begins inside quotes, for either start of its sequence.
+def _line_tracker() -> Callable[..., Column]:
+    """A function that follows the quoting through the lines of a task, in the order they are read.
 
-    A piece ends quoted if it begins bare and `opens`, or begins quoted and `stays`. So it either
+    A line ends quoted if it begins bare and `opens`, or begins quoted and `stays`. So it either
     settles the state whatever came before, or flips it, or keeps it. The state at any point is
-    therefore the last settled one, flipped as often as has happened since.
+    therefore the last settled one, flipped as often as has happened since. A window could compute
+    that too, but would shuffle and sort every line. Only three flags per line leave the JVM.
     """
-    before = sequence.rowsBetween(Window.unboundedPreceding, -1)
-    opens, stays, flipped = F.col("opens"), F.col("stays"), F.col("flipped")
-    return (
-        pieces.withColumn("flipped", F.count_if(opens & ~stays).over(before) % 2 == 1)
-        .withColumn("settled", F.last(F.when(opens == stays, opens != flipped), True).over(before))
-        .withColumns(
-            {
-                "quoted_if_bare": F.coalesce("settled", F.lit(False)) != flipped,
-                "quoted_if_quoted": F.coalesce("settled", F.lit(True)) != flipped,
-            }
-        )
-        .drop("flipped", "settled")
-    )
+    names = ["quoted_if_bare", "records_if_bare", "quoted_if_quoted", "records_if_quoted"]
+
+    def follow(start, opens, stays, blank):
+        begins_quoted, earlier_records = start
+        opens, stays = np.append(begins_quoted, opens), np.append(begins_quoted, stays)
+        flipped = np.logical_xor.accumulate(opens & ~stays)
+        last_settled = np.maximum.accumulate(np.arange(len(opens)) * (opens == stays))
+        quoted = (opens != flipped)[last_settled] != flipped
+        records = earlier_records + np.cumsum(~quoted[:-1] & ~blank)
+        return [quoted[:-1], records], (quoted[-1], records[-1])
+
+    def track(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        current = None
+        for batch in batches:
+            blocks, *flags = (column.to_numpy(zero_copy_only=False) for column in batch)
+            parts = []
+            for rows in np.split(np.arange(len(blocks)), np.flatnonzero(np.diff(blocks)) + 1):
+                if blocks[rows[0]] != current:
+                    current, bare, quoted = blocks[rows[0]], (False, 0), (True, 0)
+                if_bare, bare = follow(bare, *(flag[rows] for flag in flags))
+                if_quoted, quoted = follow(quoted, *(flag[rows] for flag in flags))
+                parts.append(pa.StructArray.from_arrays(if_bare + if_quoted, names))
+            yield pa.concat_arrays(parts)
+
+    fields = ", ".join(f"{name} {kind}" for name, kind in zip(names, ["boolean", "bigint"] * 2))
+    return F.arrow_udf(track, fields).asNondeterministic()
 
 
 def _ends_quoted(begins_quoted: str) -> Column:
@@ -181,30 +174,36 @@ def _as_settled(figure: str) -> Column:
     return F.when(F.col("block_quoted"), if_quoted).otherwise(if_bare)
 
 
-def _settle_blocks(lines: DataFrame) -> DataFrame:
-    """For each block, whether it begins quoted and how many records of its file precede it."""
-    in_file = Window.partitionBy("file_id").orderBy("block")
+def _settle_blocks(lines: DataFrame, listing: DataFrame) -> DataFrame:
+    """For each block, whether it begins quoted and how many records of its file precede it.
+
+    A whole block settles, flips or keeps the quoting, just as a line does.
+    """
+    in_file = Window.partitionBy("file").orderBy("block")
     before = in_file.rowsBetween(Window.unboundedPreceding, -1)
     whole_file = in_file.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    opens, stays, flipped = F.col("opens"), F.col("stays"), F.col("flipped")
+    last_settled = F.last(F.when(opens == stays, opens != flipped), True).over(before)
     records = F.sum(_as_settled("records"))
     file_ends_quoted = F.last(_ends_quoted("block_quoted")).over(whole_file)
     return (
-        lines.groupBy("file_id", "block")
+        lines.groupBy("file", "block")
         .agg(
             F.max_by(_ends_quoted("quoted_if_bare"), "line").alias("opens"),
             F.max_by(_ends_quoted("quoted_if_quoted"), "line").alias("stays"),
             F.max("records_if_bare").alias("records_if_bare"),
             F.max("records_if_quoted").alias("records_if_quoted"),
         )
-        .transform(_track_quotes, in_file)
-        .withColumnRenamed("quoted_if_bare", "block_quoted")
+        .withColumn("flipped", F.count_if(opens & ~stays).over(before) % 2 == 1)
+        .withColumn("block_quoted", F.coalesce(last_settled, F.lit(False)) != flipped)
         .select(
-            "file_id",
+            "file",
             "block",
             "block_quoted",
             F.coalesce(records.over(before), F.lit(0)).alias("records_before"),
             F.when(file_ends_quoted, records.over(whole_file) - 1).alias("unclosed_no"),
         )
+        .join(listing.select(F.xxhash64("path").alias("file"), "file_id"), "file")
     )
 
 
@@ -215,7 +214,7 @@ def _join_lines(lines: DataFrame, blocks: DataFrame) -> DataFrame:
     """
     quoted, unclosed = _as_settled("quoted"), F.col("unclosed")
     placed = (
-        lines.join(blocks, ["file_id", "block"])
+        lines.join(blocks, ["file", "block"])
         .where(quoted | ~F.col("blank"))
         .withColumn("record_no", F.col("records_before") + _as_settled("records") - 1)
         .withColumn("unclosed", F.col("record_no").eqNullSafe(F.col("unclosed_no")))
