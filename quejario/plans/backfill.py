@@ -8,30 +8,39 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quejario import model
+from quejario.errors import InvalidExtractError
 from quejario.functions.complaints import case_no, is_unresolved
-from quejario.functions.dates import month_start
+from quejario.functions.dates import ISO_FORMAT, month_start
 from quejario.operators.cleaning import clean_rows
-from quejario.storage.parquet import replace_partitions, write_table
+from quejario.storage.parquet import finish_swap, replace_partitions, write_table
 
 MONTH = "month_start"
 
 
-def store_by_month(extract: DataFrame, path: str) -> int:
+def store_by_month(extract: DataFrame, path: str, date_format: str = ISO_FORMAT) -> int:
     """Write the clean rows with one folder per filing month, and one for undated rows."""
-    return write_table(_by_month(extract).hint("rebalance", MONTH), path, MONTH).row_count
+    rows = _by_month(extract, date_format).hint("rebalance", MONTH)
+    return write_table(rows, path, MONTH).row_count
 
 
-def backfill_months(extract: DataFrame, path: str, first: date, last: date) -> int:
+def backfill_months(
+    extract: DataFrame, path: str, first: date, last: date, date_format: str = ISO_FORMAT
+) -> int:
     """Replace the months from `first` through `last` by the clean rows of `extract` filed in them.
 
     A month in the range for which the extract has no rows ends empty. No other month is touched.
+    An extract of which no date can be read is refused, since that means a wrong `date_format`.
     """
     numbers = range(first.year * 12 + first.month - 1, last.year * 12 + last.month)
     if not numbers:
         raise ValueError(f"the range from {first} to {last} holds no month")
     months = [date(number // 12, number % 12 + 1, 1).isoformat() for number in numbers]
-    rows = _by_month(extract).where(F.col(MONTH).between(months[0], months[-1]))
-    return replace_partitions(rows.hint("rebalance", MONTH), path, MONTH, months)
+    rows = _by_month(extract, date_format)
+    if rows.dropna(subset=MONTH).isEmpty() and not rows.isEmpty():
+        raise InvalidExtractError(f"no filing date of the extract is written as {date_format}")
+    finish_swap(extract.sparkSession, path)
+    in_range = rows.where(F.col(MONTH).between(months[0], months[-1]))
+    return replace_partitions(in_range, path, MONTH, months)
 
 
 def month_totals(spark: SparkSession, path: str) -> DataFrame:
@@ -44,6 +53,6 @@ def month_totals(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def _by_month(extract: DataFrame) -> DataFrame:
+def _by_month(extract: DataFrame, date_format: str) -> DataFrame:
     month = month_start(F.col("fecha_ingreso"))
-    return clean_rows(extract).select(*model.COLUMNS, month.alias(MONTH))
+    return clean_rows(extract, date_format).select(*model.COLUMNS, month.alias(MONTH))

@@ -5,21 +5,17 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from quejario.errors import InvalidExtractError, MissingColumnsError
+from quejario.errors import InvalidExtractError
 from quejario.operators import csv_files
+from quejario.operators.cleaning import require_columns
 from quejario.operators.joins import lookup
-from quejario.sources.csv_records import delivery_records, stored_records
+from quejario.sources.csv_records import delivery_records, stored_headers_and_data
 from quejario.storage import files
-from quejario.storage.parquet import (
-    WrittenTable,
-    replace_partitions,
-    require_all_partitions,
-    write_table,
-)
-from quejario.storage.scratch import scratch_scope
+from quejario.storage.parquet import WrittenTable, finish_swap, replace_partitions, write_table
+from quejario.storage.scratch import scratch_scope, stage
 
 log = logging.getLogger(__name__)
 
@@ -44,16 +40,20 @@ def extract_file(spark: SparkSession, source: str, landing_dir: str) -> WrittenT
     """
     files.require_apart(spark, source, landing_dir)
     with scratch_scope(spark):
-        records = stored_records(spark, source)
-        entry, *others = csv_files.file_ledger(records).drop("complete_rows", "bad_years").take(2)
+        headers, data = map(csv_files.parse, stored_headers_and_data(spark, source))
+        file, *others = headers.take(2)
         if others:
             raise InvalidExtractError(f"{source} names several files, where one is expected")
-        log.info("source %s: %.2f MB", source, entry.size_mb)
-        if entry.verdict == csv_files.MISSING_COLUMNS:
-            raise MissingColumnsError(entry.missing_columns.split(","))
-        if entry.verdict != csv_files.LANDED:
-            raise InvalidExtractError(f"{source} is {entry.verdict}")
-        landed = write_table(csv_files.bind_whole_header(records, entry.header), landing_dir)
+        log.info("source %s: %.2f MB", source, file.size_bytes / 1e6)
+        if file.header is None:
+            raise InvalidExtractError(f"{source} is {csv_files.EMPTY}")
+
+        seen = Observation()
+        faults = F.count_if(csv_files.is_malformed(len(file.header))).alias("faults")
+        bound = stage(csv_files.bind_whole_header(data.observe(seen, faults), file.header), "csv")
+        if file.unreadable or seen.get["faults"]:
+            raise InvalidExtractError(f"{source} is {csv_files.MALFORMED}")
+        landed = write_table(require_columns(bound), landing_dir)
     log.info("landed %d records in %s", landed.row_count, landing_dir)
     return landed
 
@@ -75,7 +75,7 @@ def extract_deliveries(deliveries: DataFrame, landing_dir: str) -> Landing:
     the earlier copy with its `file_id`, and the copies of all other files stay.
     """
     spark, path = deliveries.sparkSession, f"{landing_dir}/shelves"
-    require_all_partitions(spark, path)
+    finish_swap(spark, path)
     with scratch_scope(spark):
         ledger, accepted = _assess(delivery_records(deliveries), landing_dir)
         landed_ids = ledger.where(csv_files.has_verdict(csv_files.LANDED)).select("file_id")
@@ -85,12 +85,13 @@ def extract_deliveries(deliveries: DataFrame, landing_dir: str) -> Landing:
         if files.exists(spark, path):
             on_shelves = reader.parquet(path).where(F.col("shelf").isin(shelves))
             rows = rows.unionByName(lookup(on_shelves, landed_ids, ["file_id"], "left_anti"))
-        replace_partitions(rows.hint("rebalance", "shelf"), path, "shelf", shelves)
+        replace_partitions(rows, path, "shelf", shelves)
     return Landing(ledger, reader.parquet(path).drop("shelf"))
 
 
 def _assess(records: DataFrame, landing_dir: str) -> tuple[DataFrame, DataFrame]:
     """Write the ledger; return it and the records of the accepted files."""
+    records = stage(csv_files.parse(records), "csv-records")
     ledger = write_table(csv_files.file_ledger(records), f"{landing_dir}/ledger")
     log.info("checked %d files; see %s/ledger", ledger.row_count, landing_dir)
     return ledger.rows, csv_files.bind_by_name(csv_files.of_accepted_files(records, ledger.rows))

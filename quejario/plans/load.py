@@ -5,18 +5,20 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from quejario import model
 from quejario.errors import MissingColumnsError
 from quejario.functions.dates import ISO_FORMAT
 from quejario.model import Dimension
 from quejario.operators.cleaning import clean_rows
-from quejario.operators.dimensions import build_dimension, resolve_ids
+from quejario.operators.dimensions import members_of_all, number_members, resolve_ids
+from quejario.operators.grouping import total
 from quejario.plans.transform import validate_extract
 from quejario.session import run_concurrently
 from quejario.sources.warehouse import LoadNote, Warehouse
-from quejario.storage.scratch import scratch_scope
+from quejario.storage.scratch import scratch_scope, stage
 
 log = logging.getLogger(__name__)
 
@@ -56,7 +58,8 @@ def publish_star(
         warehouse.save_note(note)
 
     def write_dimension(dimension: Dimension) -> int:
-        return warehouse.write(dimension.name, build_dimension(clean, dimension))
+        own = sightings.where(F.col("table_name") == dimension.name)
+        return warehouse.write_dimension(dimension.name, number_members(own, dimension))
 
     def record(table: str, row_count: int) -> None:
         note.row_counts[table] = row_count
@@ -64,10 +67,19 @@ def publish_star(
         progress(table, row_count)
 
     with scratch_scope(warehouse.spark):
+        sightings, row_count = _stage_sightings(clean)
         pending = [each for each in model.DIMENSIONS if each.name not in note.row_counts]
         for dimension, count in run_concurrently(warehouse.spark, write_dimension, pending).items():
             record(dimension.name, count)
         members = {dimension: warehouse.read(dimension.name) for dimension in model.DIMENSIONS}
         facts = resolve_ids(clean, members).select(*model.FACT_COLUMNS)
-        record(model.FACT, warehouse.write(model.FACT, facts))
+        record(model.FACT, warehouse.write_facts(facts, row_count))
     return note.row_counts
+
+
+def _stage_sightings(clean: DataFrame) -> tuple[DataFrame, int]:
+    """From one scan: where each member of any dimension is first seen, and the number of rows."""
+    seen = Observation()
+    members = members_of_all(clean, F.min("pos").alias("first_seen"), F.count("*").alias("rows"))
+    sightings = stage(members.observe(seen, total("rows").alias("rows")), "sightings")
+    return sightings, seen.get["rows"] // len(model.DIMENSIONS)

@@ -1,20 +1,20 @@
 """Merging the change feed into a published warehouse, instead of reloading everything.
 
-Dimensions only ever gain rows, and gain them before any fact points to them. The fact is rewritten
-only in the filing years that a change touches. The log of applied changes is written last, so a
-merge that stops halfway is finished by running it again, and one that finished writes nothing.
+Dimensions only ever gain rows, and gain them before any fact points to them. Of the fact, only the
+buckets of the changed cases are read and rewritten. The log of applied changes is written last, so
+a merge that stops at any point is finished by running it again, and a finished one writes nothing.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from quejario import model
-from quejario.functions.complaints import case_no, filing_year
+from quejario.functions.complaints import case_no
+from quejario.functions.dates import ISO_FORMAT
 from quejario.model import Dimension
 from quejario.operators.changes import (
     CHANGE_ORDER,
@@ -28,37 +28,45 @@ from quejario.operators.sizing import reusable
 from quejario.session import run_concurrently
 from quejario.sources.batch_tables import KeyedTable
 from quejario.sources.warehouse import FACT_PARTITION, Warehouse
-from quejario.storage.parquet import append_rows, replace_partitions
+from quejario.storage.parquet import append_rows, finish_swap, replace_partitions
 from quejario.storage.scratch import scratch_scope, stage
 
 log = logging.getLogger(__name__)
 
+_LOGGED = ("case_no", *CHANGE_ORDER, "received_at")
+
 
 def add_members(
-    changes: DataFrame, path: str, dimension: Dimension, highest_taken: int
+    changes: DataFrame,
+    path: str,
+    dimension: Dimension,
+    highest_taken: int,
+    order_by: str = "update_id",
 ) -> DataFrame:
     """Append the unseen members of `changes` to the dimension at `path`, in order of arrival.
 
     No stored id changes. Returns all members that the changes name, with their ids.
     """
     stored = changes.sparkSession.read.schema(dimension.schema).parquet(path)
-    matched = match_members(changes, stored, dimension, "update_id", highest_taken)
-    members = stage(matched, "members")
-    unseen = members.where("is_new").drop("is_new")
-    if not unseen.isEmpty():
+    seen = Observation()
+    matched = match_members(changes, stored, dimension, order_by, highest_taken)
+    members = stage(matched.observe(seen, F.count_if("is_new").alias("new")), "members")
+    if seen.get["new"]:
+        unseen = members.where("is_new").drop("is_new")
         log.info("%s: added %d members", dimension.name, append_rows(unseen, path))
     return members.drop("is_new")
 
 
-def merge_changes(feed: DataFrame, warehouse: Warehouse) -> None:
+def merge_changes(feed: DataFrame, warehouse: Warehouse, date_format: str = ISO_FORMAT) -> None:
     """Leave every changed case with exactly one fact, made from its latest change.
 
     A change that is older than the one which an earlier merge applied to its case is ignored.
     """
     applied = applied_changes(warehouse)
+    finish_swap(warehouse.spark, warehouse.path(model.FACT))
     highest = warehouse.star().highest_ids(model.DIMENSIONS)
     with scratch_scope(warehouse.spark):
-        changes = stage(distinct_changes(feed), "changes")
+        changes = stage(distinct_changes(feed, date_format), "changes")
         members = run_concurrently(
             warehouse.spark,
             lambda each: add_members(changes, warehouse.path(each.name), each, highest[each]),
@@ -68,9 +76,9 @@ def merge_changes(feed: DataFrame, warehouse: Warehouse) -> None:
         if applied.exists():
             latest = newer_than_applied(latest, applied.read(only=changes))
         new_facts = resolve_ids(reusable(latest, "latest-changes"), members).select(
-            "case_no", *CHANGE_ORDER, *model.FACT_COLUMNS, filing_year().alias(FACT_PARTITION)
+            *_LOGGED, *model.FACT_COLUMNS, warehouse.case_bucket()
         )
-        _replace_cases(stage(new_facts, "new-facts"), warehouse, applied)
+        _replace_cases(new_facts, warehouse, applied)
 
 
 def applied_changes(warehouse: Warehouse) -> KeyedTable:
@@ -81,38 +89,39 @@ def applied_changes(warehouse: Warehouse) -> KeyedTable:
     return KeyedTable(warehouse.spark, warehouse.path(f"_merges/{note.load_id}"), ["case_no"])
 
 
-def facts_with_actions(warehouse: Warehouse) -> DataFrame:
-    """The whole fact, with `action` saying whether a merge inserted, updated or kept each row."""
+def facts_with_changes(warehouse: Warehouse) -> DataFrame:
+    """The whole fact, with `action` saying whether a merge inserted, updated or kept each row.
+
+    A merged row also has the `update_id` and `received_at` of the change that it was made from.
+    """
     facts, applied = warehouse.star().facts, applied_changes(warehouse)
-    if not applied.exists():
-        return facts.withColumn("action", F.lit("kept"))
-    actions = applied.read().select("case_no", "action")
-    marked = lookup(facts.withColumn("case_no", case_no()), actions, ["case_no"])
+    types = {"action": "string", "update_id": "bigint", "received_at": "timestamp_ntz"}
+    if applied.exists():
+        changes = applied.read().select("case_no", *types)
+        marked = lookup(facts.withColumn("case_no", case_no()), changes, ["case_no"])
+    else:
+        marked = facts.withColumns({name: F.lit(None).cast(kind) for name, kind in types.items()})
     return marked.drop("case_no").fillna({"action": "kept"})
 
 
 def _replace_cases(new_facts: DataFrame, warehouse: Warehouse, applied: KeyedTable) -> None:
-    """Rewrite the filing years that lose or gain a fact, then log what became of each case."""
-    stored = warehouse.read(model.FACT).withColumn("case_no", case_no())
-    cases = new_facts.select("case_no")
-    replaced = lookup(stored.select("case_no", FACT_PARTITION), cases, ["case_no"], "left_semi")
-    replaced = stage(replaced.distinct(), "replaced-cases")
-    touched = replaced.select(FACT_PARTITION).union(new_facts.select(FACT_PARTITION)).distinct()
-    # Filing years have four digits, which bounds this list.
-    years = [year for (year,) in touched.collect()]
-    if not years:
+    """Rewrite the buckets of the changed cases, then log what became of each case."""
+    seen = Observation()
+    touched = F.collect_set(FACT_PARTITION).alias("buckets")
+    new_facts = stage(new_facts.observe(seen, touched), "new-facts")
+    if not (buckets := seen.get["buckets"]):
         return
 
-    kept = lookup(_in_years(stored, years), cases, ["case_no"], "left_anti")
-    merged = kept.unionByName(new_facts.drop(*CHANGE_ORDER)).drop("case_no")
-    row_count = replace_partitions(merged, warehouse.path(model.FACT), FACT_PARTITION, years)
-    log.info("%s: rewrote %d rows in %d filing years", model.FACT, row_count, len(years))
-
-    updated = replaced.select("case_no", F.lit("updated").alias("action")).distinct()
-    actions = new_facts.select("case_no", *CHANGE_ORDER).join(updated, "case_no", "left")
-    applied.write(actions.fillna({"action": "inserted"}), applied.batches.next_id())
-
-
-def _in_years(facts: DataFrame, years: Sequence[int | None]) -> DataFrame:
-    year = F.col(FACT_PARTITION)
-    return facts.where(year.isin(*years) | (year.isNull() & F.lit(None in years)))
+    cases = new_facts.select("case_no")
+    stored = warehouse.read(model.FACT).where(F.col(FACT_PARTITION).isin(buckets))
+    stored = stored.withColumn("case_no", case_no())
+    replaced = lookup(stored.select("case_no"), cases, ["case_no"], "left_semi").distinct()
+    updated = stage(replaced.withColumn("action", F.lit("updated")), "replaced-cases")
+
+    merged = lookup(stored, cases, ["case_no"], "left_anti").union(new_facts.select(stored.columns))
+    path = warehouse.path(model.FACT)
+    row_count = replace_partitions(merged.drop("case_no"), path, FACT_PARTITION, buckets)
+    log.info("%s: rewrote %d rows in %d buckets", model.FACT, row_count, len(buckets))
+
+    actions = new_facts.select(*_LOGGED).join(updated, "case_no", "left")
+    applied.write(actions.fillna({"action": "inserted"}), applied.next_id())

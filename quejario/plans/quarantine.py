@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from quejario import model
+from quejario.functions.dates import ISO_FORMAT
 from quejario.operators.changes import drop_repeats
 from quejario.operators.cleaning import clean_rows, rejected_records
 from quejario.session import run_concurrently
@@ -24,10 +25,10 @@ class Sorted:
     quarantine: WrittenTable
 
 
-def quarantine_feed(feed: DataFrame, root: str) -> Sorted:
+def quarantine_feed(feed: DataFrame, root: str, date_format: str = ISO_FORMAT) -> Sorted:
     """Write each update once: cleaned to `root/clean`, or as it came to `root/quarantine`."""
     outputs = {
-        "clean": clean_rows(feed),
+        "clean": clean_rows(feed, date_format),
         "quarantine": rejected_records(feed).select("update_id", "reasons", *model.COLUMNS),
     }
     written = run_concurrently(

@@ -12,7 +12,7 @@ from quejario import model
 from quejario.functions.text import quoted_name
 from quejario.operators.star import Star
 from quejario.session import run_concurrently
-from quejario.sources.warehouse import Warehouse
+from quejario.sources.warehouse import FACT_PARTITION, Warehouse
 from quejario.storage import files
 
 
@@ -21,7 +21,8 @@ def register_tables(spark: SparkSession, root: str, database: str | None = None)
 
     Schemas and partitions are read from the folders, and older entries are replaced, so run this
     again after a load. The names become views of this session. Given a `database`, they also become
-    external tables in it, which every session that shares the catalog can query.
+    external tables in it, which every session that shares the catalog can query. Only the external
+    fact shows the bucket of each row, as a tenth column.
     """
     warehouse = Warehouse(spark, root)
     warehouse.require_finished()
@@ -30,7 +31,7 @@ def register_tables(spark: SparkSession, root: str, database: str | None = None)
         raise FileNotFoundError(f"no table folder in {root}")
     tables = run_concurrently(spark, lambda name: _discover(spark, warehouse.path(name)), names)
     for name, table in tables.items():
-        table.createOrReplaceTempView(quoted_name(name))
+        table.drop(FACT_PARTITION).createOrReplaceTempView(quoted_name(name))
         if database:
             _register_external(table, database, name, files.qualified(spark, warehouse.path(name)))
     return names

@@ -6,21 +6,27 @@ import json
 import uuid
 from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quejario import model
 from quejario.errors import UnfinishedLoadError
-from quejario.functions.complaints import filing_year
+from quejario.functions.complaints import case_no
+from quejario.operators.sizing import rows_per_task
 from quejario.operators.star import Star
 from quejario.session import run_concurrently
 from quejario.storage import files
-from quejario.storage.parquet import require_all_partitions, write_table
+from quejario.storage.parquet import require_no_swap, write_table
 
-# The fact is kept in one subfolder per filing year, so that queries can skip years and a merge
-# rewrites only those that it touches.
-FACT_PARTITION = "filing_year"
+# The fact is kept in subfolders by the hash of the case number. A load makes as many as keep them
+# small, so a merge reads and rewrites a bounded share of the fact for each case that it changes.
+FACT_PARTITION = "case_bucket"
+MIN_BUCKETS = 16
+MAX_BUCKETS = 2**16
+_TASKS_PER_BUCKET = 4
 
 _LOAD_NOTE = "_load.json"
+_BUCKETS_NOTE = "_case_buckets"
 
 
 @dataclass
@@ -56,12 +62,22 @@ class Warehouse:
             schema += f", {FACT_PARTITION} int"
         return self.spark.read.schema(schema).parquet(self.path(name))
 
-    def write(self, name: str, rows: DataFrame) -> int:
-        """Replace one table and return its row count."""
-        if name != model.FACT:
-            return write_table(rows, self.path(name)).row_count
-        by_year = rows.withColumn(FACT_PARTITION, filing_year())
-        return write_table(by_year, self.path(name), FACT_PARTITION).row_count
+    def write_dimension(self, name: str, members: DataFrame) -> int:
+        """Replace one dimension and return its row count."""
+        return write_table(members, self.path(name)).row_count
+
+    def write_facts(self, facts: DataFrame, expected_rows: int) -> int:
+        """Replace the fact and return its row count."""
+        buckets = expected_rows // (_TASKS_PER_BUCKET * rows_per_task(self.spark))
+        buckets = min(max(buckets, MIN_BUCKETS), MAX_BUCKETS)
+        files.write_note(self.spark, self.path(_BUCKETS_NOTE), str(buckets))
+        dealt = facts.select("*", self.case_bucket()).hint("rebalance", FACT_PARTITION)
+        return write_table(dealt, self.path(model.FACT), FACT_PARTITION).row_count
+
+    def case_bucket(self) -> Column:
+        """The subfolder of the fact that holds all rows of a row's case."""
+        buckets = int(files.read_note(self.spark, self.path(_BUCKETS_NOTE)))
+        return F.pmod(F.xxhash64(case_no()), buckets).cast("int").alias(FACT_PARTITION)
 
     def star(self) -> Star:
         """The tables as a star, provided that they belong to one load."""
@@ -70,11 +86,15 @@ class Warehouse:
 
     def copy_from(self, star: Star) -> None:
         """Take over a star that was published elsewhere, ids and all."""
+
+        def copy(name: str) -> int:
+            if name == model.FACT:
+                return self.write_facts(star.facts, star.facts.count())
+            return self.write_dimension(name, star.table(name))
+
         note = LoadNote.begin()
         self.save_note(note)
-        note.row_counts = run_concurrently(
-            self.spark, lambda name: self.write(name, star.table(name)), model.STAR_SCHEMAS
-        )
+        note.row_counts = run_concurrently(self.spark, copy, model.STAR_SCHEMAS)
         self.save_note(note)
 
     def note(self) -> LoadNote | None:
@@ -95,4 +115,4 @@ class Warehouse:
         note = self.note()
         if note and not note.finished:
             raise UnfinishedLoadError(f"the last load of {self.root} did not finish; run it again")
-        require_all_partitions(self.spark, self.path(model.FACT))
+        require_no_swap(self.spark, self.path(model.FACT))

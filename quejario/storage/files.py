@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 # What a table's folder holds: data files, partitions and the traces of commits.
 _TABLE_ENTRY = re.compile(
-    r"part-.*\.parquet|\w+=.*|_SUCCESS|_folders|_temporary|__magic.*|\.spark-staging-.*"
+    r"part-.*\.parquet|\w+=.*|_SUCCESS|_swap|_temporary|__magic.*|\.spark-staging-.*"
 )
 
 

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import json
 import secrets
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,8 @@ from quejario.storage import files
 # The name that Spark gives the partition folder of a null value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
-_FOLDERS_NOTE = "_folders"
+_SWAP_ROWS = "_swap/rows"
+_SWAP_NOTE = "_swap/pending.json"
 
 
 @dataclass(frozen=True)
@@ -27,6 +29,15 @@ class WrittenTable:
     row_count: int
 
 
+@dataclass(frozen=True)
+class _Swap:
+    """A replacement of partitions that has been decided on, and whose rows are stored."""
+
+    schema: str
+    column: str
+    emptied: list[str]
+
+
 def write_table(rows: DataFrame, path: str, partition_by: str | None = None) -> WrittenTable:
     """Write `rows` in place of the table at `path`, counting them on the way."""
     files.require_table_or_nothing(rows.sparkSession, path)
@@ -54,31 +65,47 @@ def replace_partitions(rows: DataFrame, path: str, column: str, values: Iterable
     """Make `rows` the content of the partitions named by `values`, and return their number.
 
     A named partition that gets no rows ends empty; all others keep their files. `rows` may be
-    derived from the table itself, because Spark swaps the folders after the last task has ended.
+    derived from the table itself. Spark swaps a folder by removing the old and renaming the new
+    one, and can crash in between, so the rows are first stored beside the table. Call `finish_swap`
+    before deriving them, in case an earlier run did crash.
     """
     spark, written = rows.sparkSession, Observation()
-    present = files.subfolders(spark, path)
-    files.write_note(spark, f"{path}/{_FOLDERS_NOTE}", "\n".join(present))
+    require_no_swap(spark, path)
     folder_name = F.coalesce(F.col(column).cast("string"), F.lit(_NULL_PARTITION))
-    observed = rows.observe(
-        written, F.count("*").alias("rows"), F.collect_set(folder_name).alias("filled")
-    )
-    observed.write.option("partitionOverwriteMode", "dynamic").parquet(path, "overwrite", column)
-    named = {_NULL_PARTITION if value is None else str(value) for value in values}
-    for name in sorted(named - set(written.get["filled"])):
-        if f"{column}={name}" in present:
-            _write_empty_partition(rows, path, column, name)
-    return written.get["rows"]
-
-
-def require_all_partitions(spark: SparkSession, path: str) -> None:
-    """Raise if a partition is gone that was there when `replace_partitions` last began.
+    together = rows.hint("rebalance", column).sortWithinPartitions(column)
+    observed = together.observe(written, F.collect_set(folder_name).alias("filled"))
+    row_count = write_table(observed, f"{path}/{_SWAP_ROWS}").row_count
 
-    Spark swaps a folder by removing the old and renaming the new one, and can crash in between.
-    """
-    noted = (files.read_note(spark, f"{path}/{_FOLDERS_NOTE}") or "").splitlines()
-    if lost := sorted(set(noted).difference(files.subfolders(spark, path))):
-        raise UnfinishedLoadError(f"{path} lost {', '.join(lost)} in a crash; load it afresh")
+    named = {_NULL_PARTITION if value is None else str(value) for value in values}
+    present = {name.removeprefix(f"{column}=") for name in files.entries(spark, path)}
+    swap = _Swap(rows.schema.toDDL(), column, sorted(named & present - set(written.get["filled"])))
+    files.write_note(spark, f"{path}/{_SWAP_NOTE}", json.dumps(asdict(swap)))
+    finish_swap(spark, path)
+    return row_count
+
+
+def finish_swap(spark: SparkSession, path: str) -> None:
+    """Carry out the replacement of partitions that is pending on a table, if one is."""
+    if swap := _pending_swap(spark, path):
+        rows = spark.read.schema(swap.schema).parquet(f"{path}/{_SWAP_ROWS}")
+        writer = rows.write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(path, "overwrite", swap.column)
+        for name in swap.emptied:
+            _write_empty_partition(rows, path, swap.column, name)
+        files.write_note(spark, f"{path}/{_SWAP_NOTE}", "")
+
+
+def require_no_swap(spark: SparkSession, path: str) -> None:
+    if _pending_swap(spark, path):
+        raise UnfinishedLoadError(f"a job stopped while it replaced parts of {path}; run it again")
+
+
+def _pending_swap(spark: SparkSession, path: str) -> _Swap | None:
+    try:
+        return _Swap(**json.loads(files.read_note(spark, f"{path}/{_SWAP_NOTE}") or ""))
+    except json.JSONDecodeError:
+        # No note, or one cut off before the table was touched.
+        return None
 
 
 def _write_empty_partition(like: DataFrame, path: str, column: str, name: str) -> None:

@@ -1,15 +1,20 @@
-"""Hand-made rows for tests. All names and case numbers are made up."""
+"""Hand-made rows and mishaps for tests. All names and case numbers are made up."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime
+from pathlib import Path
 
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from quejario import model
+from quejario.storage import parquet
 
 USUAL_RECORD = {
     "_id": "1",
@@ -53,3 +58,16 @@ def change(update_id: int, case: str, when: str, status: str, **fields: str | No
 
 def feed(spark: SparkSession, *changes: dict) -> DataFrame:
     return frame(spark, model.FEED_SCHEMA, list(changes))
+
+
+@contextmanager
+def dying_in_a_swap(losing: Path) -> Iterator[None]:
+    """Let a job die between taking a partition's old folder away and putting the new one there."""
+
+    def die(*_: object) -> None:
+        losing.rename(losing.with_name(".spark-staging-0"))
+        raise OSError("died in the swap")
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(OSError, match="died in the swap"):
+        patch.setattr(parquet, "finish_swap", die)
+        yield

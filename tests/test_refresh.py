@@ -17,16 +17,17 @@ from quejario.errors import (
 )
 from quejario.operators.cleaning import clean_rows
 from quejario.plans.extract import extract_deliveries, extract_file
-from quejario.plans.load import load
+from quejario.plans.load import load, publish_star
 from quejario.plans.refresh import CLEAN_DIR, LANDED_FILE_DIR, REFUSED_FILES_DIR, Refresh
 from quejario.plans.transform import transform
-from quejario.quality.audits import reconcile
+from quejario.quality.audits import expected_row_counts, reconcile
 from quejario.reports.business import TOP_UNRESOLVED_SQL, top_values
 from quejario.sources.catalog import register_tables
 from quejario.sources.csv_records import delivery_records
 from quejario.sources.warehouse import Warehouse
-from tests.builders import USUAL_RECORD, extract, frame
-from tests.comparing import assert_same_rows, file_states, tuples
+from quejario.storage.parquet import write_table
+from tests.builders import USUAL_RECORD, dying_in_a_swap, extract, frame
+from tests.comparing import assert_same_rows, file_states, measured_work, tuples
 
 HEADER = ",".join(model.COLUMNS) + "\n"
 RECORD = ",".join(USUAL_RECORD.values()) + "\n"
@@ -142,13 +143,13 @@ def test_extra_columns_reach_the_clean_table_but_not_the_star(spark, tmp_path):
     extras = {name: row[name] for name in row if name not in ("pos", *model.COLUMNS)}
     assert extras == {"a.b": " x ", "GIRO_2": "y", "pos_3": None, "_4": "z"}
     assert row["giro"] == "Tienda"
-    assert spark.table(model.FACT).columns == [*model.FACT_COLUMNS, "filing_year"]
+    assert spark.table(model.FACT).columns == list(model.FACT_COLUMNS)
 
 
 def test_a_header_alone_gives_five_empty_typed_tables(spark, tmp_path):
     Refresh(spark, f"{tmp_path}/out").from_file(source_file(tmp_path, HEADER))
     for name, schema in model.STAR_SCHEMAS.items():
-        table = spark.table(name).drop("filing_year")
+        table = spark.table(name)
         assert ", ".join(map(" ".join, table.dtypes)) == schema
         assert table.isEmpty()
 
@@ -234,9 +235,11 @@ def test_landing_a_file_again_replaces_only_its_own_copy(spark, tmp_path):
     assert_same_rows(copies, [(1, "new", 1), (2, "old", 2), (3, "old", 2), (5000, "old", 2)])
     assert file_states(tmp_path / "shelves" / "shelf=4") == far_shelf
 
-    (tmp_path / "shelves" / "shelf=0").rename(tmp_path / "shelves" / ".spark-staging-0")
-    with pytest.raises(UnfinishedLoadError, match="shelf=0"):
-        extract_deliveries(deliveries(spark, second), str(tmp_path))
+    with dying_in_a_swap(losing=tmp_path / "shelves" / "shelf=0"):
+        extract_deliveries(deliveries(spark, {3: file_of("new", 1)}), str(tmp_path))
+    landing = extract_deliveries(deliveries(spark, second), str(tmp_path))
+    copies = landing.records.groupBy("file_id", "expediente").count()
+    assert_same_rows(copies, [(1, "new", 1), (2, "old", 2), (3, "new", 1), (5000, "old", 2)])
 
 
 def test_faulty_files_are_listed_and_do_not_stop_the_others(spark, tmp_path):
@@ -277,3 +280,23 @@ def test_only_tables_are_replaced(spark, tmp_path, target):
     with pytest.raises(FileExistsError):
         transform(extract(spark, {}), str(tmp_path / target))
     assert (tmp_path / "notes.txt").read_text() == "keep me"
+
+
+@pytest.mark.parametrize("foreign", ["a.txt", "notes.txt", "part-500.csv", "z"])
+def test_one_foreign_file_among_a_thousand_parts_is_noticed(spark, tmp_path, foreign):
+    for name in [*(f"part-{number}.parquet" for number in range(1000)), foreign]:
+        (tmp_path / name).touch()
+    with pytest.raises(FileExistsError):
+        write_table(spark.range(1), str(tmp_path))
+    assert len(list(tmp_path.iterdir())) == 1001
+
+
+def test_the_four_dimensions_take_one_scan_of_the_extract(spark, tmp_path):
+    extract(spark, *[{}] * 1000).write.parquet(f"{tmp_path}/raw")
+    raw = spark.read.parquet(f"{tmp_path}/raw")
+    with measured_work(spark) as audit:
+        expected_row_counts(clean_rows(raw)).collect()
+    with measured_work(spark) as dimensions_and_fact:
+        publish_star(clean_rows(raw), Warehouse(spark, f"{tmp_path}/star"))
+    assert audit["rows_read"] == 1000
+    assert 2000 <= dimensions_and_fact["rows_read"] < 2100

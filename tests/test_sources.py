@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -60,9 +61,9 @@ def test_a_batch_counts_once_and_only_when_committed(spark, tmp_path):
     assert_same_rows(table.read_last(before=10), [(9,)])
 
 
-def test_a_keyed_table_reads_the_same_across_snapshots(spark, tmp_path):
+def test_a_keyed_table_reads_the_same_across_merges(spark, tmp_path):
     table, expected = KeyedTable(spark, str(tmp_path), ["key"]), {}
-    table.snapshot_every = 2
+    table.fan_in = 2
     batches = [
         [("a", 1, False), (None, 1, False)],
         [("a", None, False), ("b", 2, False)],
@@ -80,7 +81,7 @@ def test_a_keyed_table_reads_the_same_across_snapshots(spark, tmp_path):
         assert_same_rows(table.read(), list(expected.items()))
         if batch_id:
             assert_same_rows(table.read(before=batch_id), earlier)
-    assert table.snapshots.batch_ids() == [1, 3]
+    assert [Path(folder).name for folder in table.folders()] == ["tier0-0", "tier2-0"]
 
 
 def test_external_tables_follow_a_reload(spark, tmp_path):
@@ -89,8 +90,9 @@ def test_external_tables_follow_a_reload(spark, tmp_path):
         load(extract(spark, *[{"fecha_ingreso": day} for day in days]), warehouse)
         names = catalog.register_tables(spark, warehouse.root, "complaints")
         assert names == sorted(model.STAR_SCHEMAS)
-        years = spark.newSession().sql("SELECT filing_year FROM complaints.fact_quejas")
-        assert years.dtypes == [("filing_year", "int")]
+        facts = spark.newSession().table("complaints.fact_quejas")
+        assert facts.dtypes[-1] == ("case_bucket", "int")
+        years = facts.selectExpr("year(fecha_ingreso)")
         assert_same_rows(years, [(int(day[:4]) if "-" in day else None,) for day in days])
 
 
