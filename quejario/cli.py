@@ -21,8 +21,10 @@ from quejario.functions.dates import ISO_FORMAT
 from quejario.learning import risk
 from quejario.operators.cleaning import clean_rows
 from quejario.plans import backfill, export, extract, load, merge, quarantine, transform
+from quejario.plans.detected_dates import load_with_detected_dates
 from quejario.plans.refresh import Refresh
 from quejario.plans.status_summary import StatusSummary
+from quejario.plans.versions import VersionedStar
 from quejario.quality import profiles, rules
 from quejario.registry import QUERIES
 from quejario.reports.business import TOP_UNRESOLVED_SQL
@@ -114,21 +116,23 @@ def _parser() -> argparse.ArgumentParser:
     add("extract-files", _extract_files, "--source --landing", "--as-table")
     add("transform", _transform, "--extract --clean", "--date-format")
     add("load", _load, "--extract --warehouse", "--date-format")
+    add("load-version", _load_version, "--extract --root", "--date-format")
+    add("clean-files", _clean_files, "--source --clean", "--as-table")
     add("publish", _publish, "--clean --warehouse")
     add("register", _register, "--warehouse --database")
     add("sql", _sql, "text --warehouse", "--output")
     add("preview", _preview, "--extract", "--date-format")
     add("check", _check, "--extract --first --last", "--date-format")
-    add("quarantine", _quarantine, "--feed --root")
-    add("merge", _merge, "--feed --warehouse")
+    add("quarantine", _quarantine, "--feed --root", "--date-format")
+    add("merge", _merge, "--feed --warehouse", "--date-format")
     add("summarise", _summarise, "--feed --warehouse --root")
-    add("store-by-month", _store_by_month, "--extract --clean")
-    add("backfill", _backfill, "--extract --clean --first --last")
+    add("store-by-month", _store_by_month, "--extract --clean", "--date-format")
+    add("backfill", _backfill, "--extract --clean --first --last", "--date-format")
     add("export", _export, "--warehouse --output")
     add("consolidate", _consolidate, "--warehouse --root")
     add("train-risk", _train_risk, "--warehouse --before --model")
     add("score-risk", _score_risk, "--warehouse --model", "--output")
-    add("stream", _stream, "stream --inbox --root", "--warehouse --every")
+    add("stream", _stream, "stream --inbox --root", "--warehouse --every --date-format")
     add("query", _query, "query --tables", "--output")
     return parser
 
@@ -169,6 +173,17 @@ def _load(spark: SparkSession, args: Namespace) -> None:
     load.load(spark.read.parquet(args.extract), Warehouse(spark, args.warehouse), args.date_format)
 
 
+def _load_version(spark: SparkSession, args: Namespace) -> None:
+    """Add a landed extract to a star that keeps every earlier load."""
+    VersionedStar(spark, args.root).load(spark.read.parquet(args.extract), args.date_format)
+
+
+def _clean_files(spark: SparkSession, args: Namespace) -> None:
+    """Clean many CSV files into one table, detecting each file's own date layout."""
+    files.require_apart(spark, args.source, args.clean)
+    load_with_detected_dates(_records(spark, args), args.clean)
+
+
 def _publish(spark: SparkSession, args: Namespace) -> None:
     """Publish the star of a stored clean table."""
     load.publish_star(spark.read.parquet(args.clean), Warehouse(spark, args.warehouse))
@@ -205,12 +220,13 @@ def _check(spark: SparkSession, args: Namespace) -> None:
 
 def _quarantine(spark: SparkSession, args: Namespace) -> None:
     """Sort the feed into clean rows and a quarantine."""
-    quarantine.quarantine_feed(spark.read.parquet(args.feed), args.root)
+    quarantine.quarantine_feed(spark.read.parquet(args.feed), args.root, args.date_format)
 
 
 def _merge(spark: SparkSession, args: Namespace) -> None:
     """Merge the feed into the warehouse."""
-    merge.merge_changes(spark.read.parquet(args.feed), Warehouse(spark, args.warehouse))
+    warehouse = Warehouse(spark, args.warehouse)
+    merge.merge_changes(spark.read.parquet(args.feed), warehouse, args.date_format)
 
 
 def _summarise(spark: SparkSession, args: Namespace) -> None:
@@ -221,13 +237,14 @@ def _summarise(spark: SparkSession, args: Namespace) -> None:
 
 def _store_by_month(spark: SparkSession, args: Namespace) -> None:
     """Store an extract's clean rows with one folder per filing month."""
-    backfill.store_by_month(_read_for(spark, args.extract, args.clean), args.clean)
+    records = _read_for(spark, args.extract, args.clean)
+    backfill.store_by_month(records, args.clean, args.date_format)
 
 
 def _backfill(spark: SparkSession, args: Namespace) -> None:
     """Replace a range of whole months in a table that is stored by month."""
     newer = _read_for(spark, args.extract, args.clean)
-    backfill.backfill_months(newer, args.clean, args.first, args.last)
+    backfill.backfill_months(newer, args.clean, args.first, args.last, args.date_format)
 
 
 def _export(spark: SparkSession, args: Namespace) -> None:
@@ -257,9 +274,9 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
     """Run a streaming job, resuming where it stopped; star-load also needs a warehouse."""
     kind = STREAMS[args.stream]
     if kind is not ingest.StarLoad:
-        job = kind(spark, args.root)
+        job = kind(spark, args.root, date_format=args.date_format)
     elif args.warehouse:
-        job = kind(spark, args.root, Warehouse(spark, args.warehouse).star())
+        job = kind(spark, args.root, Warehouse(spark, args.warehouse).star(), args.date_format)
     else:
         raise SystemExit("quejario stream: star-load needs --warehouse")
     schema = model.DELIVERY_SCHEMA if kind is ingest.CsvArrivals else model.FEED_SCHEMA

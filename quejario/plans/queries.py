@@ -19,12 +19,14 @@ from quejario.operators.cleaning import recognise_nulls
 from quejario.operators.dimensions import build_dimension
 from quejario.operators.star import Star
 from quejario.plans import backfill, export, merge
+from quejario.plans.detected_dates import load_with_detected_dates
 from quejario.plans.extract import extract_deliveries
 from quejario.plans.load import load
 from quejario.plans.quarantine import quarantine_feed
 from quejario.plans.refresh import Refresh
 from quejario.plans.status_summary import StatusSummary
 from quejario.plans.transform import transform
+from quejario.plans.versions import VersionedStar
 from quejario.quality.audits import control_totals, reconcile
 from quejario.session import run_concurrently
 from quejario.sources import catalog
@@ -39,7 +41,7 @@ from quejario.sources.tables import (
 )
 from quejario.sources.warehouse import Warehouse
 from quejario.storage.parquet import write_table
-from quejario.storage.scratch import scratch_folder
+from quejario.storage.scratch import scratch_folder, stage
 
 
 class _Interruption(Exception):
@@ -54,7 +56,7 @@ def extract_source_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_csv_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of the accepted CSV files, bound by header name, with null tokens as nulls."""
-    records = _records(spark, data_dir)
+    records = stage(csv_files.parse(_records(spark, data_dir)), "csv-records")
     accepted = csv_files.of_accepted_files(records, csv_files.file_ledger(records))
     return recognise_nulls(csv_files.bind_by_name(accepted).drop("extra_columns"))
 
@@ -167,7 +169,32 @@ def merge_fact_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = _new_warehouse(spark)
     warehouse.copy_from(read_star(spark, data_dir))
     merge.merge_changes(read_feed(spark, data_dir), warehouse)
-    return merge.facts_with_actions(warehouse)
+    return merge.facts_with_changes(warehouse).select(*model.FACT_COLUMNS, "action")
+
+
+def merge_in_steps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the feed in four runs by month of arrival; return the fact, with each row's run."""
+    later_runs = [date(2023, month, 1) for month in (2, 3, 4)]
+    run_no = 1 + sum((F.col("received_at").cast("date") >= day).cast("int") for day in later_runs)
+    warehouse = _new_warehouse(spark)
+    warehouse.copy_from(read_star(spark, data_dir))
+    for run in range(1, len(later_runs) + 2):
+        merge.merge_changes(read_feed(spark, data_dir).where(run_no == run), warehouse)
+    merged = merge.facts_with_changes(warehouse)
+    return merged.select(*model.FACT_COLUMNS, "update_id", run_no.alias("run_no"))
+
+
+def versioned_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load both extracts into a star that keeps history; return every version of every case."""
+    star = VersionedStar(spark, scratch_folder(spark, "versions"))
+    star.load(read_extract(spark, data_dir))
+    star.load(read_extract(spark, data_dir, NEXT_EXTRACT))
+    return star.versions()
+
+
+def load_detected_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean each acceptable delivered file by its own date layout; return the clean table."""
+    return load_with_detected_dates(_records(spark, data_dir), scratch_folder(spark, "clean")).rows
 
 
 def refresh_status_summary(spark: SparkSession, data_dir: str) -> DataFrame:

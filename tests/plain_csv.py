@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from contextlib import suppress
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -85,6 +86,23 @@ def split(content: str) -> tuple[list[list[str]], bool]:
     return ([*rows, fields], True) if state == "quoted" else (rows, False)
 
 
+def read_date(text: str) -> tuple[str, datetime | None]:
+    """The layout in which the whole text names a real time, and that time."""
+    year, part = "([0-9]{4})", "([0-9]{1,2})"
+    layouts = {
+        "iso": f"{year}-{part}-{part}",
+        "iso_time": f"{year}-{part}-{part}[ T]([0-9][0-9]):([0-9][0-9]):([0-9][0-9])",
+        "day_first": f"{part}/{part}/{year}",
+        "year_first": f"{year}/{part}/{part}",
+    }
+    for layout, pattern in layouts.items():
+        if match := re.fullmatch(pattern, text):
+            with suppress(ValueError):
+                parts = match.groups()[:: -1 if layout == "day_first" else 1]
+                return layout, datetime(*map(int, parts))
+    return "none", None
+
+
 def _whole(text: str | None) -> int | None:
     match = text and re.fullmatch(r"([+-]?[0-9]{1,18})(\.0*)?", text.strip())
     return int(match[1]) if match else None

@@ -5,7 +5,7 @@ from __future__ import annotations
 import bz2
 import gzip
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
 import pytest
@@ -18,7 +18,7 @@ from quejario.session import settings
 from quejario.sources.csv_records import delivery_records, stored_records
 from tests import plain_csv
 from tests.builders import frame
-from tests.comparing import assert_same_rows, tuples
+from tests.comparing import assert_same_rows, measured_work, tuples
 
 TRICKY_FILES = [
     "",
@@ -67,7 +67,7 @@ def assert_read_like_plain(records, contents: list[str]) -> None:
 def test_delivered_files_split_like_the_plain_reader(spark):
     contents = TRICKY_FILES + random_files(2000, 40)
     rows = [(file_id, "f.csv", content) for file_id, content in enumerate(contents, 1)]
-    records = delivery_records(frame(spark, model.DELIVERY_SCHEMA, rows), large_bytes=30)
+    records = delivery_records(frame(spark, model.DELIVERY_SCHEMA, rows))
     assert_read_like_plain(records, contents)
 
 
@@ -83,6 +83,19 @@ def test_stored_files_split_alike_wherever_their_blocks_end(spark, tmp_path, any
     assert records.where("file_id = 4").first().file_name == "año #003+%20&.csv"
 
 
+def test_quoting_is_followed_across_batches_without_a_shuffle(spark, tmp_path):
+    contents = random_files(5, 600)
+    for number, content in enumerate(contents):
+        (tmp_path / f"{number}.csv").write_bytes(content.encode())
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
+        assert_read_like_plain(stored_records(spark, str(tmp_path)), contents)
+
+    (tmp_path / "plain.csv").write_text("a,b\n" * 10_000)
+    with measured_work(spark) as work:
+        assert stored_records(spark, str(tmp_path / "plain.csv")).count() == 10_000
+    assert work["rows_shuffled"] < 100
+
+
 @pytest.mark.parametrize(("suffix", "codec"), [("gz", gzip), ("bz2", bz2)])
 def test_a_compressed_file_is_read_too(spark, tmp_path, suffix, codec):
     written = ["a,b", *[f'{number},"x\n{number**3}"' for number in range(20_000)]]
@@ -170,6 +183,21 @@ class TestDeliveries:
         ]
         assert_same_rows(self.run("refresh_from_csv_files"), expected)
 
+    def test_detected_dates(self):
+        expected = []
+        for file_id, file in self.files.items():
+            complete = [
+                (no, plain_csv.read_date(record["fecha_ingreso"]))
+                for no, record in enumerate(file.records, 1)
+                if None not in map(record.get, model.MANDATORY_COLUMNS)
+            ]
+            uses = Counter(layout for _, (layout, _) in complete if layout != "none")
+            chosen = max(uses, key=uses.get, default="none")
+            for (no, (layout, time)), row in zip(complete, file.clean):
+                dated = row | {"fecha_ingreso": time if layout == chosen else None}
+                expected.append((file_id, no, chosen, *dated.values()))
+        assert_same_rows(self.run("load_detected_dates"), expected)
+
     def test_storage_size(self):
         loaded = [row for row in self.rows if self.files[row[0]].load_verdict == "landed"]
         (report,) = self.run("storage_size_report").collect()

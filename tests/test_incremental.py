@@ -2,24 +2,25 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from quejario import model
-from quejario.errors import UnfinishedLoadError
+from quejario.errors import BadYearError, InvalidExtractError, UnfinishedLoadError
 from quejario.operators.star import Star
 from quejario.plans import backfill, merge
 from quejario.plans.load import load
 from quejario.plans.quarantine import quarantine_feed
 from quejario.plans.status_summary import StatusSummary
+from quejario.plans.versions import VersionedStar
 from quejario.sources.batch_tables import KeyedTable
 from quejario.sources.tables import read_feed, read_star
 from quejario.sources.warehouse import Warehouse
 from quejario.suppliers.identity import consolidate
-from tests.builders import change, extract, feed
+from tests.builders import change, dying_in_a_swap, extract, feed
 from tests.comparing import assert_same_rows, file_states, sql_rows
 
 
@@ -32,19 +33,24 @@ def warehouse(spark, tmp_path) -> Warehouse:
 
 
 def outcome(warehouse: Warehouse):
-    return merge.facts_with_actions(warehouse).select("expediente", "estado_procesal", "action")
+    return merge.facts_with_changes(warehouse).select("expediente", "estado_procesal", "action")
 
 
-def test_a_merge_touches_only_the_years_it_must_and_a_rerun_nothing(spark, warehouse):
+def bucket_of(warehouse: Warehouse, case: str) -> Path:
+    bucket = warehouse.read(model.FACT).where(F.col("expediente") == case).first().case_bucket
+    return Path(warehouse.path(model.FACT), f"case_bucket={bucket}")
+
+
+def test_a_merge_touches_only_the_buckets_it_must_and_a_rerun_nothing(spark, warehouse):
     changes = feed(
         spark,
         change(1, "A", "2023-01-02", "Conciliada", razon_social="Nueva"),
         change(2, "D", "2023-01-02", "Recibida", fecha_ingreso="sin fecha"),
     )
-    untouched_year = f"{warehouse.path(model.FACT)}/filing_year=2019"
-    before = file_states(untouched_year)
+    same_year = bucket_of(warehouse, "B")
+    before = file_states(same_year)
     merge.merge_changes(changes, warehouse)
-    assert file_states(untouched_year) == before
+    assert file_states(same_year) == before
     kept = [("B", "No Conciliada", "kept"), ("C", "No Conciliada", "kept")]
     assert_same_rows(
         outcome(warehouse), [("A", "Conciliada", "updated"), ("D", "Recibida", "inserted"), *kept]
@@ -62,6 +68,9 @@ def test_a_late_change_never_overrides_one_that_an_earlier_merge_applied(spark,
     second = [change(3, "A", "2023-01-01", "Recibida"), change(4, "B", "2023-02-01", "Desistida")]
     merge.merge_changes(feed(spark, *first), warehouse)
     merge.merge_changes(feed(spark, *second), warehouse)
+    merged = file_states(warehouse.root)
+    merge.merge_changes(feed(spark, *first), warehouse)
+    assert file_states(warehouse.root) == merged
     expected = [("A", "Conciliada"), ("B", "Desistida"), ("C", "No Conciliada")]
     assert_same_rows(outcome(warehouse).drop("action"), expected)
 
@@ -80,13 +89,62 @@ def test_a_merge_that_stopped_before_its_log_is_finished_by_a_rerun(spark, wareh
     assert warehouse.read("dim_categoria").count() == 2
 
 
-def test_a_year_that_vanished_during_a_merge_is_noticed(spark, warehouse):
-    merge.merge_changes(feed(spark, change(1, "B", "2023-01-02", "Conciliada")), warehouse)
-    facts = Path(warehouse.path(model.FACT))
-    (facts / "filing_year=2021").rename(facts / ".spark-staging-0")
-    with pytest.raises(UnfinishedLoadError, match="filing_year=2021"):
+def test_a_merge_that_died_in_its_swap_is_finished_with_no_fact_lost(spark, tmp_path):
+    warehouse, cases = Warehouse(spark, str(tmp_path)), [str(number) for number in range(200)]
+    load(extract(spark, *[{"expediente": case} for case in cases]), warehouse)
+    changes = feed(spark, change(1, "0", "2023-01-02", "Conciliada"))
+    with dying_in_a_swap(losing=bucket_of(warehouse, "0")):
+        merge.merge_changes(changes, warehouse)
+    assert warehouse.read(model.FACT).count() < 199
+    with pytest.raises(UnfinishedLoadError):
         warehouse.star()
 
+    merge.merge_changes(changes, warehouse)
+    kept = [(case, "No Conciliada", "kept") for case in cases[1:]]
+    assert_same_rows(outcome(warehouse), [("0", "Conciliada", "updated"), *kept])
+
+
+def test_day_first_dates_reach_the_merge_the_quarantine_and_the_backfill(spark, warehouse):
+    changes = feed(spark, change(1, "A", "2023-01-02", "Conciliada", fecha_ingreso="2/3/2021"))
+    merge.merge_changes(changes, warehouse, "d/M/yyyy")
+    merged = warehouse.star().facts.where("expediente = 'A'")
+    clean = quarantine_feed(changes, warehouse.path("_sorted"), "d/M/yyyy").clean.rows
+    assert merged.first().fecha_ingreso == clean.first().fecha_ingreso == datetime(2021, 3, 2)
+
+    path, march = warehouse.path("months"), date(2021, 3, 1)
+    backfill.store_by_month(changes.union(changes), path, "auto")
+    with pytest.raises(InvalidExtractError, match="yyyy-M-d"):
+        backfill.backfill_months(changes, path, march, march)
+    backfill.backfill_months(changes, path, march, march, "d/M/yyyy")
+    assert_same_rows(backfill.month_totals(spark, path), [(march, 1, 1, 0)])
+
+
+def test_a_versioned_star_answers_as_of_every_load(spark, tmp_path):
+    def cases(**giros: str | None):
+        return extract(spark, *[{"expediente": case, "giro": giro} for case, giro in giros.items()])
+
+    star = VersionedStar(spark, str(tmp_path))
+    loads = [cases(A="x", B=None, C="x"), cases(B=" ", A="x"), cases(C="x", A="x", B=" ")]
+    assert [star.load(each) for each in loads] == [1, 2, 3]
+    assert_same_rows(
+        star.versions().select("case_no", "from_load", "to_load", "ended_by", "categoria_id"),
+        [
+            ("A", 1, None, None, 1),
+            ("B", 1, 2, "changed", 2),
+            ("B", 2, None, None, 3),
+            ("C", 1, 2, "removed", 1),
+            ("C", 3, None, None, 1),
+        ],
+    )
+    assert_same_rows(star.as_of(1)["case_no", "categoria_id"], [("A", 1), ("B", 2), ("C", 1)])
+    assert_same_rows(star.as_of(2)["case_no", "categoria_id"], [("A", 1), ("B", 3)])
+
+    stored = file_states(tmp_path)
+    assert star.load(loads[-1]) == 3
+    with pytest.raises(BadYearError):
+        star.load(extract(spark, {"giro": "new", "anio_creacion": "x"}))
+    assert file_states(tmp_path) == stored
+
 
 def test_new_members_are_added_once_and_above_every_taken_id(spark, warehouse):
     path = warehouse.path(model.SUPPLIER.name)
