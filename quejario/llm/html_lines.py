@@ -16,7 +16,7 @@ PROSE_TAGS = frozenset(
     "p h1 h2 h3 h4 h5 h6 hgroup ul ol li dl dt dd blockquote pre address figure figcaption "
     "details summary table caption thead tbody tfoot tr th td".split()
 )
-_BLOCK_TAGS = PROSE_TAGS | frozenset(
+BLOCK_TAGS = PROSE_TAGS | frozenset(
     "html body main article section div center header footer nav aside form fieldset legend "
     "dialog menu hr".split()
 )
@@ -81,7 +81,7 @@ class Line(NamedTuple):
 
 
 class Page(HTMLParser):
-    """The lines, title and links of a page. Any text can be parsed, however broken its markup.
+    """The lines of a page. Any text can be parsed, however broken its markup.
 
     A form or a class name sometimes wraps the whole page instead of its furniture. The numbers of
     such elements are found as `wrappers`, and may be given as `unmarked` to parse the page again.
@@ -90,8 +90,6 @@ class Page(HTMLParser):
     def __init__(self, html: str, unmarked: frozenset[int] = frozenset()) -> None:
         super().__init__()
         self.lines: list[Line] = []
-        self.links: list[str] = []
-        self.title = ""
         self.articles: list[Element] = []
         self.headlines: list[Element] = []
         self.root = Element("html", 0)
@@ -102,7 +100,7 @@ class Page(HTMLParser):
         self._elements = self._tags = 0
         self._after_break = False
 
-        html = _ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html.removeprefix("\N{BOM}"))
+        html = decodable(html)
         for start in range(0, len(html), _FEED_CHARS):
             self.feed(html[start : start + _FEED_CHARS])
         self.close()
@@ -121,9 +119,9 @@ class Page(HTMLParser):
         )
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in _BLOCK_TAGS or (tag == "br" and self._after_break):
+        if tag in BLOCK_TAGS or (tag == "br" and self._after_break):
             self._end_line()
-        if tag in _BLOCK_TAGS:
+        if tag in BLOCK_TAGS:
             ended = _IMPLIED_ENDS.get(tag, ())
             while (block := self._open[-1].block).tag == "p" or block.tag in ended:
                 self._close(block.tag)
@@ -148,8 +146,6 @@ class Page(HTMLParser):
             if not data.isspace():
                 element.chars += len(data)
                 self._after_break = False
-        elif element.tag == "title" and not element.parent.is_unseen:
-            self.title += data
 
     def parse_marked_section(self, start: int, report: int = 1) -> int:
         """Skip `<![...]>` as browsers do; the base class raises on those it does not know."""
@@ -166,15 +162,13 @@ class Page(HTMLParser):
             element.is_furniture = True
             if tag in ("form", "div", "section", "table"):
                 self._marked.append(element)
-        if tag in _BLOCK_TAGS:
+        if tag in BLOCK_TAGS:
             element.block = element
         if tag in ("article", "main") or attributes.get("role") == "main":
             element.article = element
             self.articles.append(element)
         elif tag == "h1":
             self.headlines.append(element)
-        elif tag == "a" and attributes.get("href"):
-            self.links.append(attributes["href"].strip())
         self._open.append(element)
         self._open_tags[tag] += 1
 
@@ -202,6 +196,11 @@ class Page(HTMLParser):
         self._tags = 0
 
 
+def decodable(html: str) -> str:
+    """The page without a byte order mark, and without numbers too long for `html.unescape`."""
+    return _ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html.removeprefix("\N{BOM}"))
+
+
 def _spaced(parts: list[tuple[str, Element]]) -> str:
     return " ".join("".join([data for data, _ in parts]).split())
 

@@ -9,7 +9,7 @@ from typing import Any
 import pyarrow as pa
 
 from quejario.llm import warc
-from quejario.llm.html_lines import Page
+from quejario.llm.html_outline import outline
 
 RESPONSE_TYPE = (
     f"status int, headers {warc.HEADERS_TYPE}, payload_at int, "
@@ -59,9 +59,7 @@ def _read(block: bytes) -> dict[str, Any]:
     text = _decoded(body, content_type)
     if content_type.startswith("text/plain"):
         return response | {"text": text}
-    page = Page(text)
-    text = "\n".join(line.text for line in page.lines)
-    return response | {"title": " ".join(page.title.split()), "links": page.links, "text": text}
+    return response | outline(text)._asdict()
 
 
 def _unchunked(body: bytes) -> bytes:

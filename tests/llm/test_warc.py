@@ -11,6 +11,7 @@ from pathlib import Path
 
 from quejario.llm import warc
 from quejario.llm.derivatives import derive_records
+from quejario.llm.html_outline import outline
 from tests.builders import frame
 from tests.comparing import assert_same_rows
 
@@ -36,6 +37,13 @@ def derived(records) -> list[tuple[dict, bytes]]:
     return [(dict(row.headers), bytes(row.block)) for row in derive_records(records).collect()]
 
 
+def test_an_outline_holds_on_broken_markup():
+    page = "<A title='a>b' HREF=/x?a&amp;b>1 < 2</a><!-- <p> --><BR>t<i>e</i>a<style>p{}</style>\n!"
+    assert outline(page) == ("", ["/x?a&b"], "1 < 2\ntea !")
+    for unclosed in ("<a ", "<!--", "<script>", "<p x='"):
+        assert outline("text" + unclosed * 100_000).text == "text"
+
+
 def test_derivatives_are_linked_and_keep_source_headers_and_digests(spark):
     block = http(PAGE.encode(), "Content-Type: text/html", "X-Folded: a", " b")
     passed_on = {"WARC-Target-URI": "http://example.org/", "WARC-Date": "2025-01-01T00:00:00Z"}
