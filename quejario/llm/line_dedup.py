@@ -23,7 +23,7 @@ from quejario.operators.joins import lookup
 from quejario.operators.sizing import rows_per_task
 
 MIN_DOCS = 3
-MAX_RESIDENT_BYTES = 256 << 20
+MAX_RESIDENT_BYTES = 128 << 20
 
 _RESULT_TYPE = "text string, n_lines long, n_dropped long"
 

@@ -15,7 +15,7 @@ BLOCKS = 3
 # Shorter vectors are padded with zeros: in few dimensions, small caps part even close vectors.
 _MIN_BLOCK_WIDTH = 22
 _FILTERS_PER_VECTOR = 2
-_ROTATION_ROUNDS = 2
+_ROTATIONS = 2
 _TRIAL_PAIRS = 2048
 _SCORES_AT_ONCE = 1 << 20
 
@@ -65,7 +65,7 @@ class CapFilters:
         random = np.random.default_rng([code, self.block_width, self.words])
         width = BLOCKS * self.block_width
         rotated = np.pad(units, [(0, 0), (0, width - units.shape[1])])
-        for _ in range(_ROTATION_ROUNDS):
+        for _ in range(_ROTATIONS):
             # Random signs and a Hartley transform rotate without a matrix.
             spectrum = np.fft.fft(rotated * random.choice([-1.0, 1.0], width), norm="ortho")
             rotated = spectrum.real - spectrum.imag

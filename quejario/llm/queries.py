@@ -68,7 +68,7 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: how toxic its text is, and whether its label was held out of the training."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    scored = stages.toxicity_model(spark, docs, data_dir).score(docs)
+    scored = stages.toxicity_model(spark, data_dir).score(docs)
     return scored.select("doc_id", stages.is_held_out().alias("held_out"), "score", "predicted")
 
 

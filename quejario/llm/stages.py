@@ -32,17 +32,18 @@ def is_held_out() -> Column:
     return remainder.eqNullSafe(0)
 
 
-def toxicity_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> ToxicityModel:
-    """Learn from the documents that `labels` marks toxic. Its other rows only give the prior."""
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """Learn from the `documents` that `labels` marks toxic. Its other rows only give the prior."""
     labels = read_table(spark, data_dir, "labels").where(~is_held_out())
     is_toxic = F.col("toxic") == 1
     prior = labels.agg(F.avg(is_toxic.cast("int"))).first()[0] or 0.0
+    docs = read_table(spark, data_dir, "documents")
     return ToxicityLearner().fit(docs, labels.where(is_toxic), prior)
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Remove the documents that the toxicity model rejects."""
-    return toxicity_model(spark, docs, data_dir).drop_toxic(docs)
+    return toxicity_model(spark, data_dir).drop_toxic(docs)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
