@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from quejario.llm import stages
+from quejario.session import build_session
 from quejario.storage.scratch import stage
 
 STAGES = [
@@ -26,3 +29,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, apply in STAGES:
         docs = stage(apply(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("tables", help="the folder with documents, labels and benchmark")
+    parser.add_argument("output", help="a new folder for the layout of the sequences")
+    args = parser.parse_args()
+    run(build_session("corpus pipeline"), args.tables).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
