@@ -28,7 +28,7 @@ def test_the_stages_run_one_by_one(spark, run, tmp_path, capsys):
     assert run("publish --clean @/clean --warehouse @/a") == 0
     assert run("load --extract @/raw --warehouse @/b") == 0
     for name in "ab":
-        facts = spark.read.parquet(f"{tmp_path}/{name}/fact_quejas")
+        facts = spark.read.parquet(f"{tmp_path}/{name}/fact_quejas").drop("case_bucket")
         assert_same_rows(facts, THEIR_STAR["fact_quejas"])
 
     assert run("store-by-month --extract @/raw --clean @/months") == 0

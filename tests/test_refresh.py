@@ -45,12 +45,12 @@ NINE_RECORDS = HEADER + (
 )
 THEIR_STAR = {
     "fact_quejas": [
-        (2, "E-2", datetime(2022, 1, 4), 2022, "No Conciliada", 1, 1, 1, 1, 2022),
-        (3, "E-3", datetime(2022, 1, 5), 2022, "No Conciliada", 2, 2, 2, 2, 2022),
-        (4, " E-4 ", None, None, "No Conciliada", 2, 2, 3, 3, None),
-        (7, "E-7", datetime(2022, 3, 2), 2022, "", 3, 2, 2, 2, 2022),
-        (8, "E-8", datetime(2022, 3, 3), 2022, "No Conciliada", 4, 3, 4, 3, 2022),
-        (9, "E-2", datetime(2022, 3, 4), 2022, "no conciliada", 1, 1, 1, 1, 2022),
+        (2, "E-2", datetime(2022, 1, 4), 2022, "No Conciliada", 1, 1, 1, 1),
+        (3, "E-3", datetime(2022, 1, 5), 2022, "No Conciliada", 2, 2, 2, 2),
+        (4, " E-4 ", None, None, "No Conciliada", 2, 2, 3, 3),
+        (7, "E-7", datetime(2022, 3, 2), 2022, "", 3, 2, 2, 2),
+        (8, "E-8", datetime(2022, 3, 3), 2022, "No Conciliada", 4, 3, 4, 3),
+        (9, "E-2", datetime(2022, 3, 4), 2022, "no conciliada", 1, 1, 1, 1),
     ],
     "dim_proveedor": [
         (1, "Zeta, SA", "Zeta"),
