@@ -13,12 +13,13 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quejario.llm.arrays import CHUNK_BYTES, run_bounds
+from quejario.llm.arrays import run_bounds
 from quejario.storage import files
 from quejario.storage.scratch import application_folder
 
 Batches = Iterator[pa.RecordBatch]
 
+_BATCH_BYTES = 8 << 20
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _PACKAGE = Path(__file__).parents[1]
 _served_applications: set[str] = set()
@@ -92,7 +93,7 @@ def _whole_groups(batches: Batches, key: str) -> Batches:
 def _prepare_session(spark: SparkSession) -> None:
     """Unless the session says otherwise, keep batches small: they lie outside the JVM's heap."""
     if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
-        spark.conf.set(_BATCH_BYTES_SETTING, 2 * CHUNK_BYTES)
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
     _ship_package(spark)
 
 

@@ -36,11 +36,12 @@ def count_terms(texts: pa.StringArray, terms: pa.StringArray | None = None) -> T
 
     places = np.flatnonzero(sizes[words.codes])
     codes = words.codes[places]
-    rows = np.repeat(arrays.row_numbers(words.bounds)[places], sizes[codes])
-    columns = found[arrays.ranges(arrays.bounds_of(sizes)[codes], sizes[codes])]
-    cells = np.sort(rows << 32 | columns)
+    cells = np.repeat(arrays.row_numbers(words.bounds)[places] << 32, sizes[codes])
+    cells |= found[arrays.ranges(arrays.bounds_of(sizes)[codes], sizes[codes])]
+    cells.sort()
     runs = arrays.run_bounds(cells)
-    return TermCounts(terms, cells[runs[:-1]] >> 32, cells[runs[:-1]] & 0xFFFFFFFF, np.diff(runs))
+    cells = cells[runs[:-1]]
+    return TermCounts(terms, cells >> 32, cells & 0xFFFFFFFF, np.diff(runs))
 
 
 def _forms(vocabulary: pa.StringArray) -> tuple[np.ndarray, pa.StringArray]:
