@@ -116,7 +116,7 @@ class ChosenPaths:
                 seen, F.collect_set(F.when(is_large, F.col("run"))).alias("runs")
             )
             buckets = stage(buckets.drop("run"), "buckets")
-            level = lookup(members, buckets, ["path"], "inner")
+            level = lookup(members, buckets, ["path"]).fillna({"kind": "small"})
             yield level, seen.get["runs"]
             if not seen.get["runs"]:
                 return
@@ -149,22 +149,19 @@ class ChosenPaths:
         return branched.withColumn("path", F.xxhash64("path", "branch", token)).drop("branch")
 
     def _judge_buckets(self, members: DataFrame) -> DataFrame:
-        """Call each bucket of several sets small, dense or large.
+        """Call each bucket that is not small either dense or large. There are few of them.
 
         Two sets agree in a bit of their sketches half the time by chance, and otherwise by their
         similarity. So the mean of each bit gives the mean similarity, without any pair being made.
         """
         squares = [f"pow(2 * sum(getbit(bits, {bit})) / count(*) - 1, 2)" for bit in range(64)]
         similarity = F.expr(" + ".join(squares)) / 64
-        kind = (
-            F.when(F.count("*") <= self.small_bucket, "small")
-            .when(similarity >= _DENSE_SHARE_OF_THRESHOLD * self.threshold, "dense")
-            .otherwise("large")
-        )
+        is_dense = similarity >= _DENSE_SHARE_OF_THRESHOLD * self.threshold
+        kind = F.when(is_dense, "dense").otherwise("large")
         judged = members.groupBy("path").agg(
             F.count("*").alias("size"), F.min("run").alias("run"), kind.alias("kind")
         )
-        return judged.where(F.col("size") > 1).drop("size")
+        return judged.where(F.col("size") > self.small_bucket).drop("size")
 
     def _brute_force(self, members: pa.RecordBatch, bounds: np.ndarray) -> Batches:
         """Compare all sketches within each bucket, and group the sets that may be linked."""

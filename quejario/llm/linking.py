@@ -59,7 +59,7 @@ def link_items(
     visits = stage(_tile_visits(groups, block_items), "visits")
     visitors = items.join(visits.where(F.col("side") == 0), "node", "left_semi")
     visitors = stage(visitors.select("node", "digest", "first_id", "copies"), "visitors")
-    tiles = visits.join(_with_contents(visitors, rows), "node")
+    tiles = visits.join(visitors, "node").join(_contents(visitors, rows), "digest").drop("digest")
 
     def compare(batch: pa.RecordBatch, bounds: np.ndarray) -> Batches:
         yield _compare_tiles(batch, bounds, comparer)
@@ -107,7 +107,7 @@ def _tile_visits(groups: DataFrame, block_items: int) -> DataFrame:
     return visits.select("node", tile.alias("tile"), side.alias("side")).distinct()
 
 
-def _with_contents(items: DataFrame, rows: DataFrame) -> DataFrame:
+def _contents(items: DataFrame, rows: DataFrame) -> DataFrame:
     """Fetch each item's content from its first row, so that a mass of copies is no hot key."""
 
     def row_key(id_column: str) -> Column:
@@ -115,8 +115,7 @@ def _with_contents(items: DataFrame, rows: DataFrame) -> DataFrame:
 
     wanted = items.select(row_key("first_id").alias("wanted"))
     firsts = rows.join(wanted, row_key("id") == F.col("wanted"), "left_semi")
-    contents = firsts.select("digest", "content").dropDuplicates(["digest"])
-    return items.join(contents, "digest").drop("digest")
+    return firsts.select("digest", "content").dropDuplicates(["digest"])
 
 
 def _compare_tiles(batch: pa.RecordBatch, bounds: np.ndarray, comparer: Comparer) -> pa.RecordBatch:
