@@ -47,7 +47,7 @@ def write_table(rows: DataFrame, path: str, partition_by: str | None = None) ->
     row_count = written.get["rows"]
     if partition_by and not row_count:
         # Without any file, a reader could not discover the columns.
-        _write_empty_partition(rows, path, partition_by, _NULL_PARTITION)
+        _write_empty(rows.drop(partition_by), f"{path}/{partition_by}={_NULL_PARTITION}")
     return WrittenTable(rows.sparkSession.read.schema(rows.schema).parquet(path), row_count)
 
 
@@ -91,8 +91,9 @@ def finish_swap(spark: SparkSession, path: str) -> None:
         writer = rows.write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(path, "overwrite", swap.column)
         for name in swap.emptied:
-            _write_empty_partition(rows, path, swap.column, name)
+            _write_empty(rows.drop(swap.column), f"{path}/{swap.column}={name}")
         files.write_note(spark, f"{path}/{_SWAP_NOTE}", "")
+        _write_empty(rows, f"{path}/{_SWAP_ROWS}")
 
 
 def require_no_swap(spark: SparkSession, path: str) -> None:
@@ -108,11 +109,11 @@ def _pending_swap(spark: SparkSession, path: str) -> _Swap | None:
         return None
 
 
-def _write_empty_partition(like: DataFrame, path: str, column: str, name: str) -> None:
+def _write_empty(like: DataFrame, folder: str) -> None:
     nothing = like.sparkSession.range(0).select(
-        [F.lit(None).cast(field.dataType).alias(field.name) for field in like.drop(column).schema]
+        [F.lit(None).cast(field.dataType).alias(field.name) for field in like.schema]
     )
-    nothing.write.parquet(f"{path}/{column}={name}", "overwrite")
+    nothing.write.parquet(folder, "overwrite")
 
 
 def stored_size(spark: SparkSession, path: str) -> DataFrame:

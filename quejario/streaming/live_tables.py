@@ -182,7 +182,7 @@ class OverdueCases(StreamingJob):
         """A repeated batch appends the same rows again, which changes no case's newest."""
         due_day = F.col("due_at").cast("date")
         filed = pending.withColumns({"batch": F.lit(batch_id).cast("long"), "due_day": due_day})
-        filed.repartition("due_day").write.parquet(self.deadlines, "append", "due_day")
+        filed.hint("rebalance", "due_day").write.parquet(self.deadlines, "append", "due_day")
 
     def _deadline_folders(self, since: datetime, now: datetime) -> list[str]:
         first, last = (f"due_day={time.date()}" for time in (since, now))
