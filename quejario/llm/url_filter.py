@@ -34,6 +34,7 @@ class _Node:
 
     children: dict[str, _Node] = field(default_factory=dict)
     rules: dict[str, Rule] = field(default_factory=dict)
+    longest_key: int = 0
 
     def descend(self, steps: list[str]) -> Iterator[_Node]:
         node = self
@@ -62,13 +63,14 @@ class RuleTrie:
                 node = node.children.setdefault(step, _Node())
             if rest not in node.rules or rule.verdict == BLOCK:
                 node.rules[rest] = rule
+                node.longest_key = max(node.longest_key, len(rest))
 
     def longest_match(self, host: str, path: str) -> Rule | None:
         segments = path.split("/")
         folders = [f"{name}/" for name in segments[:-1]]
         for site in reversed([*self._root.descend(host.split(".")[::-1])]):
             for node, segment in reversed([*zip([site, *site.descend(folders)], segments)]):
-                for length in range(len(segment), -1, -1) if node.rules else ():
+                for length in range(min(len(segment), node.longest_key), -1, -1):
                     if rule := node.rules.get(segment[:length]):
                         return rule
         return None

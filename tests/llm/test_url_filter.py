@@ -50,6 +50,11 @@ def test_hand_worked_urls(spark):
     assert judge_urls(pages.limit(0), queries.URL_RULES).collect() == []
 
 
+def test_a_segment_of_megabytes_is_compared_only_as_far_as_the_rules_reach():
+    rules = [Rule(ALLOW, "com", "/"), Rule(BLOCK, "com", "/xx")]
+    assert RuleTrie(rules).longest_match("a.com", "/" + "x" * 5_000_000) == rules[1]
+
+
 def test_a_rule_without_a_known_verdict_is_refused():
     with pytest.raises(ValueError):
         RuleTrie([Rule("deny", "example.com")])
