@@ -6,6 +6,7 @@ A line is the text between two block-level tags, so a minified page reads like a
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 from collections import Counter
 from dataclasses import dataclass
 from html.parser import HTMLParser
@@ -21,7 +22,9 @@ BLOCK_TAGS = PROSE_TAGS | frozenset(
     "dialog menu hr".split()
 )
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
-_UNSEEN_TAGS = frozenset("title script style noscript template iframe object svg canvas".split())
+_UNSEEN_TAGS = frozenset(
+    "title script style noscript template iframe object svg canvas audio video".split()
+)
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 # The open elements that a start tag closes by itself.
@@ -37,29 +40,41 @@ _IMPLIED_ENDS = {
 # The tags, roles and words in class names by which a page marks what is not its article.
 _FURNITURE_TAGS = frozenset("nav footer aside form dialog menu button select textarea".split())
 _FURNITURE_WORDS = frozenset(
-    "ad ads adsbygoogle advert adverts advertisement advertising alertdialog banner breadcrumb "
-    "breadcrumbs comment commentlist comments complementary consent contentinfo cookie cookies "
-    "copyright dialog disqus footer masthead menu modal nav navbar navigation newsletter notice "
-    "pagination popup promo related replies search share sharing sidebar social sponsor sponsored "
-    "subscribe toolbar topbar widget".split()
+    "ad ads adsbygoogle advert adverts advertisement advertising alert alertdialog banner "
+    "breadcrumb breadcrumbs comment commentlist comments complementary consent contentinfo cookie "
+    "cookiebar cookies copyright dialog disqus footer gdpr masthead menu modal nav navbar "
+    "navigation newsletter notice pagination popup promo related replies reply respond search "
+    "share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
 )
 _STATE_CLASSES = ("has-", "no-", "with-", "category-", "tag-")
+_NAMING_ATTRIBUTES = ("class", "id", "role", "itemprop")
+
+# A longer label for screen readers describes what an element says rather than what it is.
+_MAX_LABEL_WORDS = 2
 
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _NOT_DISPLAYED = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 _ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
+_TAG_START = re.compile(r"<[A-Za-z/!?]")
+_COMMENT_START = re.compile(r"<!--(?!-?>)")
 _FEED_CHARS = 1 << 20
 
 
 @dataclass(slots=True, eq=False)
 class Element:
-    """`first` numbers its start tag and `last` the last one inside it. `block` may be itself."""
+    """`first` numbers its start tag and `last` the last one inside it.
+
+    `block` is the nearest block-level element, and `container` the nearest that is more than a
+    paragraph. Either may be the element itself.
+    """
 
     tag: str
     first: int
     parent: Element | None = None
     block: Element | None = None
     article: Element | None = None
+    container: Element | None = None
+    has_paragraph: bool = False
     is_unseen: bool = False
     is_furniture: bool = False
     is_link: bool = False
@@ -85,6 +100,7 @@ class Page(HTMLParser):
 
     A form or a class name sometimes wraps the whole page instead of its furniture. The numbers of
     such elements are found as `wrappers`, and may be given as `unmarked` to parse the page again.
+    A tag or a comment that the end of the page cuts off is left out, as browsers leave it out.
     """
 
     def __init__(self, html: str, unmarked: frozenset[int] = frozenset()) -> None:
@@ -93,7 +109,7 @@ class Page(HTMLParser):
         self.articles: list[Element] = []
         self.headlines: list[Element] = []
         self.root = Element("html", 0)
-        self.root.block = self.root
+        self.root.block = self.root.container = self.root
         self._unmarked, self._marked = unmarked, []
         self._open, self._open_tags = [self.root], Counter()
         self._parts: list[tuple[str, Element]] = []
@@ -101,9 +117,12 @@ class Page(HTMLParser):
         self._after_break = False
 
         html = decodable(html)
+        if cut_off := _TAG_START.search(html, html.rfind(">") + 1):
+            html = html[: cut_off.start()]
         for start in range(0, len(html), _FEED_CHARS):
             self.feed(html[start : start + _FEED_CHARS])
-        self.close()
+        if not _COMMENT_START.match(self.rawdata):
+            self.close()
         while len(self._open) > 1:
             self._close_innermost()
         self._end_line()
@@ -111,12 +130,16 @@ class Page(HTMLParser):
 
     @property
     def wrappers(self) -> frozenset[int]:
-        landmarks = [*self.headlines, *(main for main in self.articles if main.tag == "main")]
-        return frozenset(
-            element.first
-            for element in self._marked
-            if 2 * element.chars > self.root.chars and any(map(element.holds, landmarks))
-        )
+        mains = [element for element in self.articles if element.tag == "main"]
+        landmarks = sorted(element.first for element in [*self.headlines, *mains])
+        buried = self._buried_article()
+
+        def wraps(element: Element) -> bool:
+            held = bisect_right(landmarks, element.last) - bisect_left(landmarks, element.first)
+            is_most_of_page = held > 0 and 2 * element.chars > self.root.chars
+            return is_most_of_page or (buried is not None and element.holds(buried))
+
+        return frozenset(element.first for element in self._marked if wraps(element))
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCK_TAGS or (tag == "br" and self._after_break):
@@ -151,24 +174,40 @@ class Page(HTMLParser):
         """Skip `<![...]>` as browsers do; the base class raises on those it does not know."""
         return self.parse_bogus_comment(start)
 
+    def _buried_article(self) -> Element | None:
+        """The page's article, if all its articles and headlines lie in what seems furniture."""
+        articles = [element for element in self.articles if element.tag == "article"]
+        if not all(element.is_furniture for element in [*articles, *self.headlines]):
+            return None
+        for headline in self.headlines:
+            if headline.chars and headline.article and headline.article.tag == "article":
+                return headline.article
+        has_other_text = any(len(line.content) > line.link_chars for line in self.lines)
+        return articles[0] if len(articles) == 1 and not has_other_text else None
+
     def _open_element(self, tag: str, attributes: dict[str, str | None]) -> None:
         parent = self._open[-1]
         self._elements += 1
         element = Element(tag, self._elements, parent, parent.block, parent.article)
+        element.container = parent.container
         element.is_unseen = parent.is_unseen or tag in _UNSEEN_TAGS or _is_hidden(attributes)
         element.is_link = parent.is_link or (tag == "a" and "href" in attributes)
         element.is_furniture = parent.is_furniture
         if element.first not in self._unmarked and _marks_furniture(tag, attributes, parent):
             element.is_furniture = True
-            if tag in ("form", "div", "section", "table"):
+            if tag in ("form", "div", "section", "table", "article"):
                 self._marked.append(element)
         if tag in BLOCK_TAGS:
             element.block = element
+            if tag == "td" or tag not in PROSE_TAGS:
+                element.container = element
         if tag in ("article", "main") or attributes.get("role") == "main":
             element.article = element
             self.articles.append(element)
         elif tag == "h1":
             self.headlines.append(element)
+        elif tag == "p" and element.article and not element.is_furniture:
+            element.article.has_paragraph |= parent.block.tag != "header"
         self._open.append(element)
         self._open_tags[tag] += 1
 
@@ -211,12 +250,20 @@ def _is_hidden(attributes: dict[str, str | None]) -> bool:
 
 
 def _marks_furniture(tag: str, attributes: dict[str, str | None], parent: Element) -> bool:
-    """An article's own header holds its headline, and is no furniture."""
+    """An article's own header holds its headline, and is no furniture.
+
+    An article that follows the text of another, inside it, is how HTML marks a reader's comment.
+    """
     if tag in _FURNITURE_TAGS or (tag == "header" and parent.article is None):
         return True
+    if parent.article and tag == parent.article.tag == "article" and parent.article.has_paragraph:
+        return True
     if not attributes or tag in ("html", "body", "main") or tag in _HEADINGS:
         return False
-    names = " ".join([attributes.get(key) or "" for key in ("class", "id", "role")]).split()
+    names = " ".join([attributes.get(key) or "" for key in _NAMING_ATTRIBUTES]).split()
+    label = (attributes.get("aria-label") or "").split()
+    if tag in BLOCK_TAGS and len(label) <= _MAX_LABEL_WORDS:
+        names += label
     words = {
         word.lower()
         for name in names

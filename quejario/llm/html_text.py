@@ -119,9 +119,7 @@ def _containers(lines: list[Line]) -> list[Element]:
         element = line.block
         if own_lines[element] == 1 and element.article is not element and element.parent:
             element = element.parent.block
-        while element.tag in PROSE_TAGS and element.tag != "td":
-            element = element.parent.block
-        containers.append(element)
+        containers.append(element.container)
     return containers
 
 

@@ -42,6 +42,29 @@ LAYOUTS = {
     "table": f"<table><tr><td><ul>{LINKS}</ul>{NOISE}<td>{STORY}<tr><td>{NOISE}</table>",
     "bare body": f"<ul>{LINKS}</ul>{STORY}<ul>{LINKS}</ul><div><b>©</b> <i>2020</i></div>",
     "inside a form": f"<form><nav>{LINKS}</nav><div>{STORY}</div><footer>{NOISE}</footer></form>",
+    "comments as inner articles": (
+        f"<article>{STORY}<section>{f'<article><p>{RANT}</article>' * 2}</section></article>"
+    ),
+    "labels and roles": (
+        f'<article><div aria-label="How to share a file">{STORY}</div><p role="alert">{NOISE}'
+        f'<div aria-label="Advertisement">{NOISE}</div><div itemprop="comment"><p>{RANT}</div>'
+    ),
+    "article named like furniture": (
+        f'<nav>{LINKS}</nav><article class="post comments-open">{STORY}</article><footer>{RANT}'
+    ),
+    "wrapper outweighed by comments": (
+        f'<div class="layout-sidebar"><article>{STORY}</article></div><div id="comments">{RANT}'
+    ),
+    "wrapper without a headline": (
+        f'<div class="content-sidebar-wrap"><article>{STORY.replace("h1>", "h2>")}</article>'
+        f"<aside>{NOISE}</aside></div>"
+    ),
+    "a lone comment as the only article": (
+        f'<div>{STORY.replace("h1>", "h2>")}</div><div id="comments"><article><p>{RANT}</div>'
+    ),
+    "media": f"<article>{STORY}<video>{NOISE}</video><audio>{NOISE}</audio></article>",
+    "cut off in a tag": f'<article>{STORY}<p><a href="/{NOISE}',
+    "cut off in a comment": f"<article>{STORY}<!-- <p>{NOISE}</p>",
     "unseen": (
         f"<title>{NOISE}</title><style>{NOISE}</style><div>{STORY}<script>'<p>{RANT}'</script>"
         f'<!-- {NOISE} --><p hidden>{RANT}</p><p style="display: none">{RANT}</p></div>'
@@ -59,6 +82,19 @@ def test_references_are_decoded_and_white_space_is_one_space():
     assert main_text(page) == "café & tea €5 <b>\n\nx\n\ny"
 
 
+def test_an_inner_article_after_a_header_is_the_body():
+    page = f"<article><header><h1>Headline</h1><p>Lead</p></header><article><p>{RANT}"
+    assert main_text(page).split("\n\n") == ["Headline", "Lead", RANT]
+
+
+@pytest.mark.parametrize(
+    ("unit", "n_blocks"),
+    [("<blockquote>word", 30_000), ("<a ", 0), ("<!--", 0), ("<!-- >", 0)],
+)
+def test_markup_that_is_never_closed_does_not_stall_a_task(unit, n_blocks):
+    assert main_text(unit * 30_000).split() == ["word"] * n_blocks
+
+
 def test_smoothing_bridges_a_short_line_and_the_threshold_parts_the_clusters():
     smoothed = smooth(np.array([0, 0, 0, 0, 6, 6, 1, 6, 6, 0, 0, 0, 2, 0.0]))
     assert np.flatnonzero(smoothed >= cluster_threshold(smoothed)).tolist() == [4, 5, 6, 7, 8]
