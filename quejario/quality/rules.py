@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,24 +41,28 @@ def complaint_suite(first_day: date, last_day: date) -> Suite:
 def check(rows: DataFrame, suite: Suite) -> DataFrame:
     """One row per rule: the rows `checked`, those that `failed`, and whether it `passed`.
 
-    All conditions share one scan. All rows that share a key fail, the first of them too.
+    All rules share one scan: the rows are counted by each key, and by the outcomes of the
+    conditions. All rows that share a key fail, the first of them too.
     """
-    results = [_check_unique(rows, rule, key) for rule, key in suite.unique_keys.items()]
-    if suite.conditions:
-        outcomes = [
-            F.struct(*_outcome(rule, F.count(holds), F.count_if(~holds)))
-            for rule, holds in suite.conditions.items()
-        ]
-        results.append(rows.agg(F.array(*outcomes).alias("outcomes")).select(F.inline("outcomes")))
-    return reduce(DataFrame.union, results).withColumn("passed", F.col("failed") == 0)
-
-
-def _check_unique(rows: DataFrame, rule: str, key: Column) -> DataFrame:
-    copies = rows.groupBy(key.alias("key")).count()
-    applies = F.col("key").isNotNull()
-    repeated = applies & (F.col("count") > 1)
-    return copies.agg(*_outcome(rule, total("count", applies), total("count", repeated)))
-
-
-def _outcome(rule: str, checked: Column, failed: Column) -> list[Column]:
-    return [F.lit(rule).alias("rule"), checked.alias("checked"), failed.alias("failed")]
+    keys = {rule: f"key_{place}" for place, rule in enumerate(suite.unique_keys)}
+    conditions = {rule: f"holds_{place}" for place, rule in enumerate(suite.conditions)}
+    values = rows.select(
+        *[suite.unique_keys[rule].alias(name) for rule, name in keys.items()],
+        *[suite.conditions[rule].alias(name) for rule, name in conditions.items()],
+    )
+    # A rule's column is null in the groups of the other sets, so it does not apply to them.
+    sets = [[name] for name in keys.values()] + [list(conditions.values())]
+    groups = values.groupingSets(sets, *values.columns).agg(F.count("*").alias("rows"))
+    outcomes = [_outcome(rule, name, F.col("rows") > 1) for rule, name in keys.items()]
+    outcomes += [_outcome(rule, name, ~F.col(name)) for rule, name in conditions.items()]
+    results = groups.agg(F.array(*outcomes).alias("outcomes")).select(F.inline("outcomes"))
+    return results.withColumn("passed", F.col("failed") == 0)
+
+
+def _outcome(rule: str, column: str, fails: Column) -> Column:
+    applies = F.col(column).isNotNull()
+    return F.struct(
+        F.lit(rule).alias("rule"),
+        total("rows", applies).alias("checked"),
+        total("rows", applies & fails).alias("failed"),
+    )

@@ -16,7 +16,7 @@ from quejario import model
 from quejario.model import RECEIVED, RESOLVED, UNRESOLVED
 from quejario.registry import QUERIES
 from tests.builders import EXTRACT_SCHEMA, USUAL_RECORD, change
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, measured_work, tuples
 
 SCHEMAS = {f"wh_{name}": schema for name, schema in model.STAR_SCHEMAS.items()} | {
     "quejas_raw": f"{EXTRACT_SCHEMA}, notas string",
@@ -173,6 +173,29 @@ def test_versions_of_a_case_differ_in_content_only_and_whole_rows_move_once(run,
     assert_same_rows(result["case_no", "pos", "giro", "records", "versions"], expected)
 
 
+def test_all_quality_rules_share_one_scan_and_skip_the_rows_they_do_not_apply_to(spark, run):
+    raw = records(
+        {"_id": "1", "expediente": "A", "fecha_ingreso": "1999-12-31", "anio_creacion": "1999"},
+        {"_id": "1.0", "expediente": " A", "fecha_ingreso": "2025-12-31", "anio_creacion": "2024"},
+        {"_id": "2", "expediente": "a", "fecha_ingreso": "soon", "razon_social": " "},
+        {"_id": "x", "expediente": "A ", "fecha_ingreso": "2000-1-1", "anio_creacion": None},
+    )
+    result = run("data_quality_checks", quejas_raw=raw)
+    with measured_work(spark) as work:
+        outcomes = tuples(result)
+    assert work["rows_read"] == len(raw)
+    assert sorted(outcomes) == [
+        ("case_unique", 4, 3, False),
+        ("date_in_range", 3, 1, False),
+        ("date_parsed", 4, 1, False),
+        ("id_present", 4, 1, False),
+        ("id_unique", 3, 2, False),
+        ("status_known", 4, 0, True),
+        ("supplier_named", 4, 1, False),
+        ("year_matches_date", 2, 1, False),
+    ]
+
+
 def test_snapshots_differ_by_their_cleaned_last_rows(run):
     old = records({"giro": "x"}, {}, {"expediente": "B", "sector": None}, {"expediente": "C"})
     new = records(
