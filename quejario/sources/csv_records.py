@@ -32,8 +32,11 @@ RECORD_COLUMNS = ("file_id", "file_name", "size_bytes", "header", "record_no", "
 _MAX_BROADCAST_BLOCKS = 4_000_000
 
 
-def delivery_records(deliveries: DataFrame) -> DataFrame:
-    """The records of files that come as rows of (file_id, file_name, content), in one scan."""
+def delivery_records(deliveries: DataFrame, *carried: str) -> DataFrame:
+    """The records of files that come as rows of (file_id, file_name, content), in one scan.
+
+    Each record also gets the `carried` columns of its file's row.
+    """
     records = F.col("records")
     return (
         deliveries.withColumn("size_bytes", F.octet_length("content").cast("long"))
@@ -50,7 +53,7 @@ def delivery_records(deliveries: DataFrame) -> DataFrame:
                 ).otherwise(False),
             }
         )
-        .select(*RECORD_COLUMNS)
+        .select(*RECORD_COLUMNS, *carried)
     )
 
 

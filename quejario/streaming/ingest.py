@@ -15,6 +15,7 @@ from quejario.operators import csv_files
 from quejario.operators.changes import drop_repeats
 from quejario.operators.cleaning import clean_rows, rejected_records
 from quejario.operators.dimensions import match_members, resolve_ids
+from quejario.operators.joins import lookup, null_safe_join
 from quejario.operators.star import Star
 from quejario.session import run_concurrently
 from quejario.sources.batch_tables import BatchTable, CompactedTable
@@ -25,19 +26,23 @@ from quejario.streaming.job import StreamingJob
 
 
 class CsvArrivals(StreamingJob):
-    """Validates, lands and cleans each arriving CSV file, and keeps a ledger of the verdicts."""
+    """Validates, lands and cleans each arriving CSV file, and keeps a ledger of the verdicts.
+
+    A file_id counts once. Repeats are found from the ids alone, so no whole file is shuffled.
+    """
 
     def __init__(self, spark: SparkSession, root: str, date_format: str = ISO_FORMAT) -> None:
         super().__init__(spark, root, date_format)
         self.landing = BatchTable(spark, f"{root}/landing")
         self.clean = BatchTable(spark, f"{root}/clean")
         self.ledger = BatchTable(spark, f"{root}/ledger")
+        self.seen = CompactedTable(spark, f"{root}/seen")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.dropDuplicates(["file_id"])
+        return stream
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        records = stage(csv_files.parse(delivery_records(batch)), "csv-records", self.spark)
+        records = self._new_records(batch, batch_id)
         ledger = stage(csv_files.file_ledger(records), "ledger")
         accepted = csv_files.bind_by_name(csv_files.of_accepted_files(records, ledger))
         landed = self.landing.write(accepted, batch_id)
@@ -59,6 +64,21 @@ class CsvArrivals(StreamingJob):
     def result(self) -> DataFrame:
         return self.ledger.read()
 
+    def _new_records(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """The parsed records of one delivery of each file that no earlier batch has seen."""
+        numbered = batch.withColumn("delivery", F.monotonically_increasing_id())
+        parsed = csv_files.parse(delivery_records(numbered, "delivery"))
+        records = stage(parsed, "csv-records", self.spark)
+        arrived = records.where(F.col("record_no") == 0)
+        firsts = arrived.groupBy("file_id").agg(F.min("delivery").alias("delivery"))
+        if batch_id:
+            # Ids rise with delivery order, so Parquet statistics rule out the older batches.
+            file_id, lowest = F.col("file_id"), arrived.agg(F.min("file_id")).first()[0]
+            seen = self.seen.read(before=batch_id).where((file_id >= lowest) | file_id.isNull())
+            firsts = null_safe_join(firsts, seen, ["file_id"], "left_anti")
+        taken = self.seen.write(firsts, batch_id).select("delivery")
+        return lookup(records, taken, ["delivery"], "left_semi").drop("delivery")
+
 
 class CleanAppend(StreamingJob):
     """Appends each change to the clean table, or to the quarantine with its reasons."""

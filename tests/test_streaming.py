@@ -94,7 +94,7 @@ def test_each_change_is_appended_or_set_aside_once(spark, tmp_path, awkward_dir,
 
 def test_each_file_is_landed_and_loaded_once(spark, tmp_path, awkward_dir):
     table = pq.read_table(f"{awkward_dir}/csv_files.parquet")
-    announced_twice = pa.concat_tables([table, table.slice(0, 5)])
+    announced_twice = pa.concat_tables([table.slice(0, 2), table, table.slice(0, 5)])
     job = run_with_mishaps(spark, tmp_path, announced_twice, CsvArrivals, model.DELIVERY_SCHEMA)
     files = {file_id: plain_csv.read_file(content) for file_id, _, content in tuples(table)}
     assert_same_rows(
