@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -26,17 +24,18 @@ def clean_deliveries(feed: DataFrame, date_format: str = ISO_FORMAT) -> DataFram
 def drop_repeats(feed: DataFrame) -> DataFrame:
     """Keep one delivery of each update.
 
-    On a stream, Spark sends every copy to the task that holds the update's state. Copies are
-    therefore thinned out first, or a sender stuck on one update would flood that task.
+    On a stream, Spark sends every copy to the task that holds the update's state, and offers no
+    partial aggregate before it. Copies are therefore thinned out first, or a sender stuck on one
+    update would flood that task. The ids alone decide this; the records never leave the JVM.
     """
 
-    def thin_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            _, firsts = np.unique(batch["update_id"], return_index=True)
-            yield batch.take(firsts)
+    def is_first_in_batch(update_ids: pa.Array) -> pa.Array:
+        _, firsts = np.unique(update_ids, return_index=True)
+        return pa.array(np.bincount(firsts, minlength=len(update_ids)) > 0)
 
     if feed.isStreaming:
-        feed = feed.mapInArrow(thin_out, feed.schema)
+        is_first = F.arrow_udf(is_first_in_batch, "boolean").asNondeterministic()
+        feed = feed.where(is_first("update_id"))
     return feed.dropDuplicates(["update_id"])
 
 

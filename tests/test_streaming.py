@@ -11,6 +11,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from quejario import duckdb_sql, model
+from quejario.operators.changes import drop_repeats
 from quejario.registry import QUERIES
 from quejario.session import settings
 from quejario.sources.batch_tables import CompactedTable
@@ -92,6 +93,18 @@ def test_each_change_is_appended_or_set_aside_once(spark, tmp_path, awkward_dir,
     )
 
 
+def test_a_sender_stuck_on_one_update_floods_no_task(spark, tmp_path, awkward_feed):
+    stuck = awkward_feed.take([0] * 5000 + [1, 2])
+    deliver(tmp_path / "inbox", stuck)
+    updates = drop_repeats(read_stream(spark, str(tmp_path / "inbox"), model.FEED_SCHEMA))
+    sink = updates.writeStream.option("checkpointLocation", f"{tmp_path}/progress")
+    with measured_work(spark) as work:
+        sink.trigger(availableNow=True).start(f"{tmp_path}/out").awaitTermination()
+    distinct = set(tuples(stuck.select(["update_id"])))
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/out").select("update_id"), list(distinct))
+    assert work["rows_shuffled"] == len(distinct)
+
+
 def test_each_file_is_landed_and_loaded_once(spark, tmp_path, awkward_dir):
     table = pq.read_table(f"{awkward_dir}/csv_files.parquet")
     announced_twice = pa.concat_tables([table.slice(0, 2), table, table.slice(0, 5)])
