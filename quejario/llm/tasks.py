@@ -46,7 +46,13 @@ def batch_function(
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """Stream the batches of each partition through `function`."""
     _prepare_session(rows.sparkSession)
-    return rows.mapInArrow(function, schema)
+
+    def apply(batches: Batches) -> Batches:
+        yield from function(batches)
+        # The worker is reused, and NumPy cannot use the freed pages that Arrow would hold on to.
+        pa.default_memory_pool().release_unused()
+
+    return rows.mapInArrow(apply, schema)
 
 
 def map_groups(
