@@ -19,7 +19,7 @@ from quejario.llm.arrays import text_chunks
 from quejario.llm.chosen_path import ChosenPaths
 from quejario.llm.shingles import ShingleSets
 from quejario.llm.tasks import batch_function, text_of
-from quejario.operators.joins import lookup
+from quejario.operators.joins import lookup, null_safe_join
 from quejario.storage.scratch import stage, stage_steps
 
 
@@ -57,9 +57,13 @@ class JaccardJoin:
         """Keep exactly one row of each class, with all its columns: that of the smallest doc_id."""
 
         def find_survivors() -> DataFrame:
-            _, texts = self._link(docs)
+            rows, texts = self._link(docs)
             firsts = texts.where(F.col("first_id").eqNullSafe(F.col("class_id")))
-            return firsts.select("digest", F.xxhash64("first_id").alias("id_hash"))
+            firsts = firsts.select("digest", F.col("first_id").alias("id"))
+            repeats = rows.groupBy(*firsts.columns).count().where(F.col("count") > 1)
+            return null_safe_join(firsts, repeats, firsts.columns, "left").select(
+                "digest", F.xxhash64("id").alias("id_hash"), F.isnotnull("count").alias("repeated")
+            )
 
         survivors = stage_steps(docs.sparkSession, "survivors", find_survivors)
         rows = docs.select(
@@ -67,8 +71,12 @@ class JaccardJoin:
             _digest().alias("digest"),
             F.xxhash64(F.col("doc_id").cast("long")).alias("id_hash"),
         )
-        key = survivors.columns
-        return rows.join(survivors, key, "left_semi").dropDuplicates(key).select("row.*")
+        key = ["digest", "id_hash"]
+        kept = rows.join(survivors, key, "left_semi")
+        # Dropping repeats sorts whole texts, and only a row that is repeated, id and all, needs it.
+        if not survivors.where("repeated").isEmpty():
+            kept = kept.dropDuplicates(key)
+        return kept.select("row.*")
 
     def _link(self, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Each row's (id, digest), and each distinct text's class. The texts are scanned twice."""

@@ -11,7 +11,8 @@ from quejario.llm import queries
 from quejario.llm.chosen_path import ChosenPaths
 from quejario.llm.jaccard_join import JaccardJoin
 from quejario.llm.shingles import ShingleSets
-from tests.comparing import assert_matches_sql, assert_same_rows
+from quejario.storage.scratch import stage
+from tests.comparing import assert_matches_sql, assert_same_rows, measured_work
 from tests.llm.corpora import CLASHING, documents, edited, linked_classes, prose, words
 
 
@@ -83,6 +84,15 @@ def test_one_row_of_each_class_stays_with_all_its_columns(spark):
     assert_same_rows(kept.drop("text"), [(doc_id, *CLASHING) for doc_id in ids])
 
 
+def test_survivors_are_picked_without_moving_their_texts(spark):
+    rows = [(doc_id, prose(40, doc_id // 2)) for doc_id in range(6)]
+    stored = stage(documents(spark, rows), "documents")
+    kept = JaccardJoin().deduplicate(stored).select("doc_id", "text")
+    with measured_work(spark) as work:
+        assert_same_rows(kept, rows[::2])
+    assert work["rows_shuffled"] == 0
+
+
 def test_no_documents_give_no_rows(spark):
     assert JaccardJoin().classes(documents(spark, [])).collect() == []
 
