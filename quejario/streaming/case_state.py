@@ -3,22 +3,40 @@
 Spark's streaming aggregates return only the new value, and looking the old one up in a table costs
 more with every batch. Here it comes from the state store. The functions are closures, so that they
 travel to the executors without this package being installed there.
+
+Spark takes about a millisecond to hand one state to Python and back, hundreds of times what a case
+itself needs. Cases are therefore dealt into shards by their hash, and a shard shares one state.
 """
 
 from __future__ import annotations
 
-import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from quejario.functions.complaints import is_unresolved
 from quejario.functions.dates import seconds_between
 from quejario.sources.batch_tables import WITHDRAWN
+from quejario.storage import files
+
+SHARDS_SETTING = "spark.quejario.stateShards"
+DEFAULT_SHARDS = 2**14
 
 _NEVER = 2**63 - 1
 
 
+def shard_count(spark: SparkSession, root: str) -> int:
+    """The shards of the stream at `root`. Its first run fixes them, or cases would lose state."""
+    note = f"{root}/_state_shards"
+    if stored := files.read_note(spark, note):
+        return int(stored)
+    shards = int(spark.conf.get(SHARDS_SETTING, str(DEFAULT_SHARDS)))
+    if shards < 1:
+        raise ValueError(f"{SHARDS_SETTING} must be at least 1")
+    files.write_note(spark, note, str(shards))
+    return shards
+
+
 def unresolved_moves(changes: DataFrame) -> DataFrame:
     """(giro, move): -1 where a case stops counting as unresolved, and 1 where it starts."""
     latest = "time long, update_id long, giro string, counts boolean"
@@ -48,14 +66,16 @@ def unresolved_moves(changes: DataFrame) -> DataFrame:
     )
 
 
-def span_changes(milestones: DataFrame) -> DataFrame:
+def span_changes(milestones: DataFrame, shards: int = DEFAULT_SHARDS) -> DataFrame:
     """Each change of a case's first opening, or of its first closing from then on.
 
     Returns `case_no`, `opened_at` and `closed_at` of the new span, and of the old one as withdrawn.
-    Every case of a batch also gives its latest `changed_at`, if need be in a row without a span.
+    Every case of a batch gives its shard's latest `changed_at`, if need be in a row without a span.
     The state keeps the closings before the opening too, because a late opening makes them count.
     """
+    columns = ["case_no", "time", "opens", "closes"]
     names = ["case_no", "time", "opened", "closed", WITHDRAWN]
+    no_span = (_NEVER, _NEVER)
 
     def thin_out(batches):
         for batch in batches:
@@ -68,39 +88,52 @@ def span_changes(milestones: DataFrame) -> DataFrame:
             first_following = closings[follows].drop_duplicates("case_no")
             yield pd.concat([openings, closings[~follows], first_following, batch[-1:]])
 
-    def span(opened, closings):
-        return opened, closings[-1] if closings and closings[-1] >= opened else _NEVER
+    def settle(opened, closed, early):
+        closed = min([closed, *(time for time in early if time >= opened)])
+        return opened, closed, list({time for time in early if time < opened})
 
-    def follow(key, batches, state):
-        opened, closings = state.get if state.exists else (_NEVER, [])
-        before, latest = span(opened, closings), -_NEVER
+    def follow(_, batches, state):
+        cases = {row[0]: row[1:] for row in zip(*state.get)} if state.exists else {}
+        before, latest = {}, -_NEVER
         for batch in batches:
-            times, opens, closes = (batch[name].to_numpy() for name in ("time", "opens", "closes"))
-            opened, latest = int(times[opens].min(initial=opened)), times.max(initial=latest)
-            known = np.union1d(np.array(closings, np.int64), times[closes])
-            closings = known[: np.searchsorted(known, opened) + 1].tolist()
-        state.update((opened, closings))
-        after = span(opened, closings)
-        spans = [(_NEVER, _NEVER, False)] if after == before else [(*before, True), (*after, False)]
-        yield pd.DataFrame([(*key, latest, *each) for each in spans], columns=names)
+            for case_no, time, opens, closes in zip(*(batch[name].tolist() for name in columns)):
+                opened, closed, early = cases.get(case_no) or (_NEVER, _NEVER, [])
+                before.setdefault(case_no, (opened, closed))
+                if opens:
+                    opened = min(opened, time)
+                elif closes and time >= opened:
+                    closed = min(closed, time)
+                elif closes:
+                    early.append(time)
+                cases[case_no], latest = (opened, closed, early), max(latest, time)
+
+        spans = []
+        for case_no, old in before.items():
+            cases[case_no] = settle(*cases[case_no])
+            new = cases[case_no][:2]
+            spans.append((case_no, latest, *(no_span if new == old else new), False))
+            if old not in (new, no_span):
+                spans.append((case_no, latest, *old, True))
+        state.update((list(cases), *map(list, zip(*cases.values()))))
+        yield pd.DataFrame(spans, columns=names)
 
     rows = milestones.select("case_no", _micros(), "opens", "closes")
-    spans = (
-        rows.mapInPandas(thin_out, rows.schema)
-        .groupBy("case_no")
-        .applyInPandasWithState(
-            follow,
-            f"case_no string, time long, opened long, closed long, {WITHDRAWN} boolean",
-            "opened long, closings array<long>",
-            "update",
-            "NoTimeout",
-        )
+    spans = _by_shard(rows.mapInPandas(thin_out, rows.schema), shards).applyInPandasWithState(
+        follow,
+        f"case_no string, time long, opened long, closed long, {WITHDRAWN} boolean",
+        "case_no array<string>, opened array<long>, closed array<long>, early array<array<long>>",
+        "update",
+        "NoTimeout",
     )
     times = {"time": "changed_at", "opened": "opened_at", "closed": "closed_at"}
     restored = [_as_time(micros).alias(name) for micros, name in times.items()]
     return spans.select("case_no", *restored, WITHDRAWN)
 
 
+def _by_shard(rows: DataFrame, shards: int) -> GroupedData:
+    return rows.withColumn("shard", F.pmod(F.xxhash64("case_no"), shards)).groupBy("shard")
+
+
 def _epoch() -> Column:
     return F.lit("1970-01-01").cast("timestamp_ntz")
 

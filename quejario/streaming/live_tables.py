@@ -145,7 +145,8 @@ class OverdueCases(StreamingJob):
         self.alerts = KeyedTable(spark, f"{root}/alerts", ["case_no"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return case_state.span_changes(as_milestones(clean_deliveries(stream)))
+        shards = case_state.shard_count(self.spark, self.root)
+        return case_state.span_changes(as_milestones(clean_deliveries(stream)), shards)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         spans = stage(batch, "spans", self.spark)

@@ -84,6 +84,21 @@ def test_live_tables_do_not_depend_on_batches_or_restarts(
     assert_matches_sql(result, duckdb_sql.statement(name), awkward_dir)
 
 
+@pytest.mark.parametrize(("job", "name"), [(OverdueCases, "stream_overdue_cases")])
+def test_cases_share_as_many_states_as_the_first_run_chose(
+    spark, tmp_path, awkward_dir, awkward_feed, job, name
+):
+    for part, shards in enumerate(["3", "7", "1"]):
+        deliver(tmp_path / "inbox", awkward_feed.take(list(range(part, len(awkward_feed), 3))))
+        stream = read_stream(spark, str(tmp_path / "inbox"), model.FEED_SCHEMA)
+        with settings(spark, {"spark.quejario.stateShards": shards}):
+            run = job(spark, str(tmp_path / "out")).start(stream)
+            run.awaitTermination()
+        assert run.lastProgress.stateOperators[0].numRowsTotal == 3
+    result = job(spark, str(tmp_path / "out")).result()
+    assert_matches_sql(result, duckdb_sql.statement(name), awkward_dir)
+
+
 def test_each_change_is_appended_or_set_aside_once(spark, tmp_path, awkward_dir, awkward_feed):
     job = run_with_mishaps(spark, tmp_path, awkward_feed, CleanAppend)
     assert_matches_sql(job.result(), duckdb_sql.statement("stream_clean_append"), awkward_dir)
