@@ -10,6 +10,8 @@ itself needs. Cases are therefore dealt into shards by their hash, and a shard s
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pandas as pd
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
@@ -37,31 +39,38 @@ def shard_count(spark: SparkSession, root: str) -> int:
     return shards
 
 
-def unresolved_moves(changes: DataFrame) -> DataFrame:
-    """(giro, move): -1 where a case stops counting as unresolved, and 1 where it starts."""
-    latest = "time long, update_id long, giro string, counts boolean"
-    columns = ["time", "update_id", "giro", "counts"]
+def unresolved_moves(changes: DataFrame, shards: int = DEFAULT_SHARDS) -> DataFrame:
+    """(giro, move): a shard's cases that start counting as unresolved, less those that stop."""
+    latest = (
+        "case_no array<string>, time array<long>, update_id array<long>, "
+        "giro array<string>, counts array<boolean>"
+    )
+    columns = ["case_no", "time", "update_id", "giro", "counts"]
 
     def thin_out(batches):
         for batch in batches:
-            yield batch.sort_values(columns[:2]).drop_duplicates("case_no", keep="last")
+            yield batch.sort_values(["time", "update_id"]).drop_duplicates("case_no", keep="last")
 
     def follow(_, batches, state):
-        before = after = tuple(state.get) if state.exists else None
+        cases = {row[0]: row for row in zip(*state.get)} if state.exists else {}
+        moves = Counter()
         for batch in batches:
-            for row in zip(*(batch[name].tolist() for name in columns)):
-                if after is None or row[:2] > after[:2]:
-                    after = row
-        state.update(after)
-        moves = [(row[2], move) for row, move in ((before, -1), (after, 1)) if row and row[3]]
-        if moves and after is not before:
-            yield pd.DataFrame(moves, columns=["giro", "move"])
-
+            for after in zip(*(batch[name].tolist() for name in columns)):
+                before = cases.get(after[0])
+                if before is None or after[1:3] > before[1:3]:
+                    cases[after[0]] = after
+                    for row, move in ((before, -1), (after, 1)):
+                        if row and row[4]:
+                            moves[row[3]] += move
+        state.update(tuple(map(list, zip(*cases.values()))))
+        if moved := [(giro, move) for giro, move in moves.items() if move]:
+            yield pd.DataFrame(moved, columns=["giro", "move"])
+
+    counted_giro = F.when(is_unresolved(), F.col("giro")).alias("giro")
     counts = is_unresolved().alias("counts")
-    rows = changes.select("case_no", _micros(), "update_id", "giro", counts)
+    rows = changes.select("case_no", _micros(), "update_id", counted_giro, counts)
     # Thinned out before the shuffle, so that one busy case cannot flood the task with its state.
-    cases = rows.mapInPandas(thin_out, rows.schema).groupBy("case_no")
-    return cases.applyInPandasWithState(
+    return _by_shard(rows.mapInPandas(thin_out, rows.schema), shards).applyInPandasWithState(
         follow, "giro string, move long", latest, "update", "NoTimeout"
     )
 

@@ -64,7 +64,8 @@ class TopUnresolved(StreamingJob):
         self.rankings = BatchTable(spark, f"{root}/ranking")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return case_state.unresolved_moves(clean_deliveries(stream))
+        shards = case_state.shard_count(self.spark, self.root)
+        return case_state.unresolved_moves(clean_deliveries(stream), shards)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         moves = batch.withColumnRenamed("move", "total_quejas")

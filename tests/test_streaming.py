@@ -84,7 +84,10 @@ def test_live_tables_do_not_depend_on_batches_or_restarts(
     assert_matches_sql(result, duckdb_sql.statement(name), awkward_dir)
 
 
-@pytest.mark.parametrize(("job", "name"), [(OverdueCases, "stream_overdue_cases")])
+@pytest.mark.parametrize(
+    ("job", "name"),
+    [(OverdueCases, "stream_overdue_cases"), (TopUnresolved, "stream_top_unresolved")],
+)
 def test_cases_share_as_many_states_as_the_first_run_chose(
     spark, tmp_path, awkward_dir, awkward_feed, job, name
 ):
