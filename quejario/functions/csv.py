@@ -31,6 +31,11 @@ def split_fields(record: Column) -> Column:
     return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({_FIELD}),"))
 
 
+def has_more_fields(record: Column, count: int) -> Column:
+    """Whether a record has more than `count` fields, without taking it apart."""
+    return F.concat(record, F.lit(",")).rlike(rf"\A(?:{_FIELD},){{{count + 1}}}+")
+
+
 def split_values(record: Column) -> Column:
     """The fields of one record, with their quoting removed."""
     return F.transform(split_fields(record), unquote)

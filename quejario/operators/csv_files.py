@@ -1,6 +1,6 @@
 """Checking CSV files and binding their records to columns, each file by its own header.
 
-Records from `quejario.sources.csv_records` are split into fields once, by `parse`. The other
+Records from `quejario.sources.csv_records` are split into fields once, by `parse`. Most other
 functions take its result, which callers stage if they need more than one of them.
 """
 
@@ -29,8 +29,7 @@ BAD_YEAR = "bad_year"
 
 def parse(records: DataFrame) -> DataFrame:
     """Replace each record's text by its unquoted `fields`, and by whether it is `unreadable`."""
-    unreadable = F.col("unclosed") | ~F.is_valid_utf8("text")
-    columns = {"fields": csv.split_values(F.col("text")), "unreadable": unreadable}
+    columns = {"fields": csv.split_values(F.col("text")), "unreadable": _is_unreadable()}
     return records.withColumns(columns).drop("text", "unclosed")
 
 
@@ -38,6 +37,15 @@ def is_malformed(header_size: Column | int) -> Column:
     return F.col("unreadable") | (F.array_size("fields") > header_size)
 
 
+def count_malformed(records: DataFrame, header_size: int) -> int:
+    """How many records would be malformed once parsed, told from their text."""
+    return records.where(_is_unreadable() | csv.has_more_fields(F.col("text"), header_size)).count()
+
+
+def _is_unreadable() -> Column:
+    return F.col("unclosed") | ~F.is_valid_utf8("text")
+
+
 def file_ledger(records: DataFrame) -> DataFrame:
     """One row per file, with its `verdict`, size, header and record counts.
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quejario.errors import InvalidExtractError
@@ -40,19 +40,17 @@ def extract_file(spark: SparkSession, source: str, landing_dir: str) -> WrittenT
     """
     files.require_apart(spark, source, landing_dir)
     with scratch_scope(spark):
-        headers, data = map(csv_files.parse, stored_headers_and_data(spark, source))
-        file, *others = headers.take(2)
+        headers, data = stored_headers_and_data(spark, source)
+        file, *others = csv_files.parse(headers).take(2)
         if others:
             raise InvalidExtractError(f"{source} names several files, where one is expected")
         log.info("source %s: %.2f MB", source, file.size_bytes / 1e6)
         if file.header is None:
             raise InvalidExtractError(f"{source} is {csv_files.EMPTY}")
 
-        seen = Observation()
-        faults = F.count_if(csv_files.is_malformed(len(file.header))).alias("faults")
-        bound = stage(csv_files.bind_whole_header(data.observe(seen, faults), file.header), "csv")
-        if file.unreadable or seen.get["faults"]:
+        if file.unreadable or csv_files.count_malformed(data, len(file.header)):
             raise InvalidExtractError(f"{source} is {csv_files.MALFORMED}")
+        bound = csv_files.bind_whole_header(csv_files.parse(data), file.header)
         landed = write_table(require_columns(bound), landing_dir)
     log.info("landed %d records in %s", landed.row_count, landing_dir)
     return landed

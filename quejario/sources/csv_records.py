@@ -75,7 +75,8 @@ def stored_headers_and_data(spark: SparkSession, source: str) -> tuple[DataFrame
     FileNotFoundError if `source` names no file.
     """
     text, listing = _open(spark, source)
-    lines = stage(_read_both_ways(text), "csv-lines")
+    # Whole lines seldom repeat, so Parquet's dictionaries cannot shrink them; only a codec can.
+    lines = stage(_read_both_ways(text), "csv-lines", compression="zstd")
     settled = write_table(_settle_blocks(lines, listing), scratch_folder(spark, "csv-blocks"))
     fits = settled.row_count <= _MAX_BROADCAST_BLOCKS
     blocks = F.broadcast(settled.rows) if fits else settled.rows

@@ -63,14 +63,17 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         file_system.delete(path, True)
 
 
-def stage(rows: DataFrame, label: str, spark: SparkSession | None = None) -> DataFrame:
+def stage(
+    rows: DataFrame, label: str, spark: SparkSession | None = None, compression: str | None = None
+) -> DataFrame:
     """Compute `rows` once, into a scratch table, and return that table.
 
     Pass `spark` to take a stream's batch out of its own session, where plans do not adapt.
+    `compression` names a Parquet codec to use instead of the session's.
     """
     spark = spark or rows.sparkSession
     folder = scratch_folder(spark, label)
-    rows.write.mode("append").parquet(folder)
+    rows.write.mode("append").parquet(folder, compression=compression)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

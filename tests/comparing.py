@@ -66,7 +66,7 @@ def file_states(folder: Path | str) -> dict[Path, int]:
 
 @contextmanager
 def measured_work(spark: SparkSession) -> Iterator[Counter]:
-    """Once the block has ended: the `rows_read` from files and the `rows_shuffled` within it."""
+    """Once the block has ended: the `rows_read`, `rows_shuffled` and `rows_written` within it."""
     context, work = spark.sparkContext._jsc.sc(), Counter()
 
     def finished_jobs() -> int:
@@ -79,6 +79,7 @@ def measured_work(spark: SparkSession) -> Iterator[Counter]:
     for stage_id in {stage_id for job in jobs for stage_id in job.stageIds}:
         stage = context.statusStore().lastStageAttempt(stage_id)
         work.update(rows_read=stage.inputRecords(), rows_shuffled=stage.shuffleWriteRecords())
+        work.update(rows_written=stage.outputRecords())
 
 
 def _sort_key(row: tuple) -> tuple[str, list[float]]:

@@ -71,6 +71,14 @@ def test_delivered_files_split_like_the_plain_reader(spark):
     assert_read_like_plain(records, contents)
 
 
+@pytest.mark.parametrize("count", [1, 2, 3, 5_000, 5_001])
+def test_surplus_fields_are_found_alike_with_and_without_splitting(spark, count):
+    rows = [(0, "f.csv", content) for content in TRICKY_FILES + random_files(2000, 40)]
+    records, text = delivery_records(frame(spark, model.DELIVERY_SCHEMA, rows)), F.col("text")
+    by_splitting = F.array_size(csv.split_values(text)) > count
+    assert records.where(~csv.has_more_fields(text, count).eqNullSafe(by_splitting)).isEmpty()
+
+
 def test_stored_files_split_alike_wherever_their_blocks_end(spark, tmp_path, any_scale):
     contents = TRICKY_FILES[:-1] + random_files(25, 300)
     for number, content in enumerate(contents):

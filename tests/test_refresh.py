@@ -114,6 +114,13 @@ def test_a_refused_file_lands_nothing_and_runs_no_later_stage(
     assert not (tmp_path / "out").exists()
 
 
+def test_landing_a_file_makes_only_one_scratch_copy_of_it(spark, tmp_path):
+    source = source_file(tmp_path, HEADER + RECORD * 1000)
+    with measured_work(spark) as work:
+        assert extract_file(spark, source, f"{tmp_path}/out").row_count == 1000
+    assert work["rows_written"] < 2010
+
+
 def test_a_file_in_another_encoding_is_refused_rather_than_garbled(spark, tmp_path):
     (tmp_path / "latin.csv").write_bytes(NINE_RECORDS.encode("latin-1"))
     with pytest.raises(InvalidExtractError, match="malformed"):
