@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from quejario.functions.complaints import case_no
 from quejario.functions.dates import ISO_FORMAT
 from quejario.operators.cleaning import clean_rows
-from quejario.operators.grouping import last_per_group
+from quejario.operators.grouping import top_per_group
 
 # The order in which a case's changes happened, whatever the order in which they arrived.
 CHANGE_ORDER = ("changed_at", "update_id")
@@ -33,10 +33,11 @@ def drop_repeats(feed: DataFrame) -> DataFrame:
         _, firsts = np.unique(update_ids, return_index=True)
         return pa.array(np.bincount(firsts, minlength=len(update_ids)) > 0)
 
-    if feed.isStreaming:
-        is_first = F.arrow_udf(is_first_in_batch, "boolean").asNondeterministic()
-        feed = feed.where(is_first("update_id"))
-    return feed.dropDuplicates(["update_id"])
+    if not feed.isStreaming:
+        # A window passes the row on whole, where `dropDuplicates` aggregates column by column.
+        return top_per_group(feed, ["update_id"], ["update_id"], 1, "_place").drop("_place")
+    is_first = F.arrow_udf(is_first_in_batch, "boolean").asNondeterministic()
+    return feed.where(is_first("update_id")).dropDuplicates(["update_id"])
 
 
 def distinct_changes(feed: DataFrame, date_format: str = ISO_FORMAT) -> DataFrame:
@@ -46,7 +47,11 @@ def distinct_changes(feed: DataFrame, date_format: str = ISO_FORMAT) -> DataFram
 
 def latest_changes(changes: DataFrame) -> DataFrame:
     """Each case's latest change."""
-    return last_per_group(changes, ["case_no"], CHANGE_ORDER)
+    # Sorting by a hash first spares most comparisons of text.
+    hashed = changes.withColumn("_hash", F.xxhash64("case_no"))
+    newest_first = [F.desc(name) for name in CHANGE_ORDER]
+    latest = top_per_group(hashed, ["_hash", "case_no"], newest_first, 1, "_place")
+    return latest.select("case_no", *changes.drop("case_no").columns)
 
 
 def newer_than_applied(latest: DataFrame, applied: DataFrame) -> DataFrame:

@@ -22,14 +22,18 @@ def last_per_group(
 
 
 def top_per_group(
-    rows: DataFrame, keys: Sequence[str], order_by: Sequence[Column | str], k: int
+    rows: DataFrame,
+    keys: Sequence[str],
+    order_by: Sequence[Column | str],
+    k: int,
+    name: str = "place",
 ) -> DataFrame:
-    """Keep each group's first `k` rows, numbered by `place`.
+    """Keep each group's first `k` rows, numbered in the column `name`.
 
     Spark applies the limit in every task before the shuffle, so a huge group stays cheap.
     """
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order_by))
-    return rows.withColumn("place", place).where(F.col("place") <= k)
+    return rows.withColumn(name, place).where(F.col(name) <= k)
 
 
 def commonest(value: str, weight: str) -> Column:

@@ -14,6 +14,9 @@ from quejario.storage.scratch import stage
 MAX_HOT_KEYS = 100_000
 SAMPLED_ROWS_PER_TASK = 100
 
+# The most 64-bit words in a bitmap of keys. Each million keys lets 1.5% of other rows through.
+BITMAP_WORDS = 2**20
+
 
 def null_safe_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     """Join on equally named columns, with null equal to null, keeping each key column once."""
@@ -60,6 +63,21 @@ def lookup(
     ).drop("_salt")
 
 
+def sift(rows: DataFrame, table: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Split `rows` into those whose `key` may be in `table`, and those whose key surely is not.
+
+    No row is shuffled, so a join of the first part moves little more than the rows that match. The
+    table's keys are hashed into a bitmap, whose size is bounded however many they are.
+    """
+    key_hash = F.xxhash64(F.col(key).try_cast(rows.schema[key].dataType))
+    word = F.pmod(F.shiftright(key_hash, 6), BITMAP_WORDS)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(key_hash, 64).cast("int"))
+    words = table.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    marked = rows.join(F.broadcast(stage(words, "key-bitmap")), word == F.col("_word"), "left")
+    may_match = F.coalesce("_bits", F.lit(0)).bitwiseAND(bit) != 0
+    return tuple(marked.where(side).drop(*words.columns) for side in (may_match, ~may_match))
+
+
 def _hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
     """The hashes of the keys that fill more than one task, and how many tasks each fills.
 

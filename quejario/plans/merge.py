@@ -8,6 +8,7 @@ a merge that stops at any point is finished by running it again, and a finished
 from __future__ import annotations
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -23,7 +24,7 @@ from quejario.operators.changes import (
     newer_than_applied,
 )
 from quejario.operators.dimensions import match_members, resolve_ids
-from quejario.operators.joins import lookup
+from quejario.operators.joins import lookup, sift
 from quejario.operators.sizing import reusable
 from quejario.session import run_concurrently
 from quejario.sources.batch_tables import KeyedTable
@@ -67,15 +68,13 @@ def merge_changes(feed: DataFrame, warehouse: Warehouse, date_format: str = ISO_
     highest = warehouse.star().highest_ids(model.DIMENSIONS)
     with scratch_scope(warehouse.spark):
         changes = stage(distinct_changes(feed, date_format), "changes")
-        members = run_concurrently(
-            warehouse.spark,
-            lambda each: add_members(changes, warehouse.path(each.name), each, highest[each]),
-            model.DIMENSIONS,
-        )
-        latest = latest_changes(changes)
-        if applied.exists():
-            latest = newer_than_applied(latest, applied.read(only=changes))
-        new_facts = resolve_ids(reusable(latest, "latest-changes"), members).select(
+        jobs = {"latest": partial(_latest_unapplied, changes, applied)} | {
+            each: partial(add_members, changes, warehouse.path(each.name), each, highest[each])
+            for each in model.DIMENSIONS
+        }
+        members = run_concurrently(warehouse.spark, lambda name: jobs[name](), jobs)
+        latest = members.pop("latest")
+        new_facts = resolve_ids(latest, members).select(
             *_LOGGED, *model.FACT_COLUMNS, warehouse.case_bucket()
         )
         _replace_cases(new_facts, warehouse, applied)
@@ -97,13 +96,22 @@ def facts_with_changes(warehouse: Warehouse) -> DataFrame:
     facts, applied = warehouse.star().facts, applied_changes(warehouse)
     types = {"action": "string", "update_id": "bigint", "received_at": "timestamp_ntz"}
     if applied.exists():
-        changes = applied.read().select("case_no", *types)
-        marked = lookup(facts.withColumn("case_no", case_no()), changes, ["case_no"])
+        changes = reusable(applied.read().select("case_no", *types), "applied-changes")
+        candidates, others = sift(facts.withColumn("case_no", case_no()), changes, "case_no")
+        marked = lookup(candidates, changes, ["case_no"])
+        marked = marked.unionByName(others, allowMissingColumns=True)
     else:
         marked = facts.withColumns({name: F.lit(None).cast(kind) for name, kind in types.items()})
     return marked.drop("case_no").fillna({"action": "kept"})
 
 
+def _latest_unapplied(changes: DataFrame, applied: KeyedTable) -> DataFrame:
+    latest = latest_changes(changes)
+    if applied.exists():
+        latest = newer_than_applied(latest, applied.read(only=changes)).drop("applied")
+    return reusable(latest, "latest-changes")
+
+
 def _replace_cases(new_facts: DataFrame, warehouse: Warehouse, applied: KeyedTable) -> None:
     """Rewrite the buckets of the changed cases, then log what became of each case."""
     seen = Observation()
@@ -114,14 +122,14 @@ def _replace_cases(new_facts: DataFrame, warehouse: Warehouse, applied: KeyedTab
 
     cases = new_facts.select("case_no")
     stored = warehouse.read(model.FACT).where(F.col(FACT_PARTITION).isin(buckets))
-    stored = stored.withColumn("case_no", case_no())
-    replaced = lookup(stored.select("case_no"), cases, ["case_no"], "left_semi").distinct()
-    updated = stage(replaced.withColumn("action", F.lit("updated")), "replaced-cases")
-
-    merged = lookup(stored, cases, ["case_no"], "left_anti").union(new_facts.select(stored.columns))
+    candidates, others = sift(stored.withColumn("case_no", case_no()), cases, "case_no")
+    candidates = stage(candidates, "candidate-facts")
+    unchanged = lookup(candidates, cases, ["case_no"], "left_anti")
+    merged = unchanged.union(new_facts.select(candidates.columns)).drop("case_no")
     path = warehouse.path(model.FACT)
-    row_count = replace_partitions(merged.drop("case_no"), path, FACT_PARTITION, buckets)
+    row_count = replace_partitions(merged, path, FACT_PARTITION, buckets, others.drop("case_no"))
     log.info("%s: rewrote %d rows in %d buckets", model.FACT, row_count, len(buckets))
 
+    updated = candidates.select("case_no").distinct().withColumn("action", F.lit("updated"))
     actions = new_facts.select(*_LOGGED).join(updated, "case_no", "left")
     applied.write(actions.fillna({"action": "inserted"}), applied.next_id())

@@ -57,6 +57,13 @@ def subfolders(spark: SparkSession, uri: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Move a file to a new name in an existing folder of the same file system."""
+    file_system, path = locate(spark, source)
+    if not file_system.rename(path, locate(spark, target)[1]):
+        raise OSError(f"{source} could not be moved to {target}")
+
+
 def write_note(spark: SparkSession, uri: str, text: str) -> None:
     """Write a small text file in place of any earlier one."""
     write_bytes(spark, uri, text.encode())

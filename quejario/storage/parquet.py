@@ -12,13 +12,22 @@ from pyspark.sql import functions as F
 
 from quejario.errors import UnfinishedLoadError
 from quejario.functions.numbers import megabytes
+from quejario.session import run_concurrently, settings
 from quejario.storage import files
 
 # The name that Spark gives the partition folder of a null value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 _SWAP_ROWS = "_swap/rows"
+_SWAP_KEPT = "_swap/kept"
 _SWAP_NOTE = "_swap/pending.json"
+_SWAP_CLEARED = "_swap/cleared"
+
+# Kept rows are shuffled together again once a partition has more files than this.
+MAX_FILES_PER_PARTITION = 8
+
+# Kept rows come partition by partition, so a task needs no sort to write them.
+_OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
 
 
 @dataclass(frozen=True)
@@ -36,6 +45,7 @@ class _Swap:
     schema: str
     column: str
     emptied: list[str]
+    kept_id: str | None = None
 
 
 def write_table(rows: DataFrame, path: str, partition_by: str | None = None) -> WrittenTable:
@@ -61,37 +71,55 @@ def append_rows(rows: DataFrame, path: str) -> int:
     return written.get["rows"]
 
 
-def replace_partitions(rows: DataFrame, path: str, column: str, values: Iterable[object]) -> int:
-    """Make `rows` the content of the partitions named by `values`, and return their number.
+def replace_partitions(
+    rows: DataFrame, path: str, column: str, values: Iterable[object], kept: DataFrame | None = None
+) -> int:
+    """Make `rows` and `kept` the content of the partitions named by `values`; return their number.
 
     A named partition that gets no rows ends empty; all others keep their files. `rows` may be
     derived from the table itself. Spark swaps a folder by removing the old and renaming the new
     one, and can crash in between, so the rows are first stored beside the table. Call `finish_swap`
     before deriving them, in case an earlier run did crash.
+
+    `kept` is for the bulk of rows that stay in the partition from which they were read. They are
+    written only once, and their files are moved in when the old ones have gone.
     """
     spark, written = rows.sparkSession, Observation()
     require_no_swap(spark, path)
     folder_name = F.coalesce(F.col(column).cast("string"), F.lit(_NULL_PARTITION))
     together = rows.hint("rebalance", column).sortWithinPartitions(column)
     observed = together.observe(written, F.collect_set(folder_name).alias("filled"))
-    row_count = write_table(observed, f"{path}/{_SWAP_ROWS}").row_count
-
     named = {_NULL_PARTITION if value is None else str(value) for value in values}
-    present = {name.removeprefix(f"{column}=") for name in files.entries(spark, path)}
-    swap = _Swap(rows.schema.toDDL(), column, sorted(named & present - set(written.get["filled"])))
+    replaced = named & {name.removeprefix(f"{column}=") for name in files.entries(spark, path)}
+
+    def store(part: str) -> int:
+        if part == _SWAP_ROWS:
+            return write_table(observed, f"{path}/{_SWAP_ROWS}").row_count
+        return 0 if kept is None else _store_kept(kept, path, column, replaced)
+
+    counts = run_concurrently(spark, store, [_SWAP_ROWS, _SWAP_KEPT])
+    emptied = sorted(replaced - set(written.get["filled"]))
+    kept_id = secrets.token_hex() if counts[_SWAP_KEPT] else None
+    swap = _Swap(rows.schema.toDDL(), column, emptied, kept_id)
     files.write_note(spark, f"{path}/{_SWAP_NOTE}", json.dumps(asdict(swap)))
     finish_swap(spark, path)
-    return row_count
+    return sum(counts.values())
 
 
 def finish_swap(spark: SparkSession, path: str) -> None:
     """Carry out the replacement of partitions that is pending on a table, if one is."""
     if swap := _pending_swap(spark, path):
         rows = spark.read.schema(swap.schema).parquet(f"{path}/{_SWAP_ROWS}")
-        writer = rows.write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(path, "overwrite", swap.column)
-        for name in swap.emptied:
-            _write_empty(rows.drop(swap.column), f"{path}/{swap.column}={name}")
+        # Once kept files may have been moved in, overwriting the partitions again would lose them.
+        if not swap.kept_id or files.read_note(spark, f"{path}/{_SWAP_CLEARED}") != swap.kept_id:
+            writer = rows.write.option("partitionOverwriteMode", "dynamic")
+            writer.parquet(path, "overwrite", swap.column)
+            for name in swap.emptied:
+                _write_empty(rows.drop(swap.column), f"{path}/{swap.column}={name}")
+            if swap.kept_id:
+                files.write_note(spark, f"{path}/{_SWAP_CLEARED}", swap.kept_id)
+        if swap.kept_id:
+            _move_in_kept(spark, path)
         files.write_note(spark, f"{path}/{_SWAP_NOTE}", "")
         _write_empty(rows, f"{path}/{_SWAP_ROWS}")
 
@@ -109,6 +137,26 @@ def _pending_swap(spark: SparkSession, path: str) -> _Swap | None:
         return None
 
 
+def _store_kept(kept: DataFrame, path: str, column: str, names: Iterable[str]) -> int:
+    spark = kept.sparkSession
+    file_counts = (len(_data_files(spark, f"{path}/{column}={name}")) for name in names)
+    if any(count > MAX_FILES_PER_PARTITION for count in file_counts):
+        return write_table(kept.hint("rebalance", column), f"{path}/{_SWAP_KEPT}", column).row_count
+    with settings(spark, _OPEN_FILES):
+        return write_table(kept, f"{path}/{_SWAP_KEPT}", column).row_count
+
+
+def _move_in_kept(spark: SparkSession, path: str) -> None:
+    for partition in files.subfolders(spark, f"{path}/{_SWAP_KEPT}"):
+        folder = f"{path}/{_SWAP_KEPT}/{partition}"
+        for name in _data_files(spark, folder):
+            files.move(spark, f"{folder}/{name}", f"{path}/{partition}/{name}")
+
+
+def _data_files(spark: SparkSession, folder: str) -> list[str]:
+    return [name for name in files.entries(spark, folder) if name.startswith("part-")]
+
+
 def _write_empty(like: DataFrame, folder: str) -> None:
     nothing = like.sparkSession.range(0).select(
         [F.lit(None).cast(field.dataType).alias(field.name) for field in like.schema]

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from quejario import model
 from quejario.errors import BadYearError, InvalidExtractError, UnfinishedLoadError
+from quejario.operators import joins
 from quejario.operators.star import Star
 from quejario.plans import backfill, merge
 from quejario.plans.load import load
@@ -19,9 +20,10 @@ from quejario.plans.versions import VersionedStar
 from quejario.sources.batch_tables import KeyedTable
 from quejario.sources.tables import read_feed, read_star
 from quejario.sources.warehouse import Warehouse
+from quejario.storage import files, parquet
 from quejario.suppliers.identity import consolidate
 from tests.builders import change, dying_in_a_swap, extract, feed
-from tests.comparing import assert_same_rows, file_states, sql_rows
+from tests.comparing import assert_same_rows, file_states, measured_work, sql_rows
 
 
 @pytest.fixture
@@ -104,6 +106,65 @@ def test_a_merge_that_died_in_its_swap_is_finished_with_no_fact_lost(spark, tmp_
     assert_same_rows(outcome(warehouse), [("0", "Conciliada", "updated"), *kept])
 
 
+def numbered_cases(spark, root: Path, count: int) -> Warehouse:
+    warehouse = Warehouse(spark, str(root))
+    load(extract(spark, *[{"expediente": str(number)} for number in range(count)]), warehouse)
+    return warehouse
+
+
+def resolving(spark, cases: range):
+    return feed(spark, *[change(case, str(case), "2023-01-02", "Conciliada") for case in cases])
+
+
+def assert_first_are_resolved(warehouse: Warehouse, resolved: int, count: int) -> None:
+    updated = [(str(case), "Conciliada", "updated") for case in range(resolved)]
+    kept = [(str(case), "No Conciliada", "kept") for case in range(resolved, count)]
+    assert_same_rows(outcome(warehouse), updated + kept)
+
+
+def test_a_merge_writes_unchanged_facts_once_and_shuffles_none(spark, tmp_path, any_scale):
+    warehouse = numbered_cases(spark, tmp_path, 5000)
+    with measured_work(spark) as work:
+        merge.merge_changes(resolving(spark, range(50)), warehouse)
+        assert_first_are_resolved(warehouse, 50, 5000)
+    assert work["rows_shuffled"] < 2000
+    assert work["rows_written"] < 6000
+
+
+def test_facts_that_only_hash_like_a_changed_case_are_kept(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(joins, "BITMAP_WORDS", 1)
+    warehouse = numbered_cases(spark, tmp_path, 200)
+    merge.merge_changes(resolving(spark, range(50)), warehouse)
+    assert_first_are_resolved(warehouse, 50, 200)
+
+
+def test_a_merge_that_died_moving_its_files_in_loses_and_doubles_none(spark, tmp_path, monkeypatch):
+    warehouse, move = numbered_cases(spark, tmp_path, 200), files.move
+
+    def move_and_die(*arguments) -> None:
+        move(*arguments)
+        raise OSError("died among the moves")
+
+    for _ in range(2):
+        with monkeypatch.context() as patch, pytest.raises(OSError, match="died among the moves"):
+            patch.setattr(files, "move", move_and_die)
+            merge.merge_changes(resolving(spark, range(50)), warehouse)
+        with pytest.raises(UnfinishedLoadError):
+            warehouse.star()
+    merge.merge_changes(resolving(spark, range(50)), warehouse)
+    assert_first_are_resolved(warehouse, 50, 200)
+
+
+def test_files_do_not_pile_up_in_a_bucket_over_many_merges(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(parquet, "MAX_FILES_PER_PARTITION", 2)
+    warehouse = numbered_cases(spark, tmp_path, 200)
+    neighbours = warehouse.read(model.FACT).where("case_bucket = 0").take(4)
+    for case in (int(row.expediente) for row in neighbours):
+        merge.merge_changes(resolving(spark, range(case, case + 1)), warehouse)
+        assert len(list(bucket_of(warehouse, str(case)).glob("part-*"))) <= 3
+    assert_same_rows(outcome(warehouse).groupBy("action").count(), [("updated", 4), ("kept", 196)])
+
+
 def test_day_first_dates_reach_the_merge_the_quarantine_and_the_backfill(spark, warehouse):
     changes = feed(spark, change(1, "A", "2023-01-02", "Conciliada", fecha_ingreso="2/3/2021"))
     merge.merge_changes(changes, warehouse, "d/M/yyyy")
