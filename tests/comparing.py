@@ -75,8 +75,13 @@ def measured_work(spark: SparkSession) -> Iterator[Counter]:
 
     first = finished_jobs()
     yield work
-    jobs = map(spark.sparkContext.statusTracker().getJobInfo, range(first, finished_jobs()))
-    for stage_id in {stage_id for job in jobs for stage_id in job.stageIds}:
+    tracker, job_ids = spark.sparkContext.statusTracker(), range(first, finished_jobs())
+    stage_ids = {stage_id for job in map(tracker.getJobInfo, job_ids) for stage_id in job.stageIds}
+    # A long session forgets skipped stages first, however recent. They did no work.
+    forgotten = {stage_id for stage_id in stage_ids if tracker.getStageInfo(stage_id) is None}
+    skipped = sum(context.statusStore().job(job_id).numSkippedStages() for job_id in job_ids)
+    assert len(forgotten) <= skipped, "Spark no longer knows a stage that ran"
+    for stage_id in stage_ids - forgotten:
         stage = context.statusStore().lastStageAttempt(stage_id)
         work.update(rows_read=stage.inputRecords(), rows_shuffled=stage.shuffleWriteRecords())
         work.update(rows_written=stage.outputRecords())
